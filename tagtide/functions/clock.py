@@ -21,6 +21,11 @@ def at(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def start_of_hour(moment: datetime) -> datetime:
+    """A time cut to the hour."""
+    return moment.replace(minute=0, second=0, microsecond=0)
+
+
 def seconds(count: int) -> Column:
     """A literal interval."""
     return F.expr(f"INTERVAL {count:d} SECONDS")

@@ -55,6 +55,13 @@ def with_preceding(
     return rows.join(carried, [*keys, "chunk"]).withColumns(totals | peaks)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in a unique `order`."""
+    in_chunks = checkpointed(_in_chunks(rows, order))
+    counted = with_preceding(in_chunks, (), order, sums={name: F.lit(1)})
+    return counted.withColumn(name, F.col(name) + 1).drop("chunk")
+
+
 @dataclass(frozen=True)
 class StateMachine:
     """A machine with up to 128 states that reads one input per row.
@@ -78,11 +85,7 @@ class StateMachine:
         Chaining the chunks' ends then shows which of those walks was the true one.
         """
         resume = F.zeroifnull("state") if "state" in rows.columns else F.lit(0)
-        in_chunks = (
-            rows.repartitionByRange(*keys, *order)
-            .sortWithinPartitions(*keys, *order)
-            .withColumns({"chunk": F.spark_partition_id(), "state": resume})
-        )
+        in_chunks = _in_chunks(rows, [*keys, *order]).withColumn("state", resume)
         schema = StructType(list(in_chunks.schema)).add("before", "string").add("after", "string")
         walked = checkpointed(in_chunks.mapInArrow(self._walker(["chunk", *keys]), schema))
 
@@ -143,6 +146,12 @@ class StateMachine:
         return F.from_json(F.lit(json.dumps(table)), schema)
 
 
+def _in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows into chunks of even size. Their bounds are sampled, so checkpoint before reuse."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn("chunk", F.spark_partition_id())
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

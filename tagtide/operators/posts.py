@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.clock import start_of_hour
 from tagtide.functions.tags import may_hold_tags, tags_in
 from tagtide.spec import EPOCH
 
@@ -42,4 +43,4 @@ def latest_arrival(posts: DataFrame) -> datetime:
 
 def latest_hour(posts: DataFrame) -> datetime:
     """The start of the clock hour of `latest_arrival`."""
-    return latest_arrival(posts).replace(minute=0, second=0, microsecond=0)
+    return start_of_hour(latest_arrival(posts))

@@ -7,7 +7,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, MINUTE, at, during, epoch_seconds, hour_start, period_start
+from tagtide.functions.clock import (
+    HOUR,
+    MINUTE,
+    at,
+    during,
+    epoch_seconds,
+    hour_start,
+    period_start,
+    start_of_hour,
+)
 from tagtide.operators.boards import ALL_BOARDS, GLOBAL_BOARDS, boards, stack_boards
 from tagtide.operators.frames import broadcast_if_small, checkpointed
 from tagtide.operators.posts import count_tags, latest_hour
@@ -36,7 +45,7 @@ def backfill(
     """
     POSTS.check(posts, "received_at", "lang", "text")
     for hour in filter(None, (first_hour, last_hour)):
-        if hour != hour.replace(minute=0, second=0, microsecond=0):
+        if hour != start_of_hour(hour):
             raise ValueError(f"not the start of an hour: {hour}")
     end = last_hour and last_hour + timedelta(hours=1)
     needed = posts.where(during("received_at", first_hour and first_hour - spec.window, end))

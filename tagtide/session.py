@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every column takes longer than many a micro-batch's work.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the number of different tags, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
