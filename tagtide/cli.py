@@ -62,20 +62,22 @@ def _live(spark: SparkSession, arguments: argparse.Namespace) -> None:
     outputs: list[Publisher] = [OUTPUTS[name](folder) for name in arguments.publish]
     if arguments.languages:
         displayed = read_displayed_languages(spark, arguments.languages)
-        outputs += [publishers.Dashboard(folder, displayed, spec), QuietLanguages(folder, displayed)]
+        outputs.append(publishers.Dashboard(folder, displayed, spec))
+        outputs.append(QuietLanguages(folder, displayed))
     if arguments.until_idle:
         outputs = [UntilIdle(folder, outputs)]
     SlideJob(_feed(spark, arguments), folder, outputs, spec).run()
 
 
 def _feed(spark: SparkSession, arguments: argparse.Namespace) -> Feed:
-    is_text = arguments.format == "text"
-    is_raw, stamp = arguments.raw or is_text, arguments.stamp or is_text
+    is_raw = arguments.raw or arguments.format in ("text", "kafka")
+    stamp = arguments.stamp or arguments.format == "text"
     table = FEED_LINES if is_raw else POSTS
     if not arguments.complete:
-        feed = Feed(arguments.input, table, arguments.format, arguments.disorder)
-    elif stamp:
-        raise ValueError("--complete needs rows that carry their arrival time")
+        options = dict(arguments.option)
+        feed = Feed(arguments.input, table, arguments.format, arguments.disorder, options=options)
+    elif stamp or arguments.option or arguments.format == "kafka":
+        raise ValueError("--complete needs plain files whose rows carry their arrival time")
     else:
         feed = replay(spark, arguments.input, table, arguments.format)
     return replace(
@@ -123,9 +125,17 @@ def _parser() -> argparse.ArgumentParser:
     )
     live.add_argument(
         "--format",
-        choices=("parquet", "orc", "json", "text"),
+        choices=("parquet", "orc", "json", "text", "kafka"),
         default="parquet",
-        help="text is raw JSON lines, and implies --raw and --stamp",
+        help="text and kafka carry raw JSON lines; text implies --stamp; kafka's input is a topic",
+    )
+    live.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="an option for Spark's reader, such as kafka.bootstrap.servers",
     )
     live.add_argument("--raw", action="store_true", help="the rows are feed lines, not posts")
     live.add_argument("--stamp", action="store_true", help="take arrival times from the clock")

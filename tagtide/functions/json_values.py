@@ -1,45 +1,102 @@
-"""Strict reading of JSON through Spark's `variant` type.
+"""Strict reading of JSON against a declared schema.
 
-`from_json` turns numbers into strings, accepts text after the closing bracket and lets one bad
-field spoil its neighbours. Here a value of the wrong type is null and nothing else is touched.
+`from_json` is fast, but turns numbers into strings, accepts text after the closing bracket and lets
+one bad item spoil its list. Its result is therefore taken only where none of that can have
+happened. The few other texts are read again, value by value, through Spark's `variant` type.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+
+# What the text of a number, list or object begins with when `from_json` makes a string of it.
+_NON_STRING_STARTS = '-0123456789[{"'
 
 
-def with_json(rows: DataFrame, source: str, name: str) -> DataFrame:
-    """Add the variant `name`: the value of `source` if that is one complete JSON text, else null.
+def with_json(rows: DataFrame, source: str, name: str, schema: str) -> DataFrame:
+    """Add the column `name`: `source` read as `schema`, or null if it isn't one whole JSON text.
 
+    The schema is built from structs, arrays, `bigint`, `string` and, for anything, `variant`. A
+    value of another type than declared is null, and nothing else is touched.
     This lets the session's variants have repeated keys, as JSON does; the last one wins.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. To notice leftovers, the text is parsed as the first
-    # item of a list whose second item must then be the text's own hash.
-    seal = F.xxhash64(source)
-    sealed = F.concat(F.lit("["), F.col(source), F.lit(","), seal.cast("string"), F.lit("]"))
-    # Filters can't be pushed through a generator, where they would parse the text once more.
-    parsed = rows.withColumn(name, F.explode(F.array(F.try_parse_json(sealed))))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return parsed.withColumn(name, F.when(intact, F.try_variant_get(name, "$[0]", "variant")))
-
-
-def typed_at(value: Column | str, path: str, sql_type: str) -> Column:
-    """The `bigint` or `string` at `path`, or null if something else or nothing is there."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(
-        F.schema_of_variant(found) == sql_type.upper(), F.try_variant_get(value, path, sql_type)
+    declared = DataType.fromDDL(schema)
+    text, seal = F.col(source), F.xxhash64(source)
+
+    # Both parsers stop after the first value. To notice leftovers, the text is wrapped so that its
+    # own hash must be found right after it.
+    def sealed(before: str, between: str, after: str) -> Column:
+        return F.concat(F.lit(before), text, F.lit(between), seal.cast("string"), F.lit(after))
+
+    quick = F.from_json(
+        sealed('{"items":[', ',null],"seal":', "}"),
+        f"items array<{schema}>, seal bigint, error string",
+        _STANDARD_JSON,
     )
+    value = F.get("_quick.items", 0)
+    is_sound = F.col("_quick.error").isNull() & (F.col("_quick.seal") == seal)
+    is_exact = is_sound & (F.size("_quick.items") == 2) & ~_may_be_coerced(value, declared)
+    variant = F.when(F.col("_is_exact"), None).otherwise(F.try_parse_json(sealed("[", ",", "]")))
+    result = F.when(F.col("_is_exact"), value).when(
+        F.try_variant_get("_variant", "$[1]", "bigint") == seal,
+        _read_variant(F.col("_variant"), "$[0]", declared),
+    )
+    return (
+        rows.withColumn("_quick", quick)
+        .withColumn("_is_exact", is_exact)
+        .withColumn("_variant", variant)
+        # Filters can't be pushed through a generator, where they would parse the text once more.
+        .select(*rows.columns, F.explode(F.array(result)).alias(name))
+    )
+
+
+def is_present(value: Column) -> Column:
+    """Whether a `variant` field holds anything but null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def items_at(value: Column | str, path: str = "$") -> Column:
-    """The items of the list at `path` as variants, or null if no list is there."""
-    return F.try_variant_get(value, path, "array<variant>")
+def _may_be_coerced(value: Column, schema: DataType) -> Column:
+    """Whether any string within `value` looks like the text of another kind of JSON value."""
+    match schema:
+        case StructType():
+            return reduce(or_, (_may_be_coerced(value[f.name], f.dataType) for f in schema))
+        case ArrayType():
+            found = F.exists(value, lambda item: _may_be_coerced(item, schema.elementType))
+        case StringType():
+            found = F.ascii(value).isin(*map(ord, _NON_STRING_STARTS)) | value.isin("true", "false")
+        case _:
+            return F.lit(False)
+    return found.eqNullSafe(True)
 
 
-def is_present(value: Column | str, path: str) -> Column:
-    """Whether `path` holds anything but null."""
-    found = F.try_variant_get(value, path, "variant")
-    return found.isNotNull() & ~F.is_variant_null(found)
+def _read_variant(value: Column, path: str, schema: DataType) -> Column:
+    """What a variant holds at `path` as `schema`, with null for each part of another type."""
+    match schema:
+        case StructType():
+            return F.struct(
+                *(
+                    _read_variant(value, f"{path}.{field.name}", field.dataType).alias(field.name)
+                    for field in schema
+                )
+            )
+        case ArrayType():
+            items = F.try_variant_get(value, path, "array<variant>")
+            return F.transform(items, lambda item: _read_variant(item, "$", schema.elementType))
+        case VariantType():
+            return F.try_variant_get(value, path, "variant")
+        case _:
+            wanted = schema.simpleString()
+            found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+            return F.when(found == wanted.upper(), F.try_variant_get(value, path, wanted))

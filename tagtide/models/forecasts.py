@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import at, seconds, start_of_hour
-from tagtide.operators.frames import broadcast_if_small, checkpointed
+from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import lookup
 from tagtide.operators.periods import PERIOD_SECONDS, PERIODS_PER_HOUR, period_counts, uses_between
 from tagtide.operators.posts import latest_arrival
 from tagtide.operators.ranking import most_used, top_rows
@@ -45,7 +46,7 @@ def board_examples(posts: DataFrame, size: int) -> DataFrame:
     ]
     features = F.array(*(F.log1p(level) - F.log1p("bar") for level in levels))
     return (
-        counts.join(broadcast_if_small(bars), "period")
+        lookup(counts, bars, ["period"])
         .withColumn("features", features)
         .join(next_board, ["period", "tag"], "left")
         .withColumn("on_next_board", F.col("rank").isNotNull())
@@ -97,12 +98,13 @@ def count_examples(posts: DataFrame, min_uses: int) -> DataFrame:
 
     spans = [(1, 1), (2, 2), (3, 4), (5, 8), (9, PERIODS_PER_HOUR), (1, PERIODS_PER_HOUR)]
     steadiness = F.count_if(lag > 0) / PERIODS_PER_HOUR
+    later_start = F.col("period_start") + lag * seconds(PERIOD_SECONDS)
     return (
         period_counts(posts)
         .withColumn("all_uses", F.sum("cnt").over(Window.partitionBy("tag")))
         .where(F.col("all_uses") >= min_uses)
         .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(PERIODS_PER_HOUR))))
-        .groupBy((F.col("period_start") + lag * seconds(PERIOD_SECONDS)).alias("period_start"), "tag")
+        .groupBy(later_start.alias("period_start"), "tag")
         .agg(
             uses(1, 1).alias("prev_cnt"),
             uses(0, 0).alias("cnt"),

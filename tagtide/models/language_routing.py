@@ -2,30 +2,47 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import at
 from tagtide.functions.tags import has_known_lang, tag_count
 from tagtide.functions.words import ANY_POST, marker, words_in
-from tagtide.operators.frames import broadcast_if_small, checkpointed, spread
+from tagtide.operators.frames import checkpointed, spread, staged
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries, latest_hour
 from tagtide.sources.tables import POSTS
 from tagtide.storage.folders import job_folder, report
 
+# A common word has a weight for nearly every language. This many share a row, as its columns, so
+# that scoring doesn't multiply each clue of each post by the number of languages.
+_BLOCK = 32
+_SLOTS = [f"slot_{index}" for index in range(_BLOCK)]
+
+
+class Router(NamedTuple):
+    """A naive Bayes model: `languages (block, slot, lang)` and `weights (clue, block, *slots)`."""
+
+    languages: DataFrame
+    weights: DataFrame
+
 
 def language_clues() -> Column:
     """A post's words, their first letters, which stand in for unknown words, and its author."""
-    beginnings = F.transform(words_in(), lambda word: marker("begins", F.substring(word, 1, 2)))
+    of_words = F.transform(
+        words_in(), lambda word: F.array(word, marker("begins", F.substring(word, 1, 2)))
+    )
     known_without_text = F.array(F.lit(ANY_POST), marker("by", F.col("user_id")))
-    return F.array_distinct(F.concat(words_in(), beginnings, known_without_text))
+    return F.array_union(F.flatten(of_words), known_without_text)
 
 
-def train_router(labelled: DataFrame) -> DataFrame:
-    """A naive Bayes model `(clue, lang, weight)`, whose weights add up to a log posterior.
+def train_router(labelled: DataFrame) -> Router:
+    """Learn weights that add up, over the clues of a post, to each language's log posterior.
 
     Smoothing is proportional to a language's share of posts. A clue that a language never had then
-    weighs the same for all of them and needs no row, so the model is as sparse as the data.
+    weighs the same for all of them and needs no weight, so the model is as sparse as the data.
     """
     counts = checkpointed(
         labelled.select("lang", F.explode(language_clues()).alias("clue"))
@@ -33,29 +50,44 @@ def train_router(labelled: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_posts"))
     )
     is_prior = F.col("clue") == ANY_POST
-    all_posts = counts.where(is_prior).agg(F.sum("n_posts")).scalar()
-    shares = counts.where(is_prior).select("lang", (F.col("n_posts") / all_posts).alias("share"))
+    number = F.row_number().over(Window.partitionBy("clue").orderBy(F.desc("n_posts"), "lang")) - 1
+    languages = counts.where(is_prior).select(
+        F.floor(number / _BLOCK).alias("block"),
+        (number % _BLOCK).alias("slot"),
+        "lang",
+        (F.col("n_posts") / F.sum("n_posts").over(Window.partitionBy("clue"))).alias("share"),
+    )
     weight = F.when(is_prior, F.log("share")).otherwise(F.log1p(F.col("n_posts") / F.col("share")))
-    return counts.join(broadcast_if_small(shares), "lang").select(
-        "clue", "lang", weight.alias("weight")
+    in_slots = (
+        F.max(F.when(F.col("slot") == slot, F.col("weight"))).alias(name)
+        for slot, name in enumerate(_SLOTS)
     )
+    weighted = lookup(counts, languages, ["lang"]).withColumn("weight", weight)
+    return Router(languages.drop("share"), weighted.groupBy("clue", "block").agg(*in_slots))
 
 
-def route(posts: DataFrame, model: DataFrame) -> DataFrame:
+def route(posts: DataFrame, router: Router) -> DataFrame:
     """The likeliest `board_lang` of each distinct `post_id`, with its posterior as `confidence`."""
-    score = F.col("score")
-    return (
-        spread(posts, "post_id")
-        .select("post_id", F.explode(language_clues()).alias("clue"))
-        .join(broadcast_if_small(model), "clue")
-        .groupBy("post_id", "lang")
-        .agg(F.sum("weight").alias("score"))
-        .withColumn("score", score - F.max(score).over(Window.partitionBy("post_id")))
+    best = F.col("best")
+    mass = F.aggregate(
+        "scores", F.lit(0.0), lambda total, score: total + F.zeroifnull(F.exp(score - best))
+    )
+    clues = spread(posts, "post_id").select("post_id", F.explode(language_clues()).alias("clue"))
+    winners = (
+        lookup(clues, router.weights, ["clue"])
+        .groupBy("post_id", "block")
+        .agg(F.array(*map(F.sum, _SLOTS)).alias("scores"))
+        .withColumn("best", F.max(F.array_max("scores")).over(Window.partitionBy("post_id")))
+        .withColumn("slot", F.array_position("scores", best) - 1)
         .groupBy("post_id")
         .agg(
-            F.min(F.when(score == 0, F.col("lang"))).alias("board_lang"),
-            (1 / F.sum(F.exp(score))).alias("confidence"),
+            F.min(F.when(F.col("slot") >= 0, F.struct("block", "slot"))).alias("winner"),
+            (1 / F.sum(mass)).alias("confidence"),
         )
+        .select("post_id", "winner.*", "confidence")
+    )
+    return lookup(winners, router.languages, ["block", "slot"]).select(
+        "post_id", F.col("lang").alias("board_lang"), "confidence"
     )
 
 
@@ -69,10 +101,10 @@ def route_undetermined_posts(
     deliveries = POSTS.read(spark, data_dir)
     is_past = F.col("received_at") < at(latest_hour(deliveries))
     role = F.when(~has_known_lang(), "route").when(is_past, "train").otherwise("check")
-    posts = checkpointed(first_deliveries(deliveries, role.alias("role"), "lang", "user_id", "text"))
+    posts = staged(first_deliveries(deliveries, role.alias("role"), "lang", "user_id", "text"))
     model = train_router(posts.where(F.col("role") == "train"))
     asked = posts.where((F.col("role") != "train") & (tag_count() > 0))
-    routed = checkpointed(asked.select("post_id", "role", "lang").join(route(asked, model), "post_id"))
+    routed = checkpointed(asked.drop("user_id", "text").join(route(asked, model), "post_id"))
 
     is_right = (F.col("board_lang") == F.col("lang")).cast("int")
     checks = routed.where(F.col("role") == "check")

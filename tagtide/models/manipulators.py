@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import MINUTE, period_start, seconds
 from tagtide.functions.tags import tags_in
 from tagtide.operators.boards import boards
-from tagtide.operators.frames import broadcast_if_small, checkpointed, staged, union_all
+from tagtide.operators.frames import checkpointed, staged, union_all
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries
 from tagtide.operators.timeline import timeline_of
 from tagtide.operators.windows import pane_counts, with_panes
@@ -51,6 +52,7 @@ def account_habits(deliveries: DataFrame, deletes: DataFrame) -> DataFrame:
             "received_at",
             F.array_distinct(tags_in()).alias("tags"),
             F.xxhash64("text").alias("text_hash"),
+            F.col("repost_of_id").isNull().alias("is_original"),
         )
     )
     tagged = posts.where(F.size("tags") > 0)
@@ -65,15 +67,17 @@ def account_habits(deliveries: DataFrame, deletes: DataFrame) -> DataFrame:
         F.col("deleted_at") <= F.col("received_at") + seconds(QUICK_DELETE_SECONDS)
     )
     wave = ["text", "started_at"]
-    in_waves = checkpointed(wave_members(deliveries, CAMPAIGN_ACCOUNTS, WAVE_GAP_SECONDS))
+    originals = tagged.where("is_original").withColumnRenamed("text_hash", "text")
+    in_waves = checkpointed(wave_members(originals, CAMPAIGN_ACCOUNTS, WAVE_GAP_SECONDS))
     campaigns = in_waves.groupBy(*wave).count().where(F.col("count") >= CAMPAIGN_ACCOUNTS)
+    pasted = lookup(in_waves, campaigns, wave, "left_semi")
     parts = union_all(
         [
             summarised(posts, minute, n_posts=F.sum("count"), n_minutes=F.count("*")),
             summarised(tagged, "text_hash", n_tagged=F.sum("count"), n_texts=F.count("*")),
             summarised(tagged, F.explode("tags"), n_favourite=F.max("count")),
             deleted.select("user_id", F.lit(1).alias("n_deleted")),
-            in_waves.join(campaigns, wave).select("user_id", F.col("own_posts").alias("n_pasted")),
+            pasted.select("user_id", F.col("own_posts").alias("n_pasted")),
         ]
     )
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns[1:])
@@ -122,7 +126,7 @@ def flag_trend_manipulators(
     path = (job_folder(spark, "manipulators", output) / "account_scores").path
     account_manipulation_scores(spark, data_dir).write.parquet(path)
     flagged = spark.read.parquet(path).where("is_flagged").select("user_id", "is_flagged")
-    marked = POSTS.read(spark, data_dir).join(broadcast_if_small(flagged), "user_id", "left")
+    marked = lookup(POSTS.read(spark, data_dir), flagged, ["user_id"], "left")
     panes = checkpointed(pane_counts(marked, ["is_flagged"], spec))
     removed = panes.where("is_flagged").select("pane_end", "tag", F.col("cnt").alias("removed"))
     return (

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, at, in_seconds
 from tagtide.functions.words import marker
-from tagtide.operators.frames import broadcast_if_small, checkpointed, spread, union_all
+from tagtide.operators.frames import checkpointed, spread, staged, union_all
+from tagtide.operators.joins import lookup
 from tagtide.operators.ordered import numbered
 from tagtide.operators.posts import latest_hour, tag_uses
 from tagtide.operators.ranking import most_used, top_rows
@@ -44,29 +45,40 @@ def tastes_before(posts: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def circle_scores(tastes: DataFrame) -> DataFrame:
-    """For each account, the `score` of every tag on a chart of one of its circles."""
+def circle_scores(tastes: DataFrame, size: int) -> DataFrame:
+    """The `score` of the best tags on each account's charts: enough to hold `size` unused ones."""
     circles = F.array(
         marker("writes", F.mode("lang", deterministic=True)),
         marker("likes", F.max(F.struct("cnt", "freshness", "tag")).tag),
         F.lit("everyone"),
     )
-    accounts = checkpointed(tastes.groupBy("user_id").agg(circles.alias("circles")))
+    accounts = staged(
+        tastes.groupBy("user_id").agg(circles.alias("circles"), F.count("*").alias("n_used"))
+    )
     circle = F.explode("circles").alias("circle")
     sizes = accounts.select(circle).groupBy("circle").agg(F.count("*").alias("members"))
     use = (
-        tastes.join(accounts, "user_id")
+        lookup(tastes, accounts, ["user_id"])
         .select(circle, "tag", "freshness")
         .groupBy("circle", "tag")
         .agg(F.sum("freshness").alias("use"))
     )
+    score = F.col("use") / (F.col("members") + SMOOTHING_MEMBERS)
     charts = (
         top_rows(use, ["circle"], most_used("use"), CHART_LENGTH)
         .join(sizes, "circle")
-        .select("circle", "tag", (F.col("use") / (F.col("members") + SMOOTHING_MEMBERS)).alias("score"))
+        .select("circle", "tag", score.alias("score"))
+    )
+    members = spread(accounts, "user_id").select("user_id", "n_used", circle)
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(*most_used("score")))
+    return (
+        lookup(members, charts, ["circle"])
+        .groupBy("user_id", "n_used", "tag")
+        .agg(F.sum("score").alias("score"))
+        .withColumn("place", place)
+        .where(F.col("place") <= F.col("n_used") + size)
+        .select("user_id", "tag", "score")
     )
-    members = spread(accounts, "user_id").select("user_id", circle)
-    return members.join(broadcast_if_small(charts), "circle").drop("circle")
 
 
 def most_popular_unused(tastes: DataFrame, size: int) -> DataFrame:
@@ -84,7 +96,7 @@ def most_popular_unused(tastes: DataFrame, size: int) -> DataFrame:
         .transform(spread, "user_id", "first")
         .withColumn("position", _each(first, F.least(first + _POSITIONS_PER_ROW - 1, depth), 1))
     )
-    offered = wanted.join(broadcast_if_small(order), "position")
+    offered = lookup(wanted, order, ["position"])
     unused = offered.join(tastes, ["user_id", "tag"], "left_anti")
     return top_rows(unused, ["user_id"], ["position"], size).select("user_id", "rank", "tag")
 
@@ -99,13 +111,17 @@ def personal_tag_boards(
     """
     posts = POSTS.read(spark, data_dir)
     cutoff = latest_hour(posts)
-    tastes = checkpointed(tastes_before(posts, cutoff))
-    baseline = checkpointed(most_popular_unused(tastes, size))
+    tastes = staged(tastes_before(posts, cutoff))
+    baseline = staged(most_popular_unused(tastes, size))
     candidates = (
-        union_all([circle_scores(tastes), baseline, tastes.select("user_id", "tag", "cnt")])
+        union_all([circle_scores(tastes, size), baseline, tastes.select("user_id", "tag", "cnt")])
         .groupBy("user_id", "tag")
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("fallback"), F.max("cnt").alias("used"))
-        .where(F.col("used").isNull())
+        .agg(
+            F.sum("score").alias("score"),
+            F.min("rank").alias("fallback"),
+            F.count("cnt").alias("used"),
+        )
+        .where(F.col("used") == 0)
     )
     ranked = top_rows(candidates, ["user_id"], [F.desc("score"), "fallback", "tag"], size)
 

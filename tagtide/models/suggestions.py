@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import at
 from tagtide.functions.tags import tags_in
 from tagtide.functions.words import ANY_POST, marker, words_in
-from tagtide.operators.frames import broadcast_if_small, checkpointed, spread
+from tagtide.operators.frames import checkpointed, spread, staged
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries, latest_hour
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.sources.tables import POSTS
@@ -32,25 +33,24 @@ def train_suggester(posts: DataFrame, size: int) -> DataFrame:
     A vote is the squared share of the clue's posts that had the tag: one telling word then
     outweighs many common ones, which all vote a little for the most popular tags.
     """
-    clues = posts.where(F.size("tags") > 0).select("tags", F.explode(tag_clues()).alias("clue"))
-    # The null tag counts the clue's own posts in the same pass.
     counts = checkpointed(
-        clues.select("clue", F.explode(F.array_append("tags", F.lit(None))).alias("tag"))
+        posts.where(F.size("tags") > 0)
+        .select("tags", F.explode(tag_clues()).alias("clue"))
+        .select("clue", F.posexplode("tags").alias("position", "tag"))
         .groupBy("clue", "tag")
-        .agg(F.count("*").alias("cnt"))
+        .agg(F.count("*").alias("cnt"), F.count_if(F.col("position") == 0).alias("as_first_tag"))
     )
-    totals = counts.where(F.col("tag").isNull()).select("clue", F.col("cnt").alias("n_posts"))
-    favourites = top_rows(counts.where(F.col("tag").isNotNull()), ["clue"], most_used(), size)
+    totals = counts.groupBy("clue").agg(F.sum("as_first_tag").alias("n_posts"))
+    favourites = top_rows(counts, ["clue"], most_used(), size)
     vote = (F.col("cnt") / (F.col("n_posts") + SMOOTHING_POSTS)) ** 2
     return favourites.join(totals, "clue").select("clue", "tag", vote.alias("vote"))
 
 
 def suggest(posts: DataFrame, model: DataFrame, size: int) -> DataFrame:
     """The `size` tags with the most votes for each distinct `post_id`, with their `rank`."""
+    clues = spread(posts, "post_id").select("post_id", F.explode(tag_clues()).alias("clue"))
     votes = (
-        spread(posts, "post_id")
-        .select("post_id", F.explode(tag_clues()).alias("clue"))
-        .join(model, "clue")
+        lookup(clues, model, ["clue"])
         .groupBy("post_id", "tag")
         .agg(F.sum("vote").alias("votes"))
     )
@@ -60,15 +60,15 @@ def suggest(posts: DataFrame, model: DataFrame, size: int) -> DataFrame:
 def suggest_post_tags(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = 5
 ) -> DataFrame:
-    """Learn from the original posts before the latest hour, and suggest tags for those within it."""
+    """Learn from the original posts before the latest hour, and suggest tags for those in it."""
     deliveries = POSTS.read(spark, data_dir)
     is_new = (F.col("received_at") >= at(latest_hour(deliveries))).alias("is_new")
-    posts = checkpointed(
+    posts = staged(
         first_deliveries(deliveries, is_new, "repost_of_id", "lang", "user_id", "text")
         .where(F.col("repost_of_id").isNull())
         .withColumn("tags", F.array_distinct(tags_in()))
     )
-    model = broadcast_if_small(train_suggester(posts.where(~F.col("is_new")), size))
+    model = checkpointed(train_suggester(posts.where(~F.col("is_new")), size))
     new_posts = posts.where("is_new")
     suggestions = checkpointed(
         suggest(new_posts, model, size)

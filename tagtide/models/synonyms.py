@@ -14,6 +14,7 @@ from tagtide.functions.tags import may_hold_tags, tags_in
 from tagtide.functions.words import words_in
 from tagtide.operators.frames import checkpointed, spread, staged
 from tagtide.operators.graphs import modularity_communities
+from tagtide.operators.joins import lookup
 from tagtide.operators.ranking import top_rows
 from tagtide.sources.tables import POSTS
 
@@ -49,8 +50,8 @@ def telling_words(posts: DataFrame) -> DataFrame:
     surprise = seen * F.log(seen / expected) - seen + expected
     return (
         counted(texts.select(tag, "words").select("tag", word), "n_together")
-        .join(counted(texts.select(tag), "n_texts"), "tag")
-        .join(counted(texts.select(word), "word_texts"), "word")
+        .transform(lookup, counted(texts.select(tag), "n_texts"), ["tag"])
+        .transform(lookup, counted(texts.select(word), "word_texts"), ["word"])
         .where((seen >= MIN_LIFT * expected) & (surprise >= MIN_SURPRISE))
         .select("tag", "n_texts", "word", F.ceil(F.sqrt(surprise)).alias("weight"))
     )
@@ -84,6 +85,6 @@ def similar_tags_by_context(spark: SparkSession, data_dir: str, n_words: int = 3
     )
     return (
         tags.join(strongest, "tag")
-        .join(checkpointed(groups.where(F.col("n_tags") > 1)), "label")
+        .transform(lookup, groups.where(F.col("n_tags") > 1), ["label"])
         .select("tag", "meaning", "n_tags", "n_texts", "fit", "words")
     )

@@ -21,7 +21,7 @@ def trend_shapes(posts: DataFrame, min_uses: int) -> DataFrame:
     life = Window.partitionBy("tag")
     peak = F.min(F.struct((-F.col("cnt")).alias("negated"), "period")).over(life)
     offset = F.col("offset")
-    shares = (F.sum(F.when(offset == at, F.col("cnt")).otherwise(0)) / F.max("cnt") for at in OFFSETS)
+    counts = (F.sum(F.when(offset == at, F.col("cnt")).otherwise(0)) for at in OFFSETS)
     return (
         period_counts(posts)
         .withColumns({"offset": F.col("period") - peak.period, "uses": F.sum("cnt").over(life)})
@@ -30,13 +30,17 @@ def trend_shapes(posts: DataFrame, min_uses: int) -> DataFrame:
         .agg(
             F.max(F.when(offset == 0, F.col("period_start"))).alias("peak_start"),
             F.max("cnt").alias("peak_cnt"),
-            F.array(*shares).alias("shape"),
+            F.array(*(count / F.max("cnt") for count in counts)).alias("shape"),
         )
     )
 
 
 def cluster_trend_shapes(
-    spark: SparkSession, data_dir: str, output: str | None = None, kinds: int = 4, min_uses: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    kinds: int = 4,
+    min_uses: int = 20,
 ) -> DataFrame:
     """Cluster the shapes by k-means, such as into flashes and steady favourites.
 

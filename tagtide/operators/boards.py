@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.frames import join_null_safe, union_all
+from tagtide.operators.frames import union_all
+from tagtide.operators.joins import join_null_safe
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.operators.windows import plateaus, rank_plateaus, with_panes
 from tagtide.spec import DEFAULT_SPEC, BoardSpec

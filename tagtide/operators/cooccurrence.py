@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tags_in
-from tagtide.operators.frames import broadcast_if_small, checkpointed, spread
+from tagtide.operators.frames import checkpointed, spread
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries
 
 
@@ -42,7 +43,7 @@ def without_rare_tags(sets: DataFrame, min_posts: int) -> DataFrame:
         .agg(F.sum("n_posts").alias("tag_posts"))
         .where(F.col("tag_posts") >= min_posts)
     )
-    kept = members(sets.where(F.size("tags") > 1)).join(broadcast_if_small(frequent), "tag")
+    kept = lookup(members(sets.where(F.size("tags") > 1)), frequent, ["tag"])
     return (
         spread(kept, "set_id")
         .groupBy("set_id", "n_posts")

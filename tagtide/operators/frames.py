@@ -1,17 +1,14 @@
-"""General DataFrame helpers: lineage cuts, size-checked broadcasts and null-safe joins."""
+"""General DataFrame helpers: lineage cuts, even partitions and unions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.storage.folders import job_folder, shared_folder
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, safe from executor loss."""
@@ -31,30 +28,14 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether `rows`, which should be checkpointed, is small enough to broadcast."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint a join side and mark it for broadcast if it is small; else it is shuffled."""
-    rows = checkpointed(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply, without letting Spark merge the small partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join in which null keys, such as the null language, match."""
-    renamed = {key: f"right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.frames import staged, union_all
+from tagtide.operators.joins import Join, join_for
 from tagtide.operators.ranking import top_rows
 
 
@@ -24,13 +25,13 @@ def forest_roots(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .withColumn("depth", F.lit(1).cast("long"))
         .withColumn("arrived", F.lit(False))
     )
-    finished = []
+    finished, join = [], join_for(climbing)
     while True:
         above = union_all([climbing, *finished]).select(
             *keys, F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("above")
         )
         climbed = staged(
-            climbing.join(above, [*keys, "root"], "left").select(
+            join(climbing, above, [*keys, "root"], "left").select(
                 *keys,
                 "node",
                 F.coalesce("above.root", "root").alias("root"),
@@ -69,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             draws, labels = zip(*map(find, list(parent)))
             yield pa.record_batch({"node": [n for _, n in parent], "draw": draws, "label": labels})
 
-    labels = None
+    labels = join = None
     edges = staged(edges.select("a", "b"))
     for seed in count():
         drawn = edges.repartition("a", "b").select(
@@ -80,8 +81,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min(F.struct("draw", "label")).label.alias("label"))
         )
-        labels = moves if labels is None else _relabel(labels, moves, "label")
-        edges = staged(_relabel(edges, moves, "a", "b").where(F.col("a") != F.col("b")).distinct())
+        join = join or join_for(moves)
+        labels = moves if labels is None else _relabel(labels, moves, join, "label")
+        shrunk = _relabel(edges, moves, join, "a", "b")
+        edges = staged(shrunk.where(F.col("a") != F.col("b")).distinct())
         if edges.isEmpty():
             return labels
 
@@ -98,33 +101,34 @@ def modularity_communities(
     """
     reverse = edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")
     arcs = staged(edges.select("a", "b", "weight").unionByName(reverse))
-    labels = arcs.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
+    labels = staged(arcs.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct())
     total = arcs.agg(F.sum("weight")).first()[0]
     if not total:
         return labels
+    join = join_for(labels)
     for seed in count():
-        moves = staged(_merges(arcs, total / resolution, seed))
-        labels = _relabel(labels, moves.drop("gain"), "label")
+        moves = staged(_merges(arcs, total / resolution, seed, join))
+        labels = _relabel(labels, moves, join, "label")
         if 2 * (moves.agg(F.sum("gain")).first()[0] or 0) < min_gain * total:
             return labels
-        merged = _relabel(arcs, moves.drop("gain"), "a", "b")
+        merged = _relabel(arcs, moves, join, "a", "b")
         arcs = staged(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
 
 
-def _merges(arcs: DataFrame, scale: float, seed: int) -> DataFrame:
+def _merges(arcs: DataFrame, scale: float, seed: int, join: Join) -> DataFrame:
     """One pass of merges `(node, label, gain)`, in which no community both moves and is joined."""
     a, b, size_a, size_b = map(F.col, ("a", "b", "size_a", "size_b"))
     sizes = arcs.groupBy("a").agg(F.sum("weight").cast("double"))
+    with_own_size = join(arcs.where(a != b), sizes.toDF("a", "size_a"), ["a"], "inner")
     gains = (
-        arcs.where(a != b)
-        .join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
+        join(with_own_size, sizes.toDF("b", "size_b"), ["b"], "inner")
         .withColumn("gain", F.col("weight") - size_a * size_b / scale)
         .where(F.col("gain") > 0)
     )
     fit = F.col("gain") / F.sqrt(size_b)
     is_larger = (size_b > size_a) | ((size_b == size_a) & (b < a))
-    wishes = staged(top_rows(gains, ["a"], [fit.desc(), b], 1).where(is_larger).select(a, b, "gain"))
+    best = top_rows(gains, ["a"], [fit.desc(), b], 1)
+    wishes = staged(best.where(is_larger).select(a, b, "gain"))
 
     # In a chain of wishes only the last could come true, so coins pick others that stay put.
     wishing = wishes.select(a.alias("b"), F.lit(True).alias("is_chained"))
@@ -135,11 +139,11 @@ def _merges(arcs: DataFrame, scale: float, seed: int) -> DataFrame:
     return granted.select(a.alias("node"), b.alias("label"), "gain")
 
 
-def _relabel(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+def _relabel(rows: DataFrame, moves: DataFrame, join: Join, *columns: str) -> DataFrame:
     """Replace the nodes in `columns` by their labels in `moves`, if they have one."""
     for column in columns:
         rows = (
-            rows.join(moves.select("node", "label").toDF(column, "moved_to"), column, "left")
+            join(rows, moves.select("node", "label").toDF(column, "moved_to"), [column], "left")
             .withColumn(column, F.coalesce("moved_to", column))
             .select(*rows.columns)
         )

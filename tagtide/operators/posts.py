@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import start_of_hour
 from tagtide.functions.tags import may_hold_tags, tags_in
+from tagtide.operators.ranking import top_rows
 from tagtide.spec import EPOCH
 
 
@@ -28,12 +29,8 @@ def first_deliveries(posts: DataFrame, *columns: Column | str) -> DataFrame:
 
     The columns are computed before the shuffle, so asking for tags rather than text keeps it small.
     """
-    return (
-        posts.select("post_id", "received_at", F.struct(*columns).alias("delivery"))
-        .groupBy("post_id")
-        .agg(F.min_by("delivery", "received_at").alias("delivery"))
-        .select("post_id", "delivery.*")
-    )
+    deliveries = posts.select("post_id", F.col("received_at").alias("_arrival"), *columns)
+    return top_rows(deliveries, ["post_id"], ["_arrival"], 1, "_turn").drop("_arrival", "_turn")
 
 
 def latest_arrival(posts: DataFrame) -> datetime:

@@ -15,6 +15,7 @@ from tagtide.functions.clock import at, seconds
 from tagtide.operators.cooccurrence import members, tag_links
 from tagtide.operators.frames import checkpointed, staged, union_all
 from tagtide.operators.graphs import connected_components, forest_roots
+from tagtide.operators.joins import lookup
 from tagtide.operators.ranking import top_rows
 
 # Two tags are in one chapter if this many posts, and this share of those with either, have both.
@@ -33,13 +34,15 @@ def find_chapters(sets: DataFrame) -> DataFrame:
 
     All periods are grouped at once, as one network in which a node is a tag in a period.
     """
-    nodes = F.transform("tags", lambda tag: F.concat_ws(" ", F.col("period_end").cast("string"), tag))
+    period = F.col("period_end").cast("string")
+    nodes = F.transform("tags", lambda tag: F.concat_ws(" ", period, tag))
     sets = checkpointed(
         sets.withColumns({"tags": nodes, "set_id": F.monotonically_increasing_id()})
     )
-    links = tag_links(sets, MIN_SHARED_POSTS)
-    labels = connected_components(links.where(F.col("n_together") >= MIN_JACCARD * F.col("n_either")))
-    grouped = checkpointed(members(sets, "period_end").join(labels.toDF("tag", "chapter"), "tag"))
+    is_strong = F.col("n_together") >= MIN_JACCARD * F.col("n_either")
+    labels = connected_components(tag_links(sets, MIN_SHARED_POSTS).where(is_strong))
+    chapters = labels.select("node", "label").toDF("tag", "chapter")
+    grouped = checkpointed(lookup(members(sets, "period_end"), chapters, ["tag"]))
     sizes = grouped.drop("tag").distinct().groupBy("chapter").agg(F.sum("n_posts").alias("n_posts"))
     return (
         grouped.groupBy("period_end", "chapter", F.substring_index("tag", " ", -1).alias("tag"))

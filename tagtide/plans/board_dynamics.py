@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import hour_start, seconds
-from tagtide.operators.frames import broadcast_if_small, checkpointed
+from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import count_tags, first_deliveries
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.plans.boards import top_tags_by_lang, top_tags_global
@@ -70,19 +71,20 @@ def board_driving_posts(
     source_id = F.coalesce("repost_of_id", "post_id").alias("source_id")
     by_source = checkpointed(count_tags(posts, hour_start(), source_id))
     totals = by_source.groupBy("hour_start", "tag").agg(F.sum("cnt").alias("cnt"))
-    top_tags = broadcast_if_small(top_rows(totals, ["hour_start"], most_used(), size))
+    top_tags = top_rows(totals, ["hour_start"], most_used(), size)
+    entry = ["hour_start", "tag"]
     top_sources = checkpointed(
         top_rows(
-            by_source.withColumnRenamed("cnt", "source_cnt").join(top_tags, ["hour_start", "tag"]),
-            by=["hour_start", "tag"],
+            lookup(by_source.withColumnRenamed("cnt", "source_cnt"), top_tags, entry),
+            by=entry,
             order=[F.desc("source_cnt"), "source_id"],
             size=sources,
             name="source_rank",
         )
     )
-    wanted = broadcast_if_small(top_sources.select(F.col("source_id").alias("post_id")))
+    wanted = top_sources.select(F.col("source_id").alias("post_id"))
     originals = first_deliveries(
-        posts.join(wanted, "post_id", "left_semi"),
+        lookup(posts, wanted, ["post_id"], "left_semi"),
         F.col("user_id").alias("source_user_id"),
         F.col("text").alias("source_text"),
     ).withColumnRenamed("post_id", "source_id")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import at, during
 from tagtide.functions.tags import tag_count
 from tagtide.operators.boards import boards
-from tagtide.operators.frames import checkpointed, join_null_safe
+from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import join_null_safe
 from tagtide.operators.posts import count_tags
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.operators.windows import pane_counts, pane_end, window_sums, with_panes

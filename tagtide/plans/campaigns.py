@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import MINUTE, hour_start, period_start
 from tagtide.functions.tags import tag_count
 from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import count_tags, first_deliveries
 from tagtide.operators.sessions import bursts_of, chain_bursts
 from tagtide.sources.tables import POSTS
@@ -34,15 +35,16 @@ def tag_author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_members(posts: DataFrame, min_posts: int, gap_seconds: int) -> DataFrame:
-    """Who took part in each wave of at least `min_posts` original, tagged posts of one text.
+    """Who took part in each wave of at least `min_posts` posts of one text.
 
-    A row has the wave's `text`, `started_at`, `ended_at` and `n_posts`, and one `user_id` with
-    its `own_posts` in that wave.
+    `posts` has one stored row `(text, received_at, user_id)` per post. A result row has the wave's
+    `text`, `started_at`, `ended_at` and `n_posts`, and one `user_id` with its `own_posts` in it.
+    Texts that are too rare for any wave, as nearly all are, are sifted out by their hashes first.
     """
-    candidate = F.when(F.col("repost_of_id").isNull() & (tag_count() > 0), F.col("text"))
+    hashed = posts.withColumn("digest", F.xxhash64("text"))
+    common = hashed.groupBy("digest").count().where(F.col("count") >= min_posts).drop("count")
     pastes = checkpointed(
-        first_deliveries(posts, "received_at", "user_id", candidate.alias("text"))
-        .where(F.col("text").isNotNull())
+        lookup(hashed, common, ["digest"], "left_semi")
         .groupBy("text", period_start("received_at", gap_seconds).alias("period"), "user_id")
         .agg(
             F.min("received_at").alias("first_seen"),
@@ -56,7 +58,7 @@ def wave_members(posts: DataFrame, min_posts: int, gap_seconds: int) -> DataFram
         .where(F.col("n_posts") >= min_posts)
     )
     return (
-        pastes.join(waves, ["text", "period"])
+        lookup(pastes, waves, ["text", "period"])
         .groupBy("text", "started_at", "ended_at", "n_posts", "user_id")
         .agg(F.sum("cnt").alias("own_posts"))
     )
@@ -69,8 +71,11 @@ def pasted_tag_campaigns(
     gap_seconds: int = WAVE_GAP_SECONDS,
 ) -> DataFrame:
     """Waves in which many accounts post the very same tagged text in quick succession."""
+    text = F.when(F.col("repost_of_id").isNull() & (tag_count() > 0), F.col("text")).alias("text")
+    posts = first_deliveries(POSTS.read(spark, data_dir), "received_at", "user_id", text)
+    originals = checkpointed(posts.where(F.col("text").isNotNull()).drop("post_id"))
     return (
-        wave_members(POSTS.read(spark, data_dir), min_accounts, gap_seconds)
+        wave_members(originals, min_accounts, gap_seconds)
         .groupBy("text", "started_at", "ended_at", "n_posts")
         .agg(F.count("*").alias("n_accounts"))
         .where(F.col("n_accounts") >= min_accounts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.tags import tags_in
 from tagtide.operators.frames import checkpointed, staged, union_all
 from tagtide.operators.graphs import forest_roots
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries
 from tagtide.sources.tables import POSTS
 
@@ -17,10 +18,9 @@ def reply_thread_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A thread's root may be a post that never arrived. Replies that run into a cycle are left out.
     """
+    columns = F.col("reply_to_id").alias("parent"), tags_in().alias("tags")
     posts = staged(
-        first_deliveries(
-            POSTS.read(spark, data_dir), F.col("reply_to_id").alias("parent"), tags_in().alias("tags")
-        ).withColumnRenamed("post_id", "node")
+        first_deliveries(POSTS.read(spark, data_dir), *columns).withColumnRenamed("post_id", "node")
     )
     replies = forest_roots(posts.where(F.col("parent").isNotNull()))
     roots = replies.select(F.col("root").alias("node"), "root", F.lit(0).alias("depth")).distinct()
@@ -40,7 +40,8 @@ def reply_thread_tags(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min_by("tag", F.struct(-F.col("cnt"), "tag")).alias("top_tag"),
         )
     )
-    return shapes.join(subjects, "root", "left").fillna({"n_tags": 0}).withColumnRenamed("root", "root_id")
+    threads = shapes.join(subjects, "root", "left").fillna({"n_tags": 0})
+    return threads.withColumnRenamed("root", "root_id")
 
 
 def tag_adoption_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +65,17 @@ def tag_adoption_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(F.struct("received_at", "post_id", "parent_id")).alias("first"))
         .select("tag", "node", "first.received_at", "first.parent_id")
     )
-    authors = posts.select("post_id", "user_id").toDF("parent_id", "parent")
+    # A viral post or account is the parent of countless adoptions, but is looked up once per tag.
+    inspired = adoptions.where(F.col("parent_id").isNotNull())
     earlier = adoptions.select("tag", "node", "received_at").toDF("tag", "parent", "adopted_at")
-    links = (
-        adoptions.join(authors, "parent_id")
+    sources = (
+        inspired.select("tag", "parent_id")
+        .distinct()
+        .join(posts.select("post_id", "user_id").toDF("parent_id", "parent"), "parent_id")
         .join(earlier, ["tag", "parent"])
-        .where(F.col("adopted_at") < F.col("received_at"))
+    )
+    links = lookup(inspired, sources, ["tag", "parent_id"]).where(
+        F.col("adopted_at") < F.col("received_at")
     )
     cascades = (
         forest_roots(links, ["tag"])

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, MINUTE, at, in_whole_seconds, period_start, seconds
 from tagtide.functions.tags import tag_count, tags_in
-from tagtide.operators.frames import broadcast_if_small, checkpointed
+from tagtide.operators.frames import checkpointed
 from tagtide.operators.idle import first_blanks, stop_point
+from tagtide.operators.joins import lookup
 from tagtide.operators.ordered import with_preceding
 from tagtide.operators.timeline import timeline_of
 from tagtide.operators.windows import pane_end, plateaus, unroll, window_sums
@@ -86,9 +87,9 @@ def feed_outages(
         .withColumn("period", F.explode(F.array("period", F.col("period") + surge)))
     )
     created = F.col("created_at")
+    arrivals = posts.withColumn("period", period_start("received_at", surge_seconds))
     return (
-        posts.withColumn("period", period_start("received_at", surge_seconds))
-        .join(broadcast_if_small(gaps), "period")
+        lookup(arrivals, gaps, ["period"])
         .where((F.col("received_at") >= gap_end) & (F.col("received_at") < gap_end + surge))
         .groupBy(gap_start, gap_end)
         .agg(
@@ -133,7 +134,7 @@ def late_post_losses(
         for wait in waits
     ]
     return (
-        arrivals.join(broadcast_if_small(fronts), "batch")
+        lookup(arrivals, fronts, ["batch"])
         .withColumn("behind", F.col("front") - F.col("created_at"))
         .groupBy("hour_start")
         .agg(F.array(*losses).alias("losses"))

@@ -18,7 +18,8 @@ from tagtide.functions.clock import (
     start_of_hour,
 )
 from tagtide.operators.boards import ALL_BOARDS, GLOBAL_BOARDS, boards, stack_boards
-from tagtide.operators.frames import broadcast_if_small, checkpointed
+from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import count_tags, latest_hour
 from tagtide.operators.windows import pane_counts
 from tagtide.sources.tables import POST_DELETES, POSTS
@@ -26,7 +27,9 @@ from tagtide.spec import DEFAULT_SPEC, BoardSpec
 from tagtide.storage.folders import Folder, job_folder
 from tagtide.storage.partitions import HourlyTable, hours_in
 
-COUNT_HISTORY = "bucket_start timestamp_ntz, bucket_seconds int, lang string, tag string, cnt bigint"
+COUNT_HISTORY = (
+    "bucket_start timestamp_ntz, bucket_seconds int, lang string, tag string, cnt bigint"
+)
 
 # Counts stay as they are for the current hour, by minute for this long before it, then by hour.
 KEEP_MINUTES_FOR = timedelta(hours=2)
@@ -117,9 +120,7 @@ def board_corrections_after_deletes(
 ) -> DataFrame:
     """Store the global boards, take deleted posts out of them, and return the changed places."""
     deleted = POST_DELETES.read(spark, data_dir).select("post_id", F.lit(True).alias("deleted"))
-    marked = POSTS.read(spark, data_dir).join(
-        broadcast_if_small(deleted.distinct()), "post_id", "left"
-    )
+    marked = lookup(POSTS.read(spark, data_dir), deleted.distinct(), ["post_id"], "left")
     panes = checkpointed(pane_counts(marked, ["deleted"], spec))
     history = HourlyTable(job_folder(spark, "global-boards", output), GLOBAL_BOARDS, "window_end")
     history.replace(boards(panes, spec=spec))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import hour_start, in_whole_seconds
 from tagtide.functions.fractions import exact_fraction
 from tagtide.functions.tags import has_known_lang, tags_in
-from tagtide.operators.frames import checkpointed, join_null_safe
+from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import join_null_safe
 from tagtide.operators.posts import count_tags, tag_uses
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.sources.tables import POSTS

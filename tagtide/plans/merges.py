@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import at, during, hour_start
-from tagtide.operators.frames import checkpointed, join_null_safe, union_all
+from tagtide.operators.frames import staged, union_all
 from tagtide.operators.posts import count_tags
 from tagtide.sources.tables import POST_DELETES, POSTS
 from tagtide.storage.folders import Folder, Ledger, job_folder
@@ -32,13 +32,19 @@ class LoadedTable(ABC):
         """Merge rows with distinct keys into the table, unless the load is already there."""
         if load in self.applied.times():
             return
-        changes = checkpointed(changes.withColumn("loads", F.array(at(load))))
+        changes = staged(changes.withColumn("loads", F.array(at(load))))
         stored = self.table.read(self._touched_hours(load, changes))
-        done = stored.where(F.array_contains("loads", at(load))).select(*self.keys)
+        # Inside a struct, null keys such as the null language match each other.
+        key, row = F.struct(*self.keys).alias("key"), F.struct("*")
+        old, new = F.col("old"), F.col("new")
+        unapplied = F.when(F.array_contains(old.loads, at(load)), None).otherwise(new)
+        loads = F.concat(F.coalesce(old.loads, F.array()), F.coalesce(new.loads, F.array()))
+        columns = self._combined(old, new) | {"loads": loads}
         self.table.replace(
-            stored.unionByName(join_null_safe(changes, done, self.keys, "left_anti"))
-            .groupBy(*self.keys)
-            .agg(*self._combined(load), F.flatten(F.collect_list("loads")).alias("loads"))
+            stored.select(key, row.alias("old"))
+            .join(changes.select(key, row.alias("new")), "key", "full")
+            .withColumn("new", unapplied)
+            .select("key.*", *(value.alias(name) for name, value in columns.items()))
         )
         self.applied.add(load)
 
@@ -47,8 +53,8 @@ class LoadedTable(ABC):
         """The hours of the table in which the changed rows are, or will be."""
 
     @abstractmethod
-    def _combined(self, load: datetime) -> list[Column]:
-        """The aggregates that combine a stored row with its change."""
+    def _combined(self, old: Column, new: Column) -> dict[str, Column]:
+        """The columns of a stored row after its change. Either of the two may be null."""
 
 
 class PostArchive(LoadedTable):
@@ -68,22 +74,24 @@ class PostArchive(LoadedTable):
 
     def merge(self, load: datetime, posts: DataFrame, deletes: DataFrame) -> None:
         """Merge the deliveries and the notices that were received in the hour `load`."""
-        deliveries = (
-            _received_in(load, posts)
-            .select("post_id", "received_at", "created_at", "user_id", "lang", "text", "followers")
-            .distinct()
-            .select(
-                "post_id",
-                F.struct("received_at", "created_at", "user_id", "lang", "text").alias("earliest"),
-                F.struct(F.col("received_at").alias("last_received_at"), "followers").alias(
-                    "latest"
-                ),
-                F.lit(1).alias("n_deliveries"),
-                F.lit(False).alias("is_deleted"),
+        arrived = _received_in(load, posts)
+        contents = arrived.select(
+            "post_id",
+            F.struct("received_at", "created_at", "user_id", "lang", "text").alias("earliest"),
+            F.struct(F.col("received_at").alias("last_received_at"), "followers").alias("latest"),
+        )
+        deliveries = arrived.select("post_id", "received_at").distinct()
+        notices = _received_in(load, deletes).select("post_id", F.lit(True).alias("notice"))
+        changes = (
+            union_all([contents, deliveries, notices])
+            .groupBy("post_id")
+            .agg(
+                (F.count("notice") > 0).alias("is_deleted"),
+                F.count("received_at").alias("n_deliveries"),
+                F.min("earliest").alias("earliest"),
+                F.max("latest").alias("latest"),
             )
         )
-        notices = _received_in(load, deletes).select("post_id", F.lit(True).alias("is_deleted"))
-        changes = union_all([deliveries, notices]).groupBy("post_id").agg(*self._content())
         self._merge(load, changes.withColumn("stored_in", at(load)))
 
     def read(self) -> DataFrame:
@@ -95,19 +103,15 @@ class PostArchive(LoadedTable):
         known = self.table.read().join(changes, "post_id", "left_semi")
         return [load, *hours_in(known, "stored_in")]
 
-    def _combined(self, load: datetime) -> list[Column]:
-        is_new = F.col("stored_in") == at(load)
-        return [*self._content(), F.min_by("stored_in", is_new).alias("stored_in")]
-
-    @staticmethod
-    def _content() -> list[Column]:
-        is_deleted = F.bool_or("is_deleted")
-        return [
-            is_deleted.alias("is_deleted"),
-            F.when(~is_deleted, F.sum("n_deliveries")).alias("n_deliveries"),
-            F.when(~is_deleted, F.min("earliest")).alias("earliest"),
-            F.when(~is_deleted, F.max("latest")).alias("latest"),
-        ]
+    def _combined(self, old: Column, new: Column) -> dict[str, Column]:
+        is_deleted = F.greatest(old.is_deleted, new.is_deleted)
+        return {
+            "stored_in": F.coalesce(old.stored_in, new.stored_in),
+            "is_deleted": is_deleted,
+            "n_deliveries": F.when(~is_deleted, _added(old.n_deliveries, new.n_deliveries)),
+            "earliest": F.when(~is_deleted, F.least(old.earliest, new.earliest)),
+            "latest": F.when(~is_deleted, F.greatest(old.latest, new.latest)),
+        }
 
 
 class HourlyTagCounts(LoadedTable):
@@ -129,8 +133,8 @@ class HourlyTagCounts(LoadedTable):
     def _touched_hours(self, load: datetime, changes: DataFrame) -> list[datetime]:
         return hours_in(changes, "hour_start")
 
-    def _combined(self, load: datetime) -> list[Column]:
-        return [F.sum(name).alias(name) for name in ("cnt", "late_cnt")]
+    def _combined(self, old: Column, new: Column) -> dict[str, Column]:
+        return {name: _added(old[name], new[name]) for name in ("cnt", "late_cnt")}
 
 
 def merge_post_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -153,5 +157,9 @@ def merge_hourly_tag_counts(
     return counts.read()
 
 
+def _added(old: Column, new: Column) -> Column:
+    return F.zeroifnull(old) + F.zeroifnull(new)
+
+
 def _received_in(hour: datetime, rows: DataFrame) -> DataFrame:
     return rows.where(during("received_at", hour, hour + timedelta(hours=1)))

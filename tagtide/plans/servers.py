@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import in_seconds, seconds
 from tagtide.functions.tags import MARK
 from tagtide.operators.display import all_places, read_displayed_languages
-from tagtide.operators.frames import checkpointed, join_null_safe
+from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import join_null_safe
 from tagtide.operators.ordered import with_preceding
 from tagtide.operators.ranking import top_rows
 from tagtide.operators.relay import MESSAGE_ORDER, decide
-from tagtide.sources.board_messages import (
-    GLOBAL_EVENT,
-    parse_board_messages,
-    sent_boards,
-    typed_entry,
-)
+from tagtide.sources.board_messages import GLOBAL_EVENT, parse_board_messages, sent_boards
 from tagtide.sources.tables import RELAY_MESSAGES
 from tagtide.spec import DEFAULT_SPEC
 from tagtide.storage.folders import job_folder
@@ -56,7 +52,7 @@ def dashboard_from_messages(
     )
     return (
         all_places(join_null_safe(slots, shown, ["server_id", "lang"], "left"), size)
-        .withColumn("entry", typed_entry(F.try_element_at("entries", F.col("rank"))))
+        .withColumn("entry", F.try_element_at("entries", F.col("rank")))
         .select("server_id", "lang", "rank", "entry.*", "as_of")
     )
 
@@ -113,7 +109,6 @@ def archive_board_messages(
     entries = (
         sent_boards(parsed)
         .select(*board, F.posexplode("entries").alias("position", "entry"))
-        .withColumn("entry", typed_entry(F.col("entry")))
         .select(*board, (F.col("position") + 1).alias("rank"), "entry.*")
     )
     table = (folder / "entries").create()
@@ -131,17 +126,16 @@ def validate_board_messages(
         "repeated_tag": _repeats_a_tag,
         "bad_entry": lambda entries: F.exists(entries, _is_bad_entry),
     }
-    faults = F.create_map(F.lit("unreadable"), F.lit(0))
+    unreadable = F.create_map(F.lit("unreadable"), F.lit(0))
     found = F.map_from_arrays(
         F.lit(list(checks)),
-        F.array(*(F.size(F.filter("boards", check)) for check in checks.values())),
+        F.array(*(F.size(F.filter("boards.entries", check)) for check in checks.values())),
     )
-    faults = F.when(F.col("boards").isNull(), faults).otherwise(
+    faults = F.when(F.col("boards").isNull(), unreadable).otherwise(
         F.map_filter(found, lambda _, n_boards: n_boards > 0)
     )
     return (
         parse_board_messages(RELAY_MESSAGES.read(spark, data_dir))
-        .withColumn("boards", F.transform("boards", lambda b: F.transform(b.entries, typed_entry)))
         .select("message_id", "server_id", F.explode(faults).alias("fault", "n_boards"))
     )
 

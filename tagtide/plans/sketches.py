@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import hour_start, in_seconds
-from tagtide.operators.frames import broadcast_if_small, checkpointed, spread
+from tagtide.operators.frames import checkpointed, spread
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import count_tags, tag_uses
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.sources.tables import POSTS
@@ -96,22 +97,20 @@ def approx_tag_audience_overlap(spark: SparkSession, data_dir: str, tags: int =
     posts = POSTS.read(spark, data_dir)
     biggest = top_rows(count_tags(posts), (), most_used(), tags).drop("cnt")
     sketches = checkpointed(
-        tag_uses(posts, "user_id")
-        .join(broadcast_if_small(biggest), "tag")
+        lookup(tag_uses(posts, "user_id"), biggest, ["tag"])
         .groupBy("rank", "tag")
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("audience"))
     )
+    pairs = spread(sketches.where(F.col("rank") > 1), "rank").withColumn(
+        "other_rank", F.explode(F.sequence(F.lit(1), F.col("rank") - 1))
+    )
+    others = sketches.toDF("other_rank", "other_tag", "other_audience")
     both = F.theta_sketch_estimate(F.theta_intersection("audience", "other_audience"))
-    either = F.theta_sketch_estimate(F.theta_union("audience", "other_audience", SKETCH_BITS + 2))
-    return (
-        spread(sketches.where(F.col("rank") > 1), "rank")
-        .withColumn("other_rank", F.explode(F.sequence(F.lit(1), F.col("rank") - 1)))
-        .join(sketches.toDF("other_rank", "other_tag", "other_audience"), "other_rank")
-        .select(
-            F.least("tag", "other_tag").alias("tag_a"),
-            F.greatest("tag", "other_tag").alias("tag_b"),
-            F.least(both / either, F.lit(1.0)).alias("est_jaccard"),
-        )
+    either = F.theta_sketch_estimate("audience") + F.theta_sketch_estimate("other_audience") - both
+    return lookup(pairs, others, ["other_rank"]).select(
+        F.least("tag", "other_tag").alias("tag_a"),
+        F.greatest("tag", "other_tag").alias("tag_b"),
+        F.least(both / either, F.lit(1.0)).alias("est_jaccard"),
     )
 
 

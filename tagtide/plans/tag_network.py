@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.fractions import exact_fraction
 from tagtide.operators.cooccurrence import members, tag_links, tag_sets, without_rare_tags
-from tagtide.operators.frames import (
-    broadcast_if_small,
-    checkpointed,
-    fits_broadcast,
-    staged,
-    union_all,
-)
+from tagtide.operators.frames import checkpointed, spread, staged, union_all
 from tagtide.operators.graphs import connected_components, modularity_communities
+from tagtide.operators.joins import join_for, lookup
 from tagtide.operators.ranking import top_rows
 from tagtide.sources.tables import POSTS
 from tagtide.spec import DEFAULT_SPEC
@@ -58,19 +53,23 @@ def frequent_tag_sets(
     n_tagged = sets.agg(F.sum("n_posts")).first()[0] or 0
     threshold = max(min_posts, math.ceil(n_tagged * min_support))
     baskets = checkpointed(without_rare_tags(sets, threshold)).select(
-        "n_posts", F.lit(None).alias("tag_set"), F.col("tags.tag").alias("tags"), F.lit(0).alias("used")
+        "n_posts",
+        F.lit(None).alias("tag_set"),
+        F.col("tags.tag").alias("tags"),
+        F.lit(0).alias("used"),
     )
     candidates = _extended(baskets)
     levels = []
     for n_tags in range(2, max_tags + 1):
         candidates = _extended(candidates)
-        frequent = broadcast_if_small(
+        frequent = checkpointed(
             candidates.groupBy("tag_set", F.lit(n_tags).alias("n_tags"))
             .agg(F.sum("n_posts").alias("n_posts"))
             .where(F.col("n_posts") >= threshold)
         )
         levels.append(frequent)
-        candidates = candidates.join(frequent, "tag_set", "left_semi")
+        if n_tags < max_tags:
+            candidates = join_for(frequent)(candidates, frequent, ["tag_set"], "left_semi")
     return union_all(levels).withColumn("support", F.col("n_posts") / n_tagged)
 
 
@@ -83,16 +82,16 @@ def tag_topic_groups(
         F.col("n_together") * min_jaccard.denominator >= F.col("n_either") * min_jaccard.numerator
     )
     labels = staged(connected_components(strong).withColumnRenamed("node", "tag"))
+    join = join_for(labels)
     posts_per_topic = (
-        members(sets)
-        .join(labels, "tag")
+        join(members(sets), labels, ["tag"], "inner")
         .drop("tag")
         .distinct()
         .groupBy("label")
         .agg(F.sum("n_posts").alias("n_posts"))
     )
     topics = _named_groups(labels, "topic").join(posts_per_topic, "label")
-    return labels.join(checkpointed(topics), "label").drop("label")
+    return join(labels, checkpointed(topics), ["label"], "inner").drop("label")
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +99,13 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     links = tag_links(tag_sets(POSTS.read(spark, data_dir)), MIN_SHARED_POSTS)
     links = checkpointed(links.select("a", "b", F.col("n_together").alias("weight")))
     labels = staged(modularity_communities(links).withColumnRenamed("node", "tag"))
-    return (
+    tags = (
         links.select(F.explode(F.array("a", "b")).alias("tag"), "weight")
         .groupBy("tag")
         .agg(F.sum("weight").alias("strength"))
         .join(labels, "tag")
-        .join(checkpointed(_named_groups(labels, "community")), "label")
-        .drop("label")
     )
+    return lookup(tags, _named_groups(labels, "community"), ["label"]).drop("label")
 
 
 def tag_centrality(
@@ -119,29 +117,33 @@ def tag_centrality(
     its own part, so a step is linear in the number of tags, even for a post with thousands.
     """
     sets = tag_sets(POSTS.read(spark, data_dir)).where(F.size("tags") > 1)
-    link_weight = F.col("n_posts") * (F.size("tags") - 1)
-    in_sets = checkpointed(
-        sets.select("set_id", "n_posts", link_weight.alias("weight"), F.explode("tags").alias("tag"))
+    in_sets = members(sets.withColumn("weight", F.col("n_posts") * (F.size("tags") - 1)), "weight")
+    tags = checkpointed(
+        in_sets.groupBy("tag")
+        .agg(F.sum("weight").alias("strength"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    strength = F.sum("weight").alias("strength")
-    tags = checkpointed(in_sets.groupBy("tag").agg(strength))
-    n_tags = max(tags.count(), 1)
-    scores = tags.withColumn("score", F.lit(1 / n_tags))
-    is_small = fits_broadcast(scores)
+    n_tags, join = max(tags.count(), 1), join_for(tags)
+    in_sets = checkpointed(join(in_sets, tags, ["tag"], "inner").drop("tag", "weight"))
+    # Cached in the order of the window below, the sets aren't moved while the scores can be.
+    in_sets = spread(in_sets, "set_id").sortWithinPartitions("set_id").persist()
 
     given = F.col("score") / F.col("strength")
     received = F.col("n_posts") * (F.sum(given).over(Window.partitionBy("set_id")) - given)
-    score = ((1 - damping) / n_tags + damping * F.sum("received")).alias("score")
-    for step in range(1, steps + 1):
-        scores = (
-            in_sets.join(F.broadcast(scores) if is_small else scores.hint("merge"), "tag")
-            .select("tag", "weight", received.alias("received"))
-            .groupBy("tag")
-            .agg(strength, score)
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpointed(scores)
-    return scores
+    scores = tags.select("node", F.lit(1 / n_tags).alias("score"))
+    try:
+        for step in range(1, steps + 1):
+            scores = (
+                join(in_sets, scores, ["node"], "inner")
+                .select("node", received.alias("received"))
+                .groupBy("node")
+                .agg(((1 - damping) / n_tags + damping * F.sum("received")).alias("score"))
+            )
+            if step % _STEPS_PER_CHECKPOINT == 0:
+                scores = checkpointed(scores)
+    finally:
+        in_sets.unpersist()
+    return tags.join(scores, "node").drop("node")
 
 
 def _extended(candidates: DataFrame) -> DataFrame:

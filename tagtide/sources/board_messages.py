@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.json_values import items_at, typed_at, with_json
+from tagtide.functions.json_values import with_json
 
 # The event names that dashboard servers know.
 VIEWER_EVENT = "browser"
 GLOBAL_EVENT = "topTags"
 LANGUAGE_EVENT = "topTagByLangs"
 
-# The schema of a board entry: each column with its JSON path and its type.
-ENTRY_FIELDS = {"tag": ("$.tag", "string"), "cnt": ("$.count", "bigint")}
+# A global payload lists entries, and a language payload lists boards of entries. Their keys differ,
+# so one schema reads both.
+_ENTRY = "tag: string, count: bigint"
+PAYLOAD_SCHEMA = f"array<struct<{_ENTRY}, lang: string, topTags: array<struct<{_ENTRY}>>>>"
 
 
 def is_blank_payload(payload: str = "payload") -> Column:
@@ -26,29 +28,27 @@ def is_blank_payload(payload: str = "payload") -> Column:
 def parse_board_messages(messages: DataFrame) -> DataFrame:
     """Keep the board messages, and add `board` (`global` or `language`) and `boards`.
 
-    `boards` lists the message's boards as `(lang, entries)`, with the entries as sent and still
-    to be read by `typed_entry`. It is null if the payload isn't one complete JSON list.
+    `boards` lists the message's boards as `(lang, entries)`, with the entries `(tag, cnt)` as
+    sent. It is null if the payload isn't one complete JSON list. A value that is missing or of
+    the wrong type is null.
     """
     is_global = F.col("event_name") == GLOBAL_EVENT
     items = F.col("items")
 
-    def board(lang: Column, entries: Column) -> Column:
+    def board(lang: Column, sent: Column) -> Column:
+        entries = F.transform(sent, lambda e: F.struct(e.tag.alias("tag"), e["count"].alias("cnt")))
         return F.struct(lang.alias("lang"), F.coalesce(entries, F.array()).alias("entries"))
 
-    def language_board(item: Column) -> Column:
-        return board(typed_at(item, "$.lang", "string"), items_at(item, "$.topTags"))
-
     boards = (
         F.when(items.isNull(), None)
         .when(is_global, F.array(board(F.lit(None).cast("string"), items)))
-        .otherwise(F.transform(items, language_board))
+        .otherwise(F.transform(items, lambda item: board(item.lang, item.topTags)))
     )
     of_boards = messages.where(F.col("event_name").isin(GLOBAL_EVENT, LANGUAGE_EVENT))
     return (
-        with_json(of_boards, "payload", "json")
-        .withColumn("items", items_at("json"))
+        with_json(of_boards, "payload", "items", PAYLOAD_SCHEMA)
         .withColumns({"board": F.when(is_global, "global").otherwise("language"), "boards": boards})
-        .drop("json", "items")
+        .drop("items")
     )
 
 
@@ -59,8 +59,3 @@ def sent_boards(parsed: DataFrame) -> DataFrame:
         .select("*", (F.col("position") + 1).alias("board_no"), "sent.*")
         .drop("boards", "position", "sent")
     )
-
-
-def typed_entry(entry: Column) -> Column:
-    """A sent entry as `(tag, cnt)`, with null for a value that is missing or of the wrong type."""
-    return F.struct(*(typed_at(entry, *field).alias(name) for name, field in ENTRY_FIELDS.items()))

@@ -9,26 +9,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import from_instant
-from tagtide.functions.json_values import is_present, typed_at, with_json
-
-# The schema of a line: each column with its JSON path and its type.
-LINE_FIELDS = {
-    "post_id": ("$.id", "bigint"),
-    "created_at": ("$.created_at", "string"),
-    "user_id": ("$.user.id", "bigint"),
-    "lang": ("$.lang", "string"),
-    "text": ("$.text", "string"),
-    "repost_of_id": ("$.retweeted_status.id", "bigint"),
-    "reply_to_id": ("$.in_reply_to_status_id", "bigint"),
-    "followers": ("$.user.followers_count", "bigint"),
-    "country_code": ("$.place.country_code", "string"),
-    "deleted_post_id": ("$.delete.status.id", "bigint"),
-    "deleted_user_id": ("$.delete.status.user_id", "bigint"),
-}
+from tagtide.functions.json_values import is_present, with_json
 
 # The keys under which a feed reports on the connection itself.
 NOTICE_KEYS = ("limit", "warning", "disconnect")
 
+# What a line may hold: a post, a delete notice or a report.
+LINE_SCHEMA = f"""struct<
+    id: bigint, text: string, lang: string, created_at: string, in_reply_to_status_id: bigint,
+    user: struct<id: bigint, followers_count: bigint>,
+    place: struct<country_code: string>,
+    retweeted_status: struct<id: bigint>,
+    delete: struct<status: struct<id: bigint, user_id: bigint>>,
+    {", ".join(f"{key}: variant" for key in NOTICE_KEYS)}
+>"""
+
+# The columns of a parsed line, and the fields that they come from.
+LINE_FIELDS = {
+    "post_id": "id",
+    "created_at": "created_at",
+    "user_id": "user.id",
+    "lang": "lang",
+    "text": "text",
+    "repost_of_id": "retweeted_status.id",
+    "reply_to_id": "in_reply_to_status_id",
+    "followers": "user.followers_count",
+    "country_code": "place.country_code",
+    "deleted_post_id": "delete.status.id",
+    "deleted_user_id": "delete.status.user_id",
+}
+
 # Times look like "Wed Apr 30 21:01:43 +0000 2025". Spark can't parse the day's name.
 _TIME_PATTERN = r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (\w{3} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})\z"
 _TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
@@ -42,18 +52,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The kind is the first that fits of `keep_alive`, `malformed` (no JSON object), `post`,
     `delete`, `notice` and `invalid`. A field that is missing or has the wrong type is null.
     """
-    line = F.col("raw_line")
+    json, content = F.col("json"), F.ltrim("raw_line", F.lit(" \t\r\n"))
     kind = (
-        F.when(line.isNull() | line.rlike(r"\A[ \t\r\n]*\z"), "keep_alive")
-        .when(F.col("json").isNull() | ~line.rlike(r"\A[ \t\r\n]*\{"), "malformed")
+        F.when(content.isNull() | (content == ""), "keep_alive")
+        .when(json.isNull() | ~content.startswith("{"), "malformed")
         .when(F.col("post_id").isNotNull() & F.col("text").isNotNull(), "post")
         .when(F.col("deleted_post_id").isNotNull(), "delete")
-        .when(reduce(or_, (is_present("json", f"$.{key}") for key in NOTICE_KEYS)), "notice")
+        .when(reduce(or_, (is_present(json[key]) for key in NOTICE_KEYS)), "notice")
         .otherwise("invalid")
     )
     return (
-        with_json(lines, "raw_line", "json")
-        .withColumns({name: typed_at("json", *field) for name, field in LINE_FIELDS.items()})
+        with_json(lines, "raw_line", "json", LINE_SCHEMA)
+        .withColumns({name: F.col(f"json.{field}") for name, field in LINE_FIELDS.items()})
         .withColumns({"kind": kind, "created_at": _parse_time(F.col("created_at"))})
         .drop("json")
     )

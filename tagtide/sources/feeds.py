@@ -1,11 +1,11 @@
-"""Feeds: folders of files that are read as streams."""
+"""Feeds: folders of files, or Kafka topics, that are read as streams."""
 
 from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,10 @@ from tagtide.sources.tables import POSTS, Table
 from tagtide.storage.folders import Folder
 
 # A stored feed is replayed in micro-batches of at most this much per core.
-REPLAY_BYTES_PER_CORE = 256 * 1024 * 1024
+REPLAY_BYTES_PER_CORE = 64 * 1024 * 1024
+
+# A Kafka record's line id has its offset in this many low bits, and its partition above them.
+_OFFSET_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -27,38 +30,43 @@ class Feed:
     """Where a stream of rows comes from, and what a job must know to read it without loss.
 
     Attributes:
-        path: A folder that files are moved into once they are complete, or a single file.
+        path: A folder that files are moved into once complete, a single file, or a topic.
         table: The declared schema of the rows.
-        file_format: A Spark file format. With `text`, each line is the `raw_line` of a row.
+        source_format: A Spark format. With `text` or `kafka`, the rows are raw feed lines.
         disorder_seconds: How much older a row may be than the newest row of earlier files.
         batch_bytes: The most that one micro-batch reads; None for all that is there.
         ends_at: The last arrival if the feed is complete; None if more may come.
         clock_speed: None if the rows carry `received_at`. Otherwise they are stamped as they are
             read, by a clock that runs this many times as fast as the wall clock.
         decode: Turns the rows into what the job expects, such as raw lines into posts.
+        options: Further options for Spark's reader, such as `kafka.bootstrap.servers`.
     """
 
     path: str
     table: Table = POSTS
-    file_format: str = "parquet"
+    source_format: str = "parquet"
     disorder_seconds: int = 0
     batch_bytes: int | None = None
     ends_at: datetime | None = None
     clock_speed: float | None = None
     decode: Callable[[DataFrame], DataFrame] | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        rows = self._files(spark)
+        rows = self._source(spark)
         if self.clock_speed is not None:
             rows = _stamped(rows, self.clock_speed)
         return self.decode(rows) if self.decode else rows
 
     def stored(self, spark: SparkSession) -> DataFrame:
         """The rows that the files hold now, as a batch."""
-        return spark.read.schema(self.table.schema).format(self.file_format).load(self.path)
+        reader = spark.read.format(self.source_format).options(**self.options)
+        return reader.schema(self.table.schema).load(self.path)
 
-    def _files(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format(self.file_format)
+    def _source(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.format(self.source_format).options(**self.options)
+        if self.source_format == "kafka":
+            return lines_of_records(reader.option("subscribe", self.path).load())
         if self.batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         path = self.path
@@ -66,12 +74,22 @@ class Feed:
             # The file source takes only folders and patterns, so a file is named by a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        if self.file_format == "text":
+        if self.source_format == "text":
             line_id = F.lit(None).cast("long").alias("line_id")
             return reader.load(path).select(line_id, F.col("value").alias("raw_line"))
         return reader.schema(self.table.schema).load(path)
 
 
+def lines_of_records(records: DataFrame) -> DataFrame:
+    """Kafka records as feed lines. A line arrives at its record's timestamp."""
+    line_id = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
+    return records.select(
+        line_id.alias("line_id"),
+        from_instant(F.col("timestamp")).alias("received_at"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("raw_line"),
+    )
+
+
 def stored_feed(
     spark: SparkSession, data_dir: str, table: Table = POSTS, batch_bytes: int | None = None
 ) -> Feed:
@@ -83,7 +101,7 @@ def replay(
     spark: SparkSession,
     path: str,
     table: Table = POSTS,
-    file_format: str = "parquet",
+    source_format: str = "parquet",
     batch_bytes: int | None = None,
 ) -> Feed:
     """Stored files as a complete feed, of which a job loses no row and closes every window.
@@ -91,10 +109,10 @@ def replay(
     If they need several micro-batches, the overlap of the files in time is measured first, so that
     the watermark waits just long enough.
     """
-    rows = Feed(path, table, file_format).stored(spark)
+    rows = Feed(path, table, source_format).stored(spark)
     batch_bytes = batch_bytes or REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     if Folder(spark, path).size() <= batch_bytes:
-        return Feed(path, table, file_format, ends_at=latest_arrival(rows))
+        return Feed(path, table, source_format, ends_at=latest_arrival(rows))
 
     # The file source reads files in the order in which they were written.
     files = checkpointed(
@@ -105,7 +123,7 @@ def replay(
     overlaps = with_preceding(files, (), ["written_at"], maxima={"newest": F.col("received_at")})
     disorder = overlaps.agg(F.max(F.greatest("newest", "received_at") - F.col("oldest"))).first()[0]
     disorder_seconds = math.ceil(disorder.total_seconds()) if disorder else 0
-    return Feed(path, table, file_format, disorder_seconds, batch_bytes, latest_arrival(files))
+    return Feed(path, table, source_format, disorder_seconds, batch_bytes, latest_arrival(files))
 
 
 def _stamped(rows: DataFrame, speed: float) -> DataFrame:

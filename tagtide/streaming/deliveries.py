@@ -56,7 +56,8 @@ class EventTimeJob(SlideJob):
         uses = (
             self.arrivals()
             .withColumns({"text": F.when(in_time, F.col("text")), "written": written})
-            .select("clock", pane_end(self.spec, "written"), "lang", each_tag_or_null().alias("tag"))
+            .withColumn("pane_end", pane_end(self.spec, "written"))
+            .select("clock", "pane_end", "lang", each_tag_or_null().alias("tag"))
         )
         return self.per_pane(uses, ["pane_end", "lang", "tag"], F.count("tag").alias("cnt"))
 

@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 STOP_FILE = "_STOP"
 
 _POLL_SECONDS = 0.5
+_COMMIT_POLL_SECONDS = 0.01
 
 
 class StreamJob(ABC):
@@ -44,6 +45,8 @@ class StreamJob(ABC):
         self.spark = folder.spark
         self.query: StreamingQuery | None = None
         self.dropped_as_late = 0
+        self._checkpoint = self.folder / "_checkpoint"
+        self._started_batch: int | None = None
         self._reported_batch = -1
         self._stop = threading.Event()
 
@@ -88,29 +91,35 @@ class StreamJob(ABC):
         writer = (
             self.plan()
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "_checkpoint").path)
-            .foreachBatch(self.process)
+            .option("checkpointLocation", self._checkpoint.path)
+            .foreachBatch(self._start_batch)
             .trigger(**trigger)
         )
         with _deferred_signals(self.request_stop):
-            self.query = writer.start()
+            self.query = query = writer.start()
             try:
-                self._wait(self.query, until=self.should_stop)
-                last_done = self._reported_batch
-                self._wait(
-                    self.query,
-                    until=lambda: self._reported_batch > last_done
-                    or not self.query.status["isTriggerActive"],
-                )
+                while not (query.awaitTermination(_POLL_SECONDS) or self.should_stop()):
+                    self._report_progress(query)
+                self._await_commit(query)
             finally:
-                self.query.stop()
-
-    def _wait(self, query: StreamingQuery, until: Callable[[], bool]) -> None:
-        ended = False
-        while not ended and not until():
-            ended = query.awaitTermination(_POLL_SECONDS)
+                query.stop()
             self._report_progress(query)
 
+    def _start_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._started_batch = batch_id
+        self.process(batch, batch_id)
+
+    def _await_commit(self, query: StreamingQuery) -> None:
+        """Wait for the short gap after the running micro-batch, in which a stop loses no work.
+
+        Should the next one begin all the same, it is cut off, and repeated by the next run.
+        """
+        if self._started_batch is None:
+            return
+        commit = self._checkpoint / "commits" / str(self._started_batch)
+        while not (commit.exists() or query.awaitTermination(_COMMIT_POLL_SECONDS)):
+            continue
+
     def _report_progress(self, query: StreamingQuery) -> None:
         """Warn of rows that came later than the feed's `disorder_seconds` allows."""
         latest = query.lastProgress

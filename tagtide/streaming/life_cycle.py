@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tagtide.storage.batches import BatchTable, KeyedTable
 from tagtide.storage.folders import Folder, Ledger, job_folder
 from tagtide.streaming.live_boards import publish_stored_posts
 from tagtide.streaming.publishers import BothBoards, GlobalBoards, TablePublisher
-from tagtide.streaming.slides import Publisher, SlideJob, Slides
+from tagtide.streaming.slides import Publisher, SlideJob, Slides, publish_all
 
 OUTCOMES = "window_end timestamp_ntz, outcome string"
 RUN_BOARDS = f"run_no int, {OUTCOMES}, rank int, tag string, cnt bigint"
@@ -46,8 +45,7 @@ class UntilIdle(Publisher):
         passed = slides.through(blanks[-1]) if stop_at else slides
 
         if passed.timeline:
-            for publisher in self.publishers:
-                publisher.publish(passed)
+            publish_all(self.publishers, passed)
         if recorded.timeline:
             outcome = (
                 F.when(F.col("window_end") == at(stop_at), "stop")

@@ -18,7 +18,7 @@ from tagtide.operators.messages import (
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 from tagtide.storage.batches import BatchTable, KeyedTable
 from tagtide.storage.folders import Folder
-from tagtide.streaming.slides import Publisher, Slides
+from tagtide.streaming.slides import Publisher, Slides, publish_all
 
 DASHBOARD = "lang string, lang_name string, as_of timestamp_ntz, rank int, tag string, cnt bigint"
 
@@ -60,8 +60,7 @@ class BothBoards(Publisher):
         self.parts = GlobalBoards(folder), LanguageBoards(folder)
 
     def publish(self, slides: Slides) -> None:
-        for part in self.parts:
-            part.publish(slides)
+        publish_all(self.parts, slides)
 
     def read(self) -> DataFrame:
         return stack_boards(*(part.read() for part in self.parts))

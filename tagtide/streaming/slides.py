@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import at
 from tagtide.functions.tags import each_tag_or_null
 from tagtide.operators.boards import boards
+from tagtide.operators.concurrency import map_together
 from tagtide.operators.timeline import Timeline
 from tagtide.sources.feeds import Feed
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
@@ -70,6 +71,11 @@ class Publisher(ABC):
         return False
 
 
+def publish_all(publishers: Sequence[Publisher], slides: Slides) -> None:
+    """Let the publishers write side by side, so that a slide takes as long as the slowest."""
+    map_together(slides.panes.sparkSession, lambda each: each.publish(slides), publishers)
+
+
 class SlideJob(PaneJob):
     """Reads posts once, for any number of publishers.
 
@@ -126,7 +132,6 @@ class SlideJob(PaneJob):
         timeline = clock and Timeline(next_end or oldest, self.complete_through(clock), self.spec)
         if timeline:
             slides = Slides(batch_id, timeline, panes.where(F.col("tag").isNotNull()))
-            for publisher in self.publishers:
-                publisher.publish(slides)
+            publish_all(self.publishers, slides)
             next_end = timeline.last_end + self.spec.slide
         self._panes.save_note(next_end, batch_id)

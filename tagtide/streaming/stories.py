@@ -40,7 +40,8 @@ class StoriesJob(PaneJob):
 
     def plan(self) -> DataFrame:
         tags = F.sort_array(F.array_distinct(tags_in())).alias("tags")
-        sets = self.per_pane(self.arrivals().select("clock", tags), ["tags"], F.count("*").alias("n_posts"))
+        posts = self.arrivals().select("clock", tags)
+        sets = self.per_pane(posts, ["tags"], F.count("*").alias("n_posts"))
         return sets.withColumnRenamed("closed_at", "period_end")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -20,7 +20,7 @@ VARIETY = "window_end timestamp_ntz, n_tags bigint, est_tags bigint, est_authors
 
 
 class VarietyJob(PaneJob):
-    """Writes the table `variety`. Its state is two HyperLogLog sketches per open pane and window."""
+    """Writes the table `variety`. The state is two HyperLogLog sketches per pane and window."""
 
     def __init__(self, feed: Feed, folder: Folder, spec: BoardSpec = DEFAULT_SPEC) -> None:
         super().__init__(feed, folder, spec)
