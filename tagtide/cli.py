@@ -26,6 +26,7 @@ from tagtide.storage.folders import Folder
 from tagtide.streaming import publishers
 from tagtide.streaming.alerts import LeaderChanges, QuietLanguages
 from tagtide.streaming.life_cycle import ColdRestarts, UntilIdle
+from tagtide.streaming.raw_feed import quarantine_job
 from tagtide.streaming.slides import Publisher, SlideJob
 
 OUTPUTS = {
@@ -66,7 +67,11 @@ def _live(spark: SparkSession, arguments: argparse.Namespace) -> None:
         outputs.append(QuietLanguages(folder, displayed))
     if arguments.until_idle:
         outputs = [UntilIdle(folder, outputs)]
-    SlideJob(_feed(spark, arguments), folder, outputs, spec).run()
+    job = SlideJob(_feed(spark, arguments), folder, outputs, spec)
+    if job.feed.table == FEED_LINES:
+        job.run_with(quarantine_job(job.feed, folder))
+    else:
+        job.run()
 
 
 def _feed(spark: SparkSession, arguments: argparse.Namespace) -> Feed:

@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole token that holds no tag mark, plain or fullwidth, and is no mention or link.
-WORD_PATTERN = r"(?<!\S)(?!@|https?://)[^\s#＃]++(?!\S)"
+from tagtide.functions.tags import MARK
+
+FULLWIDTH_MARK = "\uff03"
 
 # A clue that every post has. Like a `marker`, it holds a space, so that no word can equal it.
 ANY_POST = "any post"
 
 
 def words_in(text: Column | str = "text") -> Column:
-    """The different words of a text, in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0))
+    """The different words of a text in lower case, without its tags, mentions and links."""
+    # One pattern for a whole word would be shorter, but takes five times as long.
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"\s"), _is_word))
 
 
 def marker(kind: str, value: Column) -> Column:
     """A clue that isn't a word, such as the post's author."""
     return F.concat(F.lit(f"{kind} "), F.coalesce(value.cast("string"), F.lit("")))
+
+
+def _is_word(token: Column) -> Column:
+    is_tag = token.contains(MARK) | token.contains(FULLWIDTH_MARK)
+    return (token != "") & ~(is_tag | token.startswith("@") | token.contains("://"))

@@ -47,14 +47,18 @@ def train_suggester(posts: DataFrame, size: int) -> DataFrame:
 
 
 def suggest(posts: DataFrame, model: DataFrame, size: int) -> DataFrame:
-    """The `size` tags with the most votes for each distinct `post_id`, with their `rank`."""
+    """The `size` tags with the most votes for each distinct `post_id`, with their `rank`.
+
+    The tags that are popular overall only break ties, and fill the list if the clues give too few.
+    """
+    own_vote = F.when(F.col("clue") != ANY_POST, F.col("vote"))
     clues = spread(posts, "post_id").select("post_id", F.explode(tag_clues()).alias("clue"))
     votes = (
         lookup(clues, model, ["clue"])
         .groupBy("post_id", "tag")
-        .agg(F.sum("vote").alias("votes"))
+        .agg(F.sum(own_vote).alias("votes"), F.sum("vote").alias("with_popularity"))
     )
-    return top_rows(votes, ["post_id"], most_used("votes"), size)
+    return top_rows(votes, ["post_id"], [F.desc("votes"), *most_used("with_popularity")], size)
 
 
 def suggest_post_tags(

@@ -7,6 +7,8 @@ the communities of that network, which takes no comparison of tags in pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,6 @@ MIN_TEXTS = 2
 MIN_LIFT = 3
 MIN_SURPRISE = 5
 
-# Above 1, modularity prefers more and smaller groups.
-RESOLUTION = 4
-
 
 def telling_words(posts: DataFrame) -> DataFrame:
     """Rows `(tag, n_texts, word, weight)` for the words that go with a tag beyond chance.
@@ -65,7 +64,8 @@ def similar_tags_by_context(spark: SparkSession, data_dir: str, n_words: int = 3
     """
     context = staged(telling_words(POSTS.read(spark, data_dir)))
     edges = context.select("tag", "word", "weight").toDF("a", "b", "weight")
-    labels = staged(modularity_communities(edges, RESOLUTION))
+    # Modularity prefers ever larger groups as a network grows. A growing resolution offsets that.
+    labels = staged(modularity_communities(edges, resolution=math.log10(10 + edges.count())))
     labelled = checkpointed(
         context.join(labels.toDF("tag", "label"), "tag")
         .join(labels.toDF("word", "word_label"), "word")

@@ -14,21 +14,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import at, seconds
+from tagtide.functions.clock import at
 from tagtide.operators.ordered import StateMachine, with_preceding
 from tagtide.operators.timeline import Timeline
-from tagtide.operators.windows import unroll
+from tagtide.operators.windows import unroll, with_reach
 from tagtide.spec import BLANKS_UNTIL_IDLE, BoardSpec
 
 
 def with_newest_pane(panes: DataFrame, timeline: Timeline) -> DataFrame:
     """Every `window_end` with the `newest_pane` in it that has a tag, null if it is blank."""
-    last_end = F.col("first_end") + seconds(timeline.spec.overlap_seconds)
-    reach = panes.select(F.col("pane_end").alias("first_end")).distinct()
+    reach = with_reach(panes.select("pane_end").distinct(), timeline.spec)
     newest = (
-        unroll(reach.withColumn("last_end", last_end), timeline.spec)
+        unroll(reach, timeline.spec)
         .groupBy("window_end")
-        .agg(F.max("first_end").alias("newest_pane"))
+        .agg(F.max("pane_end").alias("newest_pane"))
     )
     return timeline.ends(panes.sparkSession).join(newest, "window_end", "left")
 

@@ -2,8 +2,10 @@
 
 Occurrences are first counted per *pane*, which shrinks the hottest tag to one row per slide before
 the shuffle. A tag's window total changes only when one of its panes enters or leaves the window,
-so its history is a list of *plateaus*: runs of windows, `first_end` to `last_end`, with one total.
-Plateaus are unrolled into windows as late as possible, and for boards only if they can place.
+so its history is a list of *plateaus*: runs of windows with one total. Plateaus are unrolled into
+windows as late as possible, and for boards only if they can place.
+
+A run is given by `first_slide` and `last_slide`, which number the window ends from the epoch.
 """
 
 from __future__ import annotations
@@ -13,11 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import period_end, seconds
+from tagtide.functions.clock import at, epoch_seconds, period_end, seconds
 from tagtide.operators.frames import spread
 from tagtide.operators.posts import count_tags
 from tagtide.operators.ranking import most_used, top_rows
-from tagtide.spec import DEFAULT_SPEC, BoardSpec
+from tagtide.spec import DEFAULT_SPEC, EPOCH, BoardSpec
+
+RUN = ("first_slide", "last_slide")
+
+# A tag's history is added up in chunks as long as this many windows, however long the feed is.
+_WINDOWS_PER_CHUNK = 60
 
 
 def pane_end(spec: BoardSpec = DEFAULT_SPEC, time: str = "received_at") -> Column:
@@ -32,46 +39,57 @@ def pane_counts(
     return count_tags(posts, pane_end(spec), *by)
 
 
-def window_changes(panes: DataFrame, keys: Sequence[str], spec: BoardSpec) -> DataFrame:
-    """Two changes `(*keys, first_end, cnt)` per pane: it enters the window, and it leaves."""
-    enters = F.struct(F.col("pane_end").alias("first_end"), "cnt")
-    leaves = F.struct(
-        (F.col("pane_end") + seconds(spec.window_seconds)).alias("first_end"),
-        (-F.col("cnt")).alias("cnt"),
+def with_reach(panes: DataFrame, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
+    """Add the run of windows that hold each `pane_end`."""
+    first = F.floor(epoch_seconds("pane_end") / spec.slide_seconds)
+    return panes.withColumn("first_slide", first).withColumn(
+        "last_slide", F.col("first_slide") + (spec.panes_per_window - 1)
     )
-    return panes.select(*keys, F.inline(F.array(enters, leaves)))
 
 
-def accumulate(changes: DataFrame, keys: Sequence[str], spec: BoardSpec) -> DataFrame:
-    """Add up changes `(*keys, first_end, cnt, ...)` into plateaus, leaving out those at zero.
+def overlay(
+    runs: DataFrame, keys: Sequence[str], spec: BoardSpec, measures: Sequence[str] = ("cnt",)
+) -> DataFrame:
+    """Add up the overlapping runs of each key into plateaus, wherever the first measure isn't 0.
 
-    A key must have only a few changes per slide, so that it is as long as the feed, not as large.
+    A key should have only a few runs per slide. A task then holds a bounded share of any key.
     """
-    measures = [name for name in changes.columns if name not in (*keys, "first_end")]
-    in_order = Window.partitionBy(*keys).orderBy("first_end")
+    first, last, chunk = F.col("first_slide"), F.col("last_slide"), F.col("chunk")
+    length = _WINDOWS_PER_CHUNK * spec.panes_per_window
+    chunks = F.sequence(F.floor(first / length), F.floor(last / length))
+    begins = F.struct(F.greatest(first, chunk * length).alias("first_slide"), *measures)
+    ends = F.struct(
+        F.least(last + 1, (chunk + 1) * length).alias("first_slide"),
+        *((-F.col(name)).alias(name) for name in measures),
+    )
+    in_order = Window.partitionBy(*keys, chunk).orderBy(first)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        changes.select(
+        spread(runs.withColumn("chunk", F.explode(chunks)), *keys, "chunk")
+        .select(*keys, chunk, F.inline(F.array(begins, ends)))
+        .select(
             *keys,
-            "first_end",
-            F.lead("first_end").over(in_order).alias("last_end"),
+            first,
+            (F.lead(first).over(in_order) - 1).alias("last_slide"),
             *(F.sum(name).over(so_far).alias(name) for name in measures),
         )
-        .where((F.col("cnt") > 0) & (F.col("first_end") < F.col("last_end")))
-        .withColumn("last_end", F.col("last_end") - seconds(spec.slide_seconds))
+        .where((F.col(measures[0]) > 0) & (first <= last))
     )
 
 
 def plateaus(panes: DataFrame, by: Sequence[str] = (), spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
-    """Window totals as `(tag, *by, first_end, last_end, cnt)`, summed over all other columns."""
-    keys = ["tag", *by]
-    return accumulate(window_changes(spread(panes, *keys), keys, spec), keys, spec)
+    """Window totals as `(tag, *by, first_slide, last_slide, cnt)`, summed over other columns."""
+    return overlay(with_reach(panes, spec), ["tag", *by], spec)
+
+
+def end_of(slide: Column, spec: BoardSpec = DEFAULT_SPEC) -> Column:
+    """The window end with the number `slide`."""
+    return at(EPOCH) + slide * seconds(spec.slide_seconds)
 
 
 def unroll(runs: DataFrame, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
-    """Repeat each row for every `window_end` from its `first_end` to its `last_end`."""
-    ends = F.sequence("first_end", "last_end", seconds(spec.slide_seconds))
-    return runs.withColumn("window_end", F.explode(ends))
+    """Repeat each row for every `window_end` of its run."""
+    return _with_end(_each_slide(runs), spec)
 
 
 def window_totals(
@@ -90,9 +108,9 @@ def rank_plateaus(
     them. What is left to unroll depends on the feed's length alone, not on its number of tags.
     """
     order = most_used(measure)
-    contenders = top_rows(runs, ["first_end", "last_end", *by], order, spec.size).drop("rank")
-    in_windows = unroll(contenders, spec).drop("first_end", "last_end")
-    return top_rows(in_windows, ["window_end", *by], order, spec.size)
+    contenders = top_rows(runs, [*RUN, *by], order, spec.size).drop("rank")
+    in_windows = _each_slide(contenders).drop(*RUN)
+    return _with_end(top_rows(in_windows, ["slide", *by], order, spec.size), spec)
 
 
 def window_sums(
@@ -102,9 +120,8 @@ def window_sums(
     per_pane = panes.groupBy("pane_end", *by).agg(
         *(F.sum(value).alias(name) for name, value in measures.items())
     )
-    last_end = F.col("pane_end") + seconds(spec.overlap_seconds)
     return (
-        unroll(per_pane.withColumns({"first_end": F.col("pane_end"), "last_end": last_end}), spec)
+        unroll(with_reach(per_pane, spec), spec)
         .groupBy("window_end", *by)
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
@@ -115,3 +132,11 @@ def with_panes(windows: DataFrame, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
     first_pane = F.col("window_end") - seconds(spec.overlap_seconds)
     ends = F.sequence(first_pane, "window_end", seconds(spec.slide_seconds))
     return windows.withColumn("pane_end", F.explode(ends))
+
+
+def _each_slide(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("slide", F.explode(F.sequence(*RUN)))
+
+
+def _with_end(rows: DataFrame, spec: BoardSpec) -> DataFrame:
+    return rows.withColumn("window_end", end_of(F.col("slide"), spec)).drop("slide")

@@ -7,17 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, MINUTE, seconds
+from tagtide.functions.clock import HOUR, MINUTE
 from tagtide.functions.tags import MARK, fold_spelling
 from tagtide.operators.boards import boards
 from tagtide.operators.frames import checkpointed, union_all
 from tagtide.operators.windows import (
-    accumulate,
+    RUN,
+    overlay,
     pane_counts,
     plateaus,
     rank_plateaus,
     unroll,
     with_panes,
+    with_reach,
 )
 from tagtide.sources.tables import POSTS
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
@@ -31,7 +33,7 @@ def top_tags_with_ties(
     Any number of tags may tie, so it is counts that are ranked, not tags: one row per window and
     distinct count. The tags are then joined to the counts that made the board.
     """
-    level = ["first_end", "last_end", "cnt"]
+    level = [*RUN, "cnt"]
     tags = checkpointed(plateaus(pane_counts(POSTS.read(spark, data_dir), spec=spec), spec=spec))
     by_count = Window.partitionBy("window_end").orderBy(F.desc("cnt"))
     same_count = by_count.rangeBetween(Window.currentRow, Window.currentRow)
@@ -94,26 +96,21 @@ def top_tags_by_authors(
 ) -> DataFrame:
     """The global boards by exact number of accounts, which one busy account can't take over.
 
-    An account joins a tag's authors with a pane that follows none of its own within a window, and
-    leaves with one that none follows. So the distinct count is a running sum, like any other count.
+    In each window, an account is counted by the newest of its panes with the tag, which it is until
+    the next one comes. So the distinct count is a sum over runs, like any other count.
     """
-    window = seconds(spec.window_seconds)
-    pane = F.col("pane_end")
-    own_panes = Window.partitionBy("tag", "user_id").orderBy("pane_end")
-    joins = F.when(F.lag(pane).over(own_panes) + window > pane, 0).otherwise(1)
-    quits = F.when(F.lead(pane).over(own_panes) < pane + window, 0).otherwise(1)
-    enters = F.struct(pane.alias("first_end"), "cnt", F.col("joins").alias("n_authors"))
-    leaves = F.struct(
-        (pane + window).alias("first_end"),
-        (-F.col("cnt")).alias("cnt"),
-        (-F.col("quits")).alias("n_authors"),
+    own_panes = Window.partitionBy("tag", "user_id").orderBy("first_slide")
+    newest_until = F.least("last_slide", F.lead("first_slide").over(own_panes) - 1)
+    cohorts = (
+        with_reach(pane_counts(POSTS.read(spark, data_dir), ["user_id"], spec), spec)
+        .withColumn("newest_until", newest_until)
+        .groupBy("tag", *RUN, "newest_until")
+        .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_authors"))
     )
-    changes = (
-        pane_counts(POSTS.read(spark, data_dir), ["user_id"], spec)
-        .withColumns({"joins": joins, "quits": quits})
-        .select("tag", F.inline(F.array(enters, leaves)))
-        .groupBy("tag", "first_end")
-        .agg(F.sum("cnt").alias("cnt"), F.sum("n_authors").alias("n_authors"))
-    )
-    ranked = rank_plateaus(accumulate(changes, ["tag"], spec), (), spec, measure="n_authors")
+    none = F.lit(0).cast("long")
+    uses = F.struct("last_slide", "cnt", none.alias("n_authors"))
+    authors = F.struct(F.col("newest_until").alias("last_slide"), none.alias("cnt"), "n_authors")
+    runs = cohorts.select("tag", "first_slide", F.inline(F.array(uses, authors)))
+    totals = overlay(runs, ["tag"], spec, ["cnt", "n_authors"])
+    ranked = rank_plateaus(totals, (), spec, measure="n_authors")
     return ranked.select("window_end", "rank", "tag", "n_authors", "cnt")

@@ -14,7 +14,7 @@ from tagtide.operators.idle import first_blanks, stop_point
 from tagtide.operators.joins import lookup
 from tagtide.operators.ordered import with_preceding
 from tagtide.operators.timeline import timeline_of
-from tagtide.operators.windows import pane_end, plateaus, unroll, window_sums
+from tagtide.operators.windows import RUN, pane_end, plateaus, unroll, window_sums
 from tagtide.sources.feed_lines import parse_lines
 from tagtide.sources.tables import FEED_LINES, POSTS
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
@@ -33,7 +33,7 @@ def window_activity(
     )
     volumes = window_sums(panes, (), spec, n_posts=F.col("posts"), n_tags=F.col("cnt"))
     varieties = (
-        unroll(plateaus(panes, spec=spec).groupBy("first_end", "last_end").count(), spec)
+        unroll(plateaus(panes, spec=spec).groupBy(*RUN).count(), spec)
         .groupBy("window_end")
         .agg(F.sum("count").alias("n_distinct_tags"))
     )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, period_start, seconds
 from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import lookup
 from tagtide.operators.periods import PERIOD_SECONDS, PERIODS_PER_HOUR, period_counts, uses_between
-from tagtide.operators.posts import count_tags
-from tagtide.operators.windows import pane_end, plateaus
+from tagtide.operators.posts import tag_uses
+from tagtide.operators.windows import end_of, pane_end, plateaus
 from tagtide.sources.tables import POSTS
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 
@@ -48,10 +49,10 @@ def tag_lifecycle(spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_
     The halfway moment is found in two steps, so that no task orders all uses of a popular tag:
     first the pane in which it falls, then the arrival within that pane.
     """
-    arrivals = checkpointed(count_tags(POSTS.read(spark, data_dir), pane_end(spec), "received_at"))
+    uses = tag_uses(POSTS.read(spark, data_dir), pane_end(spec), "received_at")
     panes = checkpointed(
-        arrivals.groupBy("tag", "pane_end").agg(
-            F.sum("cnt").alias("cnt"),
+        uses.groupBy("tag", "pane_end").agg(
+            F.count("*").alias("cnt"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
@@ -71,18 +72,18 @@ def tag_lifecycle(spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_
         .drop("cnt")
     )
     halfway = (
-        arrivals.join(halfway_panes, ["tag", "pane_end"])
+        lookup(uses, halfway_panes, ["tag", "pane_end"])
+        .groupBy(*halfway_panes.columns, "received_at")
+        .agg(F.count("*").alias("cnt"))
         .withColumn("so_far", earlier + F.sum("cnt").over(life.orderBy("received_at")))
         .where(2 * F.col("so_far") >= total)
         .groupBy("tag", total.alias("cnt"), "first_seen", "last_seen")
         .agg(F.min("received_at").alias("half_at"))
     )
+    peak_slide = F.min_by("first_slide", F.struct(-F.col("cnt"), "first_slide"))
     peaks = (
         plateaus(panes, spec=spec)
         .groupBy("tag")
-        .agg(
-            F.min_by("first_end", F.struct(-F.col("cnt"), "first_end")).alias("peak_end"),
-            F.max("cnt").alias("peak_cnt"),
-        )
+        .agg(end_of(peak_slide, spec).alias("peak_end"), F.max("cnt").alias("peak_cnt"))
     )
     return halfway.join(peaks, "tag")

@@ -10,6 +10,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every column takes longer than many a micro-batch's work.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same generated code, more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Counts take few bytes but unroll into many rows, so even small shuffles are worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the number of different tags, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import HOUR, from_instant, period_start
 from tagtide.operators.frames import checkpointed, union_all
 from tagtide.operators.ordered import with_preceding
-from tagtide.operators.posts import latest_arrival
 from tagtide.sources.tables import POSTS, Table
 from tagtide.storage.folders import Folder
 
@@ -35,7 +34,8 @@ class Feed:
         source_format: A Spark format. With `text` or `kafka`, the rows are raw feed lines.
         disorder_seconds: How much older a row may be than the newest row of earlier files.
         batch_bytes: The most that one micro-batch reads; None for all that is there.
-        ends_at: The last arrival if the feed is complete; None if more may come.
+        is_complete: Whether no more rows will come, so that a job can close its last windows.
+        ends_at: The last arrival of a complete feed, unless it is empty.
         clock_speed: None if the rows carry `received_at`. Otherwise they are stamped as they are
             read, by a clock that runs this many times as fast as the wall clock.
         decode: Turns the rows into what the job expects, such as raw lines into posts.
@@ -47,6 +47,7 @@ class Feed:
     source_format: str = "parquet"
     disorder_seconds: int = 0
     batch_bytes: int | None = None
+    is_complete: bool = False
     ends_at: datetime | None = None
     clock_speed: float | None = None
     decode: Callable[[DataFrame], DataFrame] | None = None
@@ -109,21 +110,25 @@ def replay(
     If they need several micro-batches, the overlap of the files in time is measured first, so that
     the watermark waits just long enough.
     """
-    rows = Feed(path, table, source_format).stored(spark)
+    feed = Feed(path, table, source_format, is_complete=True)
+    rows = feed.stored(spark)
+    feed = replace(feed, ends_at=rows.agg(F.max("received_at")).first()[0])
     batch_bytes = batch_bytes or REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     if Folder(spark, path).size() <= batch_bytes:
-        return Feed(path, table, source_format, ends_at=latest_arrival(rows))
+        return feed
+    return replace(feed, batch_bytes=batch_bytes, disorder_seconds=_disorder_seconds(rows))
 
-    # The file source reads files in the order in which they were written.
+
+def _disorder_seconds(rows: DataFrame) -> int:
+    """How far back in time any file reaches, when files are read in the order of their writing."""
     files = checkpointed(
         rows.groupBy(F.col("_metadata.file_modification_time").alias("written_at"))
-        .agg(F.min("received_at").alias("oldest"), F.max("received_at").alias("received_at"))
+        .agg(F.min("received_at").alias("oldest"), F.max("received_at").alias("newest"))
         .withColumn("chunk", period_start("written_at", HOUR))
     )
-    overlaps = with_preceding(files, (), ["written_at"], maxima={"newest": F.col("received_at")})
-    disorder = overlaps.agg(F.max(F.greatest("newest", "received_at") - F.col("oldest"))).first()[0]
-    disorder_seconds = math.ceil(disorder.total_seconds()) if disorder else 0
-    return Feed(path, table, source_format, disorder_seconds, batch_bytes, latest_arrival(files))
+    overlaps = with_preceding(files, (), ["written_at"], maxima={"front": F.col("newest")})
+    disorder = overlaps.agg(F.max(F.greatest("front", "newest") - F.col("oldest"))).first()[0]
+    return math.ceil(disorder.total_seconds()) if disorder else 0
 
 
 def _stamped(rows: DataFrame, speed: float) -> DataFrame:

@@ -37,6 +37,10 @@ class BoardSpec:
     def window(self) -> timedelta:
         return timedelta(seconds=self.window_seconds)
 
+    @property
+    def panes_per_window(self) -> int:
+        return self.window_seconds // self.slide_seconds
+
     @property
     def overlap_seconds(self) -> int:
         """The time from the first window that holds a pane to the last."""

@@ -27,5 +27,10 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The statement of a query, complete with the shared terms that it builds on."""
+    return with_terms(_files()[name].read_text(encoding="utf-8"))
+
+
+def with_terms(select: str) -> str:
+    """Put the shared terms of `terms.sql`, such as `uses` or `global_boards`, before a query."""
     terms = (files(__package__) / "terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{_files()[name].read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{select})"

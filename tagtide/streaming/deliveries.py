@@ -131,8 +131,8 @@ def stream_event_time_boards(
     feed = stored_feed(spark, data_dir)
     published = LanguageBoards(folder)
     late = BatchTable(folder / "late_posts", POSTS.schema)
-    EventTimeJob(feed, folder, [published], spec, allowed_seconds).run()
-    SideTableJob(feed, late, lambda posts: posts.where(is_late(allowed_seconds))).run()
+    set_aside = SideTableJob(feed, late, lambda posts: posts.where(is_late(allowed_seconds)))
+    EventTimeJob(feed, folder, [published], spec, allowed_seconds).run_with(set_aside)
     report(folder, "lateness", late_rows=late.read().count(), allowed_seconds=allowed_seconds)
     return published.read()
 

@@ -7,9 +7,11 @@ import signal
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,10 +62,23 @@ class StreamJob(ABC):
 
     def run(self) -> None:
         """Read a complete feed to its end, or follow a live one until told to stop."""
-        if self.feed.ends_at is None:
-            self.follow()
-        else:
+        if self.feed.is_complete:
             self.finish()
+        else:
+            self.follow()
+
+    def run_with(self, companion: StreamJob) -> None:
+        """Like `run`, with a second job alongside. If either stops early, so does the other."""
+        with ThreadPoolExecutor(1) as thread:
+            alongside = thread.submit(inheritable_thread_target(self.spark)(companion.run))
+            alongside.add_done_callback(lambda done: done.exception() and self.request_stop())
+            try:
+                self.run()
+                if not self.should_stop():
+                    wait([alongside])
+            finally:
+                companion.request_stop()
+        alongside.result()
 
     def follow(self) -> None:
         """Run a micro-batch every slide until `request_stop`, a signal or the stop file."""
@@ -188,7 +203,7 @@ class PaneJob(StreamJob):
         if self.feed.batch_bytes is not None:
             # Heartbeats must not overtake files that still wait for their micro-batch.
             self.catch_up()
-        if self.should_stop():
+        if self.feed.ends_at is None or self.should_stop():
             return
         end = self.closing_time(self.feed.ends_at)
         # The first heartbeat opens the last pane, and the second moves the watermark past it.

@@ -60,10 +60,9 @@ class IngestJob(StreamJob):
         return stored.select(*self._schema.names)
 
 
-def quarantine_job(lines: Feed, folder: Folder) -> SideTableJob:
-    """A job that keeps a feed's malformed and invalid lines in the table `quarantine`."""
-    table = BatchTable(folder / "quarantine", QUARANTINE)
-    return SideTableJob(lines, table, lambda rows: rejected_lines(parse_lines(rows)))
+def quarantine_job(parsed: Feed, folder: Folder) -> SideTableJob:
+    """A job that keeps a parsed feed's malformed and invalid lines in the table `quarantine`."""
+    return SideTableJob(parsed, BatchTable(folder / "quarantine", QUARANTINE), rejected_lines)
 
 
 def ingest_feed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,6 +79,6 @@ def raw_feed_to_boards(
     folder = job_folder(spark, "raw-feed-boards", output)
     lines = stored_feed(spark, data_dir, FEED_LINES)
     published = BothBoards(folder)
-    SlideJob(replace(lines, decode=posts_of_lines), folder, [published], spec).run()
-    quarantine_job(lines, folder).run()
+    job = SlideJob(replace(lines, decode=posts_of_lines), folder, [published], spec)
+    job.run_with(quarantine_job(job.feed, folder))
     return published.read()

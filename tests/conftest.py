@@ -37,6 +37,12 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(samples: Path) -> str:
+    """Sample tables that are large enough to learn from."""
+    return str(samples / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark: SparkSession, samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample tables together with the rows of `odd_rows`."""

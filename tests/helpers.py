@@ -2,7 +2,8 @@
 
 import os
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -83,11 +84,28 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
+        files = path / "**" / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
+def exact(data_dir: str | Path, select: str) -> list[tuple]:
+    """The sorted rows of a query over the tables of a data folder and the shared SQL terms."""
+    return in_order(database(data_dir).sql(sql.with_terms(select)).fetchall())
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Give settings that the session doesn't have otherwise, for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """Check that `result` has the columns and the rows that the statement `name` gives."""
     expected = database(data_dir).sql(sql.statement(name))
