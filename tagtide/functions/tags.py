@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +51,6 @@ def fold_spelling(spelling: Column | str) -> Column:
 
     @F.pandas_udf("string")
     def normalise(stems: pd.Series) -> pd.Series:
-        return stems.str.normalize("NFC").str.lower()
+        return stems.map(lambda stem: unicodedata.normalize("NFC", stem).lower(), "ignore")
 
     return normalise(F.regexp_extract(spelling, STEM_PATTERN, 0))

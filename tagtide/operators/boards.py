@@ -30,9 +30,13 @@ def boards(panes: DataFrame, by: Sequence[str] = (), spec: BoardSpec = DEFAULT_S
 def boards_at(
     panes: DataFrame, windows: DataFrame, by: Sequence[str] = (), spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """The same as `boards`, but only for the distinct rows `(window_end, *by)` of `windows`."""
+    """The same as `boards`, but only for the distinct rows of `windows`.
+
+    Those have a `window_end` and, if they hold for just one board, the columns of `by`.
+    """
+    keys = ["pane_end", *(name for name in by if name in windows.columns)]
     totals = (
-        join_null_safe(panes, with_panes(windows, spec), ["pane_end", *by])
+        join_null_safe(panes, with_panes(windows, spec), keys)
         .groupBy("window_end", *by, "tag")
         .agg(F.sum("cnt").alias("cnt"))
     )

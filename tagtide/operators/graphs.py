@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.frames import staged, union_all
+from tagtide.operators.frames import checkpointed, staged, union_all
 from tagtide.operators.joins import Join, join_for
 from tagtide.operators.ranking import top_rows
 
@@ -107,7 +107,7 @@ def modularity_communities(
         return labels
     join = join_for(labels)
     for seed in count():
-        moves = staged(_merges(arcs, total / resolution, seed, join))
+        moves = checkpointed(_merges(arcs, total / resolution, seed, join))
         labels = _relabel(labels, moves, join, "label")
         if 2 * (moves.agg(F.sum("gain")).first()[0] or 0) < min_gain * total:
             return labels
@@ -128,14 +128,14 @@ def _merges(arcs: DataFrame, scale: float, seed: int, join: Join) -> DataFrame:
     fit = F.col("gain") / F.sqrt(size_b)
     is_larger = (size_b > size_a) | ((size_b == size_a) & (b < a))
     best = top_rows(gains, ["a"], [fit.desc(), b], 1)
-    wishes = staged(best.where(is_larger).select(a, b, "gain"))
+    wishes = checkpointed(best.where(is_larger).select(a, b, "gain"))
 
     # In a chain of wishes only the last could come true, so coins pick others that stay put.
     wishing = wishes.select(a.alias("b"), F.lit(True).alias("is_chained"))
-    movers = wishes.join(wishing, "b", "left").where(
+    movers = join(wishes, wishing, ["b"], "left").where(
         F.col("is_chained").isNull() | (F.xxhash64(a, F.lit(seed)) < 0)
     )
-    granted = movers.join(movers.select(a.alias("b")), "b", "left_anti")
+    granted = join(movers, movers.select(a.alias("b")), ["b"], "left_anti")
     return granted.select(a.alias("node"), b.alias("label"), "gain")
 
 

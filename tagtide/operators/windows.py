@@ -23,8 +23,8 @@ from tagtide.spec import DEFAULT_SPEC, EPOCH, BoardSpec
 
 RUN = ("first_slide", "last_slide")
 
-# A tag's history is added up in chunks as long as this many windows, however long the feed is.
-_WINDOWS_PER_CHUNK = 60
+# Time is cut into chunks as long as this many windows, which are summed and ranked independently.
+_WINDOWS_PER_CHUNK = 10
 
 
 def pane_end(spec: BoardSpec = DEFAULT_SPEC, time: str = "received_at") -> Column:
@@ -55,7 +55,7 @@ def overlay(
     A key should have only a few runs per slide. A task then holds a bounded share of any key.
     """
     first, last, chunk = F.col("first_slide"), F.col("last_slide"), F.col("chunk")
-    length = _WINDOWS_PER_CHUNK * spec.panes_per_window
+    length = _slides_per_chunk(spec)
     chunks = F.sequence(F.floor(first / length), F.floor(last / length))
     begins = F.struct(F.greatest(first, chunk * length).alias("first_slide"), *measures)
     ends = F.struct(
@@ -106,11 +106,14 @@ def rank_plateaus(
 
     A plateau that a full board of others beats over the very same windows can't place in any of
     them. What is left to unroll depends on the feed's length alone, not on its number of tags.
+    No plateau of `overlay` leaves its chunk, so a chunk is unrolled and ranked where it lies.
     """
     order = most_used(measure)
     contenders = top_rows(runs, [*RUN, *by], order, spec.size).drop("rank")
-    in_windows = _each_slide(contenders).drop(*RUN)
-    return _with_end(top_rows(in_windows, ["slide", *by], order, spec.size), spec)
+    chunk = F.floor(F.col("first_slide") / _slides_per_chunk(spec))
+    in_windows = _each_slide(spread(contenders.withColumn("chunk", chunk), "chunk", *by))
+    ranked = top_rows(in_windows.drop(*RUN), ["slide", *by, "chunk"], order, spec.size)
+    return _with_end(ranked.drop("chunk"), spec)
 
 
 def window_sums(
@@ -134,6 +137,10 @@ def with_panes(windows: DataFrame, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
     return windows.withColumn("pane_end", F.explode(ends))
 
 
+def _slides_per_chunk(spec: BoardSpec) -> int:
+    return _WINDOWS_PER_CHUNK * spec.panes_per_window
+
+
 def _each_slide(runs: DataFrame) -> DataFrame:
     return runs.withColumn("slide", F.explode(F.sequence(*RUN)))
 

@@ -9,14 +9,14 @@ from tagtide.functions.clock import in_seconds, seconds
 from tagtide.functions.tags import MARK
 from tagtide.operators.display import all_places, read_displayed_languages
 from tagtide.operators.frames import checkpointed
-from tagtide.operators.joins import join_null_safe
+from tagtide.operators.joins import join_null_safe, lookup
 from tagtide.operators.ordered import with_preceding
 from tagtide.operators.ranking import top_rows
 from tagtide.operators.relay import MESSAGE_ORDER, decide
 from tagtide.sources.board_messages import GLOBAL_EVENT, parse_board_messages, sent_boards
 from tagtide.sources.tables import RELAY_MESSAGES
 from tagtide.spec import DEFAULT_SPEC
-from tagtide.storage.folders import job_folder
+from tagtide.storage.folders import Folder, job_folder
 from tagtide.storage.partitions import replace_partitions
 
 SENT_ENTRIES = (
@@ -25,14 +25,27 @@ SENT_ENTRIES = (
 )
 
 
+def readable_boards(messages: DataFrame, folder: Folder) -> DataFrame:
+    """The boards of the messages that can be read. The others go to the table `quarantine`."""
+    unreadable = F.col("boards").isNull()
+    parsed = checkpointed(
+        parse_board_messages(messages).withColumn("payload", F.when(unreadable, F.col("payload")))
+    )
+    reason = F.when(F.col("payload").isNull(), "no payload").otherwise("not one complete JSON list")
+    rejected = parsed.where(unreadable).drop("board", "boards").withColumn("reason", reason)
+    replace_partitions(rejected, folder / "quarantine", date=F.col("received_at").cast("date"))
+    return sent_boards(parsed)
+
+
 def dashboard_from_messages(
-    spark: SparkSession, data_dir: str, size: int = DEFAULT_SPEC.size
+    spark: SparkSession, data_dir: str, output: str | None = None, size: int = DEFAULT_SPEC.size
 ) -> DataFrame:
     """What each server's page shows in the end: every place of its last relayed boards, as sent."""
     messages = RELAY_MESSAGES.read(spark, data_dir)
     decided = decide(messages.where(F.col("event_name") == GLOBAL_EVENT))
     dropped = decided.where(F.col("action") == "shutdown").select("message_id")
-    sent = sent_boards(parse_board_messages(messages.join(dropped, "message_id", "left_anti")))
+    readable = readable_boards(messages, job_folder(spark, "dashboard-pages", output))
+    sent = lookup(readable, dropped, ["message_id"], "left_anti")
     shown = top_rows(
         sent.where((F.col("board") == "global") | F.col("lang").isNotNull()),
         by=["server_id", "lang"],
@@ -96,23 +109,14 @@ def archive_board_messages(
     `entries` is divided by date and board. Null and broken payloads go to `quarantine`.
     """
     folder = job_folder(spark, "board-messages", output)
-    parsed = parse_board_messages(RELAY_MESSAGES.read(spark, data_dir))
-    unreadable = F.col("boards").isNull()
-    parsed = checkpointed(parsed.withColumn("payload", F.when(unreadable, F.col("payload"))))
-    date = F.col("received_at").cast("date")
-
-    reason = F.when(F.col("payload").isNull(), "no payload").otherwise("not one complete JSON list")
-    rejected = parsed.where(unreadable).drop("board", "boards").withColumn("reason", reason)
-    replace_partitions(rejected, folder / "quarantine", date=date)
-
     board = ("message_id", "server_id", "received_at", "board", "board_no", "lang")
     entries = (
-        sent_boards(parsed)
+        readable_boards(RELAY_MESSAGES.read(spark, data_dir), folder)
         .select(*board, F.posexplode("entries").alias("position", "entry"))
         .select(*board, (F.col("position") + 1).alias("rank"), "entry.*")
     )
     table = (folder / "entries").create()
-    replace_partitions(entries, table, date=date, board=F.col("board"))
+    replace_partitions(entries, table, date=F.col("received_at").cast("date"), board=F.col("board"))
     return spark.read.schema(SENT_ENTRIES).parquet(table.path).select(*entries.columns)
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,7 +27,13 @@ DEFAULTS = {
 
 def build_session(name: str = "tagtide") -> SparkSession:
     """Start a session with `DEFAULTS` wherever `spark-submit` has set nothing."""
+    # Until Python is connected to the JVM, a `SparkConf` can't see what was submitted.
+    SparkContext._ensure_initialized()
     conf = SparkConf()
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_TASKS):
+        spark.conf.set(_SHUFFLE_TASKS, context.defaultParallelism)
+    return spark

@@ -52,7 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The kind is the first that fits of `keep_alive`, `malformed` (no JSON object), `post`,
     `delete`, `notice` and `invalid`. A field that is missing or has the wrong type is null.
     """
-    json, content = F.col("json"), F.ltrim("raw_line", F.lit(" \t\r\n"))
+    json, content = F.col("json"), F.btrim("raw_line", F.lit(" \t\r\n"))
     kind = (
         F.when(content.isNull() | (content == ""), "keep_alive")
         .when(json.isNull() | ~content.startswith("{"), "malformed")

@@ -6,8 +6,8 @@ A batch that Spark replays after a failure therefore leaves the same rows as its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Collection, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +76,9 @@ class BatchTable:
         ids = (int(name.removeprefix(_PREFIX)) for name in names)
         return sorted((i for i in ids if before is None or i < before), reverse=True)
 
-    def _discard_before(self, batch_id: int) -> None:
+    def _keep_only(self, batch_ids: Collection[int | None]) -> None:
         """Delete superseded batches, but only those that this object wrote itself."""
-        for old in [written for written in self._written if written < batch_id]:
+        for old in self._written.difference(batch_ids):
             self._folder_of(old).discard()
             self._written.remove(old)
 
@@ -91,8 +91,7 @@ class Carryover(BatchTable):
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows and return them as stored. They are computed even in a replay."""
         self.write(rows, batch_id)
-        if (previous := self._previous(batch_id)) is not None:
-            self._discard_before(previous)
+        self._keep_only([self._previous(batch_id), batch_id])
         return self.read_batch(batch_id)
 
     def save_note(self, note: Any, batch_id: int) -> None:
@@ -113,50 +112,71 @@ class Carryover(BatchTable):
         return next(iter(self._batch_ids(before=batch_id)), None)
 
 
+class _Version(NamedTuple):
+    """The folder of a batch, which holds the changes of `n_batches` batches from `since` on."""
+
+    batch_id: int
+    since: int
+    n_batches: int
+
+
 class KeyedTable(BatchTable):
     """A table with one current row per key.
 
-    A batch writes only the rows it changes, and a reader takes the newest row of each key. Every
-    `compact_every` batches the whole table is written instead, so that reads stay short.
+    A batch writes only the rows it changes, and a reader takes the newest row of each key. So that
+    reads stay short, `merge_width` folders of like size are merged into one. A row is thus
+    rewritten only a logarithmic number of times, however long the job runs.
     """
 
-    _WHOLE = "_whole.json"
+    _MERGED = "_merged.json"
 
     def __init__(
-        self, folder: Folder, schema: str, keys: Sequence[str], compact_every: int = 24
+        self, folder: Folder, schema: str, keys: Sequence[str], merge_width: int = 8
     ) -> None:
         super().__init__(folder, schema)
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self.merge_width = merge_width
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows, whose keys must differ. Doing it twice changes nothing."""
-        current = self._current_ids(before=batch_id)
-        if len(current) < self.compact_every:
+        current = self._current(before=batch_id)
+        if merged := self._due_for_merging(current):
+            changes = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
+            self.write(self._newest(self._rows_of(merged).unionByName(changes)), batch_id)
+            n_batches = 1 + sum(version.n_batches for version in merged)
+            self._folder_of(batch_id).write_json(self._MERGED, [merged[-1].since, n_batches])
+        else:
             self.write(rows, batch_id)
-            return
-        changes = rows.select(*self.schema.names, F.lit(batch_id).alias("batch"))
-        self.write(self._newest(self._versions(current).unionByName(changes)), batch_id)
-        self._folder_of(batch_id).write_json(self._WHOLE, {"replaces": current})
-        self._discard_before(min(current))
+        self._keep_only([batch_id, *(version.batch_id for version in current)])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the batch `before`."""
-        current = self._current_ids(before)
-        versions = self._versions(current)
-        return self._newest(versions) if len(current) > 1 else versions.drop("batch")
+        current = self._current(before)
+        rows = self._rows_of(current)
+        return self._newest(rows) if len(current) > 1 else rows.drop("batch")
 
-    def _current_ids(self, before: int | None) -> list[int]:
-        """The batches back to the last that holds the whole table."""
+    def _current(self, before: int | None) -> list[_Version]:
+        """The folders that no merge has replaced, newest first."""
         current = []
-        for batch_id in filter(self._is_done, self._batch_ids(before)):
-            current.append(batch_id)
-            if (self._folder_of(batch_id) / self._WHOLE).exists():
-                break
+        for batch_id in self._batch_ids(before):
+            if (not current or batch_id < current[-1].since) and self._is_done(batch_id):
+                folder = self._folder_of(batch_id)
+                is_merged = (folder / self._MERGED).exists()
+                span = folder.read_json(self._MERGED) if is_merged else (batch_id, 1)
+                current.append(_Version(batch_id, *span))
         return current
 
-    def _versions(self, batch_ids: list[int]) -> DataFrame:
-        return self._load().where(F.col("batch").isin(batch_ids))
+    def _due_for_merging(self, current: list[_Version]) -> list[_Version]:
+        """The newest folders back to the oldest that they outweigh `merge_width` times."""
+        due, n_batches = 0, 1
+        for count, version in enumerate(current, 1):
+            n_batches += version.n_batches
+            if n_batches >= self.merge_width * version.n_batches:
+                due = count
+        return current[:due]
+
+    def _rows_of(self, versions: list[_Version]) -> DataFrame:
+        return self._load().where(F.col("batch").isin([version.batch_id for version in versions]))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]

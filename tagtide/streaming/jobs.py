@@ -32,6 +32,12 @@ _POLL_SECONDS = 0.5
 _COMMIT_POLL_SECONDS = 0.01
 
 
+def with_clock(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add `clock`: the arrival time, under a watermark that waits for the feed's disorder."""
+    with_instant = rows.withColumn("clock", to_instant("received_at"))
+    return with_instant.withWatermark("clock", f"{feed.disorder_seconds} seconds")
+
+
 class StreamJob(ABC):
     """A streaming query whose progress, state and output all lie in one folder.
 
@@ -184,11 +190,8 @@ class PaneJob(StreamJob):
         A filter on it is pushed below the watermark, so it has to let the heartbeats through.
         """
         reader = self.spark.readStream.schema("received_at timestamp_ntz")
-        return (
-            union_all([self.feed.stream(self.spark), reader.json(self._heartbeats().path)])
-            .withColumn("clock", to_instant("received_at"))
-            .withWatermark("clock", f"{self.feed.disorder_seconds} seconds")
-        )
+        rows = union_all([self.feed.stream(self.spark), reader.json(self._heartbeats().path)])
+        return with_clock(rows, self.feed)
 
     def per_pane(self, rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
         """Aggregate rows of `arrivals` by pane and `keys`. The pane's end is `closed_at`."""

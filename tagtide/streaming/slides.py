@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import at
 from tagtide.functions.tags import each_tag_or_null
-from tagtide.operators.boards import boards
+from tagtide.operators.boards import boards, boards_at
 from tagtide.operators.concurrency import map_together
 from tagtide.operators.timeline import Timeline
 from tagtide.sources.feeds import Feed
@@ -27,6 +27,9 @@ from tagtide.streaming.jobs import PaneJob
 
 _PANES = "closed_at timestamp_ntz, pane_end timestamp_ntz, lang string, tag string, cnt bigint"
 
+# A job that keeps up closes no more slides at a time. It is cheapest to sum their panes directly.
+_FEW_SLIDES = 3
+
 
 @dataclass(frozen=True)
 class Slides:
@@ -47,6 +50,8 @@ class Slides:
     def boards(self, by: Sequence[str] = (), size: int | None = None) -> DataFrame:
         """The global boards of these windows or, by `lang`, their language boards."""
         spec = replace(self.spec, size=size or self.spec.size)
+        if len(self.timeline) <= _FEW_SLIDES:
+            return boards_at(self.panes, self.ends(), by, spec)
         return boards(self.panes, by, spec).where(self.timeline.holds())
 
     def through(self, last_end: datetime) -> Slides:

@@ -7,23 +7,25 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import MINUTE, at, in_seconds, seconds
+from tagtide.functions.clock import MINUTE, at, from_instant, in_seconds, seconds
 from tagtide.functions.tags import each_tag_or_null
 from tagtide.operators.frames import checkpointed
-from tagtide.operators.posts import latest_arrival, tag_uses
+from tagtide.operators.posts import tag_uses
 from tagtide.operators.sessions import bursts_of, chain_bursts
 from tagtide.sources.feeds import Feed, stored_feed
-from tagtide.spec import EPOCH
 from tagtide.storage.batches import BatchTable, Carryover, KeyedTable
 from tagtide.storage.folders import Folder, job_folder
-from tagtide.streaming.jobs import PaneJob, StreamJob
+from tagtide.streaming.jobs import PaneJob, StreamJob, with_clock
 
 SEEN = "cnt bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
-SCORES = "tag string, score double, cnt bigint, last_seen timestamp_ntz, as_of timestamp_ntz"
+SCORES = "tag string, era timestamp_ntz, score double, cnt bigint, last_seen timestamp_ntz"
 SESSIONS = (
     "tag string, started_at timestamp_ntz, last_seen timestamp_ntz, cnt bigint, n_authors bigint"
 )
 
+# Weights are measured from the start of an era of this many half-lives, so that none overflows.
+_HALF_LIVES_PER_ERA = 720
+
 
 def _count_and_span() -> list[Column]:
     return [
@@ -57,55 +59,51 @@ class RunningTotalsJob(StreamJob):
 class DecayedScoresJob(StreamJob):
     """Keeps the table `scores`, in which an occurrence loses half its weight per half-life.
 
-    A row holds its score as of the last batch that had the tag, and is faded when it is read, so
-    unused tags cost nothing. The row of the null tag keeps the time of untagged posts.
+    Old uses don't shrink; new ones weigh more, so a score is a plain sum in the state store and
+    unused tags cost nothing. A row holds a tag's score from one era, as of its last use, and is
+    faded when it is read. The rows of the null tag keep the time of untagged posts.
     """
 
+    output_mode = "update"
+
     def __init__(self, feed: Feed, folder: Folder, half_life_seconds: int = 10 * MINUTE) -> None:
         super().__init__(feed, folder)
         self.half_life_seconds = half_life_seconds
-        self.table = KeyedTable(folder / "scores", SCORES, ["tag"])
+        self.table = KeyedTable(folder / "scores", SCORES, ["tag", "era"])
 
     def plan(self) -> DataFrame:
-        return self.feed.stream(self.spark).select("received_at", "text")
+        era = F.window("clock", f"{_HALF_LIVES_PER_ERA * self.half_life_seconds} seconds")
+        start = from_instant(F.col("era.start"))
+        weight = self._fading(F.col("received_at"), start)
+        return (
+            with_clock(self.feed.stream(self.spark), self.feed)
+            .select(era.alias("era"), "received_at", each_tag_or_null().alias("tag"))
+            .groupBy("era", "tag")
+            .agg(F.sum(weight).alias("weight"), *_count_and_span())
+            .withColumn("score", F.col("weight") * self._fading(start, F.col("last_seen")))
+            .withColumn("era", start)
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read(before=batch_id)
-        now = at(max(latest_arrival(batch), self._clock(stored)))
-        added = batch.select(each_tag_or_null().alias("tag"), "received_at").select(
-            "tag",
-            F.lit(1.0).alias("score"),
-            F.lit(1).alias("cnt"),
-            F.col("received_at").alias("last_seen"),
-            F.col("received_at").alias("as_of"),
-        )
-        scores = (
-            added.withColumn("is_new", F.lit(True))
-            .unionByName(stored.withColumn("is_new", F.lit(False)))
+        self.table.upsert(batch, batch_id)
+
+    def scores(self) -> DataFrame:
+        """Every tag's score as of the latest post."""
+        stored = self.table.read()
+        now = at(stored.agg(F.max("last_seen")).first()[0])
+        return (
+            stored.where(F.col("tag").isNotNull())
             .groupBy("tag")
             .agg(
-                F.sum(self._faded(now)).alias("score"),
+                F.sum(F.col("score") * self._fading(F.col("last_seen"), now)).alias("score"),
                 F.sum("cnt").alias("cnt"),
                 F.max("last_seen").alias("last_seen"),
-                F.bool_or("is_new").alias("changed"),
+                now.alias("as_of"),
             )
         )
-        self.table.upsert(scores.where("changed").withColumn("as_of", now), batch_id)
-
-    def scores(self) -> DataFrame:
-        """Every tag's score as of the latest post."""
-        stored = self.table.read()
-        now = at(self._clock(stored))
-        tags = stored.where(F.col("tag").isNotNull())
-        return tags.withColumns({"score": self._faded(now), "as_of": now})
-
-    def _faded(self, now: Column) -> Column:
-        half_lives = in_seconds(now - F.col("as_of")) / self.half_life_seconds
-        return F.col("score") * F.pow(0.5, half_lives)
 
-    @staticmethod
-    def _clock(stored: DataFrame) -> datetime:
-        return stored.agg(F.max("as_of")).first()[0] or EPOCH
+    def _fading(self, since: Column, until: Column) -> Column:
+        return F.pow(0.5, in_seconds(until - since) / self.half_life_seconds)
 
 
 class TagSessionsJob(PaneJob):

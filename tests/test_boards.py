@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide import BoardSpec, queries
-from tagtide.operators.boards import boards
+from tagtide.operators.boards import boards, boards_at
 from tagtide.operators.idle import OpenRun, first_blanks, split_into_runs, stop_point
 from tagtide.operators.timeline import Timeline
 from tagtide.operators.windows import pane_counts, window_totals
@@ -63,6 +63,8 @@ def test_boards_equal_a_brute_force_ranking(spark, posts, spec, by):
     ]
     panes = pane_counts(frame(spark, POSTS.schema, posts), ["lang"], spec)
     assert rows_of(boards(panes, by, spec)) == in_order(expected)
+    ends = frame(spark, "window_end timestamp_ntz", {board[:1] for board in counts})
+    assert rows_of(boards_at(panes, ends, by, spec)) == in_order(expected)
 
 
 def test_ties_are_broken_by_bytes_and_add_no_row(spark):

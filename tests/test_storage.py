@@ -34,8 +34,8 @@ def test_a_batch_is_appended_once(spark, folder):
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
 
 
-def test_upserts_survive_replays_and_compaction(spark, folder):
-    table, expected = KeyedTable(folder, PAIRS, ["key"], compact_every=2), {}
+def test_upserts_survive_replays_and_merges(spark, folder):
+    table, expected = KeyedTable(folder, PAIRS, ["key"], merge_width=2), {}
     changes = [("a", 0), (None, 1), ("a", None), ("b", 3), (None, 4), ("c", 5)]
     for batch_id, (key, value) in enumerate(changes):
         for _attempt in range(2):
@@ -44,6 +44,7 @@ def test_upserts_survive_replays_and_compaction(spark, folder):
         expected[key] = value
     assert dict(rows_of(table.read())) == expected
     assert len(folder.names()) < len(changes)
+    assert rows_of(table.read_batch(5)) == changes[4:], "old rows aren't rewritten by every merge"
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):
