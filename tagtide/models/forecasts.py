@@ -21,7 +21,7 @@ from tagtide.operators.joins import lookup
 from tagtide.operators.periods import PERIOD_SECONDS, PERIODS_PER_HOUR, period_counts, uses_between
 from tagtide.operators.posts import latest_arrival
 from tagtide.operators.ranking import most_used, top_rows
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC
 from tagtide.storage.folders import job_folder, report
 
@@ -54,10 +54,10 @@ def board_examples(posts: DataFrame, size: int) -> DataFrame:
 
 
 def predict_next_board(
-    spark: SparkSession, data_dir: str, output: str | None = None, size: int = DEFAULT_SPEC.size
+    spark: SparkSession, tables: Tables, output: str | None = None, size: int = DEFAULT_SPEC.size
 ) -> DataFrame:
     """The probability, by logistic regression, that a tag in use makes the next period's board."""
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     latest = latest_arrival(posts)
     cutoff = start_of_hour(latest)
     start = F.col("period_start")
@@ -116,10 +116,10 @@ def count_examples(posts: DataFrame, min_uses: int) -> DataFrame:
 
 
 def forecast_tag_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_uses: int = 5
+    spark: SparkSession, tables: Tables, output: str | None = None, min_uses: int = 5
 ) -> DataFrame:
     """Each active tag's uses in a period, forecast by linear regression on log counts."""
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     latest = latest_arrival(posts)
     cutoff = start_of_hour(latest)
     examples = _vectorised(checkpointed(count_examples(posts, min_uses)))

@@ -13,7 +13,7 @@ from tagtide.functions.words import ANY_POST, marker, words_in
 from tagtide.operators.frames import checkpointed, spread, staged
 from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries, latest_hour
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.storage.folders import job_folder, report
 
 # A common word has a weight for nearly every language. This many share a row, as its columns, so
@@ -92,13 +92,13 @@ def route(posts: DataFrame, router: Router) -> DataFrame:
 
 
 def route_undetermined_posts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Learn from the labelled posts before the latest hour, and route the unlabelled tagged ones.
 
     The labelled tagged posts of the latest hour are routed too, as a `check` of the accuracy.
     """
-    deliveries = POSTS.read(spark, data_dir)
+    deliveries = POSTS.read(spark, tables)
     is_past = F.col("received_at") < at(latest_hour(deliveries))
     role = F.when(~has_known_lang(), "route").when(is_past, "train").otherwise("check")
     posts = staged(first_deliveries(deliveries, role.alias("role"), "lang", "user_id", "text"))

@@ -16,7 +16,7 @@ from tagtide.operators.posts import first_deliveries
 from tagtide.operators.timeline import timeline_of
 from tagtide.operators.windows import pane_counts, with_panes
 from tagtide.plans.campaigns import CAMPAIGN_ACCOUNTS, WAVE_GAP_SECONDS, wave_members
-from tagtide.sources.tables import POST_DELETES, POSTS
+from tagtide.sources.tables import POST_DELETES, POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 from tagtide.storage.folders import job_folder
 
@@ -111,22 +111,22 @@ def score_accounts(posts: DataFrame, deletes: DataFrame) -> DataFrame:
     )
 
 
-def account_manipulation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_manipulation_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Score every tagging account for automated or coordinated tag pushing."""
-    return score_accounts(POSTS.read(spark, data_dir), POST_DELETES.read(spark, data_dir))
+    return score_accounts(POSTS.read(spark, tables), POST_DELETES.read(spark, tables))
 
 
 def flag_trend_manipulators(
-    spark: SparkSession, data_dir: str, output: str | None = None, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, output: str | None = None, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Store the table `account_scores`, and return the global boards without flagged accounts.
 
     `removed_cnt` is what those accounts had added to the tag in the window.
     """
     path = (job_folder(spark, "manipulators", output) / "account_scores").path
-    account_manipulation_scores(spark, data_dir).write.parquet(path)
+    account_manipulation_scores(spark, tables).write.parquet(path)
     flagged = spark.read.parquet(path).where("is_flagged").select("user_id", "is_flagged")
-    marked = lookup(POSTS.read(spark, data_dir), flagged, ["user_id"], "left")
+    marked = lookup(POSTS.read(spark, tables), flagged, ["user_id"], "left")
     panes = checkpointed(pane_counts(marked, ["is_flagged"], spec))
     removed = panes.where("is_flagged").select("pane_end", "tag", F.col("cnt").alias("removed"))
     return (

@@ -19,7 +19,7 @@ from tagtide.operators.joins import lookup
 from tagtide.operators.ordered import numbered
 from tagtide.operators.posts import latest_hour, tag_uses
 from tagtide.operators.ranking import most_used, top_rows
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.storage.folders import job_folder, report
 
 CHART_LENGTH = 30
@@ -102,14 +102,14 @@ def most_popular_unused(tastes: DataFrame, size: int) -> DataFrame:
 
 
 def personal_tag_boards(
-    spark: SparkSession, data_dir: str, output: str | None = None, size: int = 10
+    spark: SparkSession, tables: Tables, output: str | None = None, size: int = 10
 ) -> DataFrame:
     """Learn from the posts before the latest hour, store the boards, and check them on that hour.
 
     The most popular unused tags serve as the baseline, and fill the boards of accounts that have
     used most of their charts.
     """
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     cutoff = latest_hour(posts)
     tastes = staged(tastes_before(posts, cutoff))
     baseline = staged(most_popular_unused(tastes, size))

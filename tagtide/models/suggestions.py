@@ -12,7 +12,7 @@ from tagtide.operators.frames import checkpointed, spread, staged
 from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries, latest_hour
 from tagtide.operators.ranking import most_used, top_rows
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.storage.folders import job_folder, report
 
 # Every clue is taken to have had this many more posts, so that rare ones count for less.
@@ -62,10 +62,10 @@ def suggest(posts: DataFrame, model: DataFrame, size: int) -> DataFrame:
 
 
 def suggest_post_tags(
-    spark: SparkSession, data_dir: str, output: str | None = None, size: int = 5
+    spark: SparkSession, tables: Tables, output: str | None = None, size: int = 5
 ) -> DataFrame:
     """Learn from the original posts before the latest hour, and suggest tags for those in it."""
-    deliveries = POSTS.read(spark, data_dir)
+    deliveries = POSTS.read(spark, tables)
     is_new = (F.col("received_at") >= at(latest_hour(deliveries))).alias("is_new")
     posts = staged(
         first_deliveries(deliveries, is_new, "repost_of_id", "lang", "user_id", "text")

@@ -18,7 +18,7 @@ from tagtide.operators.frames import checkpointed, spread, staged
 from tagtide.operators.graphs import modularity_communities
 from tagtide.operators.joins import lookup
 from tagtide.operators.ranking import top_rows
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 
 # A word tells of a tag if they share this many texts, this many times as many as chance would
 # give, and with this log-likelihood ratio.
@@ -56,13 +56,13 @@ def telling_words(posts: DataFrame) -> DataFrame:
     )
 
 
-def similar_tags_by_context(spark: SparkSession, data_dir: str, n_words: int = 3) -> DataFrame:
+def similar_tags_by_context(spark: SparkSession, tables: Tables, n_words: int = 3) -> DataFrame:
     """Every tag that means the same as another, with its group's most used tag as its `meaning`.
 
     `fit` is the share of the tag's telling words, by weight, that belong to the group, and `words`
     are the strongest of those.
     """
-    context = staged(telling_words(POSTS.read(spark, data_dir)))
+    context = staged(telling_words(POSTS.read(spark, tables)))
     edges = context.select("tag", "word", "weight").toDF("a", "b", "weight")
     # Modularity prefers ever larger groups as a network grows. A growing resolution offsets that.
     labels = staged(modularity_communities(edges, resolution=math.log10(10 + edges.count())))

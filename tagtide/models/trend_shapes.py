@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.frames import checkpointed
 from tagtide.operators.periods import period_counts
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.storage.folders import job_folder
 
 # A shape covers half an hour on either side of the tag's peak period.
@@ -37,7 +37,7 @@ def trend_shapes(posts: DataFrame, min_uses: int) -> DataFrame:
 
 def cluster_trend_shapes(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     output: str | None = None,
     kinds: int = 4,
     min_uses: int = 20,
@@ -46,7 +46,7 @@ def cluster_trend_shapes(
 
     Each cluster's mean shape is written to `mean_shapes`, and each tag gets its distance from it.
     """
-    shapes = checkpointed(trend_shapes(POSTS.read(spark, data_dir), min_uses))
+    shapes = checkpointed(trend_shapes(POSTS.read(spark, tables), min_uses))
     if shapes.isEmpty():
         clustered = shapes.withColumn("cluster", F.lit(0))
     else:

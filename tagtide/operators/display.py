@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import at, period_end, seconds
 from tagtide.operators.boards import boards_at
 from tagtide.operators.timeline import Timeline
-from tagtide.sources.tables import LANG_BLACKLIST, LANG_DIM
+from tagtide.sources.tables import LANG_BLACKLIST, LANG_DIM, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 
 
@@ -22,9 +22,9 @@ def displayed_languages(lang_dim: DataFrame, blacklist: DataFrame) -> DataFrame:
     )
 
 
-def read_displayed_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`displayed_languages` of the tables in a data folder."""
-    return displayed_languages(LANG_DIM.read(spark, data_dir), LANG_BLACKLIST.read(spark, data_dir))
+def read_displayed_languages(spark: SparkSession, tables: Tables) -> DataFrame:
+    """`displayed_languages` of the input tables."""
+    return displayed_languages(LANG_DIM.read(spark, tables), LANG_BLACKLIST.read(spark, tables))
 
 
 def all_places(slots: DataFrame, size: int) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tagtide.sources.board_messages import GLOBAL_EVENT, LANGUAGE_EVENT
 
+BREAKDOWN_EVENT = "topLangsByTag"
+
 MESSAGES = "window_end timestamp_ntz, event_name string, payload string"
 REPORT = "window_end timestamp_ntz, lang string, heading string, entries string"
 
@@ -31,6 +33,18 @@ def language_messages(language_boards: DataFrame, ends: DataFrame) -> DataFrame:
     return _messages(payloads, ends, LANGUAGE_EVENT)
 
 
+def breakdown_messages(breakdown: DataFrame, ends: DataFrame) -> DataFrame:
+    """A message `[{"tag":..,"topLangs":[{"lang":..,"count":..},..]},..]` for each of `ends`."""
+    languages = _in_order("lang_rank", "lang", F.col("lang_cnt").alias("count"))
+    payloads = (
+        breakdown.groupBy("window_end", "rank", "tag")
+        .agg(languages.alias("topLangs"))
+        .groupBy("window_end")
+        .agg(_in_order("rank", "tag", "topLangs").alias("payload"))
+    )
+    return _messages(payloads, ends, BREAKDOWN_EVENT)
+
+
 def language_report(language_boards: DataFrame) -> DataFrame:
     """Each board as two lines of text: a `heading` like `en :` and `entries` like ` (#a,2)`."""
     items = F.transform(
@@ -47,8 +61,11 @@ def language_report(language_boards: DataFrame) -> DataFrame:
 
 def _entries() -> Column:
     """Aggregate the rows of one board into a list of `(tag, count)`, best first."""
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "tag", "cnt")))
-    return F.transform(ranked, lambda row: F.struct(row.tag.alias("tag"), row.cnt.alias("count")))
+    return _in_order("rank", "tag", F.col("cnt").alias("count"))
+
+
+def _in_order(rank: str, *fields: Column | str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(rank, F.struct(*fields).alias("item"))))["item"]
 
 
 def _messages(payloads: DataFrame, ends: DataFrame, event_name: str) -> DataFrame:

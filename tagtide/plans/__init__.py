@@ -1 +1 @@
-"""Batch jobs. Each has a function of `(spark, data_dir)` that runs it on a folder of tables."""
+"""Batch jobs. Each has a function of `(spark, tables)` that runs it on a folder of tables."""

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import hour_start, seconds
-from tagtide.operators.frames import checkpointed
+from tagtide.operators.boards import boards
+from tagtide.operators.frames import checkpointed, union_all
 from tagtide.operators.joins import lookup
 from tagtide.operators.posts import count_tags, first_deliveries
 from tagtide.operators.ranking import most_used, top_rows
+from tagtide.operators.windows import pane_counts
 from tagtide.plans.boards import top_tags_by_lang, top_tags_global
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 
 
 def board_rank_moves(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Each tag's move on the global board since the slide before: new, up, down, same or out.
 
@@ -32,7 +36,7 @@ def board_rank_moves(
         .otherwise("same")
     )
     return (
-        top_tags_global(spark, data_dir, spec)
+        top_tags_global(spark, tables, spec)
         .withColumn("slides_ago", F.explode(F.lit([0, 1])))
         .groupBy(filed_under.alias("window_end"), "tag")
         .agg(
@@ -43,13 +47,13 @@ def board_rank_moves(
     )
 
 
-def board_stints(spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
+def board_stints(spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
     """Each unbroken stay of a tag on a language's board, with its best rank and highest count."""
     appearance = F.row_number().over(Window.partitionBy("tag", "lang").orderBy("window_end"))
     # Within a stint, window ends and appearances advance in step, so their difference names it.
     stint = F.col("window_end") - appearance * seconds(spec.slide_seconds)
     return (
-        top_tags_by_lang(spark, data_dir, spec)
+        top_tags_by_lang(spark, tables, spec)
         .withColumn("stint", stint)
         .groupBy("lang", "tag", "stint")
         .agg(
@@ -63,11 +67,38 @@ def board_stints(spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_S
     )
 
 
+def board_churn_by_window(
+    spark: SparkSession, tables: Tables, windows: Sequence[int] = (30, 60, 120, 300)
+) -> DataFrame:
+    """Help choose the window length: how restless and how thin the global board is with each.
+
+    Of an hour's entries, `new_share` weren't on the board one slide before, and `single_use_share`
+    got there with a single use. A longer window lowers both, but shows a trend later.
+    """
+    panes = checkpointed(pane_counts(POSTS.read(spark, tables)))
+    entries = union_all(
+        boards(panes, spec=BoardSpec(length)).withColumn("window_seconds", F.lit(length))
+        for length in windows
+    )
+    appearances = Window.partitionBy("tag", "window_seconds").orderBy("window_end")
+    slide_before = F.col("window_end") - seconds(DEFAULT_SPEC.slide_seconds)
+    is_new = ~F.lag("window_end").over(appearances).eqNullSafe(slide_before)
+    return (
+        entries.withColumn("is_new", is_new.cast("int"))
+        .groupBy("window_seconds", hour_start("window_end"))
+        .agg(
+            F.count("*").alias("n_entries"),
+            F.avg("is_new").alias("new_share"),
+            F.avg((F.col("cnt") == 1).cast("int")).alias("single_use_share"),
+        )
+    )
+
+
 def board_driving_posts(
-    spark: SparkSession, data_dir: str, size: int = DEFAULT_SPEC.size, sources: int = 3
+    spark: SparkSession, tables: Tables, size: int = DEFAULT_SPEC.size, sources: int = 3
 ) -> DataFrame:
     """The posts that, with their reposts, added most to each hour's top tags."""
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     source_id = F.coalesce("repost_of_id", "post_id").alias("source_id")
     by_source = checkpointed(count_tags(posts, hour_start(), source_id))
     totals = by_source.groupBy("hour_start", "tag").agg(F.sum("cnt").alias("cnt"))

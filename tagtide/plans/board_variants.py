@@ -1,4 +1,4 @@
-"""Boards that count or rank differently: with ties, over long spans, folded, or by accounts."""
+"""Boards that count or rank differently: with ties, over long spans, by audience or by gain."""
 
 from __future__ import annotations
 
@@ -8,25 +8,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, MINUTE
-from tagtide.functions.tags import MARK, fold_spelling
+from tagtide.functions.tags import MARK, fold_spelling, tags_in
 from tagtide.operators.boards import boards
 from tagtide.operators.frames import checkpointed, union_all
+from tagtide.operators.posts import first_deliveries
 from tagtide.operators.windows import (
     RUN,
     overlay,
     pane_counts,
+    pane_end,
     plateaus,
     rank_plateaus,
     unroll,
     with_panes,
     with_reach,
 )
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 
 
 def top_tags_with_ties(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The global boards with every tag that ties for a place, marking those that are sure of one.
 
@@ -34,7 +36,7 @@ def top_tags_with_ties(
     distinct count. The tags are then joined to the counts that made the board.
     """
     level = [*RUN, "cnt"]
-    tags = checkpointed(plateaus(pane_counts(POSTS.read(spark, data_dir), spec=spec), spec=spec))
+    tags = checkpointed(plateaus(pane_counts(POSTS.read(spark, tables), spec=spec), spec=spec))
     by_count = Window.partitionBy("window_end").orderBy(F.desc("cnt"))
     same_count = by_count.rangeBetween(Window.currentRow, Window.currentRow)
     placed = (
@@ -55,11 +57,11 @@ def top_tags_with_ties(
 
 
 def multi_span_boards(
-    spark: SparkSession, data_dir: str, spans: Sequence[int] = (5 * MINUTE, 15 * MINUTE, HOUR)
+    spark: SparkSession, tables: Tables, spans: Sequence[int] = (5 * MINUTE, 15 * MINUTE, HOUR)
 ) -> DataFrame:
     """Each language's board over several spans of seconds, every minute, from one set of counts."""
     minutes = BoardSpec(MINUTE, MINUTE)
-    panes = checkpointed(pane_counts(POSTS.read(spark, data_dir), ["lang"], minutes))
+    panes = checkpointed(pane_counts(POSTS.read(spark, tables), ["lang"], minutes))
     return union_all(
         boards(panes, ["lang"], BoardSpec(span, MINUTE)).select(
             F.lit(span).alias("span_seconds"), "*"
@@ -69,10 +71,10 @@ def multi_span_boards(
 
 
 def folded_tag_boards(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The global boards with spellings merged across case, accent encoding and punctuation."""
-    folded = pane_counts(POSTS.read(spark, data_dir), spec=spec).withColumns(
+    folded = pane_counts(POSTS.read(spark, tables), spec=spec).withColumns(
         {"spelling": F.col("tag"), "tag": fold_spelling("tag")}
     )
     panes = checkpointed(folded).where(F.col("tag") != MARK)
@@ -92,7 +94,7 @@ def folded_tag_boards(
 
 
 def top_tags_by_authors(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The global boards by exact number of accounts, which one busy account can't take over.
 
@@ -102,7 +104,7 @@ def top_tags_by_authors(
     own_panes = Window.partitionBy("tag", "user_id").orderBy("first_slide")
     newest_until = F.least("last_slide", F.lead("first_slide").over(own_panes) - 1)
     cohorts = (
-        with_reach(pane_counts(POSTS.read(spark, data_dir), ["user_id"], spec), spec)
+        with_reach(pane_counts(POSTS.read(spark, tables), ["user_id"], spec), spec)
         .withColumn("newest_until", newest_until)
         .groupBy("tag", *RUN, "newest_until")
         .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_authors"))
@@ -114,3 +116,39 @@ def top_tags_by_authors(
     totals = overlay(runs, ["tag"], spec, ["cnt", "n_authors"])
     ranked = rank_plateaus(totals, (), spec, measure="n_authors")
     return ranked.select("window_end", "rank", "tag", "n_authors", "cnt")
+
+
+def top_tags_by_followers(
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The global boards by the followers that each tag's posts went out to, each post once."""
+    tags = F.array_distinct(tags_in()).alias("tags")
+    panes = (
+        first_deliveries(POSTS.read(spark, tables), pane_end(spec), "followers", tags)
+        .where(F.col("followers") > 0)
+        .withColumn("tag", F.explode("tags"))
+        .groupBy("pane_end", "tag")
+        .agg(F.sum("followers").alias("n_followers"), F.count("*").alias("n_posts"))
+    )
+    totals = overlay(with_reach(panes, spec), ["tag"], spec, ["n_followers", "n_posts"])
+    ranked = rank_plateaus(totals, (), spec, measure="n_followers")
+    return ranked.select("window_end", "rank", "tag", "n_followers", "n_posts")
+
+
+def rising_tag_boards(
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The global boards by gain over the window before, where steady favourites have no place.
+
+    A pane counts for its tag while it is in the window, and against it for one window more.
+    """
+    counts_for = F.struct(*RUN, F.col("cnt").alias("gain"), "cnt")
+    counts_against = F.struct(
+        *((F.col(bound) + spec.panes_per_window).alias(bound) for bound in RUN),
+        (-F.col("cnt")).alias("gain"),
+        F.lit(0).cast("long").alias("cnt"),
+    )
+    panes = with_reach(pane_counts(POSTS.read(spark, tables), spec=spec), spec)
+    runs = panes.select("tag", F.inline(F.array(counts_for, counts_against)))
+    ranked = rank_plateaus(overlay(runs, ["tag"], spec, ["gain", "cnt"]), (), spec, measure="gain")
+    return ranked.select("window_end", "rank", "tag", "cnt", "gain")

@@ -15,30 +15,30 @@ from tagtide.operators.joins import join_null_safe
 from tagtide.operators.posts import count_tags
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.operators.windows import pane_counts, pane_end, window_sums, with_panes
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, EPOCH, BoardSpec
 
 
 def top_tags_global(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The global board of every window that has a tag."""
-    return boards(pane_counts(POSTS.read(spark, data_dir), spec=spec), spec=spec)
+    return boards(pane_counts(POSTS.read(spark, tables), spec=spec), spec=spec)
 
 
 def top_tags_by_lang(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The board of every window and language, displayed or not."""
-    return boards(pane_counts(POSTS.read(spark, data_dir), ["lang"], spec), ["lang"], spec)
+    return boards(pane_counts(POSTS.read(spark, tables), ["lang"], spec), ["lang"], spec)
 
 
 def top_tags_by_country(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The board of every window and country, from the posts that say where they were written."""
     placed = (
-        POSTS.read(spark, data_dir)
+        POSTS.read(spark, tables)
         .withColumn("country_code", F.col("place.country_code"))
         .where(F.col("country_code") != "")
     )
@@ -55,12 +55,12 @@ def busiest_window(posts: DataFrame, spec: BoardSpec = DEFAULT_SPEC) -> datetime
 
 def top_tags_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     window_end: datetime | None = None,
     spec: BoardSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """The global board at one moment, by default the busiest, with each tag's share of all uses."""
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     window_end = window_end or busiest_window(posts, spec)
     in_window = posts.where(during("received_at", window_end - spec.window, window_end))
     all_uses = in_window.agg(F.sum(tag_count())).scalar()
@@ -74,10 +74,10 @@ def top_tags_snapshot(
 
 
 def tag_lang_breakdown(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The languages behind each tag of each global board, the largest first."""
-    panes = checkpointed(pane_counts(POSTS.read(spark, data_dir), ["lang"], spec))
+    panes = checkpointed(pane_counts(POSTS.read(spark, tables), ["lang"], spec))
     entry = ["window_end", "rank", "tag", "cnt"]
     by_size = Window.partitionBy("window_end", "rank").orderBy(
         F.desc("lang_cnt"), F.asc_nulls_last("lang")
@@ -92,10 +92,10 @@ def tag_lang_breakdown(
 
 
 def top_four_lang_boards(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC, languages: int = 4
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC, languages: int = 4
 ) -> DataFrame:
     """The boards of only those languages that have the most tag occurrences in each window."""
-    panes = checkpointed(pane_counts(POSTS.read(spark, data_dir), ["lang"], spec))
+    panes = checkpointed(pane_counts(POSTS.read(spark, tables), ["lang"], spec))
     leading = top_rows(
         window_sums(panes, ["lang"], spec, lang_total=F.col("cnt")),
         by=["window_end"],

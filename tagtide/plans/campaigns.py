@@ -11,17 +11,17 @@ from tagtide.operators.frames import checkpointed
 from tagtide.operators.joins import lookup
 from tagtide.operators.posts import count_tags, first_deliveries
 from tagtide.operators.sessions import bursts_of, chain_bursts
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 
 WAVE_GAP_SECONDS = MINUTE
 CAMPAIGN_ACCOUNTS = 5
 
 
-def tag_author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_author_concentration(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each hour and tag, its busiest account and the sum of all accounts' squared shares."""
     uses, cnt = F.col("uses"), F.sum("uses")
     return (
-        count_tags(POSTS.read(spark, data_dir), hour_start(), "user_id")
+        count_tags(POSTS.read(spark, tables), hour_start(), "user_id")
         .withColumnRenamed("cnt", "uses")
         .groupBy("hour_start", "tag")
         .agg(
@@ -66,13 +66,13 @@ def wave_members(posts: DataFrame, min_posts: int, gap_seconds: int) -> DataFram
 
 def pasted_tag_campaigns(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     min_accounts: int = CAMPAIGN_ACCOUNTS,
     gap_seconds: int = WAVE_GAP_SECONDS,
 ) -> DataFrame:
     """Waves in which many accounts post the very same tagged text in quick succession."""
     text = F.when(F.col("repost_of_id").isNull() & (tag_count() > 0), F.col("text")).alias("text")
-    posts = first_deliveries(POSTS.read(spark, data_dir), "received_at", "user_id", text)
+    posts = first_deliveries(POSTS.read(spark, tables), "received_at", "user_id", text)
     originals = checkpointed(posts.where(F.col("text").isNotNull()).drop("post_id"))
     return (
         wave_members(originals, min_accounts, gap_seconds)

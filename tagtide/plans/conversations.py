@@ -10,17 +10,17 @@ from tagtide.operators.frames import checkpointed, staged, union_all
 from tagtide.operators.graphs import forest_roots
 from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 
 
-def reply_thread_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_thread_tags(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each thread's size and depth, and the tag that its conversation is about.
 
     A thread's root may be a post that never arrived. Replies that run into a cycle are left out.
     """
     columns = F.col("reply_to_id").alias("parent"), tags_in().alias("tags")
     posts = staged(
-        first_deliveries(POSTS.read(spark, data_dir), *columns).withColumnRenamed("post_id", "node")
+        first_deliveries(POSTS.read(spark, tables), *columns).withColumnRenamed("post_id", "node")
     )
     replies = forest_roots(posts.where(F.col("parent").isNotNull()))
     roots = replies.select(F.col("root").alias("node"), "root", F.lit(0).alias("depth")).distinct()
@@ -44,7 +44,7 @@ def reply_thread_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.withColumnRenamed("root", "root_id")
 
 
-def tag_adoption_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_adoption_cascades(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each tag, how far it spread from account to account rather than being taken up alone.
 
     An account *adopts* a tag with its first post that holds it. If that post reposts or answers an
@@ -52,7 +52,7 @@ def tag_adoption_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     posts = staged(
         first_deliveries(
-            POSTS.read(spark, data_dir),
+            POSTS.read(spark, tables),
             "user_id",
             "received_at",
             F.coalesce("repost_of_id", "reply_to_id").alias("parent_id"),

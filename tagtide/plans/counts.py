@@ -8,36 +8,36 @@ from pyspark.sql import functions as F
 from tagtide.functions.tags import may_hold_tags, tags_in
 from tagtide.operators.frames import checkpointed, union_all
 from tagtide.operators.windows import pane_counts, window_totals
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 
 
-def hashtag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_tokens(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every tag of every post, with its language, arrival time and position in the post."""
     columns = ("post_id", "received_at", "lang")
     return (
-        POSTS.read(spark, data_dir)
+        POSTS.read(spark, tables)
         .where(may_hold_tags())
         .select(*columns, F.posexplode(tags_in()).alias("position", "tag"))
         .select(*columns, (F.col("position") + 1).alias("tag_no"), "tag")
     )
 
 
-def tag_totals(spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
+def tag_totals(spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
     """Every tag's count in every window, over all languages."""
-    return window_totals(pane_counts(POSTS.read(spark, data_dir), spec=spec), spec=spec)
+    return window_totals(pane_counts(POSTS.read(spark, tables), spec=spec), spec=spec)
 
 
 def lang_tag_totals(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Every tag's count in every window and language. Null is a language of its own."""
-    return window_totals(pane_counts(POSTS.read(spark, data_dir), ["lang"], spec), ["lang"], spec)
+    return window_totals(pane_counts(POSTS.read(spark, tables), ["lang"], spec), ["lang"], spec)
 
 
-def both_boards(spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
+def both_boards(spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
     """The counts behind the global and the language boards, from one reading of the posts."""
-    panes = checkpointed(pane_counts(POSTS.read(spark, data_dir), ["lang"], spec))
+    panes = checkpointed(pane_counts(POSTS.read(spark, tables), ["lang"], spec))
     return union_all(
         window_totals(panes, by, spec).withColumn("is_global", F.lit(not by))
         for by in (["lang"], [])

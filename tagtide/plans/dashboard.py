@@ -21,16 +21,16 @@ from tagtide.operators.frames import checkpointed
 from tagtide.operators.timeline import timeline_of
 from tagtide.operators.windows import pane_counts
 from tagtide.plans.boards import busiest_window
-from tagtide.sources.tables import LANG_BLACKLIST, LANG_DIM, POSTS
+from tagtide.sources.tables import LANG_BLACKLIST, LANG_DIM, POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 
 
 def lang_display_board(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The boards of the displayed languages, under their display names."""
-    displayed = read_displayed_languages(spark, data_dir)
-    panes = _displayed_panes(POSTS.read(spark, data_dir), displayed, spec)
+    displayed = read_displayed_languages(spark, tables)
+    panes = _displayed_panes(POSTS.read(spark, tables), displayed, spec)
     return (
         boards(panes, ["lang"], spec)
         .join(displayed, "lang")
@@ -40,13 +40,13 @@ def lang_display_board(
 
 def board_fixed_rows(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     window_end: datetime | None = None,
     spec: BoardSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Every place of every displayed language at one window end, by default the busiest."""
-    posts = POSTS.read(spark, data_dir)
-    displayed = read_displayed_languages(spark, data_dir)
+    posts = POSTS.read(spark, tables)
+    displayed = read_displayed_languages(spark, tables)
     window_end = window_end or busiest_window(posts, spec)
     in_window = posts.where(during("received_at", window_end - spec.window, window_end))
     slots = displayed.select("lang", at(window_end).alias("as_of"))
@@ -55,21 +55,21 @@ def board_fixed_rows(
 
 
 def latest_global_board(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Every place of the global board just after the latest post, even if the board is blank."""
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     now = timeline_of(posts, spec, drained=False).last_end
     in_window = posts.where(during("received_at", now - spec.window, now))
     return global_places(pane_counts(in_window, spec=spec), now, spec).drop("as_of")
 
 
 def sticky_lang_board(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Every displayed language's last known board just after the latest post, however old."""
-    posts = POSTS.read(spark, data_dir)
-    displayed = read_displayed_languages(spark, data_dir)
+    posts = POSTS.read(spark, tables)
+    displayed = read_displayed_languages(spark, tables)
     panes = checkpointed(_displayed_panes(posts, displayed, spec))
     now = timeline_of(posts, spec, drained=False).last_end
     slots = displayed.select("lang").join(last_tagged_windows(panes, now, spec), "lang", "left")
@@ -77,11 +77,11 @@ def sticky_lang_board(
 
 
 def replay_sticky_lang_boards(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """What the dashboard showed at each minute: every displayed language's last known board."""
-    posts = POSTS.read(spark, data_dir)
-    displayed = read_displayed_languages(spark, data_dir)
+    posts = POSTS.read(spark, tables)
+    displayed = read_displayed_languages(spark, tables)
     panes = checkpointed(_displayed_panes(posts, displayed, spec))
     minutes = timeline_of(posts, BoardSpec(MINUTE, MINUTE), drained=False)
     slots = (
@@ -93,16 +93,16 @@ def replay_sticky_lang_boards(
     return fill_places(checkpointed(slots), panes, ["lang"], spec)
 
 
-def dashboard_language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_language_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much of the feed each language carries, and whether the dashboard shows it."""
     usage = checkpointed(
-        POSTS.read(spark, data_dir)
+        POSTS.read(spark, tables)
         .groupBy("lang")
         .agg(F.count("*").alias("n_posts"), F.sum(tag_count()).alias("n_tags"))
     )
     lang = F.col("code").alias("lang")
-    listed = LANG_DIM.read(spark, data_dir).select(lang, F.col("name").alias("lang_name"))
-    hidden = LANG_BLACKLIST.read(spark, data_dir).select(lang, F.lit(True).alias("is_hidden"))
+    listed = LANG_DIM.read(spark, tables).select(lang, F.col("name").alias("lang_name"))
+    hidden = LANG_BLACKLIST.read(spark, tables).select(lang, F.lit(True).alias("is_hidden"))
     coverage = (
         F.when(F.col("lang").isNull(), "missing")
         .when(F.col("is_hidden"), "blacklisted")

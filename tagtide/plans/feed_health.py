@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, MINUTE, at, in_whole_seconds, period_start, seconds
+from tagtide.functions.clock import (
+    HOUR,
+    MINUTE,
+    at,
+    hour_start,
+    in_whole_seconds,
+    period_start,
+    seconds,
+)
 from tagtide.functions.tags import tag_count, tags_in
 from tagtide.operators.frames import checkpointed
 from tagtide.operators.idle import first_blanks, stop_point
@@ -15,16 +23,16 @@ from tagtide.operators.joins import lookup
 from tagtide.operators.ordered import with_preceding
 from tagtide.operators.timeline import timeline_of
 from tagtide.operators.windows import RUN, pane_end, plateaus, unroll, window_sums
-from tagtide.sources.feed_lines import parse_lines
-from tagtide.sources.tables import FEED_LINES, POSTS
+from tagtide.sources.feed_lines import parse_lines, parse_notices
+from tagtide.sources.tables import FEED_LINES, POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 
 
 def window_activity(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The posts and tags of every slide, blank ones included, and the blanks so far."""
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     # A post is counted with its first tag, or under the null tag if it has none.
     panes = checkpointed(
         posts.select(pane_end(spec), F.posexplode_outer(tags_in()).alias("position", "tag"))
@@ -53,10 +61,10 @@ def window_activity(
 
 
 def idle_stop_point(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The window end `stop_at` at which a live job would stop as idle. No row if it wouldn't."""
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     timeline = timeline_of(posts, spec)
     tagged = posts.where(tag_count() > 0).select(pane_end(spec))
     stop_at = stop_point(first_blanks(tagged, timeline), spec)
@@ -64,14 +72,14 @@ def idle_stop_point(
 
 
 def feed_outages(
-    spark: SparkSession, data_dir: str, silence_seconds: int = 20, surge_seconds: int = MINUTE
+    spark: SparkSession, tables: Tables, silence_seconds: int = 20, surge_seconds: int = MINUTE
 ) -> DataFrame:
     """The silences of the feed, and the surge of held-back posts after each.
 
     No outage fits inside a period as short as `silence_seconds`, so only the first and the last
     arrival of each such period have to be put in order.
     """
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     periods = checkpointed(
         posts.groupBy(period_start("received_at", silence_seconds).alias("period"))
         .agg(F.min("received_at").alias("gap_end"), F.max("received_at").alias("last_arrival"))
@@ -102,7 +110,7 @@ def feed_outages(
 
 def late_post_losses(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     waits: Sequence[int] = (0, 5, 60, 120, 600, 3600),
     batch_seconds: int = DEFAULT_SPEC.slide_seconds,
 ) -> DataFrame:
@@ -111,7 +119,7 @@ def late_post_losses(
     A post is lost if it was written more than the wait before the *front*: the latest time of
     writing in all earlier micro-batches. That is how a watermark would treat it.
     """
-    arrivals = POSTS.read(spark, data_dir).select(
+    arrivals = POSTS.read(spark, tables).select(
         period_start("received_at", batch_seconds).alias("batch"),
         "created_at",
         tag_count().alias("n_tags"),
@@ -142,12 +150,27 @@ def late_post_losses(
     )
 
 
-def feed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_line_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw lines of each minute by kind: posts, deletes, notices, keep-alives and bad lines."""
     lines_of_minute = F.sum("n_lines").over(Window.partitionBy("minute_start"))
     return (
-        parse_lines(FEED_LINES.read(spark, data_dir))
+        parse_lines(FEED_LINES.read(spark, tables))
         .groupBy(period_start("received_at", MINUTE).alias("minute_start"), "kind")
         .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("raw_line")).alias("n_bytes"))
         .withColumn("share", F.col("n_lines") / lines_of_minute)
     )
+
+
+def feed_notice_report(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What the feed itself reported in each hour: withheld posts, a slow reader, disconnects."""
+    return (
+        parse_notices(FEED_LINES.read(spark, tables))
+        .groupBy(hour_start())
+        .agg(
+            F.count_if("is_limit").alias("n_limits"),
+            F.zeroifnull(F.sum("withheld")).alias("n_withheld"),
+            F.count_if("is_warning").alias("n_warnings"),
+            F.max("percent_full").alias("max_percent_full"),
+            F.count_if("is_disconnect").alias("n_disconnects"),
+        )
+    )

@@ -22,7 +22,7 @@ from tagtide.operators.frames import checkpointed
 from tagtide.operators.joins import lookup
 from tagtide.operators.posts import count_tags, latest_hour
 from tagtide.operators.windows import pane_counts
-from tagtide.sources.tables import POST_DELETES, POSTS
+from tagtide.sources.tables import POST_DELETES, POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 from tagtide.storage.folders import Folder, job_folder
 from tagtide.storage.partitions import HourlyTable, hours_in
@@ -116,11 +116,11 @@ def apply_changes(history: HourlyTable, changes: DataFrame) -> None:
 
 
 def board_corrections_after_deletes(
-    spark: SparkSession, data_dir: str, output: str | None = None, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, output: str | None = None, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Store the global boards, take deleted posts out of them, and return the changed places."""
-    deleted = POST_DELETES.read(spark, data_dir).select("post_id", F.lit(True).alias("deleted"))
-    marked = lookup(POSTS.read(spark, data_dir), deleted.distinct(), ["post_id"], "left")
+    deleted = POST_DELETES.read(spark, tables).select("post_id", F.lit(True).alias("deleted"))
+    marked = lookup(POSTS.read(spark, tables), deleted.distinct(), ["post_id"], "left")
     panes = checkpointed(pane_counts(marked, ["deleted"], spec))
     history = HourlyTable(job_folder(spark, "global-boards", output), GLOBAL_BOARDS, "window_end")
     history.replace(boards(panes, spec=spec))
@@ -182,10 +182,10 @@ def totals_agree(before: DataFrame, after: DataFrame) -> bool:
 
 
 def compact_count_history(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Store the tag counts per slide, compact all but the latest hour, and return the history."""
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     history = store_counts(posts, job_folder(spark, "count-history", output))
     compact(history, latest_hour(posts))
     return history.read()

@@ -12,15 +12,15 @@ from tagtide.operators.frames import checkpointed
 from tagtide.operators.joins import join_null_safe
 from tagtide.operators.posts import count_tags, tag_uses
 from tagtide.operators.ranking import most_used, top_rows
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC
 
 
-def language_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_usage_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Posts and tag use by hour and language, with subtotals for hours, languages and the feed."""
     # A post is counted with its first tag, or under the null tag if it has none.
     per_tag = (
-        POSTS.read(spark, data_dir)
+        POSTS.read(spark, tables)
         .select(hour_start(), "lang", F.posexplode_outer(tags_in()).alias("position", "tag"))
         .groupBy("hour_start", "lang", "tag")
         .agg(
@@ -42,12 +42,12 @@ def language_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tag_language_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_language_spread(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each tag in several languages, where it started and how much later it reached each."""
     in_order = Window.partitionBy("tag").orderBy("first_seen", "lang")
     origin_seen = F.first("first_seen").over(in_order)
     return (
-        tag_uses(POSTS.read(spark, data_dir).where(has_known_lang()), "lang", "received_at")
+        tag_uses(POSTS.read(spark, tables).where(has_known_lang()), "lang", "received_at")
         .groupBy("tag", "lang")
         .agg(F.count("*").alias("cnt"), F.min("received_at").alias("first_seen"))
         .withColumns(
@@ -64,10 +64,10 @@ def tag_language_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinctive_tags_by_lang(
-    spark: SparkSession, data_dir: str, min_count: int = 5, size: int = DEFAULT_SPEC.size
+    spark: SparkSession, tables: Tables, min_count: int = 5, size: int = DEFAULT_SPEC.size
 ) -> DataFrame:
     """Each language's most typical tags, by lift: their share there over their share overall."""
-    counts = checkpointed(count_tags(POSTS.read(spark, data_dir), "lang"))
+    counts = checkpointed(count_tags(POSTS.read(spark, tables), "lang"))
     cnt, tag_total = F.col("cnt"), F.col("tag_total")
     candidates = counts.withColumn("tag_total", F.sum(cnt).over(Window.partitionBy("tag"))).where(
         cnt >= min_count
@@ -81,13 +81,13 @@ def distinctive_tags_by_lang(
     )
 
 
-def language_tag_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_tag_similarity(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each hour and two languages, the cosine similarity of their tag counts.
 
     Both self-joins are on counts with at most one row per language in a group, so their size is
     set by the number of language codes and not by the volume of the feed.
     """
-    posts = POSTS.read(spark, data_dir).where(has_known_lang())
+    posts = POSTS.read(spark, tables).where(has_known_lang())
     counts = checkpointed(
         count_tags(posts, hour_start(), "lang").withColumn("cnt", F.col("cnt").cast("double"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import at, during, hour_start
 from tagtide.operators.frames import staged, union_all
 from tagtide.operators.posts import count_tags
-from tagtide.sources.tables import POST_DELETES, POSTS
+from tagtide.sources.tables import POST_DELETES, POSTS, Tables
 from tagtide.storage.folders import Folder, Ledger, job_folder
 from tagtide.storage.partitions import HourlyTable, hours_in
 
@@ -137,9 +137,9 @@ class HourlyTagCounts(LoadedTable):
         return {name: _added(old[name], new[name]) for name in ("cnt", "late_cnt")}
 
 
-def merge_post_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_post_archive(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Merge posts and delete notices into an archive hour by hour, and return the archive."""
-    posts, deletes = POSTS.read(spark, data_dir), POST_DELETES.read(spark, data_dir)
+    posts, deletes = POSTS.read(spark, tables), POST_DELETES.read(spark, tables)
     archive = PostArchive(job_folder(spark, "post-archive", output))
     for load in hours_in(union_all([posts, deletes]), "received_at"):
         archive.merge(load, posts, deletes)
@@ -147,10 +147,10 @@ def merge_post_archive(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def merge_hourly_tag_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Merge posts into stored counts by hour of writing, hour by hour, and return the counts."""
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     counts = HourlyTagCounts(job_folder(spark, "hourly-tag-counts", output))
     for load in hours_in(posts, "received_at"):
         counts.merge(load, posts)

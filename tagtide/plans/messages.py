@@ -4,27 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators.messages import global_messages, language_messages, language_report
+from tagtide.operators.messages import (
+    breakdown_messages,
+    global_messages,
+    language_messages,
+    language_report,
+)
 from tagtide.operators.timeline import timeline_of
-from tagtide.plans.boards import top_tags_by_lang, top_tags_global
-from tagtide.sources.tables import POSTS
+from tagtide.plans.boards import tag_lang_breakdown, top_tags_by_lang, top_tags_global
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 
 
-def top_tags_json(spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
+def top_tags_json(spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
     """The global board of every slide as a JSON message, `[]` where it is blank."""
-    ends = timeline_of(POSTS.read(spark, data_dir), spec).ends(spark)
-    return global_messages(top_tags_global(spark, data_dir, spec), ends)
+    ends = timeline_of(POSTS.read(spark, tables), spec).ends(spark)
+    return global_messages(top_tags_global(spark, tables, spec), ends)
 
 
 def top_tags_by_lang_json(
-    spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """All language boards of every slide as one JSON message, `[]` where there are none."""
-    ends = timeline_of(POSTS.read(spark, data_dir), spec).ends(spark)
-    return language_messages(top_tags_by_lang(spark, data_dir, spec), ends)
+    ends = timeline_of(POSTS.read(spark, tables), spec).ends(spark)
+    return language_messages(top_tags_by_lang(spark, tables, spec), ends)
 
 
-def report_lines(spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
+def tag_lang_breakdown_json(
+    spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The languages behind each tag of the global board, as one JSON message per slide."""
+    ends = timeline_of(POSTS.read(spark, tables), spec).ends(spark)
+    return breakdown_messages(tag_lang_breakdown(spark, tables, spec), ends)
+
+
+def report_lines(spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
     """Every language board as a heading and a line of tags with their counts."""
-    return language_report(top_tags_by_lang(spark, data_dir, spec))
+    return language_report(top_tags_by_lang(spark, tables, spec))

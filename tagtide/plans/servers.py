@@ -14,7 +14,7 @@ from tagtide.operators.ordered import with_preceding
 from tagtide.operators.ranking import top_rows
 from tagtide.operators.relay import MESSAGE_ORDER, decide
 from tagtide.sources.board_messages import GLOBAL_EVENT, parse_board_messages, sent_boards
-from tagtide.sources.tables import RELAY_MESSAGES
+from tagtide.sources.tables import RELAY_MESSAGES, Tables
 from tagtide.spec import DEFAULT_SPEC
 from tagtide.storage.folders import Folder, job_folder
 from tagtide.storage.partitions import replace_partitions
@@ -38,10 +38,10 @@ def readable_boards(messages: DataFrame, folder: Folder) -> DataFrame:
 
 
 def dashboard_from_messages(
-    spark: SparkSession, data_dir: str, output: str | None = None, size: int = DEFAULT_SPEC.size
+    spark: SparkSession, tables: Tables, output: str | None = None, size: int = DEFAULT_SPEC.size
 ) -> DataFrame:
     """What each server's page shows in the end: every place of its last relayed boards, as sent."""
-    messages = RELAY_MESSAGES.read(spark, data_dir)
+    messages = RELAY_MESSAGES.read(spark, tables)
     decided = decide(messages.where(F.col("event_name") == GLOBAL_EVENT))
     dropped = decided.where(F.col("action") == "shutdown").select("message_id")
     readable = readable_boards(messages, job_folder(spark, "dashboard-pages", output))
@@ -54,7 +54,7 @@ def dashboard_from_messages(
     ).select("server_id", "lang", F.col("received_at").alias("as_of"), "entries")
 
     global_board = F.lit(None).cast("string")
-    page = read_displayed_languages(spark, data_dir).agg(
+    page = read_displayed_languages(spark, tables).agg(
         F.array_append(F.collect_list("lang"), global_board)
     )
     slots = (
@@ -70,13 +70,13 @@ def dashboard_from_messages(
     )
 
 
-def relay_job_runs(spark: SparkSession, data_dir: str, overdue_seconds: int = 10) -> DataFrame:
+def relay_job_runs(spark: SparkSession, tables: Tables, overdue_seconds: int = 10) -> DataFrame:
     """Each run of the board job from launch to shutdown, its start-up time and its late slides."""
     received, action = F.col("received_at"), F.col("action")
     is_launch, is_shutdown = action == "launch", action == "shutdown"
     is_slide = (action == "relay") & F.col("kind").isin("global", "blank") & F.col("job_on")
     events = with_preceding(
-        decide(RELAY_MESSAGES.read(spark, data_dir)).where(is_launch | is_slide | is_shutdown),
+        decide(RELAY_MESSAGES.read(spark, tables)).where(is_launch | is_slide | is_shutdown),
         keys=["server_id"],
         order=MESSAGE_ORDER,
         sums={"earlier_launches": is_launch.cast("int")},
@@ -102,7 +102,7 @@ def relay_job_runs(spark: SparkSession, data_dir: str, overdue_seconds: int = 10
 
 
 def archive_board_messages(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Unpack board messages into a stored table with one row per entry, and return it.
 
@@ -111,7 +111,7 @@ def archive_board_messages(
     folder = job_folder(spark, "board-messages", output)
     board = ("message_id", "server_id", "received_at", "board", "board_no", "lang")
     entries = (
-        readable_boards(RELAY_MESSAGES.read(spark, data_dir), folder)
+        readable_boards(RELAY_MESSAGES.read(spark, tables), folder)
         .select(*board, F.posexplode("entries").alias("position", "entry"))
         .select(*board, (F.col("position") + 1).alias("rank"), "entry.*")
     )
@@ -121,7 +121,7 @@ def archive_board_messages(
 
 
 def validate_board_messages(
-    spark: SparkSession, data_dir: str, size: int = DEFAULT_SPEC.size
+    spark: SparkSession, tables: Tables, size: int = DEFAULT_SPEC.size
 ) -> DataFrame:
     """The faults of each board message, each with the number of its boards that have it."""
     checks = {
@@ -139,7 +139,7 @@ def validate_board_messages(
         F.map_filter(found, lambda _, n_boards: n_boards > 0)
     )
     return (
-        parse_board_messages(RELAY_MESSAGES.read(spark, data_dir))
+        parse_board_messages(RELAY_MESSAGES.read(spark, tables))
         .select("message_id", "server_id", F.explode(faults).alias("fault", "n_boards"))
     )
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import hour_start, in_seconds
 from tagtide.operators.frames import checkpointed, spread
-from tagtide.operators.joins import lookup
+from tagtide.operators.joins import join_null_safe, lookup
 from tagtide.operators.posts import count_tags, tag_uses
 from tagtide.operators.ranking import most_used, top_rows
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC
 from tagtide.storage.folders import Folder, job_folder
 from tagtide.storage.partitions import HourlyTable
@@ -26,7 +26,7 @@ REACH_SKETCHES = "tag string, hour_start timestamp_ntz, cnt bigint, authors bina
 
 
 def approx_top_tags_by_lang(
-    spark: SparkSession, data_dir: str, size: int = DEFAULT_SPEC.size
+    spark: SparkSession, tables: Tables, size: int = DEFAULT_SPEC.size
 ) -> DataFrame:
     """Each language's top tags per hour, from a sketch of fixed size per hour and language.
 
@@ -34,22 +34,21 @@ def approx_top_tags_by_lang(
     within its error of 1, so the board is filled up with spare tags: one per range of hashes.
     """
     frequent = F.call_function("approx_top_k", F.col("tag"), F.lit(size), F.lit(TRACKED_TAGS))
-    spares = F.array(*(F.min(F.when(F.col("slot") == slot, F.col("tag"))) for slot in range(size)))
-    unlisted = F.array_except(F.array_compact("spares"), F.col("frequent.item"))
-    entries = F.concat(
-        "frequent",
-        F.transform(
-            unlisted, lambda tag: F.struct(tag.alias("item"), F.lit(1).cast("long").alias("count"))
-        ),
-    )
     group = ["hour_start", "lang"]
-    candidates = (
-        tag_uses(POSTS.read(spark, data_dir), hour_start(), "lang")
-        .withColumn("slot", F.pmod(F.xxhash64("tag"), F.lit(size)))
-        .groupBy(*group)
-        .agg(frequent.alias("frequent"), spares.alias("spares"), F.count("*").alias("n_tags"))
-        .select(*group, "n_tags", F.inline(entries).alias("tag", "est_cnt"))
+    uses = tag_uses(POSTS.read(spark, tables), hour_start(), "lang")
+    sketches = checkpointed(
+        uses.groupBy(*group).agg(frequent.alias("frequent"), F.count("*").alias("n_tags"))
     )
+    candidates = sketches.select(*group, "n_tags", F.inline("frequent").alias("tag", "est_cnt"))
+    short = sketches.where((F.size("frequent") < size) & (F.col("n_tags") > TRACKED_TAGS))
+    if not short.isEmpty():
+        spares = (
+            uses.groupBy(*group, F.pmod(F.xxhash64("tag"), F.lit(size)))
+            .agg(F.min("tag").alias("tag"))
+            .transform(join_null_safe, short, group)
+            .where(~F.array_contains("frequent.item", F.col("tag")))
+        )
+        candidates = candidates.union(spares.select(*group, "n_tags", "tag", F.lit(1)))
     ranked = top_rows(candidates, group, most_used("est_cnt"), size)
     return ranked.select(*group, "rank", "tag", "est_cnt", "n_tags")
 
@@ -72,12 +71,12 @@ def reach_of(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_tag_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_tag_reach(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """The estimated accounts behind each tag, per hour and so far, from stored sketches alone."""
     folder = job_folder(spark, "tag-reach", output)
     so_far = F.hll_union_agg("authors").over(Window.partitionBy("tag").orderBy("hour_start"))
     return (
-        store_reach_sketches(POSTS.read(spark, data_dir), folder)
+        store_reach_sketches(POSTS.read(spark, tables), folder)
         .read()
         .select(
             "tag",
@@ -89,12 +88,12 @@ def approx_tag_reach(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
-def approx_tag_audience_overlap(spark: SparkSession, data_dir: str, tags: int = 100) -> DataFrame:
+def approx_tag_audience_overlap(spark: SparkSession, tables: Tables, tags: int = 100) -> DataFrame:
     """The estimated Jaccard similarity of the audiences of any two of the biggest tags.
 
     Each audience becomes a theta sketch of fixed size, and only those few sketches are compared.
     """
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     biggest = top_rows(count_tags(posts), (), most_used(), tags).drop("cnt")
     sketches = checkpointed(
         lookup(tag_uses(posts, "user_id"), biggest, ["tag"])
@@ -114,12 +113,12 @@ def approx_tag_audience_overlap(spark: SparkSession, data_dir: str, tags: int =
     )
 
 
-def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_arrival_delay_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many seconds arrival lags behind writing, as quantiles per hour and language."""
     levels = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     delay = F.col("received_at") - F.col("created_at")
     summary = (
-        POSTS.read(spark, data_dir)
+        POSTS.read(spark, tables)
         .select(hour_start(), "lang", delay.alias("delay"))
         .groupBy("hour_start", "lang")
         .agg(
@@ -139,7 +138,7 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def sampled_hourly_boards(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     output: str | None = None,
     one_in: int = 10,
     size: int = DEFAULT_SPEC.size,
@@ -150,6 +149,6 @@ def sampled_hourly_boards(
     """
     draw = F.xxhash64("post_id") / 2.0**64 + 0.5
     sample = HourlyTable(job_folder(spark, "sampled-posts", output), POSTS.schema, "received_at")
-    sample.replace(POSTS.read(spark, data_dir).where(draw < 1 / one_in))
+    sample.replace(POSTS.read(spark, tables).where(draw < 1 / one_in))
     ranked = top_rows(count_tags(sample.read(), hour_start()), ["hour_start"], most_used(), size)
     return ranked.select("hour_start", "rank", "tag", (F.col("cnt") * one_in).alias("est_cnt"))

@@ -14,7 +14,7 @@ from tagtide.operators.frames import checkpointed, spread, staged, union_all
 from tagtide.operators.graphs import connected_components, modularity_communities
 from tagtide.operators.joins import join_for, lookup
 from tagtide.operators.ranking import top_rows
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC
 
 # One shared post may be chance; two make a link.
@@ -23,13 +23,13 @@ MIN_SHARED_POSTS = 2
 _STEPS_PER_CHECKPOINT = 4
 
 
-def related_tags(spark: SparkSession, data_dir: str, size: int = DEFAULT_SPEC.size) -> DataFrame:
+def related_tags(spark: SparkSession, tables: Tables, size: int = DEFAULT_SPEC.size) -> DataFrame:
     """For each tag, the tags most often used with it relative to their popularity (Jaccard)."""
     together, either = F.col("n_together"), F.col("n_either")
     directions = F.array(
         *(F.struct(F.col(x).alias("tag"), F.col(y).alias("related_tag")) for x, y in ("ab", "ba"))
     )
-    links = tag_links(tag_sets(POSTS.read(spark, data_dir)), MIN_SHARED_POSTS).select(
+    links = tag_links(tag_sets(POSTS.read(spark, tables)), MIN_SHARED_POSTS).select(
         F.inline(directions), together, either
     )
     order = [exact_fraction(together, either).desc(), together.desc(), "related_tag"]
@@ -40,7 +40,7 @@ def related_tags(spark: SparkSession, data_dir: str, size: int = DEFAULT_SPEC.si
 
 def frequent_tag_sets(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     min_posts: int = 3,
     min_support: Fraction = Fraction(1, 2000),
     max_tags: int = 4,
@@ -49,7 +49,7 @@ def frequent_tag_sets(
 
     Apriori: a combination is extended by a further tag only once it has proved frequent itself.
     """
-    sets = tag_sets(POSTS.read(spark, data_dir))
+    sets = tag_sets(POSTS.read(spark, tables))
     n_tagged = sets.agg(F.sum("n_posts")).first()[0] or 0
     threshold = max(min_posts, math.ceil(n_tagged * min_support))
     baskets = checkpointed(without_rare_tags(sets, threshold)).select(
@@ -74,10 +74,10 @@ def frequent_tag_sets(
 
 
 def tag_topic_groups(
-    spark: SparkSession, data_dir: str, min_jaccard: Fraction = Fraction(1, 20)
+    spark: SparkSession, tables: Tables, min_jaccard: Fraction = Fraction(1, 20)
 ) -> DataFrame:
     """Topics: the tags that chains of strong links tie together, named after their first tag."""
-    sets = tag_sets(POSTS.read(spark, data_dir))
+    sets = tag_sets(POSTS.read(spark, tables))
     strong = tag_links(sets, MIN_SHARED_POSTS).where(
         F.col("n_together") * min_jaccard.denominator >= F.col("n_either") * min_jaccard.numerator
     )
@@ -94,9 +94,9 @@ def tag_topic_groups(
     return join(labels, checkpointed(topics), ["label"], "inner").drop("label")
 
 
-def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_communities(spark: SparkSession, tables: Tables) -> DataFrame:
     """Communities of interest, which stay apart even where very popular tags connect them all."""
-    links = tag_links(tag_sets(POSTS.read(spark, data_dir)), MIN_SHARED_POSTS)
+    links = tag_links(tag_sets(POSTS.read(spark, tables)), MIN_SHARED_POSTS)
     links = checkpointed(links.select("a", "b", F.col("n_together").alias("weight")))
     labels = staged(modularity_communities(links).withColumnRenamed("node", "tag"))
     tags = (
@@ -109,14 +109,14 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_centrality(
-    spark: SparkSession, data_dir: str, steps: int = 20, damping: float = 0.85
+    spark: SparkSession, tables: Tables, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Each linked tag's PageRank, with links weighted by their number of shared posts.
 
     The links are never listed. What a tag gets from the others of a post is the post's total less
     its own part, so a step is linear in the number of tags, even for a post with thousands.
     """
-    sets = tag_sets(POSTS.read(spark, data_dir)).where(F.size("tags") > 1)
+    sets = tag_sets(POSTS.read(spark, tables)).where(F.size("tags") > 1)
     in_sets = members(sets.withColumn("weight", F.col("n_posts") * (F.size("tags") - 1)), "weight")
     tags = checkpointed(
         in_sets.groupBy("tag")

@@ -11,18 +11,18 @@ from tagtide.operators.joins import lookup
 from tagtide.operators.periods import PERIOD_SECONDS, PERIODS_PER_HOUR, period_counts, uses_between
 from tagtide.operators.posts import tag_uses
 from tagtide.operators.windows import end_of, pane_end, plateaus
-from tagtide.sources.tables import POSTS
+from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 
 
 def tag_bursts(
-    spark: SparkSession, data_dir: str, min_count: int = 5, min_factor: int = 3
+    spark: SparkSession, tables: Tables, min_count: int = 5, min_factor: int = 3
 ) -> DataFrame:
     """The periods in which a tag runs far above its own mean of the hour before.
 
     The feed's first hour isn't judged, as it has no full hour to compare with.
     """
-    posts = POSTS.read(spark, data_dir)
+    posts = POSTS.read(spark, tables)
     first_period = posts.agg(F.min("received_at").alias("earliest")).select(
         period_start("earliest", PERIOD_SECONDS)
     )
@@ -43,13 +43,13 @@ def tag_bursts(
     )
 
 
-def tag_lifecycle(spark: SparkSession, data_dir: str, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
+def tag_lifecycle(spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
     """Each tag's first and last use, its peak window, and the moment it had half of its uses.
 
     The halfway moment is found in two steps, so that no task orders all uses of a popular tag:
     first the pane in which it falls, then the arrival within that pane.
     """
-    uses = tag_uses(POSTS.read(spark, data_dir), pane_end(spec), "received_at")
+    uses = tag_uses(POSTS.read(spark, tables), pane_end(spec), "received_at")
     panes = checkpointed(
         uses.groupBy("tag", "pane_end").agg(
             F.count("*").alias("cnt"),

@@ -7,11 +7,18 @@ from tagtide.models.personal_boards import personal_tag_boards
 from tagtide.models.suggestions import suggest_post_tags
 from tagtide.models.synonyms import similar_tags_by_context
 from tagtide.models.trend_shapes import cluster_trend_shapes
-from tagtide.plans.board_dynamics import board_driving_posts, board_rank_moves, board_stints
+from tagtide.plans.board_dynamics import (
+    board_churn_by_window,
+    board_driving_posts,
+    board_rank_moves,
+    board_stints,
+)
 from tagtide.plans.board_variants import (
     folded_tag_boards,
     multi_span_boards,
+    rising_tag_boards,
     top_tags_by_authors,
+    top_tags_by_followers,
     top_tags_with_ties,
 )
 from tagtide.plans.boards import (
@@ -35,6 +42,7 @@ from tagtide.plans.dashboard import (
 )
 from tagtide.plans.feed_health import (
     feed_line_audit,
+    feed_notice_report,
     feed_outages,
     idle_stop_point,
     late_post_losses,
@@ -52,7 +60,12 @@ from tagtide.plans.languages import (
     tag_language_spread,
 )
 from tagtide.plans.merges import merge_hourly_tag_counts, merge_post_archive
-from tagtide.plans.messages import report_lines, top_tags_by_lang_json, top_tags_json
+from tagtide.plans.messages import (
+    report_lines,
+    tag_lang_breakdown_json,
+    top_tags_by_lang_json,
+    top_tags_json,
+)
 from tagtide.plans.servers import (
     archive_board_messages,
     dashboard_from_messages,
@@ -108,6 +121,7 @@ __all__ = [
     "approx_top_tags_by_lang",
     "archive_board_messages",
     "backfill_board_history",
+    "board_churn_by_window",
     "board_corrections_after_deletes",
     "board_driving_posts",
     "board_fixed_rows",
@@ -120,6 +134,7 @@ __all__ = [
     "dashboard_language_coverage",
     "distinctive_tags_by_lang",
     "feed_line_audit",
+    "feed_notice_report",
     "feed_outages",
     "flag_trend_manipulators",
     "folded_tag_boards",
@@ -151,6 +166,7 @@ __all__ = [
     "reply_thread_tags",
     "report_lines",
     "resume_boards_after_stop",
+    "rising_tag_boards",
     "route_undetermined_posts",
     "sampled_hourly_boards",
     "similar_tags_by_context",
@@ -176,6 +192,7 @@ __all__ = [
     "tag_centrality",
     "tag_communities",
     "tag_lang_breakdown",
+    "tag_lang_breakdown_json",
     "tag_language_spread",
     "tag_lifecycle",
     "tag_topic_groups",
@@ -183,6 +200,7 @@ __all__ = [
     "top_four_lang_boards",
     "top_tags_by_authors",
     "top_tags_by_country",
+    "top_tags_by_followers",
     "top_tags_by_lang",
     "top_tags_by_lang_json",
     "top_tags_global",

@@ -13,6 +13,8 @@ from tagtide.functions.json_values import is_present, with_json
 
 # The keys under which a feed reports on the connection itself.
 NOTICE_KEYS = ("limit", "warning", "disconnect")
+_NOTICES = ", ".join(f"{key}: variant" for key in NOTICE_KEYS)
+_NOTICE_FIGURES = "struct<limit: struct<track: bigint>, warning: struct<percent_full: bigint>>"
 
 # What a line may hold: a post, a delete notice or a report.
 LINE_SCHEMA = f"""struct<
@@ -21,7 +23,7 @@ LINE_SCHEMA = f"""struct<
     place: struct<country_code: string>,
     retweeted_status: struct<id: bigint>,
     delete: struct<status: struct<id: bigint, user_id: bigint>>,
-    {", ".join(f"{key}: variant" for key in NOTICE_KEYS)}
+    {_NOTICES}
 >"""
 
 # The columns of a parsed line, and the fields that they come from.
@@ -69,6 +71,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_notices(lines: DataFrame) -> DataFrame:
+    """The lines that report on the connection, with a flag `is_<key>` for each of `NOTICE_KEYS`.
+
+    A limit tells how many posts were `withheld`, and a warning the `percent_full` of the queue.
+    """
+    flags = {f"is_{key}": is_present(F.col("json")[key]) for key in NOTICE_KEYS}
+    notices = (
+        with_json(lines, "raw_line", "json", f"struct<{_NOTICES}>")
+        .withColumns(flags)
+        .where(reduce(or_, map(F.col, flags)))
+    )
+    return with_json(notices, "raw_line", "figures", _NOTICE_FIGURES).select(
+        "received_at",
+        *flags,
+        F.col("figures.limit.track").alias("withheld"),
+        "figures.warning.percent_full",
+    )
+
+
 def posts_of_lines(lines: DataFrame) -> DataFrame:
     """Lines as posts for the live boards. Other lines stay, without text, to tell the time."""
     parsed = parse_lines(lines)

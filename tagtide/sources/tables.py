@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The input of a batch job: a data folder, or the tables themselves by name.
+Tables = str | Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -18,8 +22,10 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+    def read(self, spark: SparkSession, tables: Tables) -> DataFrame:
+        if isinstance(tables, Mapping):
+            return tables[self.name]
+        return spark.read.schema(self.schema).parquet(self.path(tables))
 
     def check(self, rows: DataFrame, *columns: str) -> None:
         """Raise `ValueError` unless `rows` has these columns with their declared types."""

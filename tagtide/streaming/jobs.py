@@ -236,6 +236,6 @@ def _deferred_signals(on_signal: Callable[[], None]) -> Iterator[None]:
         yield
     finally:
         for number, handler in previous.items():
-            signal.signal(number, handler)
+            signal.signal(number, handler or signal.SIG_DFL)
     if received:
         signal.raise_signal(received[0])

@@ -55,6 +55,7 @@ LINES = [
     '{"delete":{"status":{"id":"4"}}}',
     '{"delete":{"status":{"id":4}},"id":8,"text":"#both"}',
     '{"limit":{"track":5}}',
+    '{"limit":{"track":"5"},"warning":{"percent_full":80}}',
     '{"warning":false}',
     '{"disconnect":null}',
 ]

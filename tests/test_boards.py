@@ -74,10 +74,11 @@ def test_ties_are_broken_by_bytes_and_add_no_row(spark):
     assert rows_of(ranked.select("rank", "tag").distinct()) == list(enumerate(tags[:10], 1))
 
 
-def test_the_languages_of_a_tag_add_up_to_its_count(spark, posts, tmp_path):
-    breakdown = queries.tag_lang_breakdown(spark, write_table(tmp_path, POSTS, posts))
+def test_the_languages_of_a_tag_add_up_to_its_count(spark, posts):
+    tables = {"posts": frame(spark, POSTS.schema, posts)}
+    breakdown = queries.tag_lang_breakdown(spark, tables)
     added_up = breakdown.groupBy("window_end", "rank", "tag").agg(F.sum("lang_cnt").alias("cnt"))
-    assert rows_of(added_up) == rows_of(queries.top_tags_global(spark, tmp_path))
+    assert rows_of(added_up) == rows_of(queries.top_tags_global(spark, tables))
 
 
 def test_a_snapshot_can_be_taken_at_any_window_end(spark, tmp_path):
