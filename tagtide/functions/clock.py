@@ -74,8 +74,8 @@ def from_instant(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), at(EPOCH))
 
 
-def during(time: str, start: datetime | None, end: datetime | None) -> Column:
-    """Whether `time` is in `[start, end)`, as a filter that reaches the scan. None is open."""
-    after_start = F.lit(True) if start is None else F.col(time) >= at(start)
-    before_end = F.lit(True) if end is None else F.col(time) < at(end)
+def during(time: Column, start: datetime | None, end: datetime | None) -> Column:
+    """Whether `time` is in `[start, end)`. A bound that is None is open."""
+    after_start = F.lit(True) if start is None else time >= at(start)
+    before_end = F.lit(True) if end is None else time < at(end)
     return after_start & before_end

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import start_of_hour
+from tagtide.functions.clock import during, start_of_hour
 from tagtide.functions.tags import may_hold_tags, tags_in
 from tagtide.operators.ranking import top_rows
 from tagtide.spec import EPOCH
+from tagtide.storage.partitions import partition_start
 
 
 def tag_uses(posts: DataFrame, *columns: Column | str) -> DataFrame:
@@ -33,6 +34,17 @@ def first_deliveries(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return top_rows(deliveries, ["post_id"], ["_arrival"], 1, "_turn").drop("_arrival", "_turn")
 
 
+def received_during(posts: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The posts that were received in `[start, end)`.
+
+    Spark can't skip Parquet data by a time without a zone. So if the table is divided by `date`
+    and `hour` of arrival, as the ingest job writes it, the other hours are ruled out by those.
+    """
+    if {"date", "hour"} <= set(posts.columns):
+        posts = posts.where(during(partition_start(), start and start_of_hour(start), end))
+    return posts.where(during(F.col("received_at"), start, end))
+
+
 def latest_arrival(posts: DataFrame) -> datetime:
     """When the latest post was received; the epoch if there is none."""
     return posts.agg(F.max("received_at")).first()[0] or EPOCH

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import at, during
+from tagtide.functions.clock import at
 from tagtide.functions.tags import tag_count
 from tagtide.operators.boards import boards
 from tagtide.operators.frames import checkpointed
 from tagtide.operators.joins import join_null_safe
-from tagtide.operators.posts import count_tags
+from tagtide.operators.posts import count_tags, received_during
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.operators.windows import pane_counts, pane_end, window_sums, with_panes
 from tagtide.sources.tables import POSTS, Tables
@@ -62,7 +62,7 @@ def top_tags_snapshot(
     """The global board at one moment, by default the busiest, with each tag's share of all uses."""
     posts = POSTS.read(spark, tables)
     window_end = window_end or busiest_window(posts, spec)
-    in_window = posts.where(during("received_at", window_end - spec.window, window_end))
+    in_window = received_during(posts, window_end - spec.window, window_end)
     all_uses = in_window.agg(F.sum(tag_count())).scalar()
     return top_rows(count_tags(in_window), (), most_used(), spec.size).select(
         at(window_end).alias("window_end"),

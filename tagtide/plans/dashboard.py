@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import MINUTE, at, during
+from tagtide.functions.clock import MINUTE, at
 from tagtide.functions.tags import tag_count
 from tagtide.operators.boards import boards
 from tagtide.operators.display import (
@@ -18,6 +18,7 @@ from tagtide.operators.display import (
     read_displayed_languages,
 )
 from tagtide.operators.frames import checkpointed
+from tagtide.operators.posts import received_during
 from tagtide.operators.timeline import timeline_of
 from tagtide.operators.windows import pane_counts
 from tagtide.plans.boards import busiest_window
@@ -48,7 +49,7 @@ def board_fixed_rows(
     posts = POSTS.read(spark, tables)
     displayed = read_displayed_languages(spark, tables)
     window_end = window_end or busiest_window(posts, spec)
-    in_window = posts.where(during("received_at", window_end - spec.window, window_end))
+    in_window = received_during(posts, window_end - spec.window, window_end)
     slots = displayed.select("lang", at(window_end).alias("as_of"))
     panes = _displayed_panes(in_window, displayed, spec)
     return fill_places(slots, panes, ["lang"], spec).drop("as_of")
@@ -60,7 +61,7 @@ def latest_global_board(
     """Every place of the global board just after the latest post, even if the board is blank."""
     posts = POSTS.read(spark, tables)
     now = timeline_of(posts, spec, drained=False).last_end
-    in_window = posts.where(during("received_at", now - spec.window, now))
+    in_window = received_during(posts, now - spec.window, now)
     return global_places(pane_counts(in_window, spec=spec), now, spec).drop("as_of")
 
 

@@ -20,7 +20,7 @@ from tagtide.functions.clock import (
 from tagtide.operators.boards import ALL_BOARDS, GLOBAL_BOARDS, boards, stack_boards
 from tagtide.operators.frames import checkpointed
 from tagtide.operators.joins import lookup
-from tagtide.operators.posts import count_tags, latest_hour
+from tagtide.operators.posts import count_tags, latest_hour, received_during
 from tagtide.operators.windows import pane_counts
 from tagtide.sources.tables import POST_DELETES, POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
@@ -51,10 +51,10 @@ def backfill(
         if hour != start_of_hour(hour):
             raise ValueError(f"not the start of an hour: {hour}")
     end = last_hour and last_hour + timedelta(hours=1)
-    needed = posts.where(during("received_at", first_hour and first_hour - spec.window, end))
+    needed = received_during(posts, first_hour and first_hour - spec.window, end)
     panes = checkpointed(pane_counts(needed, ["lang"], spec))
     entries = stack_boards(boards(panes, spec=spec), boards(panes, ["lang"], spec))
-    entries = entries.where(during("window_end", first_hour, end))
+    entries = entries.where(during(F.col("window_end"), first_hour, end))
 
     history = HourlyTable(folder, ALL_BOARDS, "window_end")
     stale = [h for h in history.hours() if (first_hour or h) <= h <= (last_hour or h)]

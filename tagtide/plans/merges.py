@@ -7,13 +7,14 @@ holds, so a load that failed halfway, or comes out of order, can simply be merge
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import at, during, hour_start
-from tagtide.operators.frames import staged, union_all
+from tagtide.functions.clock import HOUR, at, hour_start, period_start
+from tagtide.operators.frames import union_all
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import count_tags
 from tagtide.sources.tables import POST_DELETES, POSTS, Tables
 from tagtide.storage.folders import Folder, Ledger, job_folder
@@ -28,12 +29,20 @@ class LoadedTable(ABC):
         self.keys = keys
         self.applied = Ledger(folder / "_loads")
 
+    def _merge_loads(self, changes: DataFrame) -> None:
+        """Merge rows with distinct keys per `load`, except for the loads that are already there.
+
+        They are first stored by load, so that the feed is read once however many loads it has.
+        """
+        folder = job_folder(changes.sparkSession, "loads")
+        pending = HourlyTable(folder, changes.schema.toDDL(), "load")
+        pending.replace(changes.where(~F.col("load").isin([*map(at, self.applied.times())])))
+        for load in pending.hours():
+            self._merge(load, pending.read([load]).withColumn("loads", F.array("load")))
+        folder.discard()
+
     def _merge(self, load: datetime, changes: DataFrame) -> None:
-        """Merge rows with distinct keys into the table, unless the load is already there."""
-        if load in self.applied.times():
-            return
-        changes = staged(changes.withColumn("loads", F.array(at(load))))
-        stored = self.table.read(self._touched_hours(load, changes))
+        stored = self.table.read(hours_in(changes, self.table.time))
         # Inside a struct, null keys such as the null language match each other.
         key, row = F.struct(*self.keys).alias("key"), F.struct("*")
         old, new = F.col("old"), F.col("new")
@@ -48,10 +57,6 @@ class LoadedTable(ABC):
         )
         self.applied.add(load)
 
-    @abstractmethod
-    def _touched_hours(self, load: datetime, changes: DataFrame) -> list[datetime]:
-        """The hours of the table in which the changed rows are, or will be."""
-
     @abstractmethod
     def _combined(self, old: Column, new: Column) -> dict[str, Column]:
         """The columns of a stored row after its change. Either of the two may be null."""
@@ -72,19 +77,20 @@ class PostArchive(LoadedTable):
         )
         super().__init__(folder, schema, ["post_id"], "stored_in")
 
-    def merge(self, load: datetime, posts: DataFrame, deletes: DataFrame) -> None:
-        """Merge the deliveries and the notices that were received in the hour `load`."""
-        arrived = _received_in(load, posts)
+    def merge(self, posts: DataFrame, deletes: DataFrame) -> None:
+        """Merge whole hours of deliveries and notices, one after the other."""
+        arrived = _with_load(posts)
         contents = arrived.select(
+            "load",
             "post_id",
             F.struct("received_at", "created_at", "user_id", "lang", "text").alias("earliest"),
             F.struct(F.col("received_at").alias("last_received_at"), "followers").alias("latest"),
         )
-        deliveries = arrived.select("post_id", "received_at").distinct()
-        notices = _received_in(load, deletes).select("post_id", F.lit(True).alias("notice"))
+        deliveries = arrived.select("load", "post_id", "received_at").distinct()
+        notices = _with_load(deletes).select("load", "post_id", F.lit(True).alias("notice"))
         changes = (
             union_all([contents, deliveries, notices])
-            .groupBy("post_id")
+            .groupBy("post_id", "load")
             .agg(
                 (F.count("notice") > 0).alias("is_deleted"),
                 F.count("received_at").alias("n_deliveries"),
@@ -92,16 +98,28 @@ class PostArchive(LoadedTable):
                 F.max("latest").alias("latest"),
             )
         )
-        self._merge(load, changes.withColumn("stored_in", at(load)))
+        homes = self._homes(union_all([arrived, notices]))
+        placed = lookup(changes, homes, ["post_id"], "left")
+        self._merge_loads(placed.withColumn("stored_in", F.coalesce("stored_in", "load")))
 
     def read(self) -> DataFrame:
         """The posts that no notice has named."""
         kept = self.table.read().where(~F.col("is_deleted"))
         return kept.select("post_id", "earliest.*", "latest.*", "n_deliveries")
 
-    def _touched_hours(self, load: datetime, changes: DataFrame) -> list[datetime]:
-        known = self.table.read().join(changes, "post_id", "left_semi")
-        return [load, *hours_in(known, "stored_in")]
+    def _homes(self, mentions: DataFrame) -> DataFrame:
+        """The hour `stored_in` of those few posts that a load of another hour names."""
+        return (
+            union_all([self.table.read(), mentions.select("post_id", "load")])
+            .groupBy("post_id")
+            .agg(
+                F.coalesce(F.min("stored_in"), F.min("load")).alias("stored_in"),
+                F.min("load").alias("first"),
+                F.max("load").alias("last"),
+            )
+            .where((F.col("first") != F.col("stored_in")) | (F.col("last") != F.col("stored_in")))
+            .select("post_id", "stored_in")
+        )
 
     def _combined(self, old: Column, new: Column) -> dict[str, Column]:
         is_deleted = F.greatest(old.is_deleted, new.is_deleted)
@@ -121,28 +139,23 @@ class HourlyTagCounts(LoadedTable):
         schema = "hour_start timestamp_ntz, lang string, tag string, cnt bigint, late_cnt bigint"
         super().__init__(folder, schema, ["hour_start", "lang", "tag"], "hour_start")
 
-    def merge(self, load: datetime, posts: DataFrame) -> None:
-        """Add the tags of the posts that were received in the hour `load`."""
-        counts = count_tags(_received_in(load, posts), hour_start("created_at"), "lang")
-        late = F.when(F.col("hour_start") < at(load), F.col("cnt")).otherwise(0)
-        self._merge(load, counts.withColumn("late_cnt", late))
+    def merge(self, posts: DataFrame) -> None:
+        """Add the tags of whole hours of deliveries, one after the other."""
+        counts = count_tags(_with_load(posts), "load", hour_start("created_at"), "lang")
+        late = F.when(F.col("hour_start") < F.col("load"), F.col("cnt")).otherwise(0)
+        self._merge_loads(counts.withColumn("late_cnt", late))
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("last_load", F.array_max("loads")).drop("loads")
 
-    def _touched_hours(self, load: datetime, changes: DataFrame) -> list[datetime]:
-        return hours_in(changes, "hour_start")
-
     def _combined(self, old: Column, new: Column) -> dict[str, Column]:
         return {name: _added(old[name], new[name]) for name in ("cnt", "late_cnt")}
 
 
 def merge_post_archive(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Merge posts and delete notices into an archive hour by hour, and return the archive."""
-    posts, deletes = POSTS.read(spark, tables), POST_DELETES.read(spark, tables)
     archive = PostArchive(job_folder(spark, "post-archive", output))
-    for load in hours_in(union_all([posts, deletes]), "received_at"):
-        archive.merge(load, posts, deletes)
+    archive.merge(POSTS.read(spark, tables), POST_DELETES.read(spark, tables))
     return archive.read()
 
 
@@ -150,10 +163,8 @@ def merge_hourly_tag_counts(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Merge posts into stored counts by hour of writing, hour by hour, and return the counts."""
-    posts = POSTS.read(spark, tables)
     counts = HourlyTagCounts(job_folder(spark, "hourly-tag-counts", output))
-    for load in hours_in(posts, "received_at"):
-        counts.merge(load, posts)
+    counts.merge(POSTS.read(spark, tables))
     return counts.read()
 
 
@@ -161,5 +172,5 @@ def _added(old: Column, new: Column) -> Column:
     return F.zeroifnull(old) + F.zeroifnull(new)
 
 
-def _received_in(hour: datetime, rows: DataFrame) -> DataFrame:
-    return rows.where(during("received_at", hour, hour + timedelta(hours=1)))
+def _with_load(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load", period_start("received_at", HOUR))

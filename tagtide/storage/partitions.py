@@ -32,6 +32,11 @@ def date_and_hour(time: str) -> dict[str, Column]:
     return {"date": F.col(time).cast("date"), "hour": F.hour(time)}
 
 
+def partition_start() -> Column:
+    """The start of the hour that the columns of `date_and_hour` name."""
+    return F.timestamp_add("HOUR", F.col("hour"), F.col("date").cast("timestamp_ntz"))
+
+
 def hours_in(rows: DataFrame, time: str) -> list[datetime]:
     """The clock hours that occur in a column: one value per partition of an hourly table."""
     return sorted(row.hour_start for row in rows.select(hour_start(time)).distinct().collect())
@@ -50,8 +55,7 @@ class HourlyTable:
         reader = self.folder.spark.read.schema(f"{self.schema}, date date, hour int")
         rows = reader.parquet(self.folder.path)
         if hours is not None:
-            start = F.timestamp_add("HOUR", F.col("hour"), F.col("date").cast("timestamp_ntz"))
-            rows = rows.where(start.isin([at(hour) for hour in hours]))
+            rows = rows.where(partition_start().isin([at(hour) for hour in hours]))
         return rows.drop("date", "hour")
 
     def hours(self) -> list[datetime]:

@@ -13,7 +13,9 @@ from tagtide.operators.ordered import numbered, with_preceding
 from tagtide.operators.posts import first_deliveries
 from tagtide.operators.relay import decide
 from tagtide.sources.tables import POSTS, RELAY_MESSAGES
-from tests.helpers import assert_matches_statement, frame, message, moment, rows_of, settings
+from tagtide.storage.folders import Folder
+from tagtide.storage.partitions import HourlyTable
+from tests.helpers import assert_matches_statement, frame, message, moment, post, rows_of, settings
 
 AS_IF_LARGE = {
     BROADCAST_LIMIT: "-1",
@@ -57,10 +59,14 @@ def test_boards_read_few_columns_once_and_limit_before_shuffling(spark, odd_dir,
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
-def test_a_snapshot_pushes_its_window_to_the_scan(spark, odd_dir, plan_of):
-    plan = plan_of(queries.top_tags_snapshot(spark, odd_dir, moment(60)))
-    pushed = re.findall("PushedFilters: (.*)", plan)
-    assert pushed and all("LessThan(received_at" in filters for filters in pushed)
+def test_a_snapshot_opens_only_the_hours_of_its_window(spark, tmp_path):
+    feed = [post(0, "#long_ago"), post(7199, "#before"), post(7200, "#after")]
+    stored = HourlyTable(Folder(spark, POSTS.path(tmp_path)), POSTS.schema, "received_at")
+    stored.replace(frame(spark, POSTS.schema, feed))
+    # Made unreadable for the test, so that the query fails if it opens the file.
+    next(tmp_path.rglob("hour=4/*.parquet")).write_text("no Parquet")
+    snapshot = queries.top_tags_snapshot(spark, tmp_path, moment(7205))
+    assert rows_of(snapshot, "tag") == [("#after",), ("#before",)]
 
 
 def test_copies_of_a_post_are_dropped_before_the_shuffle(spark, odd_dir, plan_of):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagtide import queries
 from tagtide.operators.boards import GLOBAL_BOARDS
 from tagtide.operators.frames import staged
+from tagtide.operators.posts import received_during
 from tagtide.plans import history
 from tagtide.plans.merges import HourlyTagCounts, PostArchive
 from tagtide.sources.tables import POST_DELETES, POSTS, RELAY_MESSAGES
@@ -112,16 +113,15 @@ def test_compaction_is_checked_and_done_once(spark, folder, monkeypatch):
 
 def test_a_load_is_counted_once_even_if_it_was_not_recorded(spark, folder, monkeypatch):
     feed = [post(0, "#a", None), post(3600, "#b"), post(7200, "#a", None, created_at=moment(5))]
-    posts, counts = frame(spark, POSTS.schema, feed), HourlyTagCounts(folder)
-    counts.merge(moment(0), posts)
-    counts.merge(moment(3600), posts)
+    counts = HourlyTagCounts(folder)
+    counts.merge(frame(spark, POSTS.schema, feed[:2]))
 
     before = files_in(folder)
     with monkeypatch.context() as patched:
         patched.setattr(Ledger, "add", lambda *_: None)
-        counts.merge(moment(7200), posts)
-    counts.merge(moment(7200), posts)
-    counts.merge(moment(0), posts)
+        counts.merge(frame(spark, POSTS.schema, feed[2:]))
+    for _attempt in range(2):
+        counts.merge(frame(spark, POSTS.schema, feed))
     assert hours_rewritten(before, folder) == {"hour=4"}
     assert counts.applied.times() == [moment(0), moment(3600), moment(7200)]
     assert rows_of(counts.read()) == [
@@ -141,7 +141,8 @@ def test_an_archive_takes_loads_in_any_order_and_forgets_deleted_texts(spark, fo
     deletes = frame(spark, POST_DELETES.schema, [delete(3600, 2), delete(3600, 3)])
     archive = PostArchive(folder)
     for load in (7200, 3600, 0, 7200):
-        archive.merge(moment(load), posts, deletes)
+        hour = moment(load), moment(load + 3600)
+        archive.merge(received_during(posts, *hour), received_during(deletes, *hour))
     columns = ("post_id", "text", "last_received_at", "followers", "n_deliveries")
     assert rows_of(archive.read(), *columns) == [(1, "first", moment(7200), None, 2)]
     assert archive.table.read().where(F.col("earliest.text").contains("deleted")).isEmpty()
