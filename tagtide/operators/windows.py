@@ -50,7 +50,7 @@ def with_reach(panes: DataFrame, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
 def overlay(
     runs: DataFrame, keys: Sequence[str], spec: BoardSpec, measures: Sequence[str] = ("cnt",)
 ) -> DataFrame:
-    """Add up the overlapping runs of each key into plateaus, wherever the first measure isn't 0.
+    """Add up the overlapping runs of each key into plateaus, where the first measure is above 0.
 
     A key should have only a few runs per slide. A task then holds a bounded share of any key.
     """

@@ -11,6 +11,7 @@ from tagtide.functions.clock import HOUR, MINUTE
 from tagtide.functions.tags import MARK, fold_spelling, tags_in
 from tagtide.operators.boards import boards
 from tagtide.operators.frames import checkpointed, union_all
+from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries
 from tagtide.operators.windows import (
     RUN,
@@ -46,7 +47,7 @@ def top_tags_with_ties(
         .withColumn("rank", F.col("n_at_least") - F.col("n_tied") + 1)
         .where(F.col("rank") <= spec.size)
     )
-    return tags.join(placed, level).select(
+    return lookup(tags, placed, level).select(
         "window_end",
         "tag",
         "cnt",

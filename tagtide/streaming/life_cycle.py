@@ -11,6 +11,7 @@ from tagtide.functions.clock import at
 from tagtide.operators.boards import boards
 from tagtide.operators.frames import checkpointed
 from tagtide.operators.idle import OpenRun, first_blanks, split_into_runs, stop_point
+from tagtide.operators.joins import lookup
 from tagtide.sources.feeds import Feed
 from tagtide.sources.tables import POSTS
 from tagtide.spec import BLANKS_UNTIL_IDLE, DEFAULT_SPEC, BoardSpec
@@ -83,11 +84,8 @@ class ColdRestarts(TablePublisher):
         # A pane belongs to the run of the first window that holds it. Those from earlier batches
         # belong to the open run, or to none.
         run_of_pane = outcomes.select(F.col("window_end").alias("pane_end"), "run_no")
-        panes = (
-            slides.panes.where(F.col("pane_end") > at(run.started_at))
-            .join(run_of_pane, "pane_end", "left")
-            .fillna({"run_no": run.run_no})
-        )
+        own = slides.panes.where(F.col("pane_end") > at(run.started_at))
+        panes = lookup(own, run_of_pane, ["pane_end"], "left").fillna({"run_no": run.run_no})
         entries = boards(panes, ["run_no"], slides.spec).withColumn("outcome", F.lit("board"))
         rows = _with_entries(outcomes, entries, ["window_end", "run_no", "outcome"])
         self.table.append(rows, slides.batch_id)

@@ -1,8 +1,8 @@
-"""Build small tables, and compare results with their SQL statements."""
+"""Build small tables, crash jobs, and compare results with their SQL statements."""
 
 import os
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
@@ -12,12 +12,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagtide import sql
-from tagtide.sources.tables import Table
+from tagtide.sources.feeds import Feed, stored_feed
+from tagtide.sources.tables import POSTS, Table
+from tagtide.streaming.jobs import StreamJob
 
 START = datetime(2025, 5, 1, 4)
 
@@ -70,6 +73,30 @@ def write_table(data_dir: Path, table: Table, rows: Iterable[dict | tuple]) -> s
     return str(data_dir)
 
 
+def file_by_file(spark: SparkSession, data_dir: str | Path, table: Table = POSTS) -> Feed:
+    """A stored table as a feed with one micro-batch per file."""
+    return stored_feed(spark, data_dir, table, batch_bytes=1)
+
+
+def run_with_a_crash(make_job: Callable[[], StreamJob], crash_in: int = 2) -> StreamJob:
+    """Fail a job when it has written a micro-batch but not recorded it, and let a new one end."""
+    doomed = make_job()
+    process = doomed.process
+
+    def process_and_fail(batch, batch_id):
+        process(batch, batch_id)
+        if batch_id == crash_in:
+            raise RuntimeError("planned crash")
+
+    doomed.process = process_and_fail
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        doomed.run()
+    job = make_job()
+    job.run()
+    assert job.dropped_as_late == 0
+    return job
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, by default all, as sorted tuples."""
     return in_order(map(tuple, rows.select(*columns or rows.columns).collect()))

@@ -6,10 +6,18 @@ from itertools import combinations
 
 from tagtide import queries
 from tagtide.operators.graphs import connected_components, forest_roots
-from tagtide.sources.feeds import stored_feed
 from tagtide.sources.tables import POSTS
 from tagtide.streaming.stories import StoriesJob
-from tests.helpers import exact, frame, moment, post, rows_of, write_table
+from tests.helpers import (
+    exact,
+    file_by_file,
+    frame,
+    moment,
+    post,
+    rows_of,
+    run_with_a_crash,
+    write_table,
+)
 
 
 def components_of(edges):
@@ -94,6 +102,5 @@ def test_stories_appear_grow_merge_split_and_fade(spark, tmp_path, folder):
     assert rows_of(at_once, *columns) == expected
     assert sorted(Counter(rows_of(at_once, "story")).values()) == [2, 3, 5]
 
-    file_by_file = StoriesJob(stored_feed(spark, tmp_path, batch_bytes=1), folder)
-    file_by_file.run()
-    assert rows_of(file_by_file.events.read()) == rows_of(at_once)
+    resumed = run_with_a_crash(lambda: StoriesJob(file_by_file(spark, tmp_path), folder), 3)
+    assert rows_of(resumed.events.read()) == rows_of(at_once)

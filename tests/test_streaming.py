@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tagtide import queries
 from tagtide.operators.display import read_displayed_languages
-from tagtide.sources.feeds import Feed, lines_of_records, stored_feed
+from tagtide.sources.feeds import Feed, lines_of_records
 from tagtide.sources.tables import (
     FEED_LINES,
     LANG_BLACKLIST,
@@ -19,25 +20,29 @@ from tagtide.sources.tables import (
     POSTS,
     RELAY_MESSAGES,
 )
+from tagtide.storage.batches import BatchTable
 from tagtide.streaming import publishers
 from tagtide.streaming.alerts import LeaderChanges, QuietLanguages
 from tagtide.streaming.deletes import QuickDeletesJob
 from tagtide.streaming.deliveries import EventTimeJob, FirstDeliveryJob
-from tagtide.streaming.jobs import STOP_FILE
+from tagtide.streaming.jobs import STOP_FILE, SideTableJob
 from tagtide.streaming.life_cycle import ColdRestarts, UntilIdle
 from tagtide.streaming.raw_feed import IngestJob
 from tagtide.streaming.relay import RelayJob
 from tagtide.streaming.slides import SlideJob
 from tagtide.streaming.tag_state import DecayedScoresJob, RunningTotalsJob, TagSessionsJob
+from tagtide.streaming.variety import VarietyJob
 from tests import odd_rows
 from tests.helpers import (
     assert_matches_statement,
     delete,
     exact,
+    file_by_file,
     frame,
     moment,
     post,
     rows_of,
+    run_with_a_crash,
     write_table,
 )
 
@@ -64,29 +69,6 @@ def pieces(spark, tmp_path_factory):
     return write_table(folder, LANG_BLACKLIST, [("de",)])
 
 
-def file_by_file(spark, data_dir, table=POSTS):
-    return stored_feed(spark, data_dir, table, batch_bytes=1)
-
-
-def run_with_a_crash(make_job, crash_in=2):
-    """Fail a job when it has written a micro-batch but not recorded it, and let a new one end."""
-    doomed = make_job()
-    process = doomed.process
-
-    def process_and_fail(batch, batch_id):
-        process(batch, batch_id)
-        if batch_id == crash_in:
-            raise RuntimeError("planned crash")
-
-    doomed.process = process_and_fail
-    with pytest.raises(StreamingQueryException, match="planned crash"):
-        doomed.run()
-    job = make_job()
-    job.run()
-    assert job.dropped_as_late == 0
-    return job
-
-
 def test_one_reading_serves_tables_messages_reports_and_alerts(spark, pieces, folder):
     def outputs():
         return {
@@ -165,6 +147,22 @@ def test_tag_state_carries_on_after_a_crash(spark, pieces, folder, name, kind, r
     assert_matches_statement(result(run_with_a_crash(lambda: kind(feed, folder))), name, pieces)
 
 
+def test_scores_fade_across_any_number_of_half_lives(spark, tmp_path, folder):
+    uses = [post(0, "#old #a"), post(7199, "#a"), post(7201, "#a"), post(7202, "")]
+    job = DecayedScoresJob(file_by_file(spark, write_table(tmp_path, POSTS, uses)), folder, 1)
+    job.run()
+    assert dict(rows_of(job.scores(), "tag", "score")) == pytest.approx({"#a": 0.625, "#old": 0})
+
+
+def test_sketches_carry_on_after_a_crash(spark, pieces, folder):
+    feed = file_by_file(spark, pieces)
+    statement = """
+        SELECT window_end, count(*), count(DISTINCT tag), count(DISTINCT user_id)
+        FROM window_uses GROUP BY window_end"""
+    job = run_with_a_crash(lambda: VarietyJob(feed, folder))
+    assert rows_of(job.variety.read()) == exact(pieces, statement)
+
+
 def test_deletes_match_once_whichever_side_comes_first(spark, pieces, folder):
     feeds = file_by_file(spark, pieces), file_by_file(spark, pieces, POST_DELETES)
     job = run_with_a_crash(lambda: QuickDeletesJob(*feeds, folder))
@@ -242,6 +240,16 @@ def test_a_live_job_stops_cleanly(spark, tmp_path, folder, means):
     assert rows_of(job.publishers[0].read()) == [(moment(5), 1, "#a", 1)]
 
 
+def test_a_failing_companion_ends_a_live_job(spark, pieces, folder):
+    feed = Feed(POSTS.path(pieces))
+    failure = F.raise_error(F.lit("planned failure")).alias("value")
+    table = BatchTable(folder / "side", "value string")
+    job = SlideJob(feed, folder, [publishers.GlobalBoards(folder)])
+    with pytest.raises(StreamingQueryException, match="planned failure"):
+        job.run_with(SideTableJob(feed, table, lambda posts: posts.select(failure)))
+    assert not spark.streams.active
+
+
 def test_the_wall_clock_keeps_publishing_in_silence_until_idle(spark, tmp_path):
     write_table(tmp_path, POSTS, [post(0, "#a #a"), post(9999, "#b", None), post(5, "")])
     published = queries.wall_clock_live_boards(spark, tmp_path, clock_speed=25)
