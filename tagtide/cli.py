@@ -1,4 +1,4 @@
-"""The command line: the live boards, a backfill of their history, or any query by name."""
+"""The command line: the live boards, other live jobs, a backfill, or any query by name."""
 
 from __future__ import annotations
 
@@ -20,14 +20,18 @@ from tagtide.plans.history import backfill, manifest
 from tagtide.session import build_session
 from tagtide.sources.feed_lines import posts_of_lines
 from tagtide.sources.feeds import Feed, replay
-from tagtide.sources.tables import FEED_LINES, POSTS
+from tagtide.sources.tables import FEED_LINES, POSTS, RELAY_MESSAGES, Table
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 from tagtide.storage.folders import Folder
 from tagtide.streaming import publishers
 from tagtide.streaming.alerts import LeaderChanges, QuietLanguages
 from tagtide.streaming.life_cycle import ColdRestarts, UntilIdle
-from tagtide.streaming.raw_feed import quarantine_job
+from tagtide.streaming.raw_feed import IngestJob, quarantine_job
+from tagtide.streaming.relay import RelayJob
 from tagtide.streaming.slides import Publisher, SlideJob
+from tagtide.streaming.stories import StoriesJob
+from tagtide.streaming.tag_state import DecayedScoresJob, RunningTotalsJob, TagSessionsJob
+from tagtide.streaming.variety import VarietyJob
 
 OUTPUTS = {
     "boards": publishers.BothBoards,
@@ -38,17 +42,31 @@ OUTPUTS = {
     "cold-restarts": ColdRestarts,
 }
 
+# The live jobs that keep tables of their own, each with the kind of rows that it reads.
+JOBS = {
+    "ingest": (IngestJob, FEED_LINES),
+    "relay": (RelayJob, RELAY_MESSAGES),
+    "totals": (RunningTotalsJob, POSTS),
+    "scores": (DecayedScoresJob, POSTS),
+    "sessions": (TagSessionsJob, POSTS),
+    "variety": (VarietyJob, POSTS),
+    "stories": (StoriesJob, POSTS),
+}
+
+RAW_FORMATS = ("text", "kafka")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name in queries.__all__:
-            print(f"{name}: {inspect.getdoc(getattr(queries, name)).splitlines()[0]}")
+            print(f"{name}: {_purpose(getattr(queries, name))}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     # A streaming job holds the signal back until its micro-batch is done.
-    previous = signal.signal(signal.SIGTERM, lambda *_: sys.exit(int(arguments.command != "live")))
+    status = 0 if arguments.command in ("live", "follow") else 1
+    previous = signal.signal(signal.SIGTERM, lambda *_: sys.exit(status))
     try:
         arguments.run(build_session(), arguments)
     except (OSError, ValueError, AnalysisException) as error:
@@ -67,26 +85,33 @@ def _live(spark: SparkSession, arguments: argparse.Namespace) -> None:
         outputs.append(QuietLanguages(folder, displayed))
     if arguments.until_idle:
         outputs = [UntilIdle(folder, outputs)]
-    job = SlideJob(_feed(spark, arguments), folder, outputs, spec)
-    if job.feed.table == FEED_LINES:
-        job.run_with(quarantine_job(job.feed, folder))
+    if arguments.raw or arguments.format in RAW_FORMATS:
+        feed = replace(_feed(spark, arguments, FEED_LINES), decode=posts_of_lines)
+        SlideJob(feed, folder, outputs, spec).run_with(quarantine_job(feed, folder))
     else:
-        job.run()
+        SlideJob(_feed(spark, arguments, POSTS), folder, outputs, spec).run()
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job, table = JOBS[arguments.job]
+    if arguments.format in RAW_FORMATS and table != FEED_LINES:
+        raise ValueError(f"the job {arguments.job} reads {table.name}, not raw lines")
+    job(_feed(spark, arguments, table), Folder(spark, arguments.output)).run()
 
 
-def _feed(spark: SparkSession, arguments: argparse.Namespace) -> Feed:
-    is_raw = arguments.raw or arguments.format in ("text", "kafka")
+def _feed(spark: SparkSession, arguments: argparse.Namespace, table: Table) -> Feed:
     stamp = arguments.stamp or arguments.format == "text"
-    table = FEED_LINES if is_raw else POSTS
-    if not arguments.complete:
-        options = dict(arguments.option)
-        feed = Feed(arguments.input, table, arguments.format, arguments.disorder, options=options)
-    elif stamp or arguments.option or arguments.format == "kafka":
-        raise ValueError("--complete needs plain files whose rows carry their arrival time")
-    else:
-        feed = replay(spark, arguments.input, table, arguments.format)
-    return replace(
-        feed, clock_speed=1 if stamp else None, decode=posts_of_lines if is_raw else None
+    if arguments.complete:
+        if stamp or arguments.option or arguments.format == "kafka":
+            raise ValueError("--complete needs plain files whose rows carry their arrival time")
+        return replay(spark, arguments.input, table, arguments.format)
+    return Feed(
+        arguments.input,
+        table,
+        arguments.format,
+        arguments.disorder,
+        clock_speed=1 if stamp else None,
+        options=dict(arguments.option),
     )
 
 
@@ -109,18 +134,46 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _purpose(job: object) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def _feed_options() -> argparse.ArgumentParser:
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument(
+        "--format",
+        choices=("parquet", "orc", "json", *RAW_FORMATS),
+        default="parquet",
+        help="text and kafka carry raw JSON lines; text implies --stamp; kafka's input is a topic",
+    )
+    feed.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="an option for Spark's reader, such as kafka.bootstrap.servers",
+    )
+    feed.add_argument("--stamp", action="store_true", help="take arrival times from the clock")
+    feed.add_argument("--disorder", type=int, default=0, help="seconds by which files may overlap")
+    feed.add_argument("--complete", action="store_true", help="close the last windows and end")
+    return feed
+
+
 def _parser() -> argparse.ArgumentParser:
-    boards = argparse.ArgumentParser(add_help=False)
-    boards.add_argument("input", help="a folder of post files")
-    boards.add_argument("output", help="the folder for the job's tables and its saved progress")
+    paths = argparse.ArgumentParser(add_help=False)
+    paths.add_argument("input", help="a folder of files")
+    paths.add_argument("output", help="the folder for the job's tables and its saved progress")
+    boards = argparse.ArgumentParser(add_help=False, parents=[paths])
     boards.add_argument("--window", type=int, default=DEFAULT_SPEC.window_seconds, help="seconds")
     boards.add_argument("--slide", type=int, default=DEFAULT_SPEC.slide_seconds, help="seconds")
     boards.add_argument("--size", type=int, default=DEFAULT_SPEC.size, help="tags per board")
+    feed = _feed_options()
 
     parser = argparse.ArgumentParser(prog="tagtide", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    live = commands.add_parser("live", parents=[boards], help="publish boards as posts arrive")
+    live = commands.add_parser("live", parents=[boards, feed], help="publish boards as posts come")
     live.set_defaults(run=_live)
     live.add_argument("--publish", nargs="+", choices=OUTPUTS, default=["boards"])
     live.add_argument(
@@ -128,26 +181,15 @@ def _parser() -> argparse.ArgumentParser:
         metavar="DATA_DIR",
         help="a folder with lang_dim and lang_blacklist; adds the dashboard and its stale alerts",
     )
-    live.add_argument(
-        "--format",
-        choices=("parquet", "orc", "json", "text", "kafka"),
-        default="parquet",
-        help="text and kafka carry raw JSON lines; text implies --stamp; kafka's input is a topic",
-    )
-    live.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("KEY", "VALUE"),
-        help="an option for Spark's reader, such as kafka.bootstrap.servers",
-    )
     live.add_argument("--raw", action="store_true", help="the rows are feed lines, not posts")
-    live.add_argument("--stamp", action="store_true", help="take arrival times from the clock")
-    live.add_argument("--disorder", type=int, default=0, help="seconds by which files may overlap")
-    live.add_argument("--complete", action="store_true", help="close the last windows and end")
     live.add_argument("--until-idle", action="store_true", help="stop after four blank boards")
 
+    follow = commands.add_parser("follow", help="run another live job")
+    follow.set_defaults(run=_follow)
+    jobs = follow.add_subparsers(dest="job", required=True)
+    for name, (job, _) in JOBS.items():
+        jobs.add_parser(name, parents=[paths, feed], help=_purpose(job))
+
     history = commands.add_parser("backfill", parents=[boards], help="recompute stored boards")
     history.set_defaults(run=_backfill)
     for bound in ("--first-hour", "--last-hour"):

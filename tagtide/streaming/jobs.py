@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import datetime, timedelta
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 # Creating this file in a job's folder stops the job, wherever in the cluster it runs.
 STOP_FILE = "_STOP"
 
+_IDENTITY_FILE = "_job.json"
+
 _POLL_SECONDS = 0.5
 _COMMIT_POLL_SECONDS = 0.01
 
@@ -109,6 +112,7 @@ class StreamJob(ABC):
     def _run(self, **trigger: str | bool) -> None:
         if self.should_stop():
             return
+        self._claim_folder()
         writer = (
             self.plan()
             .writeStream.outputMode(self.output_mode)
@@ -126,6 +130,14 @@ class StreamJob(ABC):
                 query.stop()
             self._report_progress(query)
 
+    def _claim_folder(self) -> None:
+        """Refuse to resume from the state of another kind of job or shape of board."""
+        identity = {"job": type(self).__name__, **asdict(self.spec)}
+        if not (self.folder / _IDENTITY_FILE).exists():
+            self.folder.write_json(_IDENTITY_FILE, identity)
+        elif (saved := self.folder.read_json(_IDENTITY_FILE)) != identity:
+            raise ValueError(f"{self.folder.path} holds the state of another job: {saved}")
+
     def _start_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._started_batch = batch_id
         self.process(batch, batch_id)
@@ -135,11 +147,15 @@ class StreamJob(ABC):
 
         Should the next one begin all the same, it is cut off, and repeated by the next run.
         """
-        if self._started_batch is None:
-            return
-        commit = self._checkpoint / "commits" / str(self._started_batch)
-        while not (commit.exists() or query.awaitTermination(_COMMIT_POLL_SECONDS)):
-            continue
+        not_yet = (None, self._committed_batch())
+        while self._committed_batch() in not_yet and query.status["isTriggerActive"]:
+            if query.awaitTermination(_COMMIT_POLL_SECONDS):
+                return
+
+    def _committed_batch(self) -> int | None:
+        """The id of the last batch that reached `process`, if Spark has recorded it as done."""
+        batch_id = self._started_batch
+        return batch_id if (self._checkpoint / "commits" / str(batch_id)).exists() else None
 
     def _report_progress(self, query: StreamingQuery) -> None:
         """Warn of rows that came later than the feed's `disorder_seconds` allows."""

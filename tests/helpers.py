@@ -118,7 +118,8 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def exact(data_dir: str | Path, select: str) -> list[tuple]:
     """The sorted rows of a query over the tables of a data folder and the shared SQL terms."""
-    return in_order(database(data_dir).sql(sql.with_terms(select)).fetchall())
+    with database(data_dir) as connection:
+        return in_order(connection.sql(sql.with_terms(select)).fetchall())
 
 
 @contextmanager
@@ -135,9 +136,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """Check that `result` has the columns and the rows that the statement `name` gives."""
-    expected = database(data_dir).sql(sql.statement(name))
-    assert result.columns == expected.columns
-    rows = in_order(expected.fetchall())
+    with database(data_dir) as connection:
+        expected = connection.sql(sql.statement(name))
+        columns, rows = expected.columns, in_order(expected.fetchall())
+    assert result.columns == columns
     if "double" in dict(result.dtypes).values():
         rows = [tuple(map(_roughly, row)) for row in rows]
     assert rows_of(result) == rows

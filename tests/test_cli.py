@@ -25,6 +25,8 @@ def test_live_takes_the_window_slide_and_size(spark, posts, folder):
         *[(moment(10), "#a"), (moment(20), "#a")],
         *[(moment(3610), "#c"), (moment(3620), "#c")],
     ]
+    with pytest.raises(SystemExit, match="state of another job"):
+        cli.main(["live", posts, folder.path, "--complete"])
 
 
 def test_live_sets_bad_raw_lines_aside(spark, tmp_path, folder):
@@ -43,6 +45,16 @@ def test_live_fails_at_the_start_if_the_output_is_unreachable(posts, tmp_path):
         cli.main(["live", posts, str(tmp_path / "file" / "boards")])
 
 
+def test_ingested_lines_feed_the_other_jobs(spark, tmp_path, folder):
+    lines = [line(3600 * hour, '{"id":1,"text":"#a","lang":"en"}') for hour in range(2)]
+    ingested, totals = folder / "ingested", folder / "totals"
+    write_table(tmp_path, FEED_LINES, lines)
+    cli.main(["follow", "ingest", FEED_LINES.path(tmp_path), ingested.path, "--complete"])
+    cli.main(["follow", "totals", (ingested / "posts").path, totals.path, "--complete"])
+    stored = spark.read.parquet((totals / "totals").path)
+    assert rows_of(stored, "lang", "tag", "cnt") == [("en", "#a", 2)]
+
+
 def test_backfill_takes_a_range_of_hours(posts, folder, capsys):
     cli.main(["backfill", posts, folder.path, "--first-hour", "2025-05-01T05"])
     manifest = capsys.readouterr().out

@@ -240,6 +240,13 @@ def test_a_live_job_stops_cleanly(spark, tmp_path, folder, means):
     assert rows_of(job.publishers[0].read()) == [(moment(5), 1, "#a", 1)]
 
 
+def test_a_batch_that_has_begun_is_finished_before_a_stop(spark, pieces, folder):
+    job = IngestJob(Feed(FEED_LINES.path(pieces), FEED_LINES), folder)
+    job.should_stop = (folder / "_checkpoint" / "offsets" / "0").exists
+    job.run()
+    assert_matches_statement(job.posts(), "ingest_feed_lines", pieces)
+
+
 def test_a_failing_companion_ends_a_live_job(spark, pieces, folder):
     feed = Feed(POSTS.path(pieces))
     failure = F.raise_error(F.lit("planned failure")).alias("value")
