@@ -89,7 +89,8 @@ def end_of(slide: Column, spec: BoardSpec = DEFAULT_SPEC) -> Column:
 
 def unroll(runs: DataFrame, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
     """Repeat each row for every `window_end` of its run."""
-    return _with_end(_each_slide(runs), spec)
+    ends = F.sequence(*(end_of(F.col(bound), spec) for bound in RUN), seconds(spec.slide_seconds))
+    return runs.withColumn("window_end", F.explode(ends))
 
 
 def window_totals(
@@ -111,9 +112,13 @@ def rank_plateaus(
     order = most_used(measure)
     contenders = top_rows(runs, [*RUN, *by], order, spec.size).drop("rank")
     chunk = F.floor(F.col("first_slide") / _slides_per_chunk(spec))
-    in_windows = _each_slide(spread(contenders.withColumn("chunk", chunk), "chunk", *by))
-    ranked = top_rows(in_windows.drop(*RUN), ["slide", *by, "chunk"], order, spec.size)
-    return _with_end(ranked.drop("chunk"), spec)
+    in_windows = (
+        spread(contenders.withColumn("chunk", chunk), "chunk", *by)
+        .withColumn("slide", F.explode(F.sequence(*RUN)))
+        .drop(*RUN)
+    )
+    ranked = top_rows(in_windows, ["slide", *by, "chunk"], order, spec.size)
+    return ranked.withColumn("window_end", end_of(F.col("slide"), spec)).drop("slide", "chunk")
 
 
 def window_sums(
@@ -139,11 +144,3 @@ def with_panes(windows: DataFrame, spec: BoardSpec = DEFAULT_SPEC) -> DataFrame:
 
 def _slides_per_chunk(spec: BoardSpec) -> int:
     return _WINDOWS_PER_CHUNK * spec.panes_per_window
-
-
-def _each_slide(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("slide", F.explode(F.sequence(*RUN)))
-
-
-def _with_end(rows: DataFrame, spec: BoardSpec) -> DataFrame:
-    return rows.withColumn("window_end", end_of(F.col("slide"), spec)).drop("slide")
