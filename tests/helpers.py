@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -88,8 +89,10 @@ def run_with_a_crash(make_job: Callable[[], StreamJob], crash_in: int = 2) -> St
         if batch_id == crash_in:
             raise RuntimeError("planned crash")
 
-    doomed.process = process_and_fail
-    with pytest.raises(StreamingQueryException, match="planned crash"):
+    with (
+        patch.object(doomed, "process", process_and_fail),
+        pytest.raises(StreamingQueryException, match="planned crash"),
+    ):
         doomed.run()
     job = make_job()
     job.run()
