@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from tagtide.operators.joins import Join, join_for
 from tagtide.operators.ranking import top_rows
 
 
-def forest_roots(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def forest_roots(links: DataFrame, keys: Sequence[str] = (), join: Join | None = None) -> DataFrame:
     """Follow links `(*keys, node, parent)`, one per node, to `(*keys, node, root, depth)`.
 
     A root is an ancestor without a link of its own. Nodes that lead into a cycle are left out.
@@ -25,7 +24,7 @@ def forest_roots(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .withColumn("depth", F.lit(1).cast("long"))
         .withColumn("arrived", F.lit(False))
     )
-    finished, join = [], join_for(climbing)
+    finished, join = [], join or join_for(climbing)
     while True:
         above = union_all([climbing, *finished]).select(
             *keys, F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("above")
@@ -47,46 +46,28 @@ def forest_roots(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             return union_all(finished).drop("arrived")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every node of the undirected edges `(a, b)` a `label`: one node of its component.
+def connected_components(edges: DataFrame, join: Join | None = None) -> DataFrame:
+    """Give every node of the undirected edges `(a, b)` a `label`: the first node of its component.
 
-    In each pass, tasks join up the edges that they hold, every node takes the first of its local
-    roots in a fresh random order, and the graph shrinks to the labels. That takes log n passes.
+    In each pass, every node hooks onto its first neighbour if that comes before it, and the trees
+    that result shrink to their roots. Any two passes at least halve the nodes that have edges.
     """
+    edges = staged(_downwards(edges))
+    join = join or join_for(edges)
+    labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = labels.withColumn("label", F.col("node"))
+    edges = edges.where(F.col("a") != F.col("b"))
+    while not edges.isEmpty():
+        hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+        moves = forest_roots(hooks, join=join).select("node", F.col("root").alias("label"))
+        labels = _relabel(labels, moves, join, "label")
+        shrunk = _relabel(edges, moves, join, "a", "b").where(F.col("a") != F.col("b"))
+        edges = staged(_downwards(shrunk).distinct())
+    return labels
 
-    def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def find(node: tuple) -> tuple:
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = node = parent[above]
-            return node
-
-        for batch in batches:
-            for draw_a, a, draw_b, b in zip(*batch.to_pydict().values()):
-                first, second = sorted((find((draw_a, a)), find((draw_b, b))))
-                parent[second] = first
-        if parent:
-            draws, labels = zip(*map(find, list(parent)))
-            yield pa.record_batch({"node": [n for _, n in parent], "draw": draws, "label": labels})
 
-    labels = join = None
-    edges = staged(edges.select("a", "b"))
-    for seed in count():
-        drawn = edges.repartition("a", "b").select(
-            F.xxhash64("a", F.lit(seed)), "a", F.xxhash64("b", F.lit(seed)), "b"
-        )
-        moves = staged(
-            drawn.mapInArrow(local_roots, "node string, draw bigint, label string")
-            .groupBy("node")
-            .agg(F.min(F.struct("draw", "label")).label.alias("label"))
-        )
-        join = join or join_for(moves)
-        labels = moves if labels is None else _relabel(labels, moves, join, "label")
-        shrunk = _relabel(edges, moves, join, "a", "b")
-        edges = staged(shrunk.where(F.col("a") != F.col("b")).distinct())
-        if edges.isEmpty():
-            return labels
+def _downwards(edges: DataFrame) -> DataFrame:
+    return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def modularity_communities(

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.frames import checkpointed, shuffle_tasks
-from tagtide.operators.ranking import top_rows
 
 # The session setting for the largest side, in bytes of JSON, that the library broadcasts.
 BROADCAST_LIMIT = "spark.tagtide.broadcastLimitBytes"
@@ -34,16 +33,29 @@ def join_for(table: DataFrame) -> Join:
     return _broadcast_join if (size or 0) <= limit else salted_join
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join that deals each hot key of `rows` out to many tasks.
+def hot_keys(counts: DataFrame, keys: Sequence[str], count: str = "count") -> DataFrame:
+    """The commonest keys of a table of row counts, each with the `_parts` to divide its rows into.
 
     The n-th commonest key has at most 1/n of the rows, so with t tasks, t/n parts are enough for
-    it, and only t keys have to be known. A row's part follows from the task that it comes from,
-    which stays the same when a lost task is run again. `rows` is computed twice.
+    it, and only t keys have to be known. Every task picks its own top t before they are merged.
     """
-    keys, tasks = list(keys), shuffle_tasks(rows.sparkSession)
-    commonest = top_rows(rows.groupBy(*keys).count(), (), [F.desc("count"), *keys], tasks, "_place")
-    hot = checkpointed(commonest.select(*keys, F.ceil(tasks / F.col("_place")).alias("_parts")))
+    tasks, order = shuffle_tasks(counts.sparkSession), [F.desc(count), *keys]
+    commonest = counts.where(F.col(count) > 1).orderBy(*order).limit(tasks)
+    place = F.row_number().over(Window.orderBy(*order))
+    return checkpointed(commonest.select(*keys, F.ceil(tasks / place).alias("_parts")))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals each hot key of `rows` out to many tasks.
+
+    A row's part follows from the task that it comes from, which stays the same when a lost task is
+    run again. Unless the `hot_keys` of `rows` are given, their keys are computed twice.
+    """
+    keys = list(keys)
+    if hot is None:
+        hot = hot_keys(rows.groupBy(*keys).count(), keys)
     parts = F.coalesce("_parts", F.lit(1))
     dealt, copied = (
         side.join(F.broadcast(hot), keys, "left").withColumn("_part", part).drop("_parts")
@@ -55,6 +67,11 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return dealt.join(copied, [*keys, "_part"], how).drop("_part")
 
 
+def adaptive_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A plain join, for two stored tables. Between those, Spark itself splits the hot keys."""
+    return rows.join(table, list(keys), how)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
@@ -37,3 +40,17 @@ def build_session(name: str = "tagtide") -> SparkSession:
     if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_TASKS):
         spark.conf.set(_SHUFFLE_TASKS, context.defaultParallelism)
     return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
