@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.byte_bpe import Vocabulary, encode
+from tagtide.llm.capture_index import index_captures
 from tagtide.llm.exact_duplicates import exact_duplicates
 from tagtide.llm.language_id import identify_language, train_language_model
 from tagtide.llm.mixing import Source, mix_sources, prose_share
 from tagtide.llm.near_duplicates import near_duplicates
+from tagtide.llm.perplexity import judge_by_perplexity
+from tagtide.llm.personal_data import KINDS, find_personal_data, train_span_model
 from tagtide.llm.quality_rules import judge_by_rules
 from tagtide.llm.rows import or_empty
-from tagtide.llm.tables import DOCUMENTS, PAGES
+from tagtide.llm.span_examples import made_up_examples
+from tagtide.llm.tables import DOCUMENTS, LABELS, PAGES
 from tagtide.llm.url_filter import ALLOW, BLOCK, UNWANTED, filter_urls, site_rule
+from tagtide.llm.warc import write_archives
+from tagtide.storage.folders import job_folder
 
 SITE_RULES = (
     site_rule(ALLOW, "com"),
@@ -26,6 +33,11 @@ SITE_RULES = (
 )
 
 
+def statement(name: str) -> str:
+    """DuckDB SQL for what the query `name` returns, for the few queries that SQL can state."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def source_weights(sources: list[Source]) -> dict[Source, float]:
     """The sources, in the order of their names, weigh 5, 2, 1, 5, 2, 1 and so on."""
     return dict(zip(sources, cycle([5, 2, 1])))
@@ -45,6 +57,13 @@ def token_digests() -> dict[str, Column]:
     }
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good, and never as bad or toxic."""
+    is_clean = (F.min("quality") == 1) & (F.zeroifnull(F.max("toxic")) == 0)
+    labels = LABELS.read(spark, data_dir).groupBy("doc_id").agg(is_clean.alias("is_clean"))
+    return labels.where("is_clean").select("doc_id")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates and its number of links."""
     return near_duplicates(DOCUMENTS.read(spark, data_dir))
@@ -55,12 +74,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(DOCUMENTS.read(spark, data_dir), source_weights, prose_share(F.col("text")))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        def entry(span: Column) -> Column:
+            rank = F.array_position(F.lit(list(KINDS)), span.kind)
+            label = F.concat_ws(":", span.kind, span.start, span.end)
+            return F.struct(rank.alias("rank"), span.start.alias("start"), label.alias("label"))
+
+        return F.array_join(F.sort_array(F.transform(spans, entry)).label, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    model = train_span_model(made_up_examples(spark))
+    certain = F.filter("spans", lambda span: span.certain)
+    return find_personal_data(DOCUMENTS.read(spark, data_dir), model).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of their decoded bytes."""
     encoded = encode(DOCUMENTS.read(spark, data_dir), Vocabulary.load(), and_decode=True)
     return encoded.withColumns(token_digests()).drop("token_ids", "decoded")
 
 
+def archived_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, and return the index that is read back from those."""
+    archives = write_archives(PAGES.read(spark, data_dir), job_folder(spark, "archives", output))
+    payload, order = ["payload_bytes", "payload_digest"], ["url_key", "position"]
+    return index_captures(archives).select("page_id", *payload, "record_type", "refers_to", *order)
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that a quarter of the documents are `held_out` from."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -74,6 +124,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(PAGES.read(spark, data_dir), SITE_RULES + UNWANTED)
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity by models of the trusted documents, and whether it is kept."""
+    return judge_by_perplexity(DOCUMENTS.read(spark, data_dir), trusted_documents(spark, data_dir))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space. The longest stays."""
     return exact_duplicates(DOCUMENTS.read(spark, data_dir), preference=longest_text())
