@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm.blocks import (
@@ -147,7 +147,7 @@ def train_language_model(
     total = F.sum("uses").alias("uses")
     words = staged(
         labelled.mapInArrow(count_words, "language int, word string, uses bigint")
-        .groupBy("language", "word")
+        .groupBy("language", F.lit(_WORD).alias("length"), "word")
         .agg(total)
     )
     ngrams = staged(
@@ -156,7 +156,7 @@ def train_language_model(
         .agg(total)
     )
 
-    known = _known(words.withColumn("length", F.lit(_WORD)), min_frequency)
+    known = _known(words, min_frequency)
     tables = [_frequencies(known, hash_strings(known["word"].combine_chunks()))]
     known = _known(ngrams, min_frequency)
     for length in range(1, longest_ngram + 1):
@@ -180,13 +180,16 @@ def identify_language(
 
 def _known(counts: DataFrame, min_frequency: float) -> pa.Table:
     """The features that are frequent enough to be known, with their `gain`."""
-    totals = counts.groupBy("language", "length").agg(F.sum("uses").alias("total"))
-    overall = totals.groupBy("length").agg(F.sum("total").alias("overall"))
+    # One row for each language and length, which bounds the window and the broadcast.
+    totals = (
+        counts.groupBy("language", "length")
+        .agg(F.sum("uses").alias("total"))
+        .withColumn("overall", F.sum("total").over(Window.partitionBy("length")))
+    )
     frequency = F.col("uses") / F.col("total")
     # What a language doesn't know is taken to be a tenth as frequent as the rarest it could know.
     return (
         counts.join(F.broadcast(totals), ["language", "length"])
-        .join(F.broadcast(overall), "length")
         .where((frequency >= min_frequency) & (F.col("uses") >= F.col("overall") / MAX_ENTRIES))
         .withColumn("gain", F.log(frequency / (min_frequency / 10)))
         .drop("uses", "total", "overall")

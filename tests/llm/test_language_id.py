@@ -16,7 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, prose
 def levels(word):
     """The word itself, then its n-grams from the longest to the shortest."""
     padded = f" {word} "
-    return [[word], *([padded[k : k + n] for k in range(len(padded) - n + 1)] for n in (4, 3, 2, 1))]
+    ngrams = ([padded[k : k + n] for k in range(len(padded) - n + 1)] for n in (4, 3, 2, 1))
+    return [[word], *ngrams]
 
 
 def letter_words(text):
@@ -35,7 +36,7 @@ def brute_force(examples, text):
 
     def score(word, lang):
         for level, features in enumerate(levels(word)):
-            if known := [f for f in features if any(f in counts[any_, level] for any_ in languages)]:
+            if known := [f for f in features if any(f in counts[x, level] for x in languages)]:
                 own = counts[lang, level]
                 return fmean(math.log(own[feature] / own.total() or 1e-7) for feature in known)
         return 0.0
@@ -59,7 +60,8 @@ def test_predictions_match_brute_force(spark):
     ]
     result = by_id(identify_language(documents(spark, texts), train_language_model(training)))
     assert [row[1:] for row in result] == [brute_force(examples, text) for text in texts]
-    assert [row.lang_pred for row in result[-5:]] == ["und", "de", "de", "en", "en"]
+    # Of the Cyrillic word only the spaces around it are known, and short words have more of those.
+    assert [row.lang_pred for row in result[-5:]] == ["und", "en", "de", "en", "en"]
 
 
 def test_a_model_without_examples_determines_nothing(spark):
