@@ -25,7 +25,9 @@ def vocabulary():
 def plain(vocabulary):
     pairs = map(bytes.split, vocabulary.ranks.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,8 @@ def test_the_query_gives_the_digests_of_plain_encoding(spark, plain, tmp_path):
     expected = []
     for doc_id, text in enumerate(TEXTS):
         ids = plain.encode_ordinary(text or "")
-        digests = (sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text or ""))
+        listed = ",".join(map(str, ids))
+        digests = (sha256(part.encode()).hexdigest() for part in (listed, text or ""))
         expected.append((doc_id, len(ids), *digests))
     assert rows_of(queries.token_round_trips(spark, data_dir)) == expected
 

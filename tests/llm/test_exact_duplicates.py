@@ -15,10 +15,12 @@ from tests.llm.corpus import ODD_TEXTS, document, documents, plan_of, prose, wor
 def brute_force(texts):
     groups = defaultdict(list)
     for doc_id, text in enumerate(texts):
-        groups["".join(words_of(text))].append((-len(text or ""), doc_id))
+        groups[sha256("".join(words_of(text)).encode()).hexdigest()].append(
+            (-len(text or ""), doc_id)
+        )
     return sorted(
-        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], sha256(key.encode()).hexdigest())
-        for key, group in groups.items()
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], digest)
+        for digest, group in groups.items()
         for _, doc_id in group
     )
 

@@ -82,7 +82,8 @@ def test_sharded_scores_match_the_plain_model(spark, monkeypatch):
     cases = [(model, text) for model in range(3) for text in texts]
 
     models = kneser_ney.train(frame(spark, "model int, text string", examples).repartition(2), 3)
-    keyed = frame(spark, "key bigint, model int, text string", [(k, *c) for k, c in enumerate(cases)])
+    rows = [(key, *case) for key, case in enumerate(cases)]
+    keyed = frame(spark, "key bigint, model int, text string", rows)
     result = rows_of(kneser_ney.log_perplexities(keyed.repartition(3), models, 3000))
     plain = list(map(PlainModel, training))
     expected = [plain[model].log_perplexity(text) for model, text in cases]
@@ -109,7 +110,7 @@ def test_each_language_has_its_own_threshold_and_odd_rows_have_theirs(spark):
     docs = documents(spark, [*trusted, *others, *[document(None, prose(204))] * 2])
     ids = frame(spark, "doc_id bigint", [(k,) for k in [*range(150), 0, None, 999]])
     result = by_id(judge_by_perplexity(docs, ids))
-    assert [row.kept for row in result] == [True] * 150 + [stays for *_, stays in cases] + [True] * 2
+    assert [row.kept for row in result] == [True] * 150 + [case[-1] for case in cases] + [True] * 2
     assert len({row.threshold for row in result[:150]}) == 3
     assert result[-1] == result[-2]
 

@@ -49,8 +49,9 @@ def model(spark):
 
 def test_certain_spans_match_brute_force(spark, tmp_path):
     # Made-up addresses and numbers, and bits that lengthen, join or break them.
-    bits = ["a@b.co", "10.0.0.255", "1.2.3.256", "0001.2.3.4", "4111 1111-1111 1111", "+1 (555) 010"]
-    bits += ["4111111111111111", "7", "00", "@", ".", "-", "+", "_", " ", " ", "\n", "x", "😀", "é"]
+    bits = ["a@b.co", "10.0.0.255", "1.2.3.256", "0001.2.3.4", "+1 (555) 010"]
+    bits += ["4111 1111-1111 1111", "4111111111111111"]
+    bits += ["7", "00", "@", ".", "-", "+", "_", " ", " ", "\n", "x", "😀", "é"]
     draw = random.Random(0)
     texts = [
         *ODD_TEXTS,
