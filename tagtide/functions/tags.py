@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,11 +44,16 @@ def has_known_lang(lang: str = "lang") -> Column:
     return F.col(lang).isNotNull() & ~F.col(lang).isin(*UNDETERMINED_LANGS)
 
 
+def stem_of(spelling: Column | str) -> Column:
+    """A tag without trailing punctuation."""
+    return F.regexp_extract(spelling, STEM_PATTERN, 0)
+
+
 def fold_spelling(spelling: Column | str) -> Column:
     """A tag without trailing punctuation, in Unicode NFC and lower case."""
 
     @F.pandas_udf("string")
     def normalise(stems: pd.Series) -> pd.Series:
-        return stems.map(lambda stem: unicodedata.normalize("NFC", stem).lower(), "ignore")
+        return stems.str.normalize("NFC").str.lower()
 
-    return normalise(F.regexp_extract(spelling, STEM_PATTERN, 0))
+    return normalise(stem_of(spelling))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import tags_in
-from tagtide.operators.frames import checkpointed, spread
+from tagtide.operators.frames import checkpointed, explode_for_pairing, spread
 from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries
 
@@ -61,7 +61,7 @@ def tag_links(sets: DataFrame, min_posts: int) -> DataFrame:
     later_tags = F.slice("tags", F.col("position") + 2, F.size("tags"))
     return (
         without_rare_tags(sets, min_posts)
-        .select("n_posts", "tags", F.posexplode("tags").alias("position", "first"))
+        .transform(explode_for_pairing, "tags", "first", "tags")
         .select("n_posts", "first", F.explode(later_tags).alias("second"))
         .groupBy(
             F.col("first.tag").alias("a"),

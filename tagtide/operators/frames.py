@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtide.storage.folders import job_folder, shared_folder
+from tagtide.storage.folders import Folder, job_folder, shared_folder
+
+_LONG_LIST = 100
+
+_scratch: ContextVar[Folder | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of a block whatever was `checkpointed` or `staged` within it."""
+    folder = job_folder(spark, "scratch")
+    outer = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        folder.discard()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, safe from executor loss."""
+    if _scratch.get():
+        return staged(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -23,7 +45,7 @@ def staged(rows: DataFrame) -> DataFrame:
     estimate of the plan it came from, which is squared by every self-join of a loop.
     """
     spark = rows.sparkSession
-    path = (job_folder(spark, "staged") / "rows").path
+    path = ((_scratch.get() or job_folder(spark, "staged")) / uuid.uuid4().hex).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -38,6 +60,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
+def explode_for_pairing(rows: DataFrame, items: str, name: str, partners: str) -> DataFrame:
+    """Add each of a row's `items` as `name`, with its `position`, to be paired with `partners`.
+
+    Where those are many, the items are dealt out, so that no task makes all pairs of such a row.
+    """
+    is_long = F.size(partners) > _LONG_LIST
+    short, long = (
+        rows.where(part).select("*", F.posexplode(items).alias("position", name))
+        for part in (~is_long, is_long)
+    )
+    return short.union(spread(long, name, partners))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with null for a column that one of them lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tagtide.operators.frames import checkpointed, shuffle_tasks
 
-# The session setting for the largest side, in bytes of JSON, that the library broadcasts.
+# The session setting for the largest side, in bytes, that the library broadcasts.
 BROADCAST_LIMIT = "spark.tagtide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_SLOT_BYTES = 8
+
 # A function of `(rows, table, keys, how)`.
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
@@ -29,10 +33,17 @@ def join_for(table: DataFrame) -> Join:
     It is broadcast if it is within the session's limit, and else takes a `salted_join`.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = table.agg(F.sum(sum(map(_bytes_of, table.schema)))).first()[0]
     return _broadcast_join if (size or 0) <= limit else salted_join
 
 
+def for_repeated_use(join: Join, rows: DataFrame, keys: Sequence[str]) -> Join:
+    """Prepare a join that a loop applies to the same `rows`, so their hot keys are found once."""
+    if join is not salted_join:
+        return join
+    return partial(salted_join, hot=hot_keys(rows.groupBy(*keys).count(), keys))
+
+
 def hot_keys(counts: DataFrame, keys: Sequence[str], count: str = "count") -> DataFrame:
     """The commonest keys of a table of row counts, each with the `_parts` to divide its rows into.
 
@@ -81,5 +92,15 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _bytes_of(field: StructField) -> Column:
+    match field.dataType:
+        case StringType() | BinaryType():
+            return _SLOT_BYTES + F.zeroifnull(F.octet_length(field.name))
+        case ArrayType() | MapType() | StructType():
+            return _SLOT_BYTES + F.zeroifnull(F.octet_length(F.to_json(field.name)))
+        case _:
+            return F.lit(_SLOT_BYTES)
+
+
 def _broadcast_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return rows.join(F.broadcast(table), list(keys), how)

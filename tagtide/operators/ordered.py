@@ -7,17 +7,19 @@ that are worked on in parallel, and only one summary row per chunk is passed alo
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tagtide.operators.frames import checkpointed
 
+# A row's position has its chunk above the 33 lowest bits. Shifting these bits out in turn gives its
+# block of 1,024 rows, its chunk, and its whole group.
+_LEVEL_BITS = (10, 23, 31)
+
 
 def with_preceding(
     rows: DataFrame,
@@ -81,54 +83,54 @@ class StateMachine:
         The result has `output`, the fields and the number `state` of the state after the row, and
         a `chunk` for `with_preceding`.
 
-        A chunk doesn't know the state in which it begins, so it is walked from all of them at once.
-        Chaining the chunks' ends then shows which of those walks was the true one.
+        Rows are gathered into small blocks. A block doesn't know the state in which it begins, so
+        it is walked from all of them. Chaining the blocks' ends shows which walk was the true one.
         """
-        resume = F.zeroifnull("state") if "state" in rows.columns else F.lit(0)
-        in_chunks = _in_chunks(rows, [*keys, *order]).withColumn("state", resume)
-        schema = StructType(list(in_chunks.schema)).add("before", "string").add("after", "string")
-        walked = checkpointed(in_chunks.mapInArrow(self._walker(["chunk", *keys]), schema))
-
-        chunk_ends = walked.groupBy(*keys, "chunk").agg(
-            F.max_by("after", F.struct(*order)).alias("after"), F.max("state").alias("state")
-        )
-        earlier = F.collect_list("after").over(_before(Window.partitionBy(*keys).orderBy("chunk")))
-        entries = chunk_ends.withColumn("earlier", earlier).select(
-            *keys, "chunk", F.aggregate("earlier", "state", _follow).alias("entry")
-        )
-        move = self._moves()[F.col("input")][_follow(F.col("entry"), F.col("before"))]
-        kept = [name for name in in_chunks.columns if name != "state"]
-        return (
-            walked.join(entries, [*keys, "chunk"]).withColumn("move", move).select(*kept, "move.*")
+        walks = {
+            name: "".join(chr(self.states.index(self.step(old, name)[1])) for old in self.states)
+            for name in self.inputs
+        }
+        in_chunks = _in_chunks(rows, [*keys, *order])
+        steps = in_chunks.select(
+            *keys,
+            (F.zeroifnull("state") if "state" in rows.columns else F.lit(0)).alias("start"),
+            F.monotonically_increasing_id().alias("position"),
+            _constant(walks, "map<string, string>")[F.col("input")].alias("walks"),
+            F.struct(*(name for name in in_chunks.columns if name != "state")).alias("row"),
         )
+        move = self._moves()[F.col("row.input")][F.col("start")]
+        walked = self._chain(steps, keys, _LEVEL_BITS)
+        return walked.withColumn("move", move).select("row.*", "move.*")
 
-    def _walker(self, keys: Sequence[str]) -> Callable:
-        """A function that notes where each possible start state stands before and after each row.
+    def _chain(self, steps: DataFrame, keys: Sequence[str], level_bits: Sequence[int]) -> DataFrame:
+        """Replace `start`, the state in which a step's group begins, by the step's own.
 
-        A character stands for a state, so that one `translate` moves all the walks at once.
+        A step's `walks` has a character for each state: the state that it leads to from there.
         """
-        starts = bytes(range(len(self.states)))
-        tables = {
-            name: bytes.maketrans(
-                starts, bytes(self.states.index(self.step(state, name)[1]) for state in self.states)
+        bits, *higher = level_bits
+        step = F.struct(*(name for name in steps.columns if name not in (*keys, "start")))
+        blocks = steps.groupBy(*keys, F.shiftright("position", bits).alias("position")).agg(
+            F.sort_array(F.collect_list(step)).alias("steps"), F.max("start").alias("start")
+        )
+        if higher:
+            blocks = checkpointed(blocks)
+            ends = F.transform(
+                F.lit(list(range(len(self.states)))),
+                lambda state: F.char(F.aggregate("steps.walks", state, _follow)),
             )
-            for name in self.inputs
-        }
+            summaries = blocks.withColumn("walks", F.array_join(ends, "")).drop("steps")
+            starts = self._chain(summaries, keys, higher)
+            blocks = blocks.drop("start").join(starts, [*keys, "position"])
 
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            group, walks = None, starts
-            for batch in batches:
-                before, after = [], []
-                for name, *key in zip(*(batch[column].to_pylist() for column in ("input", *keys))):
-                    if key != group:
-                        group, walks = key, starts
-                    before.append(walks)
-                    walks = walks.translate(tables[name])
-                    after.append(walks)
-                noted = batch.append_column("before", pa.array(before, pa.string()))
-                yield noted.append_column("after", pa.array(after, pa.string()))
-
-        return walk
+        def extend(trail: Column, walks: Column) -> Column:
+            return F.concat(F.char(_follow(F.ascii(trail), walks)), trail)
+
+        trail = F.reverse(F.aggregate("steps.walks", F.char("start"), extend))
+        return (
+            blocks.withColumn("trail", trail)
+            .select(*keys, "trail", F.posexplode("steps").alias("place", "step"))
+            .select(*keys, _follow(F.col("place"), F.col("trail")).alias("start"), "step.*")
+        )
 
     def _moves(self) -> Column:
         """`step` as a constant that is indexed by input, then by the number of the state."""
@@ -143,7 +145,11 @@ class StateMachine:
             for name, value in self.states[0]._asdict().items()
         )
         schema = f"map<string, array<struct<output: string, state: int{fields}>>>"
-        return F.from_json(F.lit(json.dumps(table)), schema)
+        return _constant(table, schema)
+
+
+def _constant(value: object, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
 def _in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -32,11 +32,7 @@ def chain_bursts(bursts: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     return (
         bursts.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_seen")))
         .withColumn("started_at", F.max("opens_at").over(in_order))
-        .select(
-            key,
-            "period",
-            "started_at",
-            F.max("last_seen").over(session).alias("last_seen"),
-            F.sum("cnt").over(session).alias("cnt"),
-        )
+        .withColumn("last_seen", F.max("last_seen").over(session))
+        .withColumn("cnt", F.sum("cnt").over(session))
+        .drop("opens_at", "first_seen")
     )

@@ -1,6 +1,7 @@
 """Tables that a streaming job writes one micro-batch at a time.
 
-Each batch goes to a folder `batch=<id>` of its own and reads only what earlier batches wrote.
+Each batch goes to a folder `batch=<id>` of its own and reads only what earlier batches wrote. Ids
+are filled up with zeros, so the order of the names is that of the batches.
 A batch that Spark replays after a failure therefore leaves the same rows as its first attempt.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagtide.operators.joins import lookup
 from tagtide.storage.folders import Folder
 
 _PREFIX = "batch="
@@ -51,21 +53,27 @@ class BatchTable:
         """The rows of all batches."""
         return self._load().drop("batch")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of some batches, without a look at the others. One that is missing has none."""
         reader = self.folder.spark.read.schema(self.schema).format(self.file_format)
-        return reader.load(self._folder_of(batch_id).path)
+        stored = [i for i in batch_ids if i in self._written or self._is_done(i)]
+        return reader.load([self._folder_of(i).path for i in stored]) if stored else self.empty()
 
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.folder.spark.range(1).select(*nulls).limit(0)
 
+    def forget_before(self, batch_id: int) -> None:
+        """Delete the earlier batches that this object wrote."""
+        self._keep_only([kept for kept in self._written if kept >= batch_id])
+
     def _load(self) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long")
         return self.folder.spark.read.schema(schema).format(self.file_format).load(self.folder.path)
 
     def _folder_of(self, batch_id: int) -> Folder:
-        return self.folder / f"{_PREFIX}{batch_id}"
+        return self.folder / f"{_PREFIX}{batch_id:010}"
 
     def _is_done(self, batch_id: int) -> bool:
         return (self._folder_of(batch_id) / _DONE).exists()
@@ -88,10 +96,13 @@ class Carryover(BatchTable):
 
     _NOTE = "_note.json"
 
-    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows and return them as stored. They are computed even in a replay."""
+    def save(self, rows: DataFrame, batch_id: int, in_use: Collection[int] = ()) -> DataFrame:
+        """Store the rows and return them as stored. They are computed even in a replay.
+
+        Of the earlier batches, only the last and those still `in_use` are kept.
+        """
         self.write(rows, batch_id)
-        self._keep_only([self._previous(batch_id), batch_id])
+        self._keep_only([*in_use, self._previous(batch_id), batch_id])
         return self.read_batch(batch_id)
 
     def save_note(self, note: Any, batch_id: int) -> None:
@@ -155,6 +166,13 @@ class KeyedTable(BatchTable):
         rows = self._rows_of(current)
         return self._newest(rows) if len(current) > 1 else rows.drop("batch")
 
+    def matching(self, rows: DataFrame, before: int) -> DataFrame:
+        """Like `read`, but only the keys that `rows` has. The others go before any shuffle."""
+        if not (current := self._current(before)):
+            return self.empty()
+        wanted = rows.select(*self.keys).distinct()
+        return self._newest(lookup(self._rows_of(current), wanted, self.keys, "left_semi"))
+
     def _current(self, before: int | None) -> list[_Version]:
         """The folders that no merge has replaced, newest first."""
         current = []

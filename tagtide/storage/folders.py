@@ -91,8 +91,16 @@ class Ledger:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder.create()
 
-    def add(self, time: datetime) -> None:
-        self.folder.write_json(time.strftime(self._NAME), time)
+    def add(self, time: datetime, note: Any = None) -> None:
+        self.folder.write_json(time.strftime(self._NAME), note)
+
+    def note(self, time: datetime) -> Any:
+        """What was noted with a time. None if it is missing, or if a crash cut its note off."""
+        name = time.strftime(self._NAME)
+        try:
+            return self.folder.read_json(name) if (self.folder / name).exists() else None
+        except json.JSONDecodeError:
+            return None
 
     def times(self) -> list[datetime]:
         return sorted(datetime.strptime(name, self._NAME) for name in self.folder.names())

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import at, hour_start
+from tagtide.functions.clock import at, epoch_seconds, hour_start
 from tagtide.storage.folders import Folder
 
 
@@ -27,6 +27,14 @@ def replace_partitions(rows: DataFrame, folder: Folder, **partitions: Column) ->
     )
 
 
+def add_run(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Store rows as the next partition `run=<number>` of a table, and return them as stored."""
+    runs = (name.removeprefix("run=") for name in folder.create().names())
+    path = (folder / f"run={1 + max(map(int, filter(str.isdigit, runs)), default=0)}").path
+    rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
+
+
 def date_and_hour(time: str) -> dict[str, Column]:
     """The partition columns of a table that is divided by hour."""
     return {"date": F.col(time).cast("date"), "hour": F.hour(time)}
@@ -78,3 +86,30 @@ class HourlyTable:
         for hour in emptied:
             partition = self.folder / f"date={hour.date()}" / f"hour={hour.hour}"
             rows.limit(0).write.mode("overwrite").parquet(partition.path)
+
+
+class SlicedTable:
+    """A table divided into short slices of time, so that a change rewrites only a few files."""
+
+    def __init__(self, folder: Folder, schema: str, time: str, seconds: int) -> None:
+        self.folder = folder.create()
+        self.schema = schema
+        self.slice = F.floor(epoch_seconds(time) / seconds)
+
+    def slices_of(self, rows: DataFrame) -> set[int]:
+        """The numbers of the slices that rows with this table's time column belong to."""
+        return {number for (number,) in rows.select(self.slice).dropna().distinct().collect()}
+
+    def read(self, slices: Collection[int] | None = None) -> DataFrame:
+        """The rows of all slices, or of the given ones without opening the others."""
+        reader = self.folder.spark.read.schema(f"{self.schema}, slice bigint")
+        rows = reader.parquet(self.folder.path)
+        return (rows if slices is None else rows.where(F.col("slice").isin(*slices))).drop("slice")
+
+    def replace(self, rows: DataFrame, slices: Collection[int]) -> None:
+        """Replace the slices that `rows` has rows for, and empty any others of `slices`."""
+        stored = {number for number in slices if (self.folder / f"slice={number}").exists()}
+        emptied = stored and stored - self.slices_of(rows)
+        replace_partitions(rows, self.folder, slice=self.slice)
+        for number in emptied:
+            rows.limit(0).write.mode("overwrite").parquet((self.folder / f"slice={number}").path)

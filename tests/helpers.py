@@ -1,5 +1,6 @@
 """Build small tables, crash jobs, and compare results with their SQL statements."""
 
+import json
 import os
 import time
 from collections.abc import Callable, Iterable, Iterator
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from tagtide import sql
 from tagtide.sources.feeds import Feed, stored_feed
 from tagtide.sources.tables import POSTS, Table
+from tagtide.storage.folders import Folder
 from tagtide.streaming.jobs import StreamJob
 
 START = datetime(2025, 5, 1, 4)
@@ -100,6 +102,17 @@ def run_with_a_crash(make_job: Callable[[], StreamJob], crash_in: int = 2) -> St
     return job
 
 
+def stored_in_name_order(folder: Folder, *columns: str) -> list[tuple]:
+    """The rows of a table as a consumer gets them who reads its files by name."""
+    rows = []
+    for file in sorted(map(str, Path(folder.path).rglob("part-*"))):
+        if file.endswith(".json"):
+            rows += map(json.loads, Path(file).read_bytes().splitlines())
+        else:
+            rows += pq.read_table(file).to_pylist()
+    return [tuple(row[name] for name in columns) for row in rows]
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, by default all, as sorted tuples."""
     return in_order(map(tuple, rows.select(*columns or rows.columns).collect()))

@@ -3,15 +3,17 @@
 import random
 import re
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tagtide import queries
-from tagtide.operators.joins import BROADCAST_LIMIT, join_for, salted_join
+from tagtide.operators.joins import BROADCAST_LIMIT, hot_keys, join_for, salted_join
 from tagtide.operators.ordered import numbered, with_preceding
 from tagtide.operators.posts import first_deliveries
 from tagtide.operators.relay import decide
+from tagtide.session import setting
 from tagtide.sources.tables import POSTS, RELAY_MESSAGES
 from tagtide.storage.folders import Folder
 from tagtide.storage.partitions import HourlyTable
@@ -85,6 +87,23 @@ def test_a_hot_key_is_joined_in_many_tasks(skewed):
     assert len({row.task for row in joined.collect() if row.key == 0}) >= 4
 
 
+def test_hot_keys_are_found_without_sorting_all_keys_in_one_task(spark, skewed, plan_of):
+    counts = skewed[0].groupBy("key").count()
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "2000"),
+        patch("tagtide.operators.joins.checkpointed", lambda rows: rows),
+    ):
+        plan = plan_of(hot_keys(counts, ["key"]))
+    assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_loop_finds_its_hot_keys_once(spark, odd_dir):
+    with patch("tagtide.operators.joins.hot_keys", side_effect=hot_keys) as searches:
+        queries.tag_centrality(spark, odd_dir, steps=3)
+    assert [call.args[1] for call in searches.call_args_list] == [["tag"], ["node"]]
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     with settings(spark, {BROADCAST_LIMIT: "1000"}):
         assert join_for(spark.range(10)) is not salted_join
@@ -109,10 +128,10 @@ def test_running_aggregates_carry_over_chunks(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_one_busy_server_is_decided_in_many_tasks(spark):
-    blanks = [message(second, "topTags", "[]") for second in range(500)]
+    blanks = [message(second, "topTags", "[]") for second in range(20_000)]
     decided = decide(frame(spark, RELAY_MESSAGES.schema, blanks)).orderBy("received_at").collect()
     assert len({row.chunk for row in decided}) >= 4
-    assert [row.action for row in decided] == [*["relay"] * 4, "shutdown"] * 100
+    assert [row.action for row in decided] == [*["relay"] * 4, "shutdown"] * 4_000
 
 
 @pytest.mark.usefixtures("as_if_large")
