@@ -1,7 +1,8 @@
 """Stored tables that take in the feed as one load per clock hour of arrival.
 
-A load rewrites only the hours of the table that it touches. Every row lists the loads that it
-holds, so a load that failed halfway, or comes out of order, can simply be merged again.
+A table knows what each load contributed, and merging a load replaces that. So a load that failed
+halfway, that comes out of order, or whose hour was still running last time is simply merged again.
+Its number of rows and a checksum tell whether that is needed.
 """
 
 from __future__ import annotations
@@ -9,77 +10,86 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, at, hour_start, period_start
-from tagtide.operators.frames import union_all
+from tagtide.functions.clock import HOUR, MINUTE, at, hour_start, period_start
+from tagtide.operators.frames import scratch, staged, union_all
 from tagtide.operators.joins import lookup
 from tagtide.operators.posts import count_tags
 from tagtide.sources.tables import POST_DELETES, POSTS, Tables
 from tagtide.storage.folders import Folder, Ledger, job_folder
-from tagtide.storage.partitions import HourlyTable, hours_in
+from tagtide.storage.partitions import HourlyTable, SlicedTable, hours_in
 
 
 class LoadedTable(ABC):
-    """An hourly table with one row per key, and a record of the loads merged into it."""
+    """A stored table, and a record of the loads that were merged into it."""
 
-    def __init__(self, folder: Folder, schema: str, keys: list[str], time: str) -> None:
-        self.table = HourlyTable(folder, f"{schema}, loads array<timestamp_ntz>", time)
-        self.keys = keys
+    def __init__(self, folder: Folder) -> None:
         self.applied = Ledger(folder / "_loads")
 
-    def _merge_loads(self, changes: DataFrame) -> None:
-        """Merge rows with distinct keys per `load`, except for the loads that are already there.
+    def _merge_loads(self, arrivals: DataFrame, changes: DataFrame) -> None:
+        """Merge the `changes` of each `load` whose `arrivals` are new or have grown.
 
-        They are first stored by load, so that the feed is read once however many loads it has.
+        They are first stored by load, so that the feed isn't read again for each load.
         """
-        folder = job_folder(changes.sparkSession, "loads")
+        spark, due = changes.sparkSession, self._due(arrivals)
+        folder = job_folder(spark, "loads")
         pending = HourlyTable(folder, changes.schema.toDDL(), "load")
-        pending.replace(changes.where(~F.col("load").isin([*map(at, self.applied.times())])))
-        for load in pending.hours():
-            self._merge(load, pending.read([load]).withColumn("loads", F.array("load")))
+        pending.replace(changes.where(F.col("load").isin([*map(at, due)])))
+        for load in sorted(due):
+            with scratch(spark):
+                self._merge(load, pending.read([load]))
+            self.applied.add(load, due[load])
         folder.discard()
 
-    def _merge(self, load: datetime, changes: DataFrame) -> None:
-        stored = self.table.read(hours_in(changes, self.table.time))
-        # Inside a struct, null keys such as the null language match each other.
-        key, row = F.struct(*self.keys).alias("key"), F.struct("*")
-        old, new = F.col("old"), F.col("new")
-        unapplied = F.when(F.array_contains(old.loads, at(load)), None).otherwise(new)
-        loads = F.concat(F.coalesce(old.loads, F.array()), F.coalesce(new.loads, F.array()))
-        columns = self._combined(old, new) | {"loads": loads}
-        self.table.replace(
-            stored.select(key, row.alias("old"))
-            .join(changes.select(key, row.alias("new")), "key", "full")
-            .withColumn("new", unapplied)
-            .select("key.*", *(value.alias(name) for name, value in columns.items()))
-        )
-        self.applied.add(load)
+    def _due(self, arrivals: DataFrame) -> dict[datetime, list[dict]]:
+        """The loads that were never merged as they are now, each with all its versions."""
+        checksum = F.sum(F.xxhash64("post_id", "received_at").cast("decimal(20)")).cast("string")
+        loads = arrivals.groupBy("load").agg(F.count("*"), checksum, F.min("received_at"))
+        due = {}
+        for load, n_rows, checksum, earliest in loads.collect():
+            version = {"rows": n_rows, "checksum": checksum, "from": earliest.isoformat()}
+            versions = self.applied.note(load) or []
+            if version in versions:
+                continue
+            if any(old["rows"] >= n_rows or old["from"] < version["from"] for old in versions):
+                raise ValueError(f"the load of {load} lacks rows that it had when it was merged")
+            due[load] = [*versions, version]
+        return due
 
     @abstractmethod
-    def _combined(self, old: Column, new: Column) -> dict[str, Column]:
-        """The columns of a stored row after its change. Either of the two may be null."""
+    def _merge(self, load: datetime, changes: DataFrame) -> None:
+        """Put a load's changes in the place of what it has contributed so far."""
 
 
 class PostArchive(LoadedTable):
-    """One row per post, kept in the hour of the load that first named it.
+    """One row per post, in two tables, so that later deliveries never rewrite a text.
 
-    A deleted post is stripped to its id, which stays to turn away deliveries still to come.
+    `contents` has the first delivery of every post that isn't deleted. `sightings` is narrow, and
+    says what each load had of each post. Its notices turn away the deliveries still to come.
     """
 
     def __init__(self, folder: Folder) -> None:
-        schema = (
-            "post_id bigint, stored_in timestamp_ntz, is_deleted boolean, n_deliveries bigint, "
-            "earliest struct<received_at: timestamp_ntz, created_at: timestamp_ntz, "
-            "user_id: bigint, lang: string, text: string>, "
-            "latest struct<last_received_at: timestamp_ntz, followers: bigint>"
+        super().__init__(folder)
+        self.contents = SlicedTable(
+            folder / "contents",
+            "post_id bigint, received_at timestamp_ntz, created_at timestamp_ntz, "
+            "user_id bigint, lang string, text string",
+            "received_at",
+            5 * MINUTE,
+        )
+        self.sightings = HourlyTable(
+            folder / "sightings",
+            "post_id bigint, load timestamp_ntz, is_deleted boolean, n_deliveries bigint, "
+            "received_at timestamp_ntz, "
+            "latest struct<last_received_at: timestamp_ntz, followers: bigint>",
+            "load",
         )
-        super().__init__(folder, schema, ["post_id"], "stored_in")
 
     def merge(self, posts: DataFrame, deletes: DataFrame) -> None:
-        """Merge whole hours of deliveries and notices, one after the other."""
-        arrived = _with_load(posts)
+        """Merge deliveries and notices hour by hour. Give each hour with all its rows so far."""
+        arrived, noticed = _with_load(posts), _with_load(deletes)
         contents = arrived.select(
             "load",
             "post_id",
@@ -87,7 +97,7 @@ class PostArchive(LoadedTable):
             F.struct(F.col("received_at").alias("last_received_at"), "followers").alias("latest"),
         )
         deliveries = arrived.select("load", "post_id", "received_at").distinct()
-        notices = _with_load(deletes).select("load", "post_id", F.lit(True).alias("notice"))
+        notices = noticed.select("load", "post_id", F.lit(True).alias("notice"))
         changes = (
             union_all([contents, deliveries, notices])
             .groupBy("post_id", "load")
@@ -98,58 +108,75 @@ class PostArchive(LoadedTable):
                 F.max("latest").alias("latest"),
             )
         )
-        homes = self._homes(union_all([arrived, notices]))
-        placed = lookup(changes, homes, ["post_id"], "left")
-        self._merge_loads(placed.withColumn("stored_in", F.coalesce("stored_in", "load")))
+        self._merge_loads(union_all([arrived, noticed]), changes)
 
     def read(self) -> DataFrame:
         """The posts that no notice has named."""
-        kept = self.table.read().where(~F.col("is_deleted"))
-        return kept.select("post_id", "earliest.*", "latest.*", "n_deliveries")
-
-    def _homes(self, mentions: DataFrame) -> DataFrame:
-        """The hour `stored_in` of those few posts that a load of another hour names."""
-        return (
-            union_all([self.table.read(), mentions.select("post_id", "load")])
-            .groupBy("post_id")
+        sightings = self.sightings.read().groupBy("post_id")
+        totals = sightings.agg(
+            F.max("latest").alias("latest"), F.sum("n_deliveries").alias("n_deliveries")
+        )
+        kept = self.contents.read()
+        return kept.join(totals, "post_id").select(*kept.columns, "latest.*", "n_deliveries")
+
+    def _merge(self, load: datetime, changes: DataFrame) -> None:
+        sightings = changes.select("*", "earliest.received_at").drop("earliest")
+        now = sightings.select("post_id", F.struct("is_deleted", "received_at").alias("now"))
+        known = staged(
+            lookup(self.sightings.read().where(F.col("load") != at(load)), now, ["post_id"])
+            .groupBy("post_id", "now")
             .agg(
-                F.coalesce(F.min("stored_in"), F.min("load")).alias("stored_in"),
-                F.min("load").alias("first"),
-                F.max("load").alias("last"),
+                F.bool_or("is_deleted").alias("was_deleted"),
+                F.min("received_at").alias("received_at"),
             )
-            .where((F.col("first") != F.col("stored_in")) | (F.col("last") != F.col("stored_in")))
-            .select("post_id", "stored_in")
         )
+        refused = known.where("was_deleted OR received_at < now.received_at")
+        displaced = known.where("now.is_deleted OR now.received_at < received_at")
+        inserted = changes.where("n_deliveries > 0 AND NOT is_deleted")
+        inserted = inserted.select("post_id", "earliest.*").join(refused, "post_id", "left_anti")
 
-    def _combined(self, old: Column, new: Column) -> dict[str, Column]:
-        is_deleted = F.greatest(old.is_deleted, new.is_deleted)
-        return {
-            "stored_in": F.coalesce(old.stored_in, new.stored_in),
-            "is_deleted": is_deleted,
-            "n_deliveries": F.when(~is_deleted, _added(old.n_deliveries, new.n_deliveries)),
-            "earliest": F.when(~is_deleted, F.least(old.earliest, new.earliest)),
-            "latest": F.when(~is_deleted, F.greatest(old.latest, new.latest)),
-        }
+        touched = self.contents.slices_of(displaced.where("NOT was_deleted"))
+        remaining = self.contents.read(touched).join(displaced, "post_id", "left_anti")
+        own = self.contents.slices_of(sightings)
+        self.contents.replace(inserted.unionByName(remaining), touched | own)
+        self.sightings.replace(sightings)
 
 
 class HourlyTagCounts(LoadedTable):
     """Tag counts by hour of writing and language. Late posts correct past hours."""
 
+    _KEYS = ("hour_start", "lang", "tag")
+
     def __init__(self, folder: Folder) -> None:
-        schema = "hour_start timestamp_ntz, lang string, tag string, cnt bigint, late_cnt bigint"
-        super().__init__(folder, schema, ["hour_start", "lang", "tag"], "hour_start")
+        super().__init__(folder)
+        schema = (
+            "hour_start timestamp_ntz, lang string, tag string, cnt bigint, late_cnt bigint, "
+            "last_load timestamp_ntz, loads array<struct<load: timestamp_ntz, cnt: bigint>>"
+        )
+        self.table = HourlyTable(folder, schema, "hour_start")
 
     def merge(self, posts: DataFrame) -> None:
-        """Add the tags of whole hours of deliveries, one after the other."""
-        counts = count_tags(_with_load(posts), "load", hour_start("created_at"), "lang")
-        late = F.when(F.col("hour_start") < F.col("load"), F.col("cnt")).otherwise(0)
-        self._merge_loads(counts.withColumn("late_cnt", late))
+        """Add the tags of deliveries hour by hour. Give each hour with all its rows so far."""
+        arrived = _with_load(posts)
+        self._merge_loads(arrived, count_tags(arrived, "load", hour_start("created_at"), "lang"))
 
     def read(self) -> DataFrame:
-        return self.table.read().withColumn("last_load", F.array_max("loads")).drop("loads")
+        return self.table.read().drop("loads")
 
-    def _combined(self, old: Column, new: Column) -> dict[str, Column]:
-        return {name: _added(old[name], new[name]) for name in ("cnt", "late_cnt")}
+    def _merge(self, load: datetime, changes: DataFrame) -> None:
+        stored = self.table.read(hours_in(changes, "hour_start"))
+        others = stored.select(*self._KEYS, F.inline("loads")).where(F.col("load") != at(load))
+        late = F.when(F.col("hour_start") < F.col("load"), F.col("cnt")).otherwise(0)
+        self.table.replace(
+            others.unionByName(changes)
+            .groupBy(*self._KEYS)
+            .agg(
+                F.sum("cnt").alias("cnt"),
+                F.sum(late).alias("late_cnt"),
+                F.max("load").alias("last_load"),
+                F.collect_list(F.struct("load", "cnt")).alias("loads"),
+            )
+        )
 
 
 def merge_post_archive(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -168,9 +195,5 @@ def merge_hourly_tag_counts(
     return counts.read()
 
 
-def _added(old: Column, new: Column) -> Column:
-    return F.zeroifnull(old) + F.zeroifnull(new)
-
-
 def _with_load(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load", period_start("received_at", HOUR))

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagtide import queries
 from tagtide.operators.boards import GLOBAL_BOARDS
@@ -15,7 +14,17 @@ from tagtide.sources.tables import POST_DELETES, POSTS, RELAY_MESSAGES
 from tagtide.storage.batches import BatchTable, KeyedTable
 from tagtide.storage.folders import Folder, Ledger
 from tagtide.storage.partitions import HourlyTable
-from tests.helpers import delete, exact, frame, message, moment, post, rows_of, write_table
+from tests.helpers import (
+    assert_matches_statement,
+    delete,
+    exact,
+    frame,
+    message,
+    moment,
+    post,
+    rows_of,
+    write_table,
+)
 
 PAIRS = "key string, value int"
 
@@ -145,7 +154,36 @@ def test_an_archive_takes_loads_in_any_order_and_forgets_deleted_texts(spark, fo
         archive.merge(received_during(posts, *hour), received_during(deletes, *hour))
     columns = ("post_id", "text", "last_received_at", "followers", "n_deliveries")
     assert rows_of(archive.read(), *columns) == [(1, "first", moment(7200), None, 2)]
-    assert archive.table.read().where(F.col("earliest.text").contains("deleted")).isEmpty()
+    assert rows_of(archive.contents.read(), "text") == [("first",)]
+
+
+def test_an_hour_that_was_merged_while_it_ran_is_merged_again(spark, tmp_path, folder):
+    def merged(name):
+        return getattr(queries, name)(spark, tmp_path, (folder / name).path)
+
+    names = ("merge_hourly_tag_counts", "merge_post_archive")
+    early = [post(0, "#a", post_id=1), post(400, "#gone", post_id=2)]
+    later = [post(1800, "#a #b"), early[0] | {"received_at": moment(1900)}, post(3660, "#c")]
+    for posts, notices in ((early, []), (later, [delete(1860, 2)])):
+        write_table(tmp_path, POSTS, posts)
+        write_table(tmp_path, POST_DELETES, notices)
+        for name in names:
+            assert_matches_statement(merged(name), name, tmp_path)
+    with pytest.raises(ValueError, match="lacks rows"):
+        HourlyTagCounts(folder / names[0]).merge(frame(spark, POSTS.schema, later[:1]))
+
+
+def test_a_load_rewrites_only_the_texts_beside_a_deleted_post(spark, folder):
+    first = [post(600 * number, "text", post_id=number) for number in (0, 1, 2)]
+    first.append(post(1201, "beside", post_id=3))
+    archive, contents = PostArchive(folder), folder / "contents"
+    archive.merge(frame(spark, POSTS.schema, first), frame(spark, POST_DELETES.schema, []))
+    before = files_in(contents)
+
+    again = frame(spark, POSTS.schema, [*first, first[0] | {"received_at": moment(3600)}])
+    archive.merge(again, frame(spark, POST_DELETES.schema, [delete(3601, 2)]))
+    assert len(before) == 3 and before - files_in(contents) == {max(before)}
+    assert rows_of(archive.read(), "post_id", "n_deliveries") == [(0, 2), (1, 1), (3, 1)]
 
 
 def test_unreadable_messages_are_quarantined(spark, tmp_path, folder):
