@@ -19,6 +19,7 @@ from tagtide.plans.campaigns import CAMPAIGN_ACCOUNTS, WAVE_GAP_SECONDS, wave_me
 from tagtide.sources.tables import POST_DELETES, POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 from tagtide.storage.folders import job_folder
+from tagtide.storage.partitions import add_run
 
 # The signs of manipulation, each from 0 to 1, and how sure one is of it at its strongest.
 SIGNS = {
@@ -123,9 +124,9 @@ def flag_trend_manipulators(
 
     `removed_cnt` is what those accounts had added to the tag in the window.
     """
-    path = (job_folder(spark, "manipulators", output) / "account_scores").path
-    account_manipulation_scores(spark, tables).write.parquet(path)
-    flagged = spark.read.parquet(path).where("is_flagged").select("user_id", "is_flagged")
+    folder = job_folder(spark, "manipulators", output)
+    scores = add_run(account_manipulation_scores(spark, tables), folder / "account_scores")
+    flagged = scores.where("is_flagged").select("user_id", "is_flagged")
     marked = lookup(POSTS.read(spark, tables), flagged, ["user_id"], "left")
     panes = checkpointed(pane_counts(marked, ["is_flagged"], spec))
     removed = panes.where("is_flagged").select("pane_end", "tag", F.col("cnt").alias("removed"))

@@ -1,8 +1,9 @@
 """Give each account a board of tags that it hasn't used, but accounts like it have.
 
 An account belongs to three *circles*: those who write mostly in its language, those who share its
-favourite tag, and everyone. Each circle has a chart of its members' tags, and an account's board
-blends the charts of its circles. No step compares accounts with each other or with all tags.
+favourite tag, and everyone. Each circle has a chart of its members' tags, and a tag scores for an
+account what it does in the circle that likes it most. No step compares accounts with each other or
+with all tags.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, at, in_seconds
 from tagtide.functions.words import marker
-from tagtide.operators.frames import checkpointed, spread, staged, union_all
+from tagtide.operators.frames import checkpointed, spread, staged
 from tagtide.operators.joins import lookup
 from tagtide.operators.ordered import numbered
 from tagtide.operators.posts import latest_hour, tag_uses
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.sources.tables import POSTS, Tables
 from tagtide.storage.folders import job_folder, report
+from tagtide.storage.partitions import add_run
 
-CHART_LENGTH = 30
+EVERYONE = "everyone"
 # A use counts half as much for every hour by which it precedes the cutoff.
 HALF_LIFE_SECONDS = HOUR
 # A circle is taken to have this many more members, so that small ones count for less.
@@ -45,60 +47,55 @@ def tastes_before(posts: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def circle_scores(tastes: DataFrame, size: int) -> DataFrame:
-    """The `score` of the best tags on each account's charts: enough to hold `size` unused ones."""
+def circle_charts(tastes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The circles' members `(user_id, n_used, circle)` and their charts `(circle, tag, score)`."""
     circles = F.array(
         marker("writes", F.mode("lang", deterministic=True)),
         marker("likes", F.max(F.struct("cnt", "freshness", "tag")).tag),
-        F.lit("everyone"),
+        F.lit(EVERYONE),
     )
-    accounts = staged(
-        tastes.groupBy("user_id").agg(circles.alias("circles"), F.count("*").alias("n_used"))
+    members = staged(
+        tastes.groupBy("user_id")
+        .agg(F.count("*").alias("n_used"), circles.alias("circles"))
+        .select("user_id", "n_used", F.explode("circles").alias("circle"))
     )
-    circle = F.explode("circles").alias("circle")
-    sizes = accounts.select(circle).groupBy("circle").agg(F.count("*").alias("members"))
-    use = (
-        lookup(tastes, accounts, ["user_id"])
-        .select(circle, "tag", "freshness")
+    sizes = members.groupBy("circle").agg(F.count("*").alias("members"))
+    score = F.col("use") / (F.col("members") + SMOOTHING_MEMBERS)
+    return members, staged(
+        lookup(tastes, members, ["user_id"])
         .groupBy("circle", "tag")
         .agg(F.sum("freshness").alias("use"))
-    )
-    score = F.col("use") / (F.col("members") + SMOOTHING_MEMBERS)
-    charts = (
-        top_rows(use, ["circle"], most_used("use"), CHART_LENGTH)
-        .join(sizes, "circle")
+        .transform(lookup, sizes, ["circle"])
         .select("circle", "tag", score.alias("score"))
     )
-    members = spread(accounts, "user_id").select("user_id", "n_used", circle)
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(*most_used("score")))
-    return (
-        lookup(members, charts, ["circle"])
-        .groupBy("user_id", "n_used", "tag")
-        .agg(F.sum("score").alias("score"))
-        .withColumn("place", place)
-        .where(F.col("place") <= F.col("n_used") + size)
-        .select("user_id", "tag", "score")
-    )
 
 
-def most_popular_unused(tastes: DataFrame, size: int) -> DataFrame:
-    """Each account's `size` unused tags with the most accounts, exactly.
+def best_unused(members: DataFrame, charts: DataFrame, tastes: DataFrame, size: int) -> DataFrame:
+    """Each account's `size` unused tags with the highest score on any of its charts, exactly.
 
-    An account with n tags finds them among the first n + `size` of the overall order.
+    An account with n tags needs only the first n + `size` of a chart: `size` of those are unused,
+    and beat whatever this chart could offer further down.
     """
-    popularity = tastes.groupBy("tag").agg((-F.count("*")).alias("negated_accounts"))
-    order = numbered(popularity, ["negated_accounts", "tag"], "position").select("position", "tag")
-    depth, first = F.col("depth"), F.col("first")
+    order = ["circle", "negated", "tag"]
+    places = staged(numbered(charts.withColumn("negated", -F.col("score")), order, "position"))
+    spans = places.groupBy("circle").agg(
+        F.min("position").alias("top"), F.max("position").alias("bottom")
+    )
+    top, first = F.col("top"), F.col("first")
+    last = F.least("bottom", top + F.col("n_used") + size - 1)
     wanted = (
-        tastes.groupBy("user_id")
-        .agg((F.count("*") + size).alias("depth"))
-        .withColumn("first", _each(F.lit(1), depth, _POSITIONS_PER_ROW))
+        lookup(members, spans, ["circle"])
+        .withColumn("first", _each(top, last, _POSITIONS_PER_ROW))
         .transform(spread, "user_id", "first")
-        .withColumn("position", _each(first, F.least(first + _POSITIONS_PER_ROW - 1, depth), 1))
+        .withColumn("position", _each(first, F.least(first + _POSITIONS_PER_ROW - 1, last), 1))
+    )
+    unused = (
+        lookup(wanted, places.select("position", "tag", "score"), ["position"])
+        .groupBy("user_id", "tag")
+        .agg(F.max("score").alias("score"))
+        .join(tastes, ["user_id", "tag"], "left_anti")
     )
-    offered = lookup(wanted, order, ["position"])
-    unused = offered.join(tastes, ["user_id", "tag"], "left_anti")
-    return top_rows(unused, ["user_id"], ["position"], size).select("user_id", "rank", "tag")
+    return top_rows(unused, ["user_id"], most_used("score"), size).select("user_id", "rank", "tag")
 
 
 def personal_tag_boards(
@@ -106,31 +103,22 @@ def personal_tag_boards(
 ) -> DataFrame:
     """Learn from the posts before the latest hour, store the boards, and check them on that hour.
 
-    The most popular unused tags serve as the baseline, and fill the boards of accounts that have
-    used most of their charts.
+    The unused tags with the most accounts serve as the baseline.
     """
     posts = POSTS.read(spark, tables)
     cutoff = latest_hour(posts)
     tastes = staged(tastes_before(posts, cutoff))
-    baseline = staged(most_popular_unused(tastes, size))
-    candidates = (
-        union_all([circle_scores(tastes, size), baseline, tastes.select("user_id", "tag", "cnt")])
-        .groupBy("user_id", "tag")
-        .agg(
-            F.sum("score").alias("score"),
-            F.min("rank").alias("fallback"),
-            F.count("cnt").alias("used"),
-        )
-        .where(F.col("used") == 0)
-    )
-    ranked = top_rows(candidates, ["user_id"], [F.desc("score"), "fallback", "tag"], size)
+    members, charts = circle_charts(tastes)
+    ranked = best_unused(members, charts, tastes, size)
+    everyone = F.lit(EVERYONE).alias("circle")
+    popularity = tastes.groupBy(everyone, "tag").agg(F.count("*").alias("score"))
+    baseline = best_unused(members, popularity, tastes, size)
 
     later = tag_uses(posts.where(F.col("received_at") >= at(cutoff)), "user_id").distinct()
     later = checkpointed(later.withColumn("is_hit", F.lit(True)))
     folder = job_folder(spark, "personal-boards", output)
     checked = ranked.join(later, ["user_id", "tag"], "left").fillna({"is_hit": False})
-    checked.select("user_id", "rank", "tag", "is_hit").write.parquet((folder / "boards").path)
-    boards = spark.read.parquet((folder / "boards").path)
+    boards = add_run(checked.select("user_id", "rank", "tag", "is_hit"), folder / "boards")
 
     accounts = boards.where(F.col("rank") == 1).count()
 

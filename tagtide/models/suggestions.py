@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import at
 from tagtide.functions.tags import tags_in
 from tagtide.functions.words import ANY_POST, marker, words_in
-from tagtide.operators.frames import checkpointed, spread, staged
+from tagtide.operators.frames import checkpointed, explode_for_pairing, spread, staged
 from tagtide.operators.joins import lookup
 from tagtide.operators.posts import first_deliveries, latest_hour
 from tagtide.operators.ranking import most_used, top_rows
@@ -17,6 +17,8 @@ from tagtide.storage.folders import job_folder, report
 
 # Every clue is taken to have had this many more posts, so that rare ones count for less.
 SMOOTHING_POSTS = 5
+# So large a share of a clue's posts may have a tag by chance, and is no evidence for it.
+NOISE_SHARE = 0.02
 
 
 def tag_clues() -> Column:
@@ -28,37 +30,42 @@ def tag_clues() -> Column:
 
 
 def train_suggester(posts: DataFrame, size: int) -> DataFrame:
-    """A model `(clue, tag, vote)` in which each clue votes for the `size` tags it most often had.
+    """A model `(clue, tag, vote, popularity)` of the tags that each clue speaks for.
 
-    A vote is the squared share of the clue's posts that had the tag: one telling word then
-    outweighs many common ones, which all vote a little for the most popular tags.
+    A vote is the share of the clue's posts that had the tag, less `NOISE_SHARE`, and squared. One
+    telling word then outweighs many common ones. Shares add up to a few, so the model is sparse by
+    itself. Popularity only orders tags of equal votes, so of those with none, only the `size` most
+    popular can place. They get an empty vote from `ANY_POST`.
     """
+    tagged = posts.where(F.size("tags") > 0).select("tags", tag_clues().alias("clues"))
     counts = checkpointed(
-        posts.where(F.size("tags") > 0)
-        .select("tags", F.explode(tag_clues()).alias("clue"))
+        explode_for_pairing(tagged, "clues", "clue", "tags")
         .select("clue", F.posexplode("tags").alias("position", "tag"))
         .groupBy("clue", "tag")
         .agg(F.count("*").alias("cnt"), F.count_if(F.col("position") == 0).alias("as_first_tag"))
     )
+    overall = counts.where(F.col("clue") == ANY_POST)
     totals = counts.groupBy("clue").agg(F.sum("as_first_tag").alias("n_posts"))
-    favourites = top_rows(counts, ["clue"], most_used(), size)
-    vote = (F.col("cnt") / (F.col("n_posts") + SMOOTHING_POSTS)) ** 2
-    return favourites.join(totals, "clue").select("clue", "tag", vote.alias("vote"))
+    evidence = F.col("cnt") / (F.col("n_posts") + SMOOTHING_POSTS) - NOISE_SHARE
+    votes = (
+        lookup(counts.where(F.col("clue") != ANY_POST), totals, ["clue"])
+        .where(evidence > 0)
+        .select("clue", "tag", (evidence**2).alias("vote"))
+    )
+    fallback = top_rows(overall, (), most_used(), size).select("clue", "tag", F.lit(0.0))
+    popularity = overall.select("tag", F.col("cnt").alias("popularity"))
+    return lookup(votes.union(fallback), popularity, ["tag"])
 
 
 def suggest(posts: DataFrame, model: DataFrame, size: int) -> DataFrame:
-    """The `size` tags with the most votes for each distinct `post_id`, with their `rank`.
-
-    The tags that are popular overall only break ties, and fill the list if the clues give too few.
-    """
-    own_vote = F.when(F.col("clue") != ANY_POST, F.col("vote"))
+    """The `size` tags with the highest sum of all votes for each distinct `post_id`, by `rank`."""
     clues = spread(posts, "post_id").select("post_id", F.explode(tag_clues()).alias("clue"))
     votes = (
         lookup(clues, model, ["clue"])
-        .groupBy("post_id", "tag")
-        .agg(F.sum(own_vote).alias("votes"), F.sum("vote").alias("with_popularity"))
+        .groupBy("post_id", "tag", "popularity")
+        .agg(F.sum("vote").alias("votes"))
     )
-    return top_rows(votes, ["post_id"], [F.desc("votes"), *most_used("with_popularity")], size)
+    return top_rows(votes, ["post_id"], [F.desc("votes"), *most_used("popularity")], size)
 
 
 def suggest_post_tags(

@@ -1,21 +1,22 @@
-"""Group tags that mean the same, judged only by the words around them.
+"""Find the tags that mean the same, judged by the words around them.
 
-Tags are linked to their telling words and never to each other, so two tags end up together even if
-they share no post, and across languages wherever names and loanwords are shared. The groups are
-the communities of that network, which takes no comparison of tags in pairs.
+A tag's context is a vector of its telling words, and two tags are as similar as the cosine of their
+vectors. They needn't share a post, nor a language if they share names and loanwords. Only tags that
+locality-sensitive hashing brings together are compared.
+
+All tags of one topic stand among the same words. What sets synonyms apart is that a writer picks
+one of them, whereas tags that are merely related are often used side by side.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import may_hold_tags, tags_in
 from tagtide.functions.words import words_in
-from tagtide.operators.frames import checkpointed, spread, staged
-from tagtide.operators.graphs import modularity_communities
+from tagtide.operators.cooccurrence import tag_links
+from tagtide.operators.frames import checkpointed, explode_for_pairing, spread, staged
 from tagtide.operators.joins import lookup
 from tagtide.operators.ranking import top_rows
 from tagtide.sources.tables import POSTS, Tables
@@ -26,18 +27,29 @@ MIN_TEXTS = 2
 MIN_LIFT = 3
 MIN_SURPRISE = 5
 
+# Each tag draws a word of its vector this many times. Tags that draw alike share a bucket.
+DRAWS = 32
+BUCKET_TAGS = 64
 
-def telling_words(posts: DataFrame) -> DataFrame:
-    """Rows `(tag, n_texts, word, weight)` for the words that go with a tag beyond chance.
+# Two tags' score is halved if this share of the texts with either of them has both.
+HALVING_OVERLAP = 0.05
 
-    Reposts and pasted copies are no new evidence, so each original text counts once.
-    """
+
+def original_texts(posts: DataFrame) -> DataFrame:
+    """The `tags` and `words` of each different text. Reposts and pasted copies are no evidence."""
     originals = posts.where(F.col("repost_of_id").isNull() & may_hold_tags()).select("text")
-    texts = checkpointed(
+    return checkpointed(
         spread(originals.distinct(), "text").select(
-            F.array_distinct(tags_in()).alias("tags"), words_in().alias("words")
+            F.monotonically_increasing_id().alias("set_id"),
+            F.lit(1).alias("n_posts"),
+            F.array_distinct(tags_in()).alias("tags"),
+            words_in().alias("words"),
         )
     )
+
+
+def telling_words(texts: DataFrame) -> DataFrame:
+    """Rows `(tag, word, weight)` for the words that go with a tag beyond chance."""
     tag, word = F.explode("tags").alias("tag"), F.explode("words").alias("word")
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
@@ -47,44 +59,76 @@ def telling_words(posts: DataFrame) -> DataFrame:
     seen = F.col("n_together")
     expected = F.col("n_texts") * (F.col("word_texts") / texts.count())
     surprise = seen * F.log(seen / expected) - seen + expected
+    pairs = explode_for_pairing(texts, "words", "word", "tags").select(tag, "word")
     return (
-        counted(texts.select(tag, "words").select("tag", word), "n_together")
+        counted(pairs, "n_together")
         .transform(lookup, counted(texts.select(tag), "n_texts"), ["tag"])
         .transform(lookup, counted(texts.select(word), "word_texts"), ["word"])
         .where((seen >= MIN_LIFT * expected) & (surprise >= MIN_SURPRISE))
-        .select("tag", "n_texts", "word", F.ceil(F.sqrt(surprise)).alias("weight"))
+        .select("tag", "word", F.sqrt(surprise).alias("weight"))
     )
 
 
-def similar_tags_by_context(spark: SparkSession, tables: Tables, n_words: int = 3) -> DataFrame:
-    """Every tag that means the same as another, with its group's most used tag as its `meaning`.
+def candidate_pairs(context: DataFrame) -> DataFrame:
+    """The tags `a` and `b` that share a bucket, and the product `norms` of their vectors' lengths.
 
-    `fit` is the share of the tag's telling words, by weight, that belong to the group, and `words`
-    are the strongest of those.
+    A draw is a weighted MinHash, so the more two vectors have in common, the likelier they draw the
+    same word. Crowded buckets are split by a second draw, and those that stay crowded by chance.
+    The tag `a` is the one with fewer words.
     """
-    context = staged(telling_words(POSTS.read(spark, tables)))
-    edges = context.select("tag", "word", "weight").toDF("a", "b", "weight")
-    # Modularity prefers ever larger groups as a network grows. A growing resolution offsets that.
-    labels = staged(modularity_communities(edges, resolution=math.log10(10 + edges.count())))
-    labelled = checkpointed(
-        context.join(labels.toDF("tag", "label"), "tag")
-        .join(labels.toDF("word", "word_label"), "word")
-        .withColumn("is_inside", F.col("label") == F.col("word_label"))
+    weight, word = F.col("weight"), F.xxhash64("word")
+    uniforms = (F.xxhash64(word, F.lit(seed)) / 2.0**64 + 0.5 for seed in range(DRAWS))
+    draws = F.array(*(F.min_by(word, -F.log(uniform) / weight**2) for uniform in uniforms))
+    vector = F.struct(F.count("*"), "tag", F.sqrt(F.sum(weight**2)).alias("norm"))
+    signatures = staged(context.groupBy("tag").agg(draws.alias("draws"), vector.alias("vector")))
+    entries = signatures.select("*", F.posexplode("draws").alias("seed", "draw"))
+    entries = entries.withColumn("bucket", F.xxhash64("seed", "draw"))
+    for splitter in (F.col("draws")[(F.col("seed") + 1) % DRAWS], F.col("tag")):
+        crowded = entries.groupBy("bucket").count().where(F.col("count") > BUCKET_TAGS)
+        part = F.pmod(F.xxhash64("bucket", splitter), F.ceil(2 * F.col("count") / BUCKET_TAGS))
+        entries = lookup(entries, crowded, ["bucket"], "left")
+        entries = entries.withColumn("bucket", F.xxhash64("bucket", part)).drop("count")
+    later = F.slice("vectors", F.col("position") + 2, F.size("vectors"))
+    return (
+        spread(entries.select("bucket", "vector"), "bucket")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("vector")).alias("vectors"))
+        .select("vectors", F.posexplode("vectors").alias("position", "one"))
+        .select("one", F.explode(later).alias("other"))
+        .selectExpr("one.tag AS a", "other.tag AS b", "one.norm * other.norm AS norms")
+        .distinct()
     )
-    fit = F.sum(F.when(F.col("is_inside"), F.col("weight"))) / F.sum("weight")
-    tags = labelled.groupBy("label", "tag", "n_texts").agg(fit.alias("fit"))
-    groups = tags.groupBy("label").agg(
-        F.min_by("tag", F.struct(-F.col("n_texts"), "tag")).alias("meaning"),
-        F.count("*").alias("n_tags"),
+
+
+def similar_tags_by_context(
+    spark: SparkSession, tables: Tables, size: int = 5, min_score: float = 0.1
+) -> DataFrame:
+    """For each tag, the tags that are used in its place: among the same words, but not beside it.
+
+    `cosine` compares their words, and `score` is that less a penalty for the `n_together` texts
+    that have both.
+    """
+    texts = original_texts(POSTS.read(spark, tables))
+    context = staged(telling_words(texts))
+    cosine = F.sum(F.col("weight_a") * F.col("weight_b") / F.col("norms"))
+    alike = (
+        spread(candidate_pairs(context), "a")
+        .join(context.toDF("a", "word", "weight_a"), "a")
+        .join(context.toDF("b", "word", "weight_b"), ["b", "word"])
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.round(cosine, 9).alias("cosine"))
+        .where(F.col("cosine") >= min_score)
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
-    strongest = (
-        top_rows(labelled.where("is_inside"), ["tag"], [F.desc("weight"), "word"], n_words)
-        .groupBy("tag")
-        .agg(F.array_join(in_order.word, " ").alias("words"))
+    overlap = F.zeroifnull(F.col("n_together") / F.col("n_either"))
+    directions = F.array(
+        *(F.struct(F.col(x).alias("tag"), F.col(y).alias("similar_tag")) for x, y in ("ab", "ba"))
     )
-    return (
-        tags.join(strongest, "tag")
-        .transform(lookup, groups.where(F.col("n_tags") > 1), ["label"])
-        .select("tag", "meaning", "n_tags", "n_texts", "fit", "words")
+    scored = alike.join(tag_links(texts, min_posts=1), ["a", "b"], "left").select(
+        F.inline(directions),
+        (F.col("cosine") / (1 + overlap / HALVING_OVERLAP)).alias("score"),
+        "cosine",
+        F.zeroifnull("n_together").alias("n_together"),
     )
+    best_first = [F.desc("score"), "similar_tag"]
+    ranked = top_rows(scored.where(F.col("score") >= min_score), ["tag"], best_first, size)
+    return ranked.select("tag", "rank", "similar_tag", "score", "cosine", "n_together")

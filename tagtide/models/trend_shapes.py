@@ -11,6 +11,7 @@ from tagtide.operators.frames import checkpointed
 from tagtide.operators.periods import period_counts
 from tagtide.sources.tables import POSTS, Tables
 from tagtide.storage.folders import job_folder
+from tagtide.storage.partitions import add_run
 
 # A shape covers half an hour on either side of the tag's peak period.
 OFFSETS = range(-6, 7)
@@ -56,11 +57,10 @@ def cluster_trend_shapes(
 
     mean_shape = F.array(*(F.avg(F.col("shape")[index]) for index in range(len(OFFSETS))))
     means = clustered.groupBy("cluster").agg(F.count("*").alias("n_tags"), mean_shape.alias("mean"))
-    path = (job_folder(spark, "trend-shapes", output) / "mean_shapes").path
-    means.write.parquet(path)
+    means = add_run(means, job_folder(spark, "trend-shapes", output) / "mean_shapes")
 
     squares = F.zip_with("shape", "mean", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return clustered.join(spark.read.parquet(path), "cluster").select(
+    return clustered.join(means, "cluster").select(
         "tag", "peak_start", "peak_cnt", "cluster", distance.alias("distance")
     )

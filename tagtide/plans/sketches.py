@@ -15,8 +15,6 @@ from tagtide.spec import DEFAULT_SPEC
 from tagtide.storage.folders import Folder, job_folder
 from tagtide.storage.partitions import HourlyTable
 
-# A frequent-items sketch of this size is off by at most 1/4,600 of a group's occurrences.
-TRACKED_TAGS = 10_000
 # Distinct-count sketches of 2**14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
 # Quantiles are off by at most 1/QUANTILE_ACCURACY of a group's rows.
@@ -28,29 +26,16 @@ REACH_SKETCHES = "tag string, hour_start timestamp_ntz, cnt bigint, authors bina
 def approx_top_tags_by_lang(
     spark: SparkSession, tables: Tables, size: int = DEFAULT_SPEC.size
 ) -> DataFrame:
-    """Each language's top tags per hour, from a sketch of fixed size per hour and language.
+    """Each language's top tags per hour, in bounded memory however many different tags there are.
 
-    A sketch that overflows reports only the tags that stand out, maybe none. All others are then
-    within its error of 1, so the board is filled up with spare tags: one per range of hashes.
+    Counts are summed in tables that spill, and every task passes on only its best `size` tags of a
+    group. That needs no sketch, so `est_cnt` has no error.
     """
-    frequent = F.call_function("approx_top_k", F.col("tag"), F.lit(size), F.lit(TRACKED_TAGS))
     group = ["hour_start", "lang"]
-    uses = tag_uses(POSTS.read(spark, tables), hour_start(), "lang")
-    sketches = checkpointed(
-        uses.groupBy(*group).agg(frequent.alias("frequent"), F.count("*").alias("n_tags"))
-    )
-    candidates = sketches.select(*group, "n_tags", F.inline("frequent").alias("tag", "est_cnt"))
-    short = sketches.where((F.size("frequent") < size) & (F.col("n_tags") > TRACKED_TAGS))
-    if not short.isEmpty():
-        spares = (
-            uses.groupBy(*group, F.pmod(F.xxhash64("tag"), F.lit(size)))
-            .agg(F.min("tag").alias("tag"))
-            .transform(join_null_safe, short, group)
-            .where(~F.array_contains("frequent.item", F.col("tag")))
-        )
-        candidates = candidates.union(spares.select(*group, "n_tags", "tag", F.lit(1)))
-    ranked = top_rows(candidates, group, most_used("est_cnt"), size)
-    return ranked.select(*group, "rank", "tag", "est_cnt", "n_tags")
+    counts = count_tags(POSTS.read(spark, tables), hour_start(), "lang")
+    totals = counts.groupBy(*group).agg(F.sum("cnt").alias("n_tags"))
+    ranked = join_null_safe(top_rows(counts, group, most_used(), size), totals, group)
+    return ranked.select(*group, "rank", "tag", F.col("cnt").alias("est_cnt"), "n_tags")
 
 
 def store_reach_sketches(posts: DataFrame, folder: Folder) -> HourlyTable:

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tagtide import queries
-from tagtide.plans.sketches import TRACKED_TAGS, reach_of, store_reach_sketches
+from tagtide.plans.sketches import reach_of, store_reach_sketches
 from tagtide.sources.tables import POSTS
 from tests import odd_rows
 from tests.helpers import exact, frame, moment, post, rows_of, write_table
@@ -19,7 +19,7 @@ def crowded(spark, tmp_path_factory):
     """The odd posts, and more tags and accounts than any sketch can hold exactly."""
     draw = random.Random(5)
     crowd = []
-    for number in range(6 * TRACKED_TAGS):
+    for number in range(60_000):
         second = draw.uniform(3500, 3700)
         popular = f"#top{int(draw.paretovariate(0.7))}" if number % 2 else ""
         crowd.append(
@@ -63,6 +63,14 @@ def test_frequent_tags_are_within_a_thousandth_of_their_group(spark, crowded):
         assert all(count <= bar for tag, count in counts.items() if tag not in board)
 
 
+def test_a_few_tags_among_very_many_lead_with_their_counted_uses(spark, tmp_path):
+    leaders = [f"#z{number}" for number in range(10)]
+    texts = [" ".join(f"#r{100 * row + k}" for k in range(100)) for row in range(1200)]
+    write_table(tmp_path, POSTS, [post(0, text) for text in texts + leaders * 6])
+    board = queries.approx_top_tags_by_lang(spark, tmp_path)
+    assert rows_of(board, "tag", "est_cnt") == [(tag, 6) for tag in leaders]
+
+
 def test_reach_is_close_per_hour_and_so_far(spark, crowded):
     estimated = list(zip(*rows_of(queries.approx_tag_reach(spark, crowded))))
     statement = """
@@ -135,3 +143,17 @@ def test_sampled_boards_are_repeatable_and_scale_up_the_stored_sample(spark, cro
     kept, everything = set(exact(tmp_path, deliveries)), set(exact(crowded, deliveries))
     assert kept < everything
     assert len(kept) / len(everything) == pytest.approx(0.1, abs=0.005)
+
+
+def test_sampled_counts_are_within_their_sampling_error(spark, sample_dir):
+    statement = """
+        SELECT hour_start, tag, [sum(uses), 30 + 15 * sqrt(sum(uses * uses))]
+        FROM (SELECT hour_start, tag, post_id, count(*) AS uses FROM uses GROUP BY ALL)
+        GROUP BY hour_start, tag"""
+    sampled = queries.sampled_hourly_boards(spark, sample_dir)
+    boards = counts_by_group(rows_of(sampled, "hour_start", "tag", "est_cnt"))
+    for hour, tags in counts_by_group(exact(sample_dir, statement)).items():
+        board = boards[hour]
+        tenth = min(board.values()) if len(board) == 10 else 0
+        for tag, (true, error) in tags.items():
+            assert abs(board[tag] - true) <= error if tag in board else true - tenth <= error

@@ -6,8 +6,11 @@ from statistics import fmean, pvariance
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide import queries
+from tagtide.models.trend_shapes import trend_shapes
+from tagtide.operators.posts import count_tags
 from tagtide.sources.tables import POST_DELETES, POSTS
 from tests import odd_rows
 from tests.helpers import delete, exact, moment, post, rows_of, write_table
@@ -81,6 +84,9 @@ def test_routing_is_accurate_on_the_latest_hour(spark, sample_dir, folder):
     checks = rows_of(routed.where("role = 'check'"), "lang", "board_lang")
     accuracy = fmean(lang == guess for lang, guess in checks)
     assert accuracy >= 0.95
+    training = f"first_deliveries WHERE NOT {HELD_OUT}"
+    [(commonest,)] = exact(sample_dir, f"SELECT mode(lang) FROM {training}")
+    assert 1 - accuracy <= fmean(lang != commonest for lang, _ in checks) / 4
     assert folder.read_json("quality.json")["accuracy"] == pytest.approx(accuracy)
 
 
@@ -122,6 +128,15 @@ def test_suggestions_follow_the_words_and_not_the_own_tags(spark, tmp_path):
     ]
 
 
+def test_a_tag_that_is_sixth_for_every_word_wins_on_its_total(spark, tmp_path):
+    words = [f"word{number}" for number in range(6)]
+    texts = [f"{word} #{word}_{rival}" for word in words for rival in range(5)] * 4
+    texts += [f"{word} #everywhere" for word in words] * 3
+    asked = post(3600, " ".join(words), "xx")
+    write_table(tmp_path, POSTS, [*(post(0, text) for text in texts), asked])
+    assert rows_of(queries.suggest_post_tags(spark, tmp_path), "rank", "tag")[0][1] == "#everywhere"
+
+
 def test_personal_boards_beat_the_most_popular_unused_tags(spark, sample_dir, folder):
     statement = f"SELECT DISTINCT {HELD_OUT}, user_id, tag FROM uses"
     used, later, boards = defaultdict(set), defaultdict(set), defaultdict(set)
@@ -151,6 +166,19 @@ def test_an_account_that_has_used_nearly_all_tags_gets_the_rest(spark, tmp_path)
     assert rows_of(boards) == [(1, 1, "#x", False), (1, 2, "#y", True)]
 
 
+def test_a_heavy_user_still_gets_the_tags_of_its_circles(spark, tmp_path, folder):
+    def tags(prefix, count):
+        return [f"#{prefix}{number:02}" for number in range(count)]
+
+    feed = [post(0, " ".join(tags("niche", 40)), "fi", user_id=1), post(3600, "")]
+    feed += [post(0, " ".join(tags("niche", 50)), "fi") for _ in range(30)]
+    feed += [post(0, " ".join(tags("popular", 10))) for _ in range(40)]
+    write_table(tmp_path, POSTS, feed)
+    for _run in range(2):
+        board = queries.personal_tag_boards(spark, tmp_path, folder.path).where("user_id = 1")
+        assert rows_of(board, "rank", "tag") == list(enumerate(tags("niche", 50)[40:], 1))
+
+
 def test_tags_of_one_shape_share_a_cluster(spark, tmp_path, folder):
     shapes = {
         "flash": [0] * 6 + [30] + [0] * 6,
@@ -172,7 +200,17 @@ def test_tags_of_one_shape_share_a_cluster(spark, tmp_path, folder):
     }
     assert (rows["#steady1"].peak_start, rows["#steady1"].peak_cnt) == (moment(2100), 11)
     assert rows["#steady1"].distance == pytest.approx(math.sqrt(12) * (9 / 10 - 9 / 11) / 2)
-    assert spark.read.parquet((folder / "mean_shapes").path).count() == 4
+    queries.cluster_trend_shapes(spark, tmp_path, folder.path)
+    stored = spark.read.parquet((folder / "mean_shapes").path)
+    assert rows_of(stored.groupBy("run").count()) == [(1, 4), (2, 4)]
+
+
+def test_four_shapes_fit_the_sample_much_better_than_one(spark, sample_dir):
+    shaped = trend_shapes(POSTS.read(spark, sample_dir), min_uses=20)
+    shapes = np.array([row.shape for row in shaped.collect()])
+    clustered = rows_of(queries.cluster_trend_shapes(spark, sample_dir), "cluster", "distance")
+    assert {cluster for cluster, _ in clustered} == set(range(4))
+    assert fmean(distance**2 for _, distance in clustered) <= 0.8 * shapes.var(axis=0).sum()
 
 
 def test_synonyms_are_found_though_they_share_no_post(spark, tmp_path):
@@ -188,8 +226,20 @@ def test_synonyms_are_found_though_they_share_no_post(spark, tmp_path):
         for number in range(8)
     ]
     write_table(tmp_path, POSTS, odd_rows.posts() + feed)
-    found = rows_of(queries.similar_tags_by_context(spark, tmp_path), "tag", "meaning")
-    assert dict(found) == {tag: tags[0] for tags in subjects for tag in tags}
+    found = rows_of(queries.similar_tags_by_context(spark, tmp_path), "tag", "similar_tag")
+    assert found == sorted(pair for tags in subjects for pair in (tags, tags[::-1]))
+
+
+def test_tags_find_the_twins_that_half_of_their_uses_were_renamed_to(spark, samples):
+    posts = POSTS.read(spark, samples / "sf0.1")
+    counts = count_tags(posts.where("repost_of_id IS NULL").select("text").distinct())
+    chosen = [row.tag for row in counts.orderBy(F.desc("cnt"), "tag").take(200)][::5]
+    pattern = r"(?<!\S)(\Q" + r"\E|\Q".join(chosen) + r"\E)(?!\S)"
+    renamed = F.when(F.xxhash64("text") % 2 == 0, F.regexp_replace("text", pattern, "$1_twin"))
+    tables = {"posts": posts.withColumn("text", renamed.otherwise(F.col("text")))}
+    nearest = queries.similar_tags_by_context(spark, tables).where("rank = 1")
+    found = dict(rows_of(nearest, "tag", "similar_tag"))
+    assert fmean(found.get(tag) == f"{tag}_twin" for tag in chosen) > 0.5
 
 
 def test_planted_manipulators_are_flagged_and_left_off_the_boards(spark, tmp_path, folder):
@@ -204,7 +254,8 @@ def test_planted_manipulators_are_flagged_and_left_off_the_boards(spark, tmp_pat
     write_table(tmp_path, POSTS, [*bot, *ring, *eraser, *people, people[0], post(0, "", None)])
     write_table(tmp_path, POST_DELETES, [delete(100 * n + 30, n) for n in [*range(20), 0, 404]])
 
-    boards = queries.flag_trend_manipulators(spark, tmp_path, folder.path)
+    for _run in range(2):
+        boards = queries.flag_trend_manipulators(spark, tmp_path, folder.path)
     flagged = spark.read.parquet((folder / "account_scores").path).where("is_flagged")
     assert {row.user_id for row in flagged.collect()} == {1, 2, *range(10, 16)}
     honest = write_table(tmp_path / "honest", POSTS, [*people, people[0]])
