@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, MINUTE
-from tagtide.functions.tags import MARK, fold_spelling, tags_in
+from tagtide.functions.tags import MARK, fold_spelling, stem_of, tags_in
 from tagtide.operators.boards import boards
 from tagtide.operators.frames import checkpointed, union_all
 from tagtide.operators.joins import lookup
@@ -75,10 +75,16 @@ def folded_tag_boards(
     spark: SparkSession, tables: Tables, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The global boards with spellings merged across case, accent encoding and punctuation."""
-    folded = pane_counts(POSTS.read(spark, tables), spec=spec).withColumns(
-        {"spelling": F.col("tag"), "tag": fold_spelling("tag")}
+    counts = pane_counts(POSTS.read(spark, tables), spec=spec)
+    spelled = checkpointed(counts.withColumnRenamed("tag", "spelling"))
+    # Only the distinct spellings that aren't ASCII need Python.
+    unusual = spelled.select("spelling").where(F.length("spelling") < F.octet_length("spelling"))
+    folded = unusual.distinct().withColumn("tag", fold_spelling("spelling"))
+    panes = (
+        lookup(spelled, folded, ["spelling"], "left")
+        .withColumn("tag", F.coalesce("tag", F.lower(stem_of("spelling"))))
+        .where(F.col("tag") != MARK)
     )
-    panes = checkpointed(folded).where(F.col("tag") != MARK)
     merged = panes.groupBy("pane_end", "tag").agg(F.sum("cnt").alias("cnt"))
     entry = ["window_end", "rank", "tag", "cnt"]
     return (

@@ -62,9 +62,9 @@ def top_tags_snapshot(
     """The global board at one moment, by default the busiest, with each tag's share of all uses."""
     posts = POSTS.read(spark, tables)
     window_end = window_end or busiest_window(posts, spec)
-    in_window = received_during(posts, window_end - spec.window, window_end)
-    all_uses = in_window.agg(F.sum(tag_count())).scalar()
-    return top_rows(count_tags(in_window), (), most_used(), spec.size).select(
+    counts = count_tags(received_during(posts, window_end - spec.window, window_end))
+    all_uses = counts.agg(F.sum("cnt")).scalar()
+    return top_rows(counts, (), most_used(), spec.size).select(
         at(window_end).alias("window_end"),
         "rank",
         "tag",

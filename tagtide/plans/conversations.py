@@ -72,7 +72,7 @@ def tag_adoption_cascades(spark: SparkSession, tables: Tables) -> DataFrame:
         inspired.select("tag", "parent_id")
         .distinct()
         .join(posts.select("post_id", "user_id").toDF("parent_id", "parent"), "parent_id")
-        .join(earlier, ["tag", "parent"])
+        .transform(lookup, earlier, ["tag", "parent"])
     )
     links = lookup(inspired, sources, ["tag", "parent_id"]).where(
         F.col("adopted_at") < F.col("received_at")

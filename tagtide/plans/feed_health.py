@@ -45,8 +45,9 @@ def window_activity(
         .groupBy("window_end")
         .agg(F.sum("count").alias("n_distinct_tags"))
     )
+    pane_starts = panes.select(F.col("pane_end") - seconds(spec.slide_seconds)).toDF("received_at")
     slides = checkpointed(
-        timeline_of(posts, spec)
+        timeline_of(pane_starts, spec)
         .ends(spark)
         .join(volumes, "window_end", "left")
         .join(varieties, "window_end", "left")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.fractions import exact_fraction
 from tagtide.operators.cooccurrence import members, tag_links, tag_sets, without_rare_tags
-from tagtide.operators.frames import checkpointed, spread, staged, union_all
+from tagtide.operators.frames import checkpointed, explode_for_pairing, spread, staged, union_all
 from tagtide.operators.graphs import connected_components, modularity_communities
-from tagtide.operators.joins import join_for, lookup
+from tagtide.operators.joins import for_repeated_use, join_for, lookup
 from tagtide.operators.ranking import top_rows
 from tagtide.sources.tables import POSTS, Tables
 from tagtide.spec import DEFAULT_SPEC
@@ -52,13 +52,9 @@ def frequent_tag_sets(
     sets = tag_sets(POSTS.read(spark, tables))
     n_tagged = sets.agg(F.sum("n_posts")).first()[0] or 0
     threshold = max(min_posts, math.ceil(n_tagged * min_support))
-    baskets = checkpointed(without_rare_tags(sets, threshold)).select(
-        "n_posts",
-        F.lit(None).alias("tag_set"),
-        F.col("tags.tag").alias("tags"),
-        F.lit(0).alias("used"),
-    )
-    candidates = _extended(baskets)
+    baskets = checkpointed(without_rare_tags(sets, threshold)).withColumn("tags", F.col("tags.tag"))
+    singles = explode_for_pairing(baskets, "tags", "tag_set", "tags")
+    candidates = singles.withColumn("used", F.col("position") + 1)
     levels = []
     for n_tags in range(2, max_tags + 1):
         candidates = _extended(candidates)
@@ -127,6 +123,7 @@ def tag_centrality(
     in_sets = checkpointed(join(in_sets, tags, ["tag"], "inner").drop("tag", "weight"))
     # Cached in the order of the window below, the sets aren't moved while the scores can be.
     in_sets = spread(in_sets, "set_id").sortWithinPartitions("set_id").persist()
+    join = for_repeated_use(join, in_sets, ["node"])
 
     given = F.col("score") / F.col("strength")
     received = F.col("n_posts") * (F.sum(given).over(Window.partitionBy("set_id")) - given)
