@@ -26,6 +26,7 @@ from tagtide.storage.folders import Folder
 from tagtide.streaming import publishers
 from tagtide.streaming.alerts import LeaderChanges, QuietLanguages
 from tagtide.streaming.life_cycle import ColdRestarts, UntilIdle
+from tagtide.streaming.outlets import KafkaOutlet, LogOutlet
 from tagtide.streaming.raw_feed import IngestJob, quarantine_job
 from tagtide.streaming.relay import RelayJob
 from tagtide.streaming.slides import Publisher, SlideJob
@@ -37,6 +38,7 @@ OUTPUTS = {
     "boards": publishers.BothBoards,
     "global-messages": publishers.GlobalMessages,
     "language-messages": publishers.LanguageMessages,
+    "message-log": LogOutlet,
     "report": publishers.TextReport,
     "leader-changes": LeaderChanges,
     "cold-restarts": ColdRestarts,
@@ -83,6 +85,8 @@ def _live(spark: SparkSession, arguments: argparse.Namespace) -> None:
         displayed = read_displayed_languages(spark, arguments.languages)
         outputs.append(publishers.Dashboard(folder, displayed, spec))
         outputs.append(QuietLanguages(folder, displayed))
+    if arguments.topic:
+        outputs.append(KafkaOutlet(spark, arguments.topic, _broker_options(arguments)))
     if arguments.until_idle:
         outputs = [UntilIdle(folder, outputs)]
     if arguments.raw or arguments.format in RAW_FORMATS:
@@ -92,6 +96,10 @@ def _live(spark: SparkSession, arguments: argparse.Namespace) -> None:
         SlideJob(_feed(spark, arguments, POSTS), folder, outputs, spec).run()
 
 
+def _broker_options(arguments: argparse.Namespace) -> dict[str, str]:
+    return {key: value for key, value in arguments.option if key.startswith("kafka.")}
+
+
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, table = JOBS[arguments.job]
     if arguments.format in RAW_FORMATS and table != FEED_LINES:
@@ -110,7 +118,8 @@ def _feed(spark: SparkSession, arguments: argparse.Namespace, table: Table) -> F
         table,
         arguments.format,
         arguments.disorder,
-        clock_speed=1 if stamp else None,
+        is_stamped=stamp,
+        patience_seconds=None if stamp else arguments.patience,
         options=dict(arguments.option),
     )
 
@@ -181,11 +190,18 @@ def _parser() -> argparse.ArgumentParser:
         metavar="DATA_DIR",
         help="a folder with lang_dim and lang_blacklist; adds the dashboard and its stale alerts",
     )
+    live.add_argument("--topic", help="also push both messages of every slide to this Kafka topic")
+    live.add_argument(
+        "--patience",
+        type=int,
+        default=60,
+        help="seconds of silence after which boards move on by the clock",
+    )
     live.add_argument("--raw", action="store_true", help="the rows are feed lines, not posts")
     live.add_argument("--until-idle", action="store_true", help="stop after four blank boards")
 
     follow = commands.add_parser("follow", help="run another live job")
-    follow.set_defaults(run=_follow)
+    follow.set_defaults(run=_follow, patience=None)
     jobs = follow.add_subparsers(dest="job", required=True)
     for name, (job, _) in JOBS.items():
         jobs.add_parser(name, parents=[paths, feed], help=_purpose(job))

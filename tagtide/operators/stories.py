@@ -47,7 +47,7 @@ def find_chapters(sets: DataFrame) -> DataFrame:
     return (
         grouped.groupBy("period_end", "chapter", F.substring_index("tag", " ", -1).alias("tag"))
         .agg(F.sum("n_posts").alias("tag_posts"))
-        .join(sizes, "chapter")
+        .transform(lookup, sizes, ["chapter"])
     )
 
 
@@ -110,6 +110,20 @@ def follow_stories(chapter_tags: DataFrame, period_seconds: int, through: dateti
     return union_all([living, ended]).fillna(0, ["n_posts", "n_tags"])
 
 
+def assign_posts(posts: DataFrame, story_tags: DataFrame) -> DataFrame:
+    """Put each post `(post_id, period_end, tags)` into the story that has most of its tags.
+
+    Among equals, the story of its rarest tag wins. A post with no tag in any story is left out.
+    """
+    uses = posts.select("post_id", "period_end", F.explode("tags").alias("tag"))
+    claims = (
+        lookup(uses, story_tags, ["period_end", "tag"])
+        .groupBy("post_id", "period_end", "story")
+        .agg(F.count("*").alias("n_tags"), F.min("tag_posts").alias("rarest"))
+    )
+    return top_rows(claims, ["post_id"], [F.desc("n_tags"), "rarest", "story"], 1)
+
+
 def _summaries(chapter_tags: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("rank", "tag")))
     headlines = (

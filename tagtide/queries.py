@@ -66,6 +66,8 @@ from tagtide.plans.messages import (
     top_tags_by_lang_json,
     top_tags_json,
 )
+from tagtide.plans.reconciliation import reconcile_board_messages
+from tagtide.plans.schema_drift import feed_schema_drift
 from tagtide.plans.servers import (
     archive_board_messages,
     dashboard_from_messages,
@@ -92,6 +94,7 @@ from tagtide.streaming.deletes import stream_quickly_deleted_tags
 from tagtide.streaming.deliveries import stream_event_time_boards, stream_first_delivery_boards
 from tagtide.streaming.life_cycle import (
     idle_stop_cold_restarts,
+    stream_boards_through_silence,
     stream_until_idle,
     wall_clock_live_boards,
 )
@@ -103,6 +106,8 @@ from tagtide.streaming.live_boards import (
     stream_lang_report,
     stream_top_tags_messages,
 )
+from tagtide.streaming.outlets import push_board_messages
+from tagtide.streaming.publication_log import stream_publication_log
 from tagtide.streaming.raw_feed import ingest_feed_lines, raw_feed_to_boards
 from tagtide.streaming.relay import relay_decisions
 from tagtide.streaming.stories import stream_evolving_stories
@@ -113,101 +118,4 @@ from tagtide.streaming.tag_state import (
 )
 from tagtide.streaming.variety import stream_approx_window_variety
 
-__all__ = [
-    "account_manipulation_scores",
-    "approx_arrival_delay_quantiles",
-    "approx_tag_audience_overlap",
-    "approx_tag_reach",
-    "approx_top_tags_by_lang",
-    "archive_board_messages",
-    "backfill_board_history",
-    "board_churn_by_window",
-    "board_corrections_after_deletes",
-    "board_driving_posts",
-    "board_fixed_rows",
-    "board_rank_moves",
-    "board_stints",
-    "both_boards",
-    "cluster_trend_shapes",
-    "compact_count_history",
-    "dashboard_from_messages",
-    "dashboard_language_coverage",
-    "distinctive_tags_by_lang",
-    "feed_line_audit",
-    "feed_notice_report",
-    "feed_outages",
-    "flag_trend_manipulators",
-    "folded_tag_boards",
-    "forecast_tag_counts",
-    "frequent_tag_sets",
-    "hashtag_tokens",
-    "idle_stop_cold_restarts",
-    "idle_stop_point",
-    "ingest_feed_lines",
-    "lang_display_board",
-    "lang_tag_totals",
-    "language_tag_similarity",
-    "language_usage_rollup",
-    "late_post_losses",
-    "latest_global_board",
-    "live_dashboard_state",
-    "live_trend_boards",
-    "merge_hourly_tag_counts",
-    "merge_post_archive",
-    "multi_span_boards",
-    "pasted_tag_campaigns",
-    "personal_tag_boards",
-    "predict_next_board",
-    "raw_feed_to_boards",
-    "related_tags",
-    "relay_decisions",
-    "relay_job_runs",
-    "replay_sticky_lang_boards",
-    "reply_thread_tags",
-    "report_lines",
-    "resume_boards_after_stop",
-    "rising_tag_boards",
-    "route_undetermined_posts",
-    "sampled_hourly_boards",
-    "similar_tags_by_context",
-    "sticky_lang_board",
-    "stream_approx_window_variety",
-    "stream_decayed_tag_scores",
-    "stream_event_time_boards",
-    "stream_evolving_stories",
-    "stream_first_delivery_boards",
-    "stream_lang_board_messages",
-    "stream_lang_report",
-    "stream_leader_changes",
-    "stream_quickly_deleted_tags",
-    "stream_quiet_languages",
-    "stream_running_tag_totals",
-    "stream_tag_sessions",
-    "stream_top_tags_messages",
-    "stream_until_idle",
-    "suggest_post_tags",
-    "tag_adoption_cascades",
-    "tag_author_concentration",
-    "tag_bursts",
-    "tag_centrality",
-    "tag_communities",
-    "tag_lang_breakdown",
-    "tag_lang_breakdown_json",
-    "tag_language_spread",
-    "tag_lifecycle",
-    "tag_topic_groups",
-    "tag_totals",
-    "top_four_lang_boards",
-    "top_tags_by_authors",
-    "top_tags_by_country",
-    "top_tags_by_followers",
-    "top_tags_by_lang",
-    "top_tags_by_lang_json",
-    "top_tags_global",
-    "top_tags_json",
-    "top_tags_snapshot",
-    "top_tags_with_ties",
-    "validate_board_messages",
-    "wall_clock_live_boards",
-    "window_activity",
-]
+__all__ = sorted(name for name, query in globals().items() if callable(query))

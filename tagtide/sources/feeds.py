@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, from_instant, period_start
-from tagtide.operators.frames import checkpointed, union_all
-from tagtide.operators.ordered import with_preceding
+from tagtide.functions.clock import from_instant
+from tagtide.operators.frames import union_all
 from tagtide.sources.tables import POSTS, Table
 from tagtide.storage.folders import Folder
 
-# A stored feed is replayed in micro-batches of at most this much per core.
-REPLAY_BYTES_PER_CORE = 64 * 1024 * 1024
+# Unless a feed says otherwise, a micro-batch reads files of at most this much per core.
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
 
 # A Kafka record's line id has its offset in this many low bits, and its partition above them.
 _OFFSET_BITS = 48
@@ -33,11 +32,12 @@ class Feed:
         table: The declared schema of the rows.
         source_format: A Spark format. With `text` or `kafka`, the rows are raw feed lines.
         disorder_seconds: How much older a row may be than the newest row of earlier files.
-        batch_bytes: The most that one micro-batch reads; None for all that is there.
+        batch_bytes: The most that one micro-batch reads; None for `BATCH_BYTES_PER_CORE`.
         is_complete: Whether no more rows will come, so that a job can close its last windows.
         ends_at: The last arrival of a complete feed, unless it is empty.
-        clock_speed: None if the rows carry `received_at`. Otherwise they are stamped as they are
-            read, by a clock that runs this many times as fast as the wall clock.
+        is_stamped: Whether `received_at` is taken from the wall clock as the rows are read.
+        patience_seconds: How long a feed with its own times may be silent before boards move on by
+            the wall clock, from its latest arrival. With None, they wait for the next row.
         decode: Turns the rows into what the job expects, such as raw lines into posts.
         options: Further options for Spark's reader, such as `kafka.bootstrap.servers`.
     """
@@ -49,14 +49,16 @@ class Feed:
     batch_bytes: int | None = None
     is_complete: bool = False
     ends_at: datetime | None = None
-    clock_speed: float | None = None
+    is_stamped: bool = False
+    patience_seconds: int | None = None
     decode: Callable[[DataFrame], DataFrame] | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         rows = self._source(spark)
-        if self.clock_speed is not None:
-            rows = _stamped(rows, self.clock_speed)
+        if self.is_stamped:
+            rows = union_all([rows, ticks(spark)]).select(*rows.columns)
+            rows = rows.withColumn("received_at", _batch_time())
         return self.decode(rows) if self.decode else rows
 
     def stored(self, spark: SparkSession) -> DataFrame:
@@ -64,12 +66,15 @@ class Feed:
         reader = spark.read.format(self.source_format).options(**self.options)
         return reader.schema(self.table.schema).load(self.path)
 
+    def budget(self, spark: SparkSession) -> int:
+        """The bytes of files that a micro-batch may read."""
+        return self.batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
     def _source(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.source_format).options(**self.options)
         if self.source_format == "kafka":
             return lines_of_records(reader.option("subscribe", self.path).load())
-        if self.batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        reader = reader.option("maxBytesPerTrigger", self.budget(spark))
         path = self.path
         if Folder(spark, path).is_file():
             # The file source takes only folders and patterns, so a file is named by a pattern.
@@ -107,36 +112,47 @@ def replay(
 ) -> Feed:
     """Stored files as a complete feed, of which a job loses no row and closes every window.
 
-    If they need several micro-batches, the overlap of the files in time is measured first, so that
-    the watermark waits just long enough.
+    One pass over the arrival times finds the last of them, and how far the files overlap in time.
+    It gives the driver a row per file, much as Spark's own list of the files does.
     """
-    feed = Feed(path, table, source_format, is_complete=True)
-    rows = feed.stored(spark)
-    feed = replace(feed, ends_at=rows.agg(F.max("received_at")).first()[0])
-    batch_bytes = batch_bytes or REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    if Folder(spark, path).size() <= batch_bytes:
-        return feed
-    return replace(feed, batch_bytes=batch_bytes, disorder_seconds=_disorder_seconds(rows))
-
-
-def _disorder_seconds(rows: DataFrame) -> int:
-    """How far back in time any file reaches, when files are read in the order of their writing."""
-    files = checkpointed(
-        rows.groupBy(F.col("_metadata.file_modification_time").alias("written_at"))
+    feed = Feed(path, table, source_format, batch_bytes=batch_bytes, is_complete=True)
+    written_at = F.unix_millis("_metadata.file_modification_time").alias("written_at")
+    files = (
+        feed.stored(spark)
+        .where(F.isnotnull("received_at"))
+        .groupBy(written_at, "_metadata.file_path", "_metadata.file_size")
         .agg(F.min("received_at").alias("oldest"), F.max("received_at").alias("newest"))
-        .withColumn("chunk", period_start("written_at", HOUR))
+        .collect()
+    )
+    without_rows = Folder(spark, path).size() - sum(file.file_size for file in files)
+    return replace(
+        feed,
+        ends_at=max((file.newest for file in files), default=None),
+        disorder_seconds=_disorder_seconds(sorted(files), feed.budget(spark) - without_rows),
     )
-    overlaps = with_preceding(files, (), ["written_at"], maxima={"front": F.col("newest")})
-    disorder = overlaps.agg(F.max(F.greatest("front", "newest") - F.col("oldest"))).first()[0]
-    return math.ceil(disorder.total_seconds()) if disorder else 0
 
 
-def _stamped(rows: DataFrame, speed: float) -> DataFrame:
-    """Stamp rows with their micro-batch's time. An empty row in each keeps the clock going."""
-    ticks = rows.sparkSession.readStream.format("rate-micro-batch").options(
-        rowsPerBatch=1, numPartitions=1
-    )
-    origin = time.time_ns() // 1000
-    elapsed = (F.unix_micros(F.current_timestamp()) - origin) * speed
-    now = from_instant(F.timestamp_micros(elapsed.cast("long") + origin))
-    return union_all([rows, ticks.load()]).select(*rows.columns).withColumn("received_at", now)
+def ticks(spark: SparkSession) -> DataFrame:
+    """A row `ticked_at` for every trigger, so that micro-batches run even if nothing arrives."""
+    source = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return source.load().select(_batch_time().alias("ticked_at"))
+
+
+def _batch_time() -> Column:
+    """The start of the micro-batch. Spark records it, so it is the same if that is repeated."""
+    return from_instant(F.current_timestamp())
+
+
+def _disorder_seconds(files: list[Row], first_batch_bytes: int) -> int:
+    """How far any file reaches back behind those that an earlier micro-batch may have read."""
+    front, disorder, n_bytes = datetime.min, timedelta(0), 0
+    for _, group in groupby(files, lambda file: file.written_at):
+        # Files are read in the order of their writing, and those of one moment in any order.
+        group = list(group)
+        newest = max(front, *(file.newest for file in group))
+        n_bytes += sum(file.file_size for file in group)
+        if n_bytes > first_batch_bytes:
+            oldest = min(file.oldest for file in group)
+            disorder = max(disorder, (newest if len(group) > 1 else front) - oldest)
+        front = newest
+    return math.ceil(disorder.total_seconds())

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import seconds
-from tagtide.functions.tags import each_tag_or_null, tags_in
+from tagtide.functions.tags import tags_in
 from tagtide.operators.frames import checkpointed, union_all
-from tagtide.operators.windows import pane_end
 from tagtide.sources.feeds import Feed, stored_feed
 from tagtide.sources.tables import POSTS
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
@@ -32,8 +31,8 @@ def is_late(allowed_seconds: int) -> Column:
 class EventTimeJob(SlideJob):
     """Boards by time of writing, without the posts that came more than `allowed_seconds` late.
 
-    The watermark still follows arrival. A watermark on the time of writing would let one post from
-    a fast clock close windows early, and make the result depend on the split into batches.
+    The job's clock still follows arrival. One that followed the time of writing would let a post
+    from a fast clock close windows early, and make the result depend on the batches.
     """
 
     def __init__(
@@ -49,17 +48,11 @@ class EventTimeJob(SlideJob):
             raise ValueError(f"the delay must be a whole number of slides: {allowed_seconds}")
         self.allowed_seconds = allowed_seconds
 
-    def plan(self) -> DataFrame:
+    def dated(self, posts: DataFrame) -> DataFrame:
         # Late posts stay in the stream without their text, like heartbeats, to move the clock.
         in_time = ~is_late(self.allowed_seconds)
         written = F.when(in_time, F.col("created_at")).otherwise(F.col("received_at"))
-        uses = (
-            self.arrivals()
-            .withColumns({"text": F.when(in_time, F.col("text")), "written": written})
-            .withColumn("pane_end", pane_end(self.spec, "written"))
-            .select("clock", "pane_end", "lang", each_tag_or_null().alias("tag"))
-        )
-        return self.per_pane(uses, ["pane_end", "lang", "tag"], F.count("tag").alias("cnt"))
+        return posts.withColumns({"text": F.when(in_time, F.col("text")), "counted_at": written})
 
     def complete_through(self, clock: datetime) -> datetime:
         return clock - timedelta(seconds=self.allowed_seconds)
@@ -70,13 +63,41 @@ class EventTimeJob(SlideJob):
         return last_window + timedelta(seconds=self.allowed_seconds)
 
 
-class FirstDeliveryJob(SlideJob):
-    """Boards that count each post once, at its earliest delivery, however late it comes again.
+class SeenPosts:
+    """The table `seen_posts`, by which a job tells a post's first delivery from later ones.
 
-    `dropDuplicates` would keep any delivery of a micro-batch, not the earliest. So deliveries are
-    released in order of time, and checked against the table `seen_posts`.
+    `dropDuplicates` would keep any delivery of a micro-batch, not the earliest. So deliveries wait
+    for their pane to close, and are then checked against this table.
     """
 
+    def __init__(self, folder: Folder) -> None:
+        schema = "post_id bigint, closed_at timestamp_ntz"
+        self.table = KeyedTable(folder / "seen_posts", schema, ["post_id"])
+
+    @staticmethod
+    def in_closed_panes(job: PaneJob, content: Column) -> DataFrame:
+        """The stream of `(post_id, closed_at, content)` for each pane's earliest deliveries."""
+        rows = job.arrivals().select("clock", "post_id", "received_at", content.alias("content"))
+        return job.per_pane(rows, ["post_id"], F.min_by("content", "received_at").alias("content"))
+
+    def admit(self, deliveries: DataFrame, batch_id: int) -> DataFrame:
+        """Those of a batch's deliveries that are the first of their post. They are recorded."""
+        posts = deliveries.where(F.isnotnull("post_id"))
+        fresh = checkpointed(
+            posts.groupBy("post_id")
+            .agg(
+                F.min("closed_at").alias("closed_at"),
+                F.min_by("content", "closed_at").alias("content"),
+            )
+            .join(self.table.matching(posts, before=batch_id), "post_id", "left_anti")
+        )
+        self.table.upsert(fresh, batch_id)
+        return fresh
+
+
+class FirstDeliveryJob(SlideJob):
+    """Boards that count each post once, at its earliest delivery, however late it comes again."""
+
     def __init__(
         self,
         feed: Feed,
@@ -85,37 +106,22 @@ class FirstDeliveryJob(SlideJob):
         spec: BoardSpec = DEFAULT_SPEC,
     ) -> None:
         super().__init__(feed, folder, publishers, spec)
-        self.seen = KeyedTable(
-            folder / "seen_posts", "post_id bigint, closed_at timestamp_ntz", ["post_id"]
-        )
+        self.seen = SeenPosts(folder)
 
     def plan(self) -> DataFrame:
-        content = F.struct("lang", tags_in().alias("tags")).alias("content")
-        deliveries = self.arrivals().select("clock", "post_id", "received_at", content)
-        earliest = F.min_by("content", "received_at").alias("content")
-        return self.per_pane(deliveries, ["post_id"], earliest)
+        return self.seen.in_closed_panes(self, F.struct("lang", tags_in().alias("tags")))
 
-    def pane_counts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def pane_counts(self, batch: DataFrame, batch_id: int, is_missed: Column) -> DataFrame:
         deliveries = checkpointed(batch)
-        # Ids mostly grow with time, so their range spares the lookup most of the older files.
-        lowest, highest = deliveries.agg(F.min("post_id"), F.max("post_id")).first()
-        known = self.seen.read(before=batch_id).where(F.col("post_id").between(lowest, highest))
-        fresh = checkpointed(
-            deliveries.where(F.col("post_id").isNotNull())
-            .groupBy("post_id")
-            .agg(
-                F.min("closed_at").alias("closed_at"),
-                F.min_by("content", "closed_at").alias("content"),
-            )
-            .join(known, "post_id", "left_anti")
-        )
-        self.seen.upsert(fresh, batch_id)
+        fresh = self.seen.admit(deliveries, batch_id)
         uses = fresh.select("closed_at", "content.lang", F.explode("content.tags").alias("tag"))
+        # The watermark has waited for the disorder already, so arrivals are that much further.
+        latest = F.max("closed_at") + seconds(self.feed.disorder_seconds)
         return (
             union_all([uses, deliveries.select("closed_at")])
-            .groupBy("closed_at", "lang", "tag")
-            .agg(F.count("tag").alias("cnt"))
-            .withColumn("pane_end", F.col("closed_at"))
+            .groupBy(F.col("closed_at").alias("pane_end"), "lang", "tag")
+            .agg(F.count("tag").alias("cnt"), F.count("*").alias("n_posts"), latest.alias("latest"))
+            .withColumns(dict.fromkeys(["ticked_at", "missed_at", "missed_text"], F.lit(None)))
         )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.clock import from_instant, to_instant
-from tagtide.operators.frames import union_all
+from tagtide.operators.frames import scratch, union_all
 from tagtide.sources.feeds import Feed
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
 from tagtide.storage.batches import BatchTable
@@ -91,8 +91,7 @@ class StreamJob(ABC):
 
     def follow(self) -> None:
         """Run a micro-batch every slide until `request_stop`, a signal or the stop file."""
-        millis = self.spec.slide_seconds * 1000 / (self.feed.clock_speed or 1)
-        self._run(processingTime=f"{millis:.0f} milliseconds")
+        self._run(processingTime=f"{self.spec.slide_seconds} seconds")
 
     def catch_up(self) -> None:
         """Read what the feed holds now and stop, keeping open windows for the next run."""
@@ -140,7 +139,8 @@ class StreamJob(ABC):
 
     def _start_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._started_batch = batch_id
-        self.process(batch, batch_id)
+        with scratch(self.spark):
+            self.process(batch, batch_id)
 
     def _await_commit(self, query: StreamingQuery) -> None:
         """Wait for the short gap after the running micro-batch, in which a stop loses no work.
@@ -205,9 +205,11 @@ class PaneJob(StreamJob):
 
         A filter on it is pushed below the watermark, so it has to let the heartbeats through.
         """
+        return with_clock(self.with_heartbeats(), self.feed)
+
+    def with_heartbeats(self) -> DataFrame:
         reader = self.spark.readStream.schema("received_at timestamp_ntz")
-        rows = union_all([self.feed.stream(self.spark), reader.json(self._heartbeats().path)])
-        return with_clock(rows, self.feed)
+        return union_all([self.feed.stream(self.spark), reader.json(self._heartbeats().path)])
 
     def per_pane(self, rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
         """Aggregate rows of `arrivals` by pane and `keys`. The pane's end is `closed_at`."""
@@ -219,9 +221,8 @@ class PaneJob(StreamJob):
         )
 
     def finish(self) -> None:
-        if self.feed.batch_bytes is not None:
-            # Heartbeats must not overtake files that still wait for their micro-batch.
-            self.catch_up()
+        # Heartbeats must not overtake files that still wait for their micro-batch.
+        self.catch_up()
         if self.feed.ends_at is None or self.should_stop():
             return
         end = self.closing_time(self.feed.ends_at)

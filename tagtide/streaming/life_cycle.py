@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,15 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import at
 from tagtide.operators.boards import boards
 from tagtide.operators.frames import checkpointed
-from tagtide.operators.idle import OpenRun, first_blanks, split_into_runs, stop_point
+from tagtide.operators.idle import (
+    OpenRun,
+    first_blanks,
+    split_into_runs,
+    stop_point,
+    with_newest_pane,
+)
 from tagtide.operators.joins import lookup
-from tagtide.sources.feeds import Feed
+from tagtide.sources.feeds import Feed, stored_feed
 from tagtide.sources.tables import POSTS
 from tagtide.spec import BLANKS_UNTIL_IDLE, DEFAULT_SPEC, BoardSpec
 from tagtide.storage.batches import BatchTable, KeyedTable
@@ -29,18 +37,21 @@ RUNS = "run_no int, started_at timestamp_ntz, stopped_at timestamp_ntz, state in
 class UntilIdle(Publisher):
     """Passes slides on to other publishers until the feed is idle, then stops the job for good.
 
-    The table `outcomes` records each slide as `board`, `blank` or, the last, `stop`.
+    The table `outcomes` records each slide as `board`, `blank` or, the last, `stop`. With
+    `only_in_silence`, blanks count only after the latest arrival, so past gaps stop nothing.
     """
 
-    def __init__(self, folder: Folder, publishers: Sequence[Publisher]) -> None:
+    def __init__(
+        self, folder: Folder, publishers: Sequence[Publisher], only_in_silence: bool = False
+    ) -> None:
         self.publishers = publishers
+        self.only_in_silence = only_in_silence
         self.outcomes = BatchTable(folder / "outcomes", OUTCOMES)
         self._blanks = Ledger(folder / "blanks")
         self._stops = Ledger(folder / "stopped_at")
 
     def publish(self, slides: Slides) -> None:
-        found = {*self._blanks.times(), *first_blanks(slides.panes, slides.timeline)}
-        blanks = sorted(found)[:BLANKS_UNTIL_IDLE]
+        blanks = self._idle_blanks(slides)
         stop_at = stop_point(blanks, slides.spec)
         recorded = slides.through(stop_at) if stop_at else slides
         passed = slides.through(blanks[-1]) if stop_at else slides
@@ -50,10 +61,11 @@ class UntilIdle(Publisher):
         if recorded.timeline:
             outcome = (
                 F.when(F.col("window_end") == at(stop_at), "stop")
-                .when(F.col("window_end").isin([at(blank) for blank in blanks]), "blank")
+                .when(F.isnull("newest_pane"), "blank")
                 .otherwise("board")
             )
-            self.outcomes.append(recorded.ends().withColumn("outcome", outcome), slides.batch_id)
+            rows = with_newest_pane(slides.panes, recorded.timeline).withColumn("outcome", outcome)
+            self.outcomes.append(recorded.in_order(rows), slides.batch_id)
         for blank in blanks:
             self._blanks.add(blank)
         if stop_at == recorded.timeline.last_end:
@@ -66,6 +78,15 @@ class UntilIdle(Publisher):
         """Each slide's outcome with the board rows of the first publisher."""
         return _with_entries(self.outcomes.read(), self.publishers[0].read(), ["window_end"])
 
+    def _idle_blanks(self, slides: Slides) -> list[datetime]:
+        """The first blanks that count towards being idle, of these slides and earlier ones."""
+        since = datetime.min
+        if self.only_in_silence and not self.is_finished():
+            since = slides.spec.first_window_of(slides.latest_arrival)
+        counting = replace(slides.timeline, first_end=max(since, slides.timeline.first_end))
+        found = {*self._blanks.times(), *(first_blanks(slides.panes, counting) if counting else ())}
+        return sorted(blank for blank in found if blank >= since)[:BLANKS_UNTIL_IDLE]
+
 
 class ColdRestarts(TablePublisher):
     """The global boards of a job that stops whenever the feed is idle and at once starts anew.
@@ -88,7 +109,7 @@ class ColdRestarts(TablePublisher):
         panes = lookup(own, run_of_pane, ["pane_end"], "left").fillna({"run_no": run.run_no})
         entries = boards(panes, ["run_no"], slides.spec).withColumn("outcome", F.lit("board"))
         rows = _with_entries(outcomes, entries, ["window_end", "run_no", "outcome"])
-        self.table.append(rows, slides.batch_id)
+        self.append_in_order(slides, rows, "rank")
 
         runs = outcomes.groupBy("run_no", "started_at").agg(
             F.max(F.when(F.col("outcome") == "stop", F.col("window_end"))).alias("stopped_at"),
@@ -122,20 +143,33 @@ def idle_stop_cold_restarts(
 
 
 def wall_clock_live_boards(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    spec: BoardSpec = DEFAULT_SPEC,
-    clock_speed: float = 10,
+    spark: SparkSession, data_dir: str, output: str | None = None, spec: BoardSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Run both boards on posts that are stamped as they are read, until the feed is idle.
 
-    Slides keep coming in total silence. Stored posts all arrive at once and then take 85 seconds
-    to leave the window and count as idle, so the clock is played `clock_speed` times as fast.
+    Slides keep coming in total silence. So after the last post, the job runs on for a window and
+    five slides of real time: 85 seconds with the usual board.
     """
     folder = job_folder(spark, "wall-clock-boards", output)
     publisher = UntilIdle(folder, [BothBoards(folder)])
-    SlideJob(Feed(POSTS.path(data_dir), clock_speed=clock_speed), folder, [publisher], spec).run()
+    SlideJob(Feed(POSTS.path(data_dir), is_stamped=True), folder, [publisher], spec).run()
+    return publisher.read()
+
+
+def stream_boards_through_silence(
+    spark: SparkSession, data_dir: str, output: str | None = None, spec: BoardSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Catch up on a feed, then let its global board run empty by the clock, and stop as idle.
+
+    The job isn't told where the feed ends. Once nothing arrives, the feed's time runs on with the
+    wall clock, which takes a window and five slides. A feed without any post has no time to run on.
+    """
+    folder = job_folder(spark, "silent-boards", output)
+    publisher = UntilIdle(folder, [GlobalBoards(folder)], only_in_silence=True)
+    stored = stored_feed(spark, data_dir)
+    if stored.ends_at:
+        feed = replace(stored, is_complete=False, ends_at=None, patience_seconds=0)
+        SlideJob(feed, folder, [publisher], spec).run()
     return publisher.read()
 
 

@@ -29,6 +29,10 @@ class TablePublisher(Publisher):
     def __init__(self, table: BatchTable) -> None:
         self.table = table
 
+    def append_in_order(self, slides: Slides, rows: DataFrame, *then_by: str) -> None:
+        """Add rows so that the table's files, read by name, ascend by `window_end`."""
+        self.table.append(slides.in_order(rows, *then_by), slides.batch_id)
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -40,7 +44,7 @@ class GlobalBoards(TablePublisher):
         super().__init__(BatchTable(folder / "global_boards", GLOBAL_BOARDS))
 
     def publish(self, slides: Slides) -> None:
-        self.table.append(slides.boards(), slides.batch_id)
+        self.append_in_order(slides, slides.boards(), "rank")
 
 
 class LanguageBoards(TablePublisher):
@@ -50,7 +54,7 @@ class LanguageBoards(TablePublisher):
         super().__init__(BatchTable(folder / "language_boards", LANGUAGE_BOARDS))
 
     def publish(self, slides: Slides) -> None:
-        self.table.append(slides.boards(["lang"]), slides.batch_id)
+        self.append_in_order(slides, slides.boards(["lang"]), "lang", "rank")
 
 
 class BothBoards(Publisher):
@@ -73,7 +77,7 @@ class GlobalMessages(TablePublisher):
         super().__init__(BatchTable(folder / "global_messages", MESSAGES, "json"))
 
     def publish(self, slides: Slides) -> None:
-        self.table.append(global_messages(slides.boards(), slides.ends()), slides.batch_id)
+        self.append_in_order(slides, global_messages(slides.boards(), slides.ends()))
 
 
 class LanguageMessages(TablePublisher):
@@ -83,8 +87,7 @@ class LanguageMessages(TablePublisher):
         super().__init__(BatchTable(folder / "language_messages", MESSAGES, "json"))
 
     def publish(self, slides: Slides) -> None:
-        messages = language_messages(slides.boards(["lang"]), slides.ends())
-        self.table.append(messages, slides.batch_id)
+        self.append_in_order(slides, language_messages(slides.boards(["lang"]), slides.ends()))
 
 
 class TextReport(TablePublisher):
@@ -96,7 +99,7 @@ class TextReport(TablePublisher):
 
     def publish(self, slides: Slides) -> None:
         self.table.append(language_report(slides.boards(["lang"])), slides.batch_id)
-        in_order = self.table.read_batch(slides.batch_id).orderBy("window_end", "lang")
+        in_order = slides.in_order(self.table.read_batch(slides.batch_id), "lang")
         lines = F.concat_ws("\n", "heading", "entries").alias("value")
         self.text.append(in_order.select(lines), slides.batch_id)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import lookup
 from tagtide.operators.ranking import top_rows
 from tagtide.operators.relay import MESSAGE_ORDER, decide
 from tagtide.sources.feeds import Feed, stored_feed
@@ -41,7 +42,8 @@ class RelayJob(PaneJob):
         messages = self._inbox.save(batch.where(F.col("message_id").isNotNull()), batch_id)
         if messages.isEmpty():
             return
-        resumed = messages.join(self.servers.read(before=batch_id), "server_id", "left")
+        known = self.servers.matching(messages, before=batch_id)
+        resumed = lookup(messages, known, ["server_id"], "left")
         decided = checkpointed(decide(resumed))
         action = F.col("action")
         withheld = decided.where(action != "relay")

@@ -1,31 +1,46 @@
 """The live board job: count tags per pane, and hand finished slides to publishers.
 
-The state store holds each count once, under its pane, and not once for every window it is in.
-Closed panes are ranked by the same operators as in batch, and kept until they leave the window.
+Spark's own windows come out one micro-batch after the row that closes them, which would delay every
+board by a slide. So each micro-batch stores its pane counts as a small table, and at once publishes
+the windows that its rows have closed, from the tables that reach into them. A count is written once
+and not for every window that it is in, and a table is deleted when it has left the window.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import at
-from tagtide.functions.tags import each_tag_or_null
+from tagtide.functions.clock import at, in_whole_seconds
+from tagtide.functions.tags import may_hold_tags, tags_in
 from tagtide.operators.boards import boards, boards_at
 from tagtide.operators.concurrency import map_together
+from tagtide.operators.frames import union_all
 from tagtide.operators.timeline import Timeline
-from tagtide.sources.feeds import Feed
+from tagtide.operators.windows import pane_end
+from tagtide.sources.feeds import Feed, ticks
 from tagtide.spec import DEFAULT_SPEC, BoardSpec
-from tagtide.storage.batches import Carryover
+from tagtide.storage.batches import BatchTable, Carryover
 from tagtide.storage.folders import Folder
 from tagtide.streaming.jobs import PaneJob
 
-_PANES = "closed_at timestamp_ntz, pane_end timestamp_ntz, lang string, tag string, cnt bigint"
+log = logging.getLogger(__name__)
+
+PANE_COUNTS = (
+    "pane_end timestamp_ntz, lang string, tag string, cnt bigint, n_posts bigint, "
+    "latest timestamp_ntz, ticked_at timestamp_ntz, missed_at timestamp_ntz, missed_text string"
+)
+MISSED_POSTS = "received_at timestamp_ntz, lang string, text string"
+
+_SLIDES_PER_FILE = 720
 
 # A job that keeps up closes no more slides at a time. It is cheapest to sum their panes directly.
 _FEW_SLIDES = 3
@@ -33,11 +48,16 @@ _FEW_SLIDES = 3
 
 @dataclass(frozen=True)
 class Slides:
-    """The consecutive windows that one micro-batch closed, and the pane counts that they cover."""
+    """The consecutive windows that one micro-batch closed, and the pane counts that they cover.
+
+    The job has published `n_earlier` windows before, and has seen arrivals up to `latest_arrival`.
+    """
 
     batch_id: int
     timeline: Timeline
     panes: DataFrame
+    n_earlier: int
+    latest_arrival: datetime
 
     @property
     def spec(self) -> BoardSpec:
@@ -54,6 +74,13 @@ class Slides:
             return boards_at(self.panes, self.ends(), by, spec)
         return boards(self.panes, by, spec).where(self.timeline.holds())
 
+    def in_order(self, rows: DataFrame, *then_by: str) -> DataFrame:
+        """Sort rows by `window_end`, so that the files they are written to follow each other."""
+        elapsed = in_whole_seconds(F.col("window_end") - at(self.timeline.first_end))
+        file = F.floor(elapsed / (_SLIDES_PER_FILE * self.spec.slide_seconds)).cast("int")
+        n_files = math.ceil(len(self.timeline) / _SLIDES_PER_FILE)
+        return rows.repartitionById(n_files, file).sortWithinPartitions("window_end", *then_by)
+
     def through(self, last_end: datetime) -> Slides:
         """Those of the windows that end no later than `last_end`."""
         last_end = min(last_end, self.timeline.last_end)
@@ -81,11 +108,48 @@ def publish_all(publishers: Sequence[Publisher], slides: Slides) -> None:
     map_together(slides.panes.sparkSession, lambda each: each.publish(slides), publishers)
 
 
+class _Counted(NamedTuple):
+    """A micro-batch whose counts are still needed, and the first and last of their panes."""
+
+    batch_id: int
+    oldest: datetime
+    newest: datetime
+
+
+@dataclass(frozen=True)
+class Progress:
+    """Where a job stands after a micro-batch.
+
+    Attributes:
+        n_posts: The rows that the batch counted.
+        latest: The latest arrival so far.
+        heard_at: When, by the wall clock, the feed last had a row. Kept only if it has a patience.
+        clock: The pane end before which no more arrivals are awaited.
+        first_end: The first window that the job published.
+        next_end: The window after the last that it published.
+    """
+
+    n_posts: int = 0
+    counted: Sequence[_Counted] = ()
+    latest: datetime | None = None
+    heard_at: datetime | None = None
+    clock: datetime | None = None
+    first_end: datetime | None = None
+    next_end: datetime | None = None
+
+    @classmethod
+    def from_note(cls, n_posts: int = 0, counted: Sequence = (), **times: str | None) -> Progress:
+        parse = datetime.fromisoformat
+        counted = [_Counted(batch_id, *map(parse, span)) for batch_id, *span in counted]
+        return cls(n_posts, counted, **{name: time and parse(time) for name, time in times.items()})
+
+
 class SlideJob(PaneJob):
     """Reads posts once, for any number of publishers.
 
     When a complete feed ends, windows are published until its last post has left them or, if not
-    `drained`, only through the first window that holds it.
+    `drained`, only through the first window that holds it. Posts that come after their pane was
+    closed are kept in the table `missed_posts`.
     """
 
     def __init__(
@@ -99,19 +163,45 @@ class SlideJob(PaneJob):
         super().__init__(feed, folder, spec)
         self.publishers = publishers
         self.drained = drained
-        self._panes = Carryover(folder / "open_panes", _PANES)
+        self._counts = Carryover(folder / "pane_counts", PANE_COUNTS)
 
     def plan(self) -> DataFrame:
-        uses = self.arrivals().select("clock", "lang", each_tag_or_null().alias("tag"))
-        counts = self.per_pane(uses, ["lang", "tag"], F.count("tag").alias("cnt"))
-        return counts.withColumn("pane_end", F.col("closed_at"))
+        posts = self.dated(self.with_heartbeats())
+        posts = posts.select("received_at", "counted_at", "lang", "text")
+        if self.feed.patience_seconds is None:
+            return posts.withColumn("ticked_at", at(None))
+        return union_all([posts, ticks(self.spark).withColumn("counted_at", F.col("ticked_at"))])
+
+    def dated(self, posts: DataFrame) -> DataFrame:
+        """Add `counted_at`, the time that puts a post into its windows."""
+        return posts.withColumn("counted_at", F.col("received_at"))
 
-    def pane_counts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of a micro-batch as `(closed_at, pane_end, lang, tag, cnt)`.
+    def pane_counts(self, batch: DataFrame, batch_id: int, is_missed: Column) -> DataFrame:
+        """The rows of a micro-batch as `PANE_COUNTS`, in one reading.
 
-        Rows with a null tag only tell how far time has come.
+        Rows with a null tag only tell the time, or hold a post that `is_missed`.
         """
-        return batch
+        missed = {"missed_at": "received_at", "missed_text": "text"}
+        tags = F.posexplode_outer(F.when(may_hold_tags() & F.isnull("missed_at"), tags_in()))
+        is_post = (F.zeroifnull("position") == 0) & F.isnotnull("received_at")
+        return (
+            batch.withColumns({name: F.when(is_missed, F.col(own)) for name, own in missed.items()})
+            .withColumn("pane_end", pane_end(self.spec, "counted_at"))
+            .select("*", tags.alias("position", "tag"))
+            .groupBy("pane_end", "lang", "tag", *missed)
+            .agg(
+                F.count("tag").alias("cnt"),
+                F.count_if(is_post).alias("n_posts"),
+                F.max("received_at").alias("latest"),
+                F.max("ticked_at").alias("ticked_at"),
+            )
+        )
+
+    def progress_before(self, batch_id: int) -> Progress:
+        return Progress.from_note(**self._counts.note_for(batch_id) or {})
+
+    def missed_posts(self) -> BatchTable:
+        return BatchTable(self.folder / "missed_posts", MISSED_POSTS)
 
     def complete_through(self, clock: datetime) -> datetime:
         """The last window end that can't change once all arrivals before `clock` are in."""
@@ -126,17 +216,64 @@ class SlideJob(PaneJob):
         return super().should_stop() or any(each.is_finished() for each in self.publishers)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        note = self._panes.note_for(batch_id)
-        next_end = note and datetime.fromisoformat(note)
-        panes = self.pane_counts(batch, batch_id).unionByName(self._panes.rows_for(batch_id))
-        if next_end:
-            panes = panes.where(F.col("pane_end") > at(next_end - self.spec.window))
-        panes = self._panes.save(panes, batch_id)
-
-        oldest, clock = panes.agg(F.min("pane_end"), F.max("closed_at")).first()
-        timeline = clock and Timeline(next_end or oldest, self.complete_through(clock), self.spec)
-        if timeline:
-            slides = Slides(batch_id, timeline, panes.where(F.col("tag").isNotNull()))
-            publish_all(self.publishers, slides)
-            next_end = timeline.last_end + self.spec.slide
-        self._panes.save_note(next_end, batch_id)
+        before = self.progress_before(batch_id)
+        is_missed = (F.col("received_at") < at(before.clock)) & F.isnotnull("text")
+        counts = self.pane_counts(batch, batch_id, is_missed)
+        counts = self._counts.save(counts, batch_id, [each.batch_id for each in before.counted])
+        found = counts.selectExpr(
+            "min(pane_end) FILTER (WHERE n_posts > 0 AND missed_at IS NULL) AS oldest",
+            "max(pane_end) FILTER (WHERE n_posts > 0 AND missed_at IS NULL) AS newest",
+            "coalesce(sum(n_posts) FILTER (WHERE missed_at IS NULL), 0) AS n_posts",
+            "sum(n_posts) FILTER (WHERE missed_at IS NOT NULL) AS n_missed",
+            "max(latest) AS latest",
+            "max(ticked_at) AS ticked_at",
+        ).first()
+        if found.n_missed:
+            log.warning("batch %d set %d late posts aside", batch_id, found.n_missed)
+            missed = counts.where(F.isnotnull("missed_at")).selectExpr(
+                "missed_at AS received_at", "lang", "missed_text AS text", "n_posts"
+            )
+            each = F.explode(F.sequence(F.lit(1), "n_posts"))
+            self.missed_posts().append(missed.select("*", each), batch_id)
+            self.dropped_as_late += found.n_missed
+        progress = self._publish(self._advanced(before, found, batch_id), batch_id)
+        self._counts.save_note(asdict(progress), batch_id)
+
+    def _advanced(self, progress: Progress, found: Row, batch_id: int) -> Progress:
+        """Move the clock by the batch's rows or, in a long silence, by the time that has passed."""
+        progress = replace(progress, n_posts=found.n_posts)
+        if found.n_posts:
+            progress = replace(
+                progress,
+                counted=[*progress.counted, _Counted(batch_id, found.oldest, found.newest)],
+                latest=max(found.latest, progress.latest or found.latest),
+                heard_at=found.ticked_at,
+            )
+        if progress.latest is None:
+            return progress
+        now = progress.latest - timedelta(seconds=self.feed.disorder_seconds)
+        if found.ticked_at:
+            progress = replace(progress, heard_at=progress.heard_at or found.ticked_at)
+            given_up_at = progress.heard_at + timedelta(seconds=self.feed.patience_seconds)
+            if found.ticked_at > given_up_at:
+                now = progress.latest + (found.ticked_at - given_up_at)
+        clock = self.spec.first_window_of(now) - self.spec.slide
+        return replace(progress, clock=max(clock, progress.clock or clock))
+
+    def _publish(self, progress: Progress, batch_id: int) -> Progress:
+        """Publish the windows that the clock has closed, and let go of the counts before them."""
+        if progress.clock is None:
+            return progress
+        start = progress.next_end or min(each.oldest for each in progress.counted)
+        timeline = Timeline(start, self.complete_through(progress.clock), self.spec)
+        if not timeline:
+            return progress
+        reaching = (each.batch_id for each in progress.counted if each.oldest <= timeline.last_end)
+        covered = replace(timeline, first_end=start - self.spec.window + self.spec.slide)
+        panes = self._counts.read_batch(*reaching).select("pane_end", "lang", "tag", "cnt")
+        panes = panes.where(F.isnotnull("tag") & covered.holds("pane_end"))
+        first_end, next_end = progress.first_end or start, timeline.last_end + self.spec.slide
+        n_earlier = (start - first_end) // self.spec.slide
+        publish_all(self.publishers, Slides(batch_id, timeline, panes, n_earlier, progress.latest))
+        counted = [each for each in progress.counted if each.newest > next_end - self.spec.window]
+        return replace(progress, counted=counted, first_end=first_end, next_end=next_end)

@@ -9,54 +9,58 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import MINUTE, at
 from tagtide.functions.tags import tags_in
-from tagtide.operators.frames import checkpointed, staged, union_all
-from tagtide.operators.stories import CHAPTER_TAGS, find_chapters, follow_stories
+from tagtide.operators.frames import staged, union_all
+from tagtide.operators.joins import lookup
+from tagtide.operators.stories import CHAPTER_TAGS, assign_posts, find_chapters, follow_stories
 from tagtide.sources.feeds import Feed, stored_feed
 from tagtide.spec import EPOCH, BoardSpec
 from tagtide.storage.batches import BatchTable, Carryover
 from tagtide.storage.folders import Folder, job_folder
+from tagtide.streaming.deliveries import SeenPosts
 from tagtide.streaming.jobs import PaneJob
 
 STORY_EVENTS = (
     "period_end timestamp_ntz, story string, event string, related_story string, "
     "n_posts bigint, n_tags bigint, top_tags string"
 )
+STORY_POSTS = "post_id bigint, period_end timestamp_ntz, story string"
 
 
 class StoriesJob(PaneJob):
-    """Writes to `story_events` what became of each story, whenever a period closes.
+    """Whenever a period closes, writes its `story_events`, and the story of each of `story_posts`.
 
-    The state store counts the open period's posts per set of tags. Only the last closed period's
-    stories are carried on, so state doesn't grow with the length of the feed.
+    A post counts once, in the period of its first delivery. Only the last closed period's stories
+    are carried on.
     """
 
     def __init__(self, feed: Feed, folder: Folder, period_seconds: int = 15 * MINUTE) -> None:
         super().__init__(feed, folder, BoardSpec(period_seconds, period_seconds))
         self.events = BatchTable(folder / "story_events", STORY_EVENTS)
-        self._inbox = Carryover(
-            folder / "inbox", "period_end timestamp_ntz, tags array<string>, n_posts bigint"
-        )
+        self.posts = BatchTable(folder / "story_posts", STORY_POSTS)
+        self._seen = SeenPosts(folder)
         self._open = Carryover(folder / "open_stories", f"{CHAPTER_TAGS}, story string")
 
     def plan(self) -> DataFrame:
-        tags = F.sort_array(F.array_distinct(tags_in())).alias("tags")
-        posts = self.arrivals().select("clock", tags)
-        sets = self.per_pane(posts, ["tags"], F.count("*").alias("n_posts"))
-        return sets.withColumnRenamed("closed_at", "period_end")
+        return self._seen.in_closed_panes(self, F.sort_array(F.array_distinct(tags_in())))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sets = self._inbox.save(batch, batch_id)
-        clock = sets.agg(F.max("period_end")).first()[0]
+        deliveries = staged(batch)
+        clock = deliveries.agg(F.max("closed_at")).first()[0]
         if clock is None:
             return
         note = self._open.note_for(batch_id)
         told_through = datetime.fromisoformat(note) if note else EPOCH
+        fresh = self._seen.admit(deliveries, batch_id)
+        posts = fresh.withColumnsRenamed({"closed_at": "period_end", "content": "tags"})
+        sets = posts.groupBy("period_end", "tags").agg(F.count("*").alias("n_posts"))
 
         chapter_tags = staged(union_all([find_chapters(sets), self._open.rows_for(batch_id)]))
-        events = checkpointed(follow_stories(chapter_tags, self.spec.slide_seconds, clock))
+        events = staged(follow_stories(chapter_tags, self.spec.slide_seconds, clock))
         self.events.append(events.where(F.col("period_end") > at(told_through)), batch_id)
-        current = events.where(F.col("period_end") == at(clock)).select("chapter", "story")
-        self._open.save(chapter_tags.drop("story").join(current, "chapter"), batch_id)
+        stories = events.select("chapter", "story")
+        story_tags = staged(lookup(chapter_tags.drop("story"), stories, ["chapter"]))
+        self.posts.append(assign_posts(posts, story_tags), batch_id)
+        self._open.save(story_tags.where(F.col("period_end") == at(clock)), batch_id)
         self._open.save_note(clock, batch_id)
 
 
@@ -65,7 +69,8 @@ def stream_evolving_stories(
 ) -> DataFrame:
     """Group live posts into stories by their tags, and report every quarter hour on each story.
 
-    A story is named after the period in which it appeared and one of its tags.
+    A story is named after the period in which it appeared and the first of its tags. The table
+    `story_posts` in the output folder says which posts it holds.
     """
     job = StoriesJob(stored_feed(spark, data_dir), job_folder(spark, "stories", output))
     job.run()

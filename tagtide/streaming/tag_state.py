@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import MINUTE, at, from_instant, in_seconds, seconds
 from tagtide.functions.tags import each_tag_or_null
 from tagtide.operators.frames import checkpointed
+from tagtide.operators.joins import join_for
 from tagtide.operators.posts import tag_uses
 from tagtide.operators.sessions import bursts_of, chain_bursts
 from tagtide.sources.feeds import Feed, stored_feed
@@ -109,8 +110,8 @@ class DecayedScoresJob(StreamJob):
 class TagSessionsJob(PaneJob):
     """Writes each unbroken spell of a tag's use to `sessions` once it is `gap_seconds` past.
 
-    An open session is carried as one row per account, not as a set in one row, so the exact number
-    of accounts of a very popular tag never has to fit in one task.
+    An open session is carried as one row. Its accounts are appended to a table as they come, and
+    are counted once, when it closes. So a session that lasts for hours makes no batch any slower.
     """
 
     def __init__(self, feed: Feed, folder: Folder, gap_seconds: int = MINUTE) -> None:
@@ -121,7 +122,12 @@ class TagSessionsJob(PaneJob):
         self.sessions = BatchTable(folder / "sessions", SESSIONS)
         uses = f"tag string, user_id bigint, period timestamp_ntz, {SEEN}"
         self._inbox = Carryover(folder / "inbox", uses)
-        self._open = Carryover(folder / "open_sessions", uses)
+        self._open = Carryover(
+            folder / "open_sessions", f"tag string, period timestamp_ntz, {SEEN}, since bigint"
+        )
+        self._accounts = BatchTable(
+            folder / "open_accounts", "tag string, started_at timestamp_ntz, user_id bigint"
+        )
 
     def closing_time(self, last_arrival: datetime) -> datetime:
         return self.spec.first_window_of(last_arrival + timedelta(seconds=self.gap_seconds))
@@ -140,30 +146,33 @@ class TagSessionsJob(PaneJob):
         clock = closed.agg(F.max("period")).first()[0]
         if clock is None:
             return
-        uses = closed.where(F.col("tag").isNotNull()).unionByName(self._open.rows_for(batch_id))
-        is_over = F.col("last_seen") + seconds(self.gap_seconds) < at(clock)
-        sessions = chain_bursts(bursts_of(uses, "tag"), "tag", self.gap_seconds).select(
-            "tag", "period", "started_at", is_over.alias("is_over")
-        )
-        per_account = checkpointed(
-            bursts_of(
-                uses.join(sessions, ["tag", "period"]).withColumn("period", F.col("started_at")),
-                "tag",
-                "user_id",
-                "is_over",
-            )
-        )
-        ended = (
-            per_account.where("is_over")
-            .groupBy("tag", F.col("period").alias("started_at"))
-            .agg(
+        uses, carried = closed.where(F.isnotnull("tag")), self._open.rows_for(batch_id)
+        bursts = bursts_of(uses, "tag").withColumn("since", F.lit(batch_id)).unionByName(carried)
+        bursts = checkpointed(chain_bursts(bursts, "tag", self.gap_seconds))
+        session, join = ["tag", "started_at"], join_for(bursts)
+        sessions = checkpointed(
+            bursts.groupBy(*session).agg(
                 F.max("last_seen").alias("last_seen"),
-                F.sum("cnt").alias("cnt"),
-                F.count("*").alias("n_authors"),
+                F.max("cnt").alias("cnt"),
+                F.min("since").alias("since"),
             )
         )
-        self.sessions.append(ended, batch_id)
-        self._open.save(per_account.where(~F.col("is_over")), batch_id)
+        placed = join(uses, bursts.select(*session, "period"), ["tag", "period"], "inner")
+        self._accounts.append(placed.select(*session, "user_id").distinct(), batch_id)
+
+        # `since` is the first batch that has accounts of a session.
+        is_over = F.col("last_seen") + seconds(self.gap_seconds) < at(clock)
+        since = F.col("since")
+        oldest, oldest_ended = sessions.agg(F.min(since), F.min(F.when(is_over, since))).first()
+        if oldest_ended is not None:
+            ended = sessions.where(is_over)
+            accounts = self._accounts.read_batch(*range(oldest_ended, batch_id + 1))
+            authors = join(accounts, ended, session, "left_semi").distinct().groupBy(*session)
+            counted = ended.join(authors.agg(F.count("*").alias("n_authors")), session)
+            self.sessions.append(counted, batch_id)
+        start = dict.fromkeys(["period", "first_seen"], F.col("started_at"))
+        self._open.save(sessions.where(~is_over).withColumns(start), batch_id)
+        self._accounts.forget_before(batch_id if oldest is None else oldest)
 
 
 def stream_running_tag_totals(

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 from tagtide import queries
 from tagtide.operators.graphs import connected_components, forest_roots
@@ -83,8 +84,12 @@ def test_stories_appear_grow_merge_split_and_fade(spark, tmp_path, folder):
         ["#a #b"] * 4 + ["#x #y"] * 2,
         ["nothing"],
     ]
+    posts = []
     for quarter, texts in enumerate(quarters):
-        write_table(tmp_path, POSTS, [post(900 * quarter, text) for text in texts])
+        posts += [post(900 * quarter, text) for text in texts]
+        # Every post so far is delivered twice more, which must change nothing.
+        again = [each | {"received_at": moment(900 * quarter)} for each in posts]
+        write_table(tmp_path, POSTS, again * 2)
     columns = ("period_end", "event", "n_posts")
     expected = [
         (moment(900), "appears", 2),
@@ -102,5 +107,11 @@ def test_stories_appear_grow_merge_split_and_fade(spark, tmp_path, folder):
     assert rows_of(at_once, *columns) == expected
     assert sorted(Counter(rows_of(at_once, "story")).values()) == [2, 3, 5]
 
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    working_files = set(shared.rglob("part-*"))
     resumed = run_with_a_crash(lambda: StoriesJob(file_by_file(spark, tmp_path), folder), 3)
     assert rows_of(resumed.events.read()) == rows_of(at_once)
+    assert set(shared.rglob("part-*")) <= working_files
+    members = resumed.posts.read().groupBy("period_end", "story").count()
+    living = at_once.where("n_posts > 0")
+    assert rows_of(members) == rows_of(living, "period_end", "story", "n_posts")

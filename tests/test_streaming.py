@@ -2,8 +2,11 @@
 
 import json
 import signal
-from datetime import UTC
+from collections import Counter
+from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagtide import queries
 from tagtide.operators.display import read_displayed_languages
-from tagtide.sources.feeds import Feed, lines_of_records
+from tagtide.sources.feeds import Feed, lines_of_records, stored_feed
 from tagtide.sources.tables import (
     FEED_LINES,
     LANG_BLACKLIST,
@@ -20,6 +23,7 @@ from tagtide.sources.tables import (
     POSTS,
     RELAY_MESSAGES,
 )
+from tagtide.spec import BoardSpec
 from tagtide.storage.batches import BatchTable
 from tagtide.streaming import publishers
 from tagtide.streaming.alerts import LeaderChanges, QuietLanguages
@@ -27,6 +31,7 @@ from tagtide.streaming.deletes import QuickDeletesJob
 from tagtide.streaming.deliveries import EventTimeJob, FirstDeliveryJob
 from tagtide.streaming.jobs import STOP_FILE, SideTableJob
 from tagtide.streaming.life_cycle import ColdRestarts, UntilIdle
+from tagtide.streaming.outlets import NUMBERED_MESSAGES, KafkaOutlet, LogOutlet, as_records
 from tagtide.streaming.raw_feed import IngestJob
 from tagtide.streaming.relay import RelayJob
 from tagtide.streaming.slides import SlideJob
@@ -43,10 +48,15 @@ from tests.helpers import (
     post,
     rows_of,
     run_with_a_crash,
+    stored_in_name_order,
     write_table,
 )
 
 
+def utc_now():
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 @pytest.fixture(scope="module")
 def pieces(spark, tmp_path_factory):
     """Tables of three files each that overlap in time, with silences and repeats across files."""
@@ -80,10 +90,21 @@ def test_one_reading_serves_tables_messages_reports_and_alerts(spark, pieces, fo
         }
 
     feed = file_by_file(spark, pieces)
-    run_with_a_crash(lambda: SlideJob(feed, folder, list(outputs().values())), crash_in=3)
+    run_with_a_crash(lambda: SlideJob(feed, folder, [*outputs().values(), LogOutlet(folder)]), 3)
     for name, publisher in outputs().items():
         assert_matches_statement(publisher.read(), name, pieces)
 
+    for table in ("global_boards", "language_boards", "global_messages", "language_messages"):
+        ends = stored_in_name_order(folder / table, "window_end")
+        assert ends and ends == sorted(ends)
+    message = ("window_end", "event_name", "payload")
+    tables = (folder / "global_messages", folder / "language_messages")
+    both = (stored_in_name_order(table, *message) for table in tables)
+    in_turn = [each for pair in zip(*both, strict=True) for each in pair]
+    assert stored_in_name_order(folder / "message_log", "seq_no", *message) == [
+        (seq_no, *each) for seq_no, each in enumerate(in_turn, 1)
+    ]
+
     files = sorted(Path(folder.path, "report_text").rglob("*.txt"))
     text = "".join(file.read_text(encoding="utf-8") for file in files)
     assert text == "".join(f"{row[2]}\n{row[3]}\n" for row in exact(pieces, "FROM lang_report"))
@@ -215,6 +236,7 @@ def test_a_restart_reads_only_new_files_and_counts_rows_that_came_too_late(spark
     boards = [(moment(5), 1, "#a", 1), (moment(10), 1, "#a", 3)]
     assert catch_up([post(1, "#missed"), post(7, "#a"), post(10, "")]) == (3, 1, boards)
     assert catch_up([]) == (0, 0, boards)
+    assert stored_in_name_order(folder / "missed_posts", "text") == [("#missed",)]
 
 
 @pytest.mark.parametrize("means", ["file", "signal"])
@@ -259,19 +281,95 @@ def test_a_failing_companion_ends_a_live_job(spark, pieces, folder):
 
 def test_the_wall_clock_keeps_publishing_in_silence_until_idle(spark, tmp_path):
     write_table(tmp_path, POSTS, [post(0, "#a #a"), post(9999, "#b", None), post(5, "")])
-    published = queries.wall_clock_live_boards(spark, tmp_path, clock_speed=25)
+    started = utc_now()
+    published = queries.wall_clock_live_boards(spark, tmp_path, spec=BoardSpec(3, 1))
+    finished = utc_now()
     ends, outcomes = zip(*rows_of(published.select("window_end", "outcome").distinct()))
-    assert outcomes == (*["board"] * 12, *["blank"] * 4, "stop")
-    assert [(end - ends[0]).total_seconds() for end in ends] == list(range(0, 85, 5))
+    assert outcomes == (*["board"] * 3, *["blank"] * 4, "stop")
+    assert [(end - ends[0]).total_seconds() for end in ends] == list(range(8))
+    assert started < ends[0] and ends[-1] <= finished
     entries = published.where("rank > 0").groupBy("board", "lang", "rank", "tag", "cnt").count()
     assert rows_of(entries) == [
-        ("global", None, 1, "#a", 2, 12),
-        ("global", None, 2, "#b", 1, 12),
-        ("language", None, 1, "#b", 1, 12),
-        ("language", "en", 1, "#a", 2, 12),
+        ("global", None, 1, "#a", 2, 3),
+        ("global", None, 2, "#b", 1, 3),
+        ("language", None, 1, "#b", 1, 3),
+        ("language", "en", 1, "#a", 2, 3),
     ]
 
 
+def test_a_restarted_wall_clock_loses_no_post_and_runs_ahead_of_nothing(spark, tmp_path, folder):
+    class Timed(publishers.GlobalBoards):
+        def publish(self, slides):
+            assert slides.timeline.last_end <= utc_now()
+            super().publish(slides)
+
+    texts = iter(["#before", "#after"])
+
+    def make_job():
+        feed = Feed(POSTS.path(write_table(tmp_path, POSTS, [post(0, next(texts))])))
+        publisher = UntilIdle(folder, [Timed(folder)])
+        return SlideJob(replace(feed, is_stamped=True), folder, [publisher], BoardSpec(8, 1))
+
+    run_with_a_crash(make_job, crash_in=0)
+    boards = Timed(folder).read()
+    assert rows_of(boards.groupBy("tag").sum("cnt")) == [("#after", 8), ("#before", 8)]
+
+
+def test_a_silent_feed_runs_empty_and_stops_but_an_earlier_gap_does_not(spark, tmp_path, folder):
+    write_table(tmp_path, POSTS, [post(0.5, "#a"), post(9, "#b #b"), post(10.9, "")])
+    published = queries.stream_boards_through_silence(spark, tmp_path, folder.path, BoardSpec(2, 1))
+    a, b, blank = ("board", 1, "#a", 1), ("board", 1, "#b", 2), ("blank", 0, None, None)
+    slides = [a, a, *[blank] * 7, b, b, *[blank] * 4, ("stop", 0, None, None)]
+    assert rows_of(published) == [(moment(end), *slide) for end, slide in enumerate(slides, 1)]
+    empty = write_table(tmp_path / "empty", POSTS, [])
+    assert queries.stream_boards_through_silence(spark, empty).isEmpty()
+
+
+def test_a_window_is_published_by_the_batch_that_closes_it(spark, tmp_path):
+    feed = [post(3590, "#a #a"), post(3594, "#b", None), post(3605, "#a"), post(10800, "#open")]
+    log = queries.stream_publication_log(spark, write_table(tmp_path, POSTS, feed))
+    assert rows_of(log.drop("lag_seconds")) == [
+        (moment(0), 2, moment(3590), 0, 0, 0),
+        (moment(3600), 1, moment(3605), 3, 12, 18),
+        (moment(10800), 1, moment(10800), 12, 9 * 4 + 3 * 2, 9 * 8 + 3 * 2),
+    ]
+    assert log.where("lag_seconds > 0").count() == 3
+
+
+def test_every_replay_has_a_budget_and_waits_only_for_files_of_later_batches(spark, pieces):
+    at_once, one_by_one = stored_feed(spark, pieces), file_by_file(spark, pieces)
+    assert at_once.budget(spark) > one_by_one.budget(spark) == 1
+    assert (at_once.disorder_seconds, one_by_one.disorder_seconds) == (0, 85 - 2)
+    assert at_once.ends_at == one_by_one.ends_at == moment(260)
+
+
+def test_a_tag_that_never_pauses_makes_no_batch_write_more(spark, tmp_path, folder):
+    for second in range(0, 120, 30):
+        write_table(tmp_path, POSTS, [post(second, "#a", user_id=second + n) for n in range(50)])
+    job, written = TagSessionsJob(file_by_file(spark, tmp_path), folder), Counter()
+    write = BatchTable.write
+
+    def counting(table, rows, batch_id):
+        write(table, rows, batch_id)
+        written[batch_id] += table.read_batch(batch_id).count()
+
+    with patch.object(BatchTable, "write", counting):
+        job.run()
+    assert rows_of(job.sessions.read()) == [("#a", moment(0), moment(90), 200, 140)]
+    assert max(written.values()) <= 2 * 50 + 2
+
+
+def test_pushed_messages_become_kafka_records_in_order(spark):
+    rows = [(number, moment(5), "topTags", '[{"tag":"#é"}]') for number in (3, 1, 2)]
+    records = as_records(frame(spark, NUMBERED_MESSAGES, rows).repartition(3)).collect()
+    assert [json.loads(record.value)["seq_no"] for record in records] == [1, 2, 3]
+    assert {(r.key, r.partition, json.loads(r.value)["payload"]) for r in records} == {
+        ("topTags", 0, rows[0][-1])
+    }
+    with pytest.raises(OSError, match="topic boards"):
+        KafkaOutlet(spark, "boards", {})
+
+
 def test_kafka_records_become_feed_lines(spark):
     text = json.dumps({"id": 1, "text": "#é"}, ensure_ascii=False)
     sent_at = moment(1.5).replace(tzinfo=UTC)
