@@ -18,12 +18,14 @@ A key is four 16-bit numbers: a model and three words. Its first three choose th
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,14 +145,14 @@ def train(texts: DataFrame, n_models: int) -> TrigramModels:
 
 
 def log_perplexities(texts: DataFrame, models: TrigramModels, n_words: float) -> DataFrame:
-    """`(key, log_perplexity)` for texts `(key, model, text)`, per word and end of text.
+    """`(key, log_perplexity, tokens)` for texts `(key, model, text)`. Their end is a token too.
 
     Rows with the same key are pooled. `n_words` is a rough total, by which tasks are sized.
     """
     with setting(texts.sparkSession, _DROP_SHUFFLE_FILES, "true"):
         waves = [staged(_add_up(_score(texts, models, n_words, wave))) for wave in range(WAVES)]
     mean = F.col("micronats") / F.col("tokens") / 1e6
-    return _add_up(union_all(waves)).select("key", mean.alias("log_perplexity"))
+    return _add_up(union_all(waves)).select("key", mean.alias("log_perplexity"), "tokens")
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -328,9 +330,11 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
     first_lanes = np.cumsum(lanes) - lanes
 
     def ask(batches: Batches) -> Batches:
+        # A task that is run again must choose the same lanes, in whatever order its rows come.
+        turn = random.Random(TaskContext.get().partitionId()).getrandbits(31)
         for block in blocks(batches, _BLOCK_BYTES):
             yield shards.as_batch(
-                (first_lanes[shard] + columns[0][0] % lanes[shard], columns)
+                (first_lanes[shard] + turn % lanes[shard], columns)
                 for shard, columns in _requests(block, lexicon, in_wave)
             )
 

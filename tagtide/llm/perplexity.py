@@ -18,6 +18,8 @@ from tagtide.operators.frames import staged
 from tagtide.operators.joins import join_for
 
 MAX_LANGUAGES = 2_000
+# A few words say little, so a text is judged as if it had this many typical words more.
+SMOOTHING_WORDS = 10
 _BYTES_PER_WORD = 6
 
 
@@ -31,8 +33,9 @@ def judge_by_perplexity(
 ) -> DataFrame:
     """Score documents `(doc_id, lang, text)` by models of all those whose `doc_id` is in `trusted`.
 
-    Returns the `perplexity` of the whole text, its language's `threshold`, and `kept` unless that
-    is exceeded. The threshold is `margin` times the `quantile` of the trusted documents.
+    Returns the `perplexity` of the whole text, the same `smoothed` towards its language's median,
+    and `kept` unless that exceeds the language's `threshold`. The threshold is `margin` times the
+    `quantile` of the trusted documents' perplexities.
 
     Null is a language of its own. One with fewer than `min_trusted` trusted documents has no
     threshold, and its documents are kept. Null, empty and blank texts have no perplexity and are
@@ -71,18 +74,21 @@ def judge_by_perplexity(
         .groupBy("language")
         .agg(
             F.percentile("level", quantile, F.col("count")).alias("level"),
+            F.percentile("level", 0.5, F.col("count")).alias("median"),
             F.sum("count").alias("n_trusted"),
         )
         .where(F.col("n_trusted") >= min_trusted)
-        .select("language", (margin * F.exp("level")).alias("threshold"))
+        .select("language", "median", (margin * F.exp("level")).alias("threshold"))
     )
-    is_too_odd = F.coalesce(F.col("perplexity") > F.col("threshold"), F.lit(False))
+    own_share = F.col("tokens") / (F.col("tokens") + SMOOTHING_WORDS)
+    smoothed = own_share * F.col("log_perplexity") + (1 - own_share) * F.col("median")
+    is_too_odd = F.coalesce(F.col("smoothed") > F.col("threshold"), F.lit(False))
     judged = (
         scored.join(F.broadcast(thresholds), "language", "left")
-        .withColumn("perplexity", F.exp("log_perplexity"))
+        .withColumns({"perplexity": F.exp("log_perplexity"), "smoothed": F.exp(smoothed)})
         .withColumn("kept", F.isnotnull("bytes") & ~is_too_odd)
     )
-    return with_carried(judged, "perplexity", "threshold", "kept")
+    return with_carried(judged, "perplexity", "smoothed", "threshold", "kept")
 
 
 def _number_of(lang: Column, languages: list[str]) -> Column:

@@ -88,7 +88,7 @@ _HARMLESS = (
         ["#" + "&" * 39, "#" + "&" * 31, "#" + "&" * 11, "#&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&"],
         ["", "commit ", "checksum: ", "sha=", 'id = "', "build "],
     ),
-    (["~~~~~~_v#", "^~~~~~20##", "~~~~#_~~~~~_~~", "IMG_####", "~~~~~-##"], ["", "name=", "see "]),
+    (["~~~~~~_v#", "^~~~~~20##", "~~~~#_~~~~_~~", "IMG_####", "~~~~~-##"], ["", "name=", "see "]),
     (["~~~~~ at ~~~~~~.com or the dot "], ["", "more ", "it is "]),
 )
 

@@ -87,7 +87,7 @@ def test_sharded_scores_match_the_plain_model(spark, monkeypatch):
     result = rows_of(kneser_ney.log_perplexities(keyed.repartition(3), models, 3000))
     plain = list(map(PlainModel, training))
     expected = [plain[model].log_perplexity(text) for model, text in cases]
-    assert [score for _, score in result] == pytest.approx(expected, abs=1e-4)
+    assert [score for _, score, _ in result] == pytest.approx(expected, abs=1e-4)
 
 
 def test_each_language_has_its_own_threshold_and_odd_rows_have_theirs(spark):
@@ -97,6 +97,7 @@ def test_each_language_has_its_own_threshold_and_odd_rows_have_theirs(spark):
     cases = [
         (prose(200), "en", True),
         (prose(201, 100_000), "en", True),
+        ("Unheard", "en", True),
         (prose(202, lang="de"), "de", True),
         (prose(202, lang="de"), "en", False),
         (prose(202, lang="de"), None, False),
