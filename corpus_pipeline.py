@@ -19,7 +19,8 @@ from tagtide.llm.perplexity import judge_by_perplexity
 from tagtide.llm.queries import longest_text, source_weights, token_digests, trusted_documents
 from tagtide.llm.rows import ROW_KEY, keyed, take
 from tagtide.llm.tables import DOCUMENTS
-from tagtide.operators.frames import staged
+from tagtide.operators.frames import scratch
+from tagtide.storage.folders import job_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, storing each one's result in the shared folder."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    docs, folder = DOCUMENTS.read(spark, sf_dir), job_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet((folder / name).path)
+        docs = spark.read.parquet((folder / name).path)
     return docs
 
 
