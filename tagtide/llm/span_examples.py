@@ -98,13 +98,14 @@ _FILLERS = "the of and to in a is that it for was with as on be by this from are
 
 def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
     """Sentences `(text, spans)`, of which half hold personal data and half look-alikes."""
+    finishes = {"other_card": _with_luhn_digit, "iban": _with_check_digits, None: _failing_luhn}
     draw, rows = random.Random(seed), []
     for number in range(count):
         kind, formats, lead_ins = (
             draw.choice(_PERSONAL) if number % 2 else (None, *draw.choice(_HARMLESS))
         )
         value = "".join(draw.choice(_ALPHABETS.get(sign, sign)) for sign in draw.choice(formats))
-        value = {"other_card": _with_luhn_digit, "iban": _with_check_digits}.get(kind, str)(value)
+        value = finishes.get(kind, str)(value)
         opening, closing = (" ".join(draw.sample(_FILLERS.split(), 5)) for _ in range(2))
         before = f"{opening} {draw.choice(lead_ins)}"
         spans = [(kind, len(before), len(before) + len(value))] if kind else []
@@ -119,6 +120,11 @@ def _with_luhn_digit(number: str) -> str:
     return f"{number[:-1]}{-total % 10}"
 
 
+def _failing_luhn(value: str) -> str:
+    """A look-alike that passes the check by chance would be a card, and wrongly labelled."""
+    return f"{value[:-1]}{(int(value[-1]) + 1) % 10}" if value == _with_luhn_digit(value) else value
+
+
 def _with_check_digits(iban: str) -> str:
     turned = f"{iban[4:]}{iban[:2]}00".replace(" ", "")
     rest = int("".join(str(int(sign, 36)) for sign in turned)) % 97
