@@ -35,6 +35,7 @@ class Feed:
         batch_bytes: The most that one micro-batch reads; None for `BATCH_BYTES_PER_CORE`.
         is_complete: Whether no more rows will come, so that a job can close its last windows.
         ends_at: The last arrival of a complete feed, unless it is empty.
+        n_rows: The rows of a complete feed, if they were counted.
         is_stamped: Whether `received_at` is taken from the wall clock as the rows are read.
         patience_seconds: How long a feed with its own times may be silent before boards move on by
             the wall clock, from its latest arrival. With None, they wait for the next row.
@@ -49,6 +50,7 @@ class Feed:
     batch_bytes: int | None = None
     is_complete: bool = False
     ends_at: datetime | None = None
+    n_rows: int | None = None
     is_stamped: bool = False
     patience_seconds: int | None = None
     decode: Callable[[DataFrame], DataFrame] | None = None
@@ -121,13 +123,18 @@ def replay(
         feed.stored(spark)
         .where(F.isnotnull("received_at"))
         .groupBy(written_at, "_metadata.file_path", "_metadata.file_size")
-        .agg(F.min("received_at").alias("oldest"), F.max("received_at").alias("newest"))
+        .agg(
+            F.min("received_at").alias("oldest"),
+            F.max("received_at").alias("newest"),
+            F.count("*").alias("n_rows"),
+        )
         .collect()
     )
     without_rows = Folder(spark, path).size() - sum(file.file_size for file in files)
     return replace(
         feed,
         ends_at=max((file.newest for file in files), default=None),
+        n_rows=sum(file.n_rows for file in files),
         disorder_seconds=_disorder_seconds(sorted(files), feed.budget(spark) - without_rows),
     )
 

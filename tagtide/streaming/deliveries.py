@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,7 +106,8 @@ class FirstDeliveryJob(SlideJob):
         publishers: Sequence[Publisher],
         spec: BoardSpec = DEFAULT_SPEC,
     ) -> None:
-        super().__init__(feed, folder, publishers, spec)
+        # Rows reach `process` merged and delayed, so their number doesn't tell the feed's end.
+        super().__init__(replace(feed, n_rows=None), folder, publishers, spec)
         self.seen = SeenPosts(folder)
 
     def plan(self) -> DataFrame:

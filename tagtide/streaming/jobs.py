@@ -223,9 +223,11 @@ class PaneJob(StreamJob):
     def finish(self) -> None:
         # Heartbeats must not overtake files that still wait for their micro-batch.
         self.catch_up()
-        if self.feed.ends_at is None or self.should_stop():
-            return
-        end = self.closing_time(self.feed.ends_at)
+        if self.feed.ends_at and not self.should_stop():
+            self.run_on_until(self.closing_time(self.feed.ends_at))
+
+    def run_on_until(self, end: datetime) -> None:
+        """Let time pass through the pane end `end`, once the feed has been read."""
         # The first heartbeat opens the last pane, and the second moves the watermark past it.
         times = (end - self.spec.slide, end + timedelta(seconds=self.feed.disorder_seconds))
         beats = [{"received_at": time} for time in times]

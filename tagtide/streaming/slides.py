@@ -122,6 +122,7 @@ class Progress:
 
     Attributes:
         n_posts: The rows that the batch counted.
+        n_read: The rows of all batches so far.
         latest: The latest arrival so far.
         heard_at: When, by the wall clock, the feed last had a row. Kept only if it has a patience.
         clock: The pane end before which no more arrivals are awaited.
@@ -130,6 +131,7 @@ class Progress:
     """
 
     n_posts: int = 0
+    n_read: int = 0
     counted: Sequence[_Counted] = ()
     latest: datetime | None = None
     heard_at: datetime | None = None
@@ -138,10 +140,11 @@ class Progress:
     next_end: datetime | None = None
 
     @classmethod
-    def from_note(cls, n_posts: int = 0, counted: Sequence = (), **times: str | None) -> Progress:
+    def from_note(cls, n_posts: int, n_read: int, counted: list, **times: str | None) -> Progress:
         parse = datetime.fromisoformat
+        parsed = {name: time and parse(time) for name, time in times.items()}
         counted = [_Counted(batch_id, *map(parse, span)) for batch_id, *span in counted]
-        return cls(n_posts, counted, **{name: time and parse(time) for name, time in times.items()})
+        return cls(n_posts, n_read, counted, **parsed)
 
 
 class SlideJob(PaneJob):
@@ -164,6 +167,18 @@ class SlideJob(PaneJob):
         self.publishers = publishers
         self.drained = drained
         self._counts = Carryover(folder / "pane_counts", PANE_COUNTS)
+        self._closes_after_rows: int | None = None
+        self._clock: datetime | None = None
+
+    def finish(self) -> None:
+        # The batch that reads the last row can close all windows, unless heartbeats blur the count.
+        if not self._heartbeats().names():
+            self._closes_after_rows = self.feed.n_rows
+        super().finish()
+
+    def run_on_until(self, end: datetime) -> None:
+        if self._clock != end:
+            super().run_on_until(end)
 
     def plan(self) -> DataFrame:
         posts = self.dated(self.with_heartbeats())
@@ -198,7 +213,8 @@ class SlideJob(PaneJob):
         )
 
     def progress_before(self, batch_id: int) -> Progress:
-        return Progress.from_note(**self._counts.note_for(batch_id) or {})
+        note = self._counts.note_for(batch_id)
+        return Progress.from_note(**note) if note else Progress()
 
     def missed_posts(self) -> BatchTable:
         return BatchTable(self.folder / "missed_posts", MISSED_POSTS)
@@ -238,10 +254,12 @@ class SlideJob(PaneJob):
             self.dropped_as_late += found.n_missed
         progress = self._publish(self._advanced(before, found, batch_id), batch_id)
         self._counts.save_note(asdict(progress), batch_id)
+        self._clock = progress.clock
 
     def _advanced(self, progress: Progress, found: Row, batch_id: int) -> Progress:
         """Move the clock by the batch's rows or, in a long silence, by the time that has passed."""
-        progress = replace(progress, n_posts=found.n_posts)
+        n_read = progress.n_read + found.n_posts + (found.n_missed or 0)
+        progress = replace(progress, n_posts=found.n_posts, n_read=n_read)
         if found.n_posts:
             progress = replace(
                 progress,
@@ -252,7 +270,9 @@ class SlideJob(PaneJob):
         if progress.latest is None:
             return progress
         now = progress.latest - timedelta(seconds=self.feed.disorder_seconds)
-        if found.ticked_at:
+        if n_read == self._closes_after_rows:
+            now = self.closing_time(self.feed.ends_at)
+        elif found.ticked_at:
             progress = replace(progress, heard_at=progress.heard_at or found.ticked_at)
             given_up_at = progress.heard_at + timedelta(seconds=self.feed.patience_seconds)
             if found.ticked_at > given_up_at:

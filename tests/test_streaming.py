@@ -90,7 +90,7 @@ def test_one_reading_serves_tables_messages_reports_and_alerts(spark, pieces, fo
         }
 
     feed = file_by_file(spark, pieces)
-    run_with_a_crash(lambda: SlideJob(feed, folder, [*outputs().values(), LogOutlet(folder)]), 3)
+    run_with_a_crash(lambda: SlideJob(feed, folder, [*outputs().values(), LogOutlet(folder)]))
     for name, publisher in outputs().items():
         assert_matches_statement(publisher.read(), name, pieces)
 
@@ -120,6 +120,8 @@ def test_the_dashboard_and_cold_restarts_carry_on_after_a_crash(spark, pieces, f
         }
 
     feed = file_by_file(spark, pieces)
+    # Without its number of rows, the feed is closed by heartbeats, in a fourth batch.
+    feed = replace(feed, n_rows=None)
     run_with_a_crash(
         lambda: SlideJob(feed, folder, list(outputs().values()), drained=False), crash_in=3
     )
@@ -151,7 +153,8 @@ def test_an_idle_job_stops_for_good(spark, pieces, folder):
 )
 def test_corrected_boards_carry_on_after_a_crash(spark, pieces, folder, name, kind, publisher):
     feed = file_by_file(spark, pieces)
-    run_with_a_crash(lambda: kind(feed, folder, [publisher(folder)]), crash_in=3)
+    crash_in = 2 if kind is EventTimeJob else 3
+    run_with_a_crash(lambda: kind(feed, folder, [publisher(folder)]), crash_in)
     assert_matches_statement(publisher(folder).read(), name, pieces)
 
 
