@@ -57,6 +57,8 @@ JOBS = {
 
 RAW_FORMATS = ("text", "kafka")
 
+IDLE_PATIENCE_SECONDS = 60
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -78,6 +80,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _live(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.until_idle and arguments.patience is None:
+        arguments.patience = IDLE_PATIENCE_SECONDS
     spec = BoardSpec(arguments.window, arguments.slide, arguments.size)
     folder = Folder(spark, arguments.output).create()
     outputs: list[Publisher] = [OUTPUTS[name](folder) for name in arguments.publish]
@@ -194,8 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument(
         "--patience",
         type=int,
-        default=60,
-        help="seconds of silence after which boards move on by the clock",
+        help="seconds of silence after which boards move on by the clock; by default they wait, "
+        f"or with --until-idle for {IDLE_PATIENCE_SECONDS} seconds",
     )
     live.add_argument("--raw", action="store_true", help="the rows are feed lines, not posts")
     live.add_argument("--until-idle", action="store_true", help="stop after four blank boards")

@@ -115,7 +115,7 @@ def replay(
     """Stored files as a complete feed, of which a job loses no row and closes every window.
 
     One pass over the arrival times finds the last of them, and how far the files overlap in time.
-    It gives the driver a row per file, much as Spark's own list of the files does.
+    It collects a row per file, much as Spark's own list of the files does.
     """
     feed = Feed(path, table, source_format, batch_bytes=batch_bytes, is_complete=True)
     written_at = F.unix_millis("_metadata.file_modification_time").alias("written_at")
