@@ -36,7 +36,7 @@ def train_span_model(
 ) -> SpanModel:
     """Learn from texts `(text, spans)` whose spans `(kind, start, end)` mark all personal data.
 
-    A sample of at most `max_candidates` labelled candidates is fitted on the driver. Those of a
+    A sample of at most `max_candidates` labelled candidates is collected and fitted. Those of a
     third of the texts are held out, to calibrate the trees and to find for each kind the lowest
     threshold that has the `precision`. Raises `ValueError` if there is nothing to learn from.
     """

@@ -101,7 +101,7 @@ _CUES = {
     "phone": "phone|tel|call|mobile|cell|fax|text|ring",
     "identity": "ssn|social|security|tax|passport|insurance",
     "secret": "password|passwd|pwd|token|secret|key|bearer|auth",
-    "reference": "order|invoice|isbn|commit|sha|checksum|version|serial|part|ticket|ref|build|id",
+    "harmless": "order|invoice|isbn|commit|sha|checksum|version|serial|part|ticket|ref|build|id",
 }
 
 # The features of a candidate `span`. Those from its format come first, then those from its context.

@@ -67,7 +67,7 @@ _PERSONAL = (
     ),
     (
         "secret",
-        ["#" + "&" * 17, "#" + "&" * 31, "#" + "&" * 39, "?" * 23 + "#", "^~~~~~####", "????#?????"],
+        [*("#" + "&" * n for n in (17, 31, 39)), "?" * 23 + "#", "^~~~~~####", "????#?????"],
         ["password=", "password: ", 'token = "', "api_key=", "Bearer ", "secret: ", "pwd is "],
     ),
 )
