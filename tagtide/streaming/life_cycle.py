@@ -51,6 +51,8 @@ class UntilIdle(Publisher):
         self._stops = Ledger(folder / "stopped_at")
 
     def publish(self, slides: Slides) -> None:
+        if self.is_finished():
+            return
         blanks = self._idle_blanks(slides)
         stop_at = stop_point(blanks, slides.spec)
         recorded = slides.through(stop_at) if stop_at else slides
@@ -81,7 +83,7 @@ class UntilIdle(Publisher):
     def _idle_blanks(self, slides: Slides) -> list[datetime]:
         """The first blanks that count towards being idle, of these slides and earlier ones."""
         since = datetime.min
-        if self.only_in_silence and not self.is_finished():
+        if self.only_in_silence:
             since = slides.spec.first_window_of(slides.latest_arrival)
         counting = replace(slides.timeline, first_end=max(since, slides.timeline.first_end))
         found = {*self._blanks.times(), *(first_blanks(slides.panes, counting) if counting else ())}

@@ -4,7 +4,7 @@ import json
 import signal
 from collections import Counter
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -302,20 +302,25 @@ def test_the_wall_clock_keeps_publishing_in_silence_until_idle(spark, tmp_path):
 
 def test_a_restarted_wall_clock_loses_no_post_and_runs_ahead_of_nothing(spark, tmp_path, folder):
     class Timed(publishers.GlobalBoards):
+        has_seen_all = False
+
         def publish(self, slides):
-            assert slides.timeline.last_end <= utc_now()
+            assert slides.timeline.last_end <= utc_now() < deadline
             super().publish(slides)
+            self.has_seen_all = self.read().where("tag = '#after'").count() == 3
+
+        def is_finished(self):
+            return self.has_seen_all
 
-    texts = iter(["#before", "#after"])
+    texts, deadline = iter(["#before", "#after"]), utc_now() + timedelta(minutes=3)
 
     def make_job():
-        feed = Feed(POSTS.path(write_table(tmp_path, POSTS, [post(0, next(texts))])))
-        publisher = UntilIdle(folder, [Timed(folder)])
-        return SlideJob(replace(feed, is_stamped=True), folder, [publisher], BoardSpec(8, 1))
+        path = POSTS.path(write_table(tmp_path, POSTS, [post(0, next(texts))]))
+        return SlideJob(Feed(path, is_stamped=True), folder, [Timed(folder)], BoardSpec(3, 1))
 
     run_with_a_crash(make_job, crash_in=0)
     boards = Timed(folder).read()
-    assert rows_of(boards.groupBy("tag").sum("cnt")) == [("#after", 8), ("#before", 8)]
+    assert rows_of(boards.groupBy("tag").sum("cnt")) == [("#after", 3), ("#before", 3)]
 
 
 def test_a_silent_feed_runs_empty_and_stops_but_an_earlier_gap_does_not(spark, tmp_path, folder):
