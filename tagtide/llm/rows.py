@@ -29,7 +29,7 @@ def with_carried(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Bring a table that should be small to the driver. Raises `ValueError` if it isn't."""
+    """Collect a table that should be small. Raises `ValueError` if it isn't."""
     found = rows.limit(limit + 1).collect()
     if len(found) > limit:
         raise ValueError(f"there are more than {limit} {what}")
@@ -47,12 +47,13 @@ def take(docs: DataFrame, decisions: DataFrame, times: str) -> DataFrame:
     That is a number or a boolean. Equal rows are merged before the texts' only shuffle, so no key
     is hot, and their decisions add up.
     """
-    key = F.struct(*ROW_KEY).alias("key")
-    columns = [name for name in docs.columns if name != "row_hash"]
-    wanted = decisions.groupBy(key).agg(F.sum(F.col(times).cast("long")).alias("times"))
-    distinct = docs.groupBy(key).agg(F.first(F.struct(*columns)).alias("row"))
+    # The hash tells a null id from 0, so the join needn't.
+    key = [F.zeroifnull("doc_id").alias("id"), "row_hash"]
+    row = F.struct(*(name for name in docs.columns if name != "row_hash")).alias("row")
+    wanted = decisions.groupBy(*key).agg(F.sum(F.col(times).cast("long")).alias("times"))
+    distinct = docs.select(*key, row).groupBy("id", "row_hash").agg(F.first("row").alias("row"))
     return (
-        distinct.join(staged(wanted.where("times > 0")), "key")
+        distinct.join(staged(wanted.where("times > 0")), ["id", "row_hash"])
         .select("row", F.explode(F.sequence(F.lit(1), "times")))
         .select("row.*")
     )

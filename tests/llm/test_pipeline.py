@@ -4,10 +4,12 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tagtide.llm.rows import keyed, take
 from tagtide.llm.tables import DOCUMENTS, LABELS
 from tagtide.operators.frames import staged
+from tagtide.session import setting
 from tests.helpers import rows_of, write_table
-from tests.llm.corpus import CLASHING_NAMES, document, documents, prose, with_word_changed
+from tests.llm.corpus import CLASHING_NAMES, document, documents, plan_of, prose, with_word_changed
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
@@ -38,6 +40,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         assert digest == sha256(prose(doc_id).encode()).hexdigest()
 
 
+def test_applying_decisions_shuffles_the_texts_once(spark, sample_dir):
+    docs = keyed(DOCUMENTS.read(spark, sample_dir))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(take(docs, docs.withColumn("kept", F.lit(True)), "kept"))
+    assert plan.count("Exchange") == 2, "one for the texts and one for the decisions"
+
+
 def test_empty_tables_give_an_empty_corpus(spark, tmp_path):
     write_table(tmp_path, LABELS, [])
     result = corpus_pipeline.run(spark, write_table(tmp_path, DOCUMENTS, []))
