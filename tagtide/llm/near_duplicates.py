@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -31,13 +32,14 @@ from tagtide.llm.blocks import (
     scramble,
 )
 from tagtide.llm.rows import carried, or_empty, with_carried
-from tagtide.operators.frames import spread, staged
+from tagtide.operators.frames import shuffle_tasks, spread, staged
 from tagtide.operators.graphs import connected_components
 from tagtide.operators.joins import adaptive_join, hot_keys, salted_join
 
 # A side of a tile holds about this many n-grams. Each text counts as `_MIN_LOAD` at least.
 TILE_NGRAMS = 500_000
 _MIN_LOAD = 1_000
+_MIN_PART_TEXTS = 100
 _MATRIX_COLUMNS = 4_096
 _ALONE = -1
 
@@ -160,8 +162,11 @@ def _neighbourhoods(nodes: DataFrame, banding: Banding) -> DataFrame:
 
 def _tiles(members: DataFrame, texts: DataFrame, tile_ngrams: int) -> DataFrame:
     """Divide each neighbourhood into parts, and send a text to every tile of two parts it is in."""
-    load = F.sum(F.greatest("size", F.lit(_MIN_LOAD)))
-    parts = F.least(F.ceil(load / tile_ngrams), F.count("*"))
+    to_fit = F.ceil(F.sum(F.greatest("size", F.lit(_MIN_LOAD))) / tile_ngrams)
+    # So many parts make a tile for every task, which is worth it even where fewer would fit.
+    to_share = F.lit(math.isqrt(2 * shuffle_tasks(members.sparkSession)))
+    to_share = F.least(to_share, F.ceil(F.count("*") / _MIN_PART_TEXTS))
+    parts = F.least(F.greatest(to_fit, to_share), F.count("*"))
     large = staged(members.groupBy("leader").agg(parts.alias("parts")).where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
     return (
