@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
@@ -44,10 +44,23 @@ def staged(rows: DataFrame) -> DataFrame:
     Its readers can skip columns, and the optimizer sees its true size. A checkpoint keeps the
     estimate of the plan it came from, which is squared by every self-join of a loop.
     """
-    spark = rows.sparkSession
-    path = ((_scratch.get() or job_folder(spark, "staged")) / uuid.uuid4().hex).path
+    return _stored(rows, _staging_path(rows.sparkSession))
+
+
+def staged_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that `compute` returns, and delete whatever it staged on the way to them."""
+    path = _staging_path(spark)
+    with scratch(spark):
+        return _stored(compute(), path)
+
+
+def _staging_path(spark: SparkSession) -> str:
+    return ((_scratch.get() or job_folder(spark, "staged")) / uuid.uuid4().hex).path
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
