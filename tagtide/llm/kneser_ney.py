@@ -1,18 +1,18 @@
 """Word trigram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Many models, such as one per language, are trained and applied together. Only figures about single
-words are given to every task. The bigram and trigram counts stay in shards, and a text is scored by
-sending its trigrams to those shards and adding up what comes back.
+Many models, such as one per language, are trained and applied together. They keep every word, pair
+and trigram that they have seen. All of those stay in shards, and a text is scored by sending its
+words and trigrams to the shards and adding up what comes back.
 
-One visit to one shard is enough for a word, because
+No answer has to wait for another, because the recursion is a product:
 
-    P(w | u v) = backoff(u v) * (ratio(u v w) + P(w | v))
+    P(w | u v) = P(w) * backoff(v) * gain(v w) * backoff(u v) * gain(u v w)
+    gain(v w) = P(w | v) / (backoff(v) * P(w))
+    gain(u v w) = 1 + ratio(u v w) / P(w | v)
 
-where the ratio is the trigram's discounted count over all that is discounted after `u v`. The shard
-of the pair `v w` has the ratio and the counts for P(w | v). It also has backoff(v w), which it
-charges in advance for the next word of the text.
-
-A key is four 16-bit numbers: a model and three words. Its first three choose the shard.
+The ratio is the trigram's discounted count over all that is discounted after `u v`. Gains and
+backoffs are 1 for what was never seen. The shard of a word answers with its probability, and that
+of a pair `v w` with both gains. Each adds its own backoff, in advance for the next word.
 """
 
 from __future__ import annotations
@@ -21,132 +21,78 @@ import math
 import random
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import shards
-from tagtide.llm.blocks import (
-    Batches,
-    Words,
-    blocks,
-    hash_strings,
-    positions,
-    ranges,
-    run_starts,
-    scramble,
-)
-from tagtide.llm.shards import Columns
-from tagtide.operators.frames import staged, union_all
+from tagtide.llm.blocks import Batches, blocks, run_starts
+from tagtide.llm.shards import Columns, Sums, hash_entries, merge_equal, shard_of
+from tagtide.llm.word_numbers import BOUNDARY, UNKNOWN, Numbering, number_words
+from tagtide.operators.frames import staged, staged_alone, union_all
+from tagtide.operators.joins import join_for
 from tagtide.session import setting
 
-BOUNDARY, RARE, _FIRST_WORD = 0, 1, 2
-# A word is told apart from other rare words if it is used twice, and makes up one in so many of its
-# model's words and of all models' words. So these also bound the vocabularies.
-MODEL_WORDS, ALL_WORDS = 65_000, 1_000_000
-
-# Texts visit a third of the shards at a time, which divides the peak of shuffle files by three.
-WAVES = 3
-_MIN_SHARDS = 8 * WAVES
-_TRAINED_WORDS_PER_SHARD = 8_000_000
+# Texts visit a quarter of the shards at a time, which divides the peak of shuffle files by four.
+WAVES = 4
+_MIN_SHARDS = 6 * WAVES
+_TRAINED_WORDS_PER_SHARD = 2_000_000
 _SCORED_WORDS_PER_TASK = 32_000_000
 _BLOCK_BYTES = 4 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# In the place of a key's last word, this marks the entry that holds a pair's log backoff.
-_BACKOFF = 0xFFFF
+# An entry of a shard. Its value is a trigram's ratio, unless `u` is one of the markers below.
+_ENTRY = {"model": "i4", "u": "u8", "v": "u8", "w": "u8", "count": "i8", "value": "f4"}
+# The value is the log of a factor of the pair `v w`, or is P(w | v). A lone word has no `v`.
+_FACTOR, _CHANCE, _NO_WORD = UNKNOWN + 1, UNKNOWN + 2, UNKNOWN + 3
+
 # Discounts need to know how many n-grams have each count up to 4. Higher counts share a class.
 _COUNT_CLASSES = 6
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The words of each model, numbered by falling frequency.
-
-    Vectors with a figure for each word have that of word i of model m at `offsets[m] + i`.
-    """
-
-    hashes: list[np.ndarray]
-    numbers: list[np.ndarray]
-    offsets: np.ndarray
-    rare_types: np.ndarray
-
-    def trigrams(self, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """`(row, model, u, v, w)` for every word and for the end of every text of a block."""
-        models, found = block["model"].to_numpy(), []
-        for model in np.unique(models):
-            rows = np.flatnonzero(models == model)
-            words = Words.of_texts(block["text"].take(rows))
-            counts = words.counts()
-            starts = np.cumsum(counts + 2) - counts
-            line = np.full(counts.sum() + 2 * len(rows) + 1, BOUNDARY, np.uint16)
-            line[ranges(starts, counts)] = self._number(model, words)
-            at = ranges(starts, counts + 1)
-            found.append((np.repeat(rows, counts + 1), line[at - 2], line[at - 1], line[at]))
-        row, u, v, w = map(np.concatenate, zip(*found))
-        return row, models[row], u, v, w
-
-    def _number(self, model: int, words: Words) -> np.ndarray:
-        places = positions(self.hashes[model], hash_strings(words.dictionary))
-        numbers = np.append(self.numbers[model], RARE)[places][words.codes]
-        # Trigrams can't tell a double from an endless stutter, so a third in a row counts as rare.
-        again = (words.codes[1:] == words.codes[:-1]) & (words.owners[1:] == words.owners[:-1])
-        numbers[2:][again[1:] & again[:-1]] = RARE
-        return numbers
-
-
-@dataclass(frozen=True)
-class LowerOrders:
-    """What P(w | v) needs besides the count of the pair."""
-
-    offsets: np.ndarray
-    discounts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    unigrams: np.ndarray
-
-    def probability(
-        self, model: np.ndarray, v: np.ndarray, w: np.ndarray, count: np.ndarray
-    ) -> np.ndarray:
-        v, w = self.offsets[model] + v, self.offsets[model] + w
-        discounted = count - self.discounts[model, np.minimum(count, 3)]
-        return discounted / self.totals[v] + self.backoffs[v] * self.unigrams[w]
-
-
 @dataclass(frozen=True)
 class TrigramModels:
-    """`table` has one piece per shard: sorted keys `(model, v, w, u)`, counts, and ratios.
+    """`table` has the pieces of all shards, and `shares` each shard's part of the trained words.
 
-    `shares` says what part of the trained words falls to each shard.
+    `unknown` is each model's probability of a word that it has never seen.
     """
 
-    lexicon: Lexicon
-    lower_orders: LowerOrders
+    numbering: Numbering
     table: DataFrame
     shares: np.ndarray
+    unknown: np.ndarray
 
 
 def train(texts: DataFrame, n_models: int) -> TrigramModels:
     """Count every word of the texts `(model, text)`, whose models are numbered from 0."""
-    with setting(texts.sparkSession, _DROP_SHUFFLE_FILES, "true"):
-        lexicon, n_words = _lexicon(texts, n_models)
+    spark = texts.sparkSession
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        numbering, n_words = number_words(texts, n_models)
         n_shards = max(_MIN_SHARDS, math.ceil(n_words / _TRAINED_WORDS_PER_SHARD))
-        table = _by_last_pair(_count_by_context(texts, lexicon, n_shards), n_models, n_shards)
+        trigrams = staged_alone(
+            spark,
+            lambda: _by_last_pair(_by_context(texts, numbering, n_shards), n_models, n_shards),
+        )
         loads = shards.tally(
-            table, lambda shard, _, counts, __: np.bincount([shard], [counts.sum()]), n_shards
+            trigrams, lambda shard, *entries: np.bincount([shard], [entries[4].sum()]), n_shards
         )
-        lower_orders = _lower_orders(table, lexicon.offsets)
-    return TrigramModels(lexicon, lower_orders, table, loads / max(loads.sum(), 1))
+        pairs = _discounted(staged(_pair_counts(trigrams)), n_models)
+        words, unknown = _word_figures(pairs, n_models)
+        lower_orders = staged(_lower_orders(pairs, words, unknown, n_shards))
+    shares = loads / max(loads.sum(), 1)
+    return TrigramModels(numbering, trigrams.union(lower_orders), shares, unknown)
 
 
 def log_perplexities(texts: DataFrame, models: TrigramModels, n_words: float) -> DataFrame:
     """`(key, log_perplexity, tokens)` for texts `(key, model, text)`. Their end is a token too.
 
+    Trigrams can't tell a double from an endless stutter, so a third in a row counts as unknown.
     Rows with the same key are pooled. `n_words` is a rough total, by which tasks are sized.
     """
     with setting(texts.sparkSession, _DROP_SHUFFLE_FILES, "true"):
@@ -167,62 +113,13 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.pad(np.where(is_sound, found, _FALLBACK_DISCOUNTS), ((0, 0), (1, 0)))
 
 
-def _key(*fields: np.ndarray) -> np.ndarray:
-    return np.stack(fields[::-1], axis=1, dtype="<u2", casting="unsafe").view("<u8").ravel()
-
-
-def _fields(keys: np.ndarray) -> np.ndarray:
-    return keys.view("<u2").reshape(-1, 4).T[::-1]
-
-
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return (scramble(keys >> 16) >> 32).astype(np.uint32) % n_shards
-
-
-def _count_classes(groups: np.ndarray, counts: np.ndarray, n_groups: int) -> np.ndarray:
-    slots = groups.astype(np.int64) * _COUNT_CLASSES + np.minimum(counts, _COUNT_CLASSES - 1)
-    return np.bincount(slots, minlength=n_groups * _COUNT_CLASSES).reshape(-1, _COUNT_CLASSES)
-
-
-def _lexicon(texts: DataFrame, n_models: int) -> tuple[Lexicon, int]:
-    def count_words(batches: Batches) -> Batches:
-        for block in blocks(batches, 4 * _BLOCK_BYTES):
-            for model in block["model"].unique():
-                words = Words.of_texts(block["text"].filter(pc.equal(block["model"], model)))
-                hashes = hash_strings(words.dictionary).view(np.int64)
-                columns = [pa.repeat(model, len(hashes)), hashes, np.bincount(words.codes)]
-                yield pa.record_batch(columns, ["model", "hash", "uses"])
-
-    counts = staged(
-        texts.mapInArrow(count_words, "model int, hash bigint, uses bigint")
-        .groupBy("model", "hash")
-        .agg(F.sum("uses").alias("uses"))
-    )
-    uses, types = np.zeros((2, n_models), np.int64)
-    for model, *figures in counts.groupBy("model").agg(F.sum("uses"), F.count("*")).collect():
-        uses[model], types[model] = figures
-    least = np.maximum(uses / MODEL_WORDS, max(2, uses.sum() / ALL_WORDS))
-    known = counts.where(F.col("uses") >= F.lit(least.tolist())[F.col("model")]).toArrow()
-    known = known.sort_by([("model", "ascending"), ("uses", "descending"), ("hash", "ascending")])
-
-    sizes = np.bincount(known["model"].to_numpy(), minlength=n_models)
-    ranked = np.split(known["hash"].to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
-    lexicon = Lexicon(
-        hashes=[np.sort(hashes) for hashes in ranked],
-        numbers=[(np.argsort(hashes) + _FIRST_WORD).astype(np.uint16) for hashes in ranked],
-        offsets=np.cumsum([0, *(sizes + _FIRST_WORD)]),
-        rare_types=types - sizes + 1,
-    )
-    return lexicon, int(uses.sum())
-
-
-def _count_by_context(texts: DataFrame, lexicon: Lexicon, n_shards: int) -> DataFrame:
-    """One piece per shard, with sorted keys `(model, u, v, w)` and their counts."""
+def _by_context(texts: DataFrame, numbering: Numbering, n_shards: int) -> DataFrame:
+    """The trigrams `(model, u, v, w, count)`, in one piece for each shard of their `u v`."""
 
     def count(batches: Batches) -> Batches:
         for block in blocks(batches, _BLOCK_BYTES):
-            keys, counts = np.unique(_key(*lexicon.trigrams(block)[1:]), return_counts=True)
-            yield shards.as_batch(shards.deal(_shard_of(keys, n_shards), keys, counts))
+            counted = shards.compressible(merge_equal(numbering.trigrams(block)[1:]))
+            yield shards.as_batch(shards.deal(shard_of(counted[:3], n_shards), *counted))
 
     # Rebalancing splits the shard of a very common pair. The second step joins its parts.
     pieces = texts.mapInArrow(count, shards.PIECES).hint("rebalance", "shard")
@@ -232,101 +129,134 @@ def _count_by_context(texts: DataFrame, lexicon: Lexicon, n_shards: int) -> Data
 
 def _merge_counts(shard: int, pieces: Iterator[Columns]) -> Iterable[tuple[int, Columns]]:
     def merged(waiting: list[Columns]) -> Columns:
-        keys, counts = shards.sorted_entries(waiting)
-        starts = run_starts(keys)
-        return [keys[starts], np.add.reduceat(counts, starts)]
+        *trigrams, counts = shards.stacked(waiting)
+        return merge_equal(trigrams, counts)
 
     waiting, fresh = [], 0
     for piece in pieces:
         waiting.append(piece)
         fresh += len(piece[0])
-        if fresh > _TRAINED_WORDS_PER_SHARD // 4:
+        if fresh > _TRAINED_WORDS_PER_SHARD:
             waiting, fresh = [merged(waiting)], 0
-    return [(shard, merged(waiting))]
+    return [(shard, shards.compressible(merged(waiting)))]
 
 
 def _by_last_pair(counted: DataFrame, n_models: int, n_shards: int) -> DataFrame:
-    """Discount the trigrams, and move each to the shard of its last two words."""
-    classes = shards.tally(
-        counted,
-        lambda _, keys, counts: _count_classes(_fields(keys)[0], counts, n_models),
-        n_models * _COUNT_CLASSES,
-    )
+    """The entries of trigrams and of the pairs' backoffs, in one piece for each shard."""
+
+    def count_classes(_: int, model: np.ndarray, *others: np.ndarray) -> np.ndarray:
+        return np.bincount(model * _COUNT_CLASSES + np.minimum(others[-1], _COUNT_CLASSES - 1))
+
+    classes = shards.tally(counted, count_classes, n_models * _COUNT_CLASSES)
     discount = discounts(classes.reshape(n_models, -1))
 
     def weigh(_: int, pieces: Iterator[Columns]) -> Iterator[tuple[int, Columns]]:
-        keys, counts = next(pieces)
-        model, _, v, _ = _fields(keys)
+        model, u, v, w, counts = next(pieces)
         taken = discount[model, np.minimum(counts, 3)]
-        starts = run_starts(keys >> 16)
-        freed = np.add.reduceat(taken, starts)
+        _, firsts, context = np.unique(hash_entries([model, u, v]), True, True)
+        freed = np.bincount(context, taken)
         # A text's first word has only the boundary before it, so the bigrams alone predict it.
         has_context = v != BOUNDARY
-        followers = np.diff(starts, append=len(keys))
-        ratios = has_context * (counts - taken) / np.repeat(freed, followers)
-        yield from shards.deal(*_last_pair_first(keys, counts, ratios, n_shards))
+        ratios = has_context * (counts - taken) / freed[context]
+        yield from _deal_entries([model, u, v, w, counts, ratios], n_shards)
+        backoffs = has_context[firsts] * np.log(freed / np.bincount(context, counts))
+        entries = [model[firsts], _FACTOR, u[firsts], v[firsts], 0, backoffs]
+        yield from _deal_entries(entries, n_shards)
 
-        backoffs = np.log(freed / np.add.reduceat(counts, starts))[has_context[starts]]
-        marks = keys[starts][has_context[starts]] | _BACKOFF
-        no_counts = np.zeros(len(marks), np.int64)
-        yield from shards.deal(_shard_of(marks, n_shards), marks, no_counts, np.float32(backoffs))
+    def gather(shard: int, pieces: Iterator[Columns]) -> Iterable[tuple[int, Columns]]:
+        return [(shard, shards.compressible(shards.stacked(pieces), by=(0, 2, 3, 1)))]
 
     moved = shards.map_shards(counted, weigh).repartitionById(n_shards, "shard")
-    return staged(shards.map_shards(moved, lambda at, parts: [(at, shards.sorted_entries(parts))]))
+    return shards.map_shards(moved, gather)
 
 
-def _last_pair_first(
-    keys: np.ndarray, counts: np.ndarray, ratios: np.ndarray, n_shards: int
-) -> tuple[np.ndarray, ...]:
-    model, u, v, w = _fields(keys)
-    turned, *values = shards.sorted_entries([[_key(model, v, w, u), counts, np.float32(ratios)]])
-    return _shard_of(turned, n_shards), turned, *values
+def _deal_entries(columns: list, n_shards: int) -> Iterator[tuple[int, Columns]]:
+    """Send entries to the shards of their `v w`. A column may be one value for all of them."""
+    typed = map(np.asarray, np.broadcast_arrays(*columns), _ENTRY.values())
+    model, _, v, w, _, _ = entries = list(typed)
+    return shards.deal(shard_of([model, v, w], n_shards), *entries)
 
 
-def _pair_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's pairs, each with the number of different words that it follows.
+def _pair_counts(trigrams: DataFrame) -> DataFrame:
+    """Every pair `(model, v, w)`, with the `count` of different words that it follows.
 
     A pair at the start of a text follows nothing, and keeps its plain count.
     """
-    starts = run_starts(keys >> 16)
-    adjusted = np.where(_fields(keys)[1] == BOUNDARY, counts, counts > 0)
-    return keys[starts] | _BACKOFF, np.add.reduceat(adjusted, starts)
-
-
-def _lower_orders(table: DataFrame, offsets: np.ndarray) -> LowerOrders:
-    n_words, sizes, firsts = offsets[-1], np.diff(offsets), offsets[:-1]
 
-    def word_figures(_: int, keys: np.ndarray, counts: np.ndarray, __: np.ndarray) -> np.ndarray:
-        pairs, adjusted = _pair_counts(keys, counts)
-        model, v, w, _ = _fields(pairs)
-        v, w = offsets[model] + v, offsets[model] + w
-        totals, precursors = np.bincount(v, adjusted, n_words), np.bincount(w, minlength=n_words)
-        return np.vstack([totals, precursors, _count_classes(v, adjusted, n_words).T])
-
-    figures = shards.tally(table, word_figures, n_words * (2 + _COUNT_CLASSES)).reshape(-1, n_words)
-    totals, precursors, followers = figures[0], figures[1], figures[2:].T
-    model = np.repeat(np.arange(len(sizes)), sizes)
+    def count(batches: Batches) -> Batches:
+        for _, (model, _, v, w, counts, _) in shards.unpacked(batches):
+            pairs = [model, v.view(np.int64), w.view(np.int64)]
+            adjusted = np.where(v == BOUNDARY, counts, counts > 0)
+            yield pa.record_batch(merge_equal(pairs, adjusted), ["model", "v", "w", "count"])
+
+    return trigrams.mapInArrow(count, "model int, v bigint, w bigint, count bigint")
+
+
+def _discounted(ngrams: DataFrame, n_models: int) -> DataFrame:
+    """Add the discount that is `taken` from the `count` of each of the n-grams of one order."""
+    classes = np.zeros((n_models, _COUNT_CLASSES), np.int64)
+    by_class = ngrams.groupBy("model", F.least("count", F.lit(_COUNT_CLASSES - 1))).count()
+    for model, count, members in by_class.collect():
+        classes[model, count] = members
+    table = F.lit(discounts(classes).tolist())
+    return ngrams.withColumn("taken", table[F.col("model")][F.least("count", F.lit(3))])
+
+
+def _word_figures(pairs: DataFrame, n_models: int) -> tuple[DataFrame, np.ndarray]:
+    """Every word as `(model, word, chance, total, backoff)`, and the chance of an unknown one."""
+    precursors = pairs.groupBy("model", F.col("w").alias("word")).count()
+    words = _discounted(staged(precursors), n_models)
+    # A model without any text knows only the end of a text and the unknown word.
+    all_pairs, unknown = np.ones(n_models), np.full(n_models, 0.5)
+    sums = words.groupBy("model").agg(F.sum("count"), F.sum("taken"), F.count("*"))
+    for model, total, freed, n_words in sums.collect():
+        all_pairs[model], unknown[model] = total, freed / total / (n_words + 1)
+
+    chance = (F.col("count") - F.col("taken")) / _of_model(all_pairs) + _of_model(unknown)
+    contexts = pairs.groupBy("model", F.col("v").alias("word")).agg(
+        F.sum("count").alias("total"), (F.sum("taken") / F.sum("count")).alias("backoff")
+    )
+    chances = words.select("model", "word", chance.alias("chance"))
+    return staged(chances.join(contexts, ["model", "word"])), unknown
+
+
+def _of_model(values: np.ndarray) -> Column:
+    return F.lit(values.tolist())[F.col("model")]
+
+
+def _lower_orders(
+    pairs: DataFrame, words: DataFrame, unknown: np.ndarray, n_shards: int
+) -> DataFrame:
+    """The pieces with the entries of words, and with the gains and chances of pairs."""
+    join = join_for(words)
+    firsts = words.select("model", F.col("word").alias("v"), "total", "backoff")
+    seconds = words.select("model", F.col("word").alias("w"), "chance")
+    joined = join(join(pairs, firsts, ["model", "v"], "inner"), seconds, ["model", "w"], "inner")
+    backed_off = F.col("backoff") * F.col("chance")
+    chance = (F.col("count") - F.col("taken")) / F.col("total") + backed_off
+    factors = joined.select("model", "v", "w", F.log(chance / backed_off), chance).union(
+        words.select(
+            "model", F.lit(_NO_WORD), "word", F.log(backed_off / _of_model(unknown)), "chance"
+        )
+    )
 
-    pair_discounts = discounts(np.add.reduceat(followers, firsts))
-    per_class = pair_discounts[:, np.minimum(np.arange(_COUNT_CLASSES), 3)]
-    freed = (followers * per_class[model]).sum(axis=1)
-    backoffs = np.where(totals > 0, freed / np.maximum(totals, 1), 1.0)
+    def deal(batches: Batches) -> Batches:
+        for model, v, w, factor, chance in shards.long_columns(batches):
+            for marker, values in ((_FACTOR, factor), (_CHANCE, chance)):
+                yield shards.as_batch(_deal_entries([model, marker, v, w, 0, values], n_shards))
 
-    word_discounts = discounts(_count_classes(model, precursors, len(sizes)))
-    all_pairs = np.maximum(np.add.reduceat(precursors, firsts), 1)[model]
-    own = (precursors - word_discounts[model, np.minimum(precursors, 3)]) / all_pairs
-    unigrams = own + ((1 - np.add.reduceat(own, firsts)) / sizes)[model]
-    return LowerOrders(offsets, pair_discounts, np.maximum(totals, 1), backoffs, unigrams)
+    return factors.toDF("model", "v", "w", "factor", "chance").mapInArrow(deal, shards.PIECES)
 
 
 def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -> DataFrame:
-    """Join the texts' trigrams with one wave of shards, giving sums for each text and shard.
+    """Join the texts' words and trigrams with one wave of shards, giving sums by text and shard.
 
     A shard is copied to as many tasks, its lanes, as its share of the words calls for.
     """
-    lexicon, lower_orders, n_shards = models.lexicon, models.lower_orders, len(models.shares)
+    numbering, unknown, n_shards = models.numbering, models.unknown, len(models.shares)
     in_wave = np.arange(n_shards) % WAVES == wave
-    lanes = in_wave * (1 + models.shares * n_words // _SCORED_WORDS_PER_TASK).astype(int)
+    expected = np.maximum(models.shares, 1 / n_shards) * n_words
+    lanes = in_wave * (1 + expected // _SCORED_WORDS_PER_TASK).astype(int)
     first_lanes = np.cumsum(lanes) - lanes
 
     def ask(batches: Batches) -> Batches:
@@ -335,22 +265,23 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
         for block in blocks(batches, _BLOCK_BYTES):
             yield shards.as_batch(
                 (first_lanes[shard] + turn % lanes[shard], columns)
-                for shard, columns in _requests(block, lexicon, in_wave)
+                for shard, columns in _requests(block, numbering, in_wave)
             )
 
     def answer(batches: Batches) -> Batches:
-        lane, shard = None, None
-        for at, columns in shards.unpacked(batches):
-            is_table = len(columns) == 3
-            if at != lane:
-                lane, shard = at, _Shard(*columns) if is_table else _Shard.empty()
-            if not is_table:
-                yield shard.answer(*columns, lower_orders, lexicon.rare_types)
+        for _, lane in groupby(shards.unpacked(batches), itemgetter(0)):
+            shard = _Shard([], unknown)
+            for width, pieces in groupby(map(itemgetter(1), lane), len):
+                if width == len(_ENTRY):
+                    shard = _Shard(pieces, unknown)
+                else:
+                    yield from (shard.answer(*request) for request in pieces)
 
     spark = texts.sparkSession
     owners = np.repeat(np.arange(n_shards, dtype=np.int32), lanes)
     copies = pa.table({"shard": owners, "lane": np.arange(len(owners), dtype=np.int32)})
     tables = models.table.join(F.broadcast(spark.createDataFrame(copies)), "shard")
+    # Entries have fewer columns than requests, so they come first.
     return (
         tables.select(F.col("lane").alias("shard"), "columns")
         .union(texts.mapInArrow(ask, shards.PIECES))
@@ -361,53 +292,43 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
 
 
 def _requests(
-    block: pa.RecordBatch, lexicon: Lexicon, in_wave: np.ndarray
+    block: pa.RecordBatch, numbering: Numbering, in_wave: np.ndarray
 ) -> Iterator[tuple[int, Columns]]:
-    """For each shard: the texts' keys, how many trigrams each asks for, those, and their counts."""
-    row, model, u, v, w = lexicon.trigrams(block)
-    wanted = in_wave[_shard_of(_key(model, v, w, u), len(in_wave))]
-    entries, counts = np.unique(_key(row, v, w, u)[wanted], return_counts=True)
-    row, v, w, u = _fields(entries)
-    keys, names = _key(block["model"].to_numpy()[row], v, w, u), block["key"].to_numpy()
-    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-    for shard, (rows, *asked) in shards.deal(_shard_of(keys, len(in_wave)), row, keys, counts):
+    """For each shard: the texts' keys, how much each asks for, and `(model, u, v, w, count)`."""
+    row, model, u, v, w = numbering.trigrams(block, mask_stutter=True)
+    n_shards, names = len(in_wave), block["key"].to_numpy()
+    # Every word asks twice: with the two words before it, and alone.
+    homes = [shard_of([model, before, w], n_shards) for before in (v, np.uint64(_NO_WORD))]
+    at, is_alone = np.nonzero(in_wave[np.stack(homes, axis=1)])
+    u, v = (np.where(is_alone, _NO_WORD, before[at]) for before in (u, v))
+    _, model, _, v, w, _ = asked = merge_equal([row[at], model[at], u, v, w[at]])
+    for shard, (rows, *entries) in shards.deal(shard_of([model, v, w], n_shards), *asked):
         starts = run_starts(rows)
-        yield shard, [names[rows[starts]], np.diff(starts, append=len(rows)), *asked]
+        yield shard, [names[rows[starts]], np.diff(starts, append=len(rows)), *entries]
 
 
 class _Shard:
-    """The counts of one shard. Each vector ends in a 0, which is found for what was never seen."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, values: np.ndarray) -> None:
-        self.keys, self.values = keys, np.append(values, np.float32(0))
-        self.pairs, pair_counts = _pair_counts(keys, counts)
-        self.pair_counts = np.append(pair_counts, 0)
-        self.log_backoffs = np.append(self.values[positions(keys, self.pairs)], 0)
-
-    @classmethod
-    def empty(cls) -> _Shard:
-        return cls(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.float32))
-
-    def answer(
-        self,
-        names: np.ndarray,
-        lengths: np.ndarray,
-        keys: np.ndarray,
-        counts: np.ndarray,
-        lower_orders: LowerOrders,
-        rare_types: np.ndarray,
-    ) -> pa.RecordBatch:
-        model, v, w, _ = _fields(keys)
-        pair = positions(self.pairs, keys | _BACKOFF)
-        chance = lower_orders.probability(model, v, w, self.pair_counts[pair])
-        chance[pair >= 0] += self.values[positions(self.keys, keys[pair >= 0])]
-        # The chance of some rare word is shared equally among all of them.
-        chance /= np.where(w == RARE, rare_types[model], 1)
-        surprise = -(np.log(chance) + self.log_backoffs[pair]) * counts
+    """The log factors of the words, pairs and trigrams of one shard."""
+
+    def __init__(self, pieces: Iterable[Columns], unknown: np.ndarray) -> None:
+        hashed = [[hash_entries([model, v, w]), u, values] for model, u, v, w, _, values in pieces]
+        pairs, u, values = shards.stacked(hashed) or np.zeros((3, 0), np.uint64)
+        is_factor, is_chance = u == _FACTOR, u == _CHANCE
+        self.pairs = Sums(pairs[is_factor], values[is_factor])
+        chances = Sums(pairs[is_chance], values[is_chance])
+        pairs, u, ratios = (column[~is_factor & ~is_chance] for column in (pairs, u, values))
+        self.trigrams = Sums(hash_entries([pairs, u]), np.log1p(ratios / chances[pairs]))
+        self.log_unknown = np.log(unknown)
+
+    def answer(self, names: np.ndarray, lengths: np.ndarray, *asked: np.ndarray) -> pa.RecordBatch:
+        model, u, v, w, counts = asked
+        pairs, is_alone = hash_entries([model, v, w]), v == _NO_WORD
+        factors = self.pairs[pairs] + is_alone * self.log_unknown[model]
+        factors[~is_alone] += self.trigrams[hash_entries([pairs, u])[~is_alone]]
         starts = np.cumsum(lengths) - lengths
         # Whole numbers add up to the same in any order.
-        micronats = np.rint(np.add.reduceat(surprise, starts) * 1e6).astype(np.int64)
-        tokens = np.add.reduceat(counts, starts, dtype=np.int64)
+        micronats = np.add.reduceat(np.rint(factors * -1e6).astype(np.int64) * counts, starts)
+        tokens = np.add.reduceat(counts * is_alone, starts)
         return pa.record_batch({"key": names, "micronats": micronats, "tokens": tokens})
 
 

@@ -5,7 +5,8 @@ A piece is one Spark row: a `shard`, and some equally long `columns` of that sha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -15,12 +16,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.blocks import Batches, run_starts
+from tagtide.llm.blocks import Batches, positions, run_starts, scramble
 
 PIECES = "shard int, columns array<binary>"
 
 Columns = list[np.ndarray]
 
+_DEALT_TOGETHER = 500_000
+# The first number that is not packed in two bytes.
+_LONG = 0xFFFF
+# A packed column begins with its type and its length.
+_HEADER = "<3sI"
+
 
 def as_batch(pieces: Iterable[tuple[int, Columns]]) -> pa.RecordBatch:
     compressor = zstandard.ZstdCompressor(level=1)
@@ -73,23 +80,101 @@ def tally(pieces: DataFrame, function: Callable[..., np.ndarray], size: int) ->
     return vector
 
 
-def sorted_entries(pieces: Iterable[Columns]) -> Columns:
-    """The entries of several pieces in the order of their first column."""
-    columns = [np.concatenate(parts) for parts in zip(*pieces)]
-    order = np.argsort(columns[0], kind="stable")
+def stacked(pieces: Iterable[Columns]) -> Columns:
+    """The entries of several pieces, one piece after the other."""
+    return [np.concatenate(parts) for parts in zip(*pieces)]
+
+
+def long_columns(batches: Batches) -> Iterator[Columns]:
+    """The columns of several batches at a time, so that their pieces don't get too short."""
+    waiting, length = [], 0
+    for batch in batches:
+        waiting.append([column.to_numpy() for column in batch])
+        length += len(batch)
+        if length >= _DEALT_TOGETHER:
+            yield stacked(waiting)
+            waiting, length = [], 0
+    if length:
+        yield stacked(waiting)
+
+
+def hash_entries(columns: Columns) -> np.ndarray:
+    hashes = columns[0].astype(np.uint64)
+    for column in columns[1:]:
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> 29
+        hashes += column.astype(np.uint64, copy=False)
+    return scramble(hashes)
+
+
+def shard_of(columns: Columns, n_shards: int) -> np.ndarray:
+    return hash_entries(columns).astype(np.uint32) % n_shards
+
+
+def merge_equal(columns: Columns, counts: np.ndarray | None = None) -> Columns:
+    """Each different entry once, with the sum of its counts, unless that is 0. The order stays."""
+    hashes = hash_entries(columns)
+    order = np.argsort(hashes)
+    starts = run_starts(hashes[order])
+    totals = np.zeros(len(order), np.int64)
+    counts = np.ones_like(totals) if counts is None else counts[order]
+    totals[order[starts]] = np.add.reduceat(counts, starts)
+    kept = np.flatnonzero(totals)
+    return [column[kept] for column in (*columns, totals)]
+
+
+def compressible(columns: Columns, by: Sequence[int] = range(4)) -> Columns:
+    """The entries in an order that packs well: that of the short numbers in four columns."""
+    keys = np.zeros(len(columns[0]), np.uint64)
+    for at in by:
+        keys = keys << 16 | np.minimum(columns[at], _LONG).astype(np.uint64)
+    order = np.argsort(keys)
     return [column[order] for column in columns]
 
 
+class Sums:
+    """The sum of the values of each key, to be looked up for many keys at once. Others have 0."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys)
+        starts = run_starts(keys[order])
+        self.keys = keys[order[starts]]
+        self.sums = np.append(np.add.reduceat(values[order], starts, dtype=float), 0)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        # Searching for sorted keys stays within the processor's cache.
+        order, found = np.argsort(keys), np.empty(len(keys))
+        found[order] = self.sums[positions(self.keys, keys[order])]
+        return found
+
+
 def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress all first bytes, then all second bytes and so on, since those are alike."""
-    stream = compressor.compressobj(size=values.nbytes)
-    parts = [values.dtype.str.encode()]
-    for plane in np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T:
-        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
+    """Compress all first bytes, then all second bytes and so on, since those are alike.
+
+    Numbers of eight bytes take two if they fit in those. The long ones follow in full.
+    """
+    parts = [np.ascontiguousarray(values)]
+    if values.itemsize == 8:
+        bits = parts[0].view(np.uint64)
+        parts = [np.minimum(bits, _LONG).astype(np.uint16), bits[bits >= _LONG]]
+    stream = compressor.compressobj(size=sum(part.nbytes for part in parts))
+    packed = [struct.pack(_HEADER, values.dtype.str.encode(), len(values))]
+    for part in filter(len, parts):
+        for plane in part.view(np.uint8).reshape(-1, part.itemsize).T:
+            packed.append(stream.compress(plane.tobytes()))
+            packed.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*packed, stream.flush()])
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    dtype = np.dtype(packed[:3].decode())
-    planes = np.frombuffer(zstandard.decompress(packed[3:]), np.uint8).reshape(dtype.itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).ravel()
+    def woven(planes: np.ndarray, width: int) -> np.ndarray:
+        return np.stack(planes.reshape(width, -1), axis=1).ravel().view(f"u{width}")
+
+    name, length = struct.unpack_from(_HEADER, packed)
+    dtype = np.dtype(name.decode())
+    planes = np.frombuffer(zstandard.decompress(packed[struct.calcsize(_HEADER) :]), np.uint8)
+    if dtype.itemsize != 8:
+        return woven(planes, dtype.itemsize).view(dtype)
+    bits = woven(planes[: 2 * length], 2).astype(np.uint64)
+    bits[bits == _LONG] = woven(planes[2 * length :], 8)
+    return bits.view(dtype)

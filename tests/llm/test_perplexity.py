@@ -4,23 +4,21 @@ from statistics import fmean
 
 import pytest
 
-from tagtide.llm import kneser_ney, queries
+from tagtide.llm import kneser_ney, queries, word_numbers
 from tagtide.llm.perplexity import judge_by_perplexity
 from tagtide.llm.tables import LABELS
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, prose, words_of
 
-EDGE, RARE = "<edge of text>", "<rare word>"
+EDGE, UNKNOWN = "<edge of text>", "<unknown word>"
 
 
 class PlainModel:
     """The textbook recursion, on dictionaries."""
 
     def __init__(self, texts):
-        uses = Counter(word for text in texts for word in words_of(text))
-        self.known = {word for word, count in uses.items() if count > 1}
-        self.rare_types = len(uses) - len(self.known) + 1
-        trigrams = Counter(gram for text in texts for gram in self.trigrams(text))
+        self.known = {word for text in texts for word in words_of(text)}
+        trigrams = Counter(gram for text in texts for gram in self.trigrams(words_of(text)))
         bigrams = Counter()
         for (_, v, w), count in trigrams.items():
             bigrams[v, w] += count if v == EDGE else 1
@@ -40,13 +38,9 @@ class PlainModel:
                 return [0, *found]
         return [0, 0.5, 1, 1.5]
 
-    def trigrams(self, text):
-        words = words_of(text)
-        tokens = [
-            word if word in self.known and words[max(k - 2, 0) : k] != [word, word] else RARE
-            for k, word in enumerate(words)
-        ]
-        line = [EDGE, EDGE, *tokens, EDGE]
+    @staticmethod
+    def trigrams(words):
+        line = [EDGE, EDGE, *words, EDGE]
         return list(zip(line, line[1:], line[2:]))
 
     def probability(self, gram):
@@ -58,16 +52,18 @@ class PlainModel:
         return (count - discount[min(count, 3)] + freed * lower) / sum(followers.values())
 
     def log_perplexity(self, text):
-        return -fmean(
-            math.log(self.probability(gram) / (self.rare_types if gram[-1] == RARE else 1))
-            for gram in self.trigrams(text)
-        )
+        words = words_of(text)
+        masked = [
+            UNKNOWN if words[max(k - 2, 0) : k] == [word, word] else word
+            for k, word in enumerate(words)
+        ]
+        return -fmean(math.log(self.probability(gram)) for gram in self.trigrams(masked))
 
 
 def test_the_plain_model_is_a_distribution():
     model = PlainModel([prose(k) for k in range(20)])
-    for context in [(EDGE, EDGE), (EDGE, "th"), ("th", "er"), (RARE, RARE), ("never", "seen")]:
-        chances = [model.probability((*context, word)) for word in [*model.known, EDGE, RARE]]
+    for context in [(EDGE, EDGE), (EDGE, "th"), ("th", "er"), (UNKNOWN, "th"), ("never", "seen")]:
+        chances = [model.probability((*context, word)) for word in [*model.known, EDGE, UNKNOWN]]
         assert sum(chances) == pytest.approx(1)
 
 
@@ -76,6 +72,8 @@ def test_sharded_scores_match_the_plain_model(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "_BLOCK_BYTES", 1 << 15)
     monkeypatch.setattr(kneser_ney, "_TRAINED_WORDS_PER_SHARD", 900)
     monkeypatch.setattr(kneser_ney, "_SCORED_WORDS_PER_TASK", 100)
+    # Most words go by their hashes, and must count like any other.
+    monkeypatch.setattr(word_numbers, "SHORT_PER_MODEL", 5)
     training = [[prose(k % 180) for k in range(200)], [prose(1, 30, "de"), "a a a a"], []]
     texts = [*filter(None, ODD_TEXTS), prose(1), prose(500), prose(501, lang="de"), "th " * 50]
     examples = [(model, text) for model, own in enumerate(training) for text in own]
