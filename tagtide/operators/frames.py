@@ -19,12 +19,15 @@ _scratch: ContextVar[Folder | None] = ContextVar("scratch", default=None)
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[None]:
-    """Delete at the end of a block whatever was `checkpointed` or `staged` within it."""
-    folder = job_folder(spark, "scratch")
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete at the end of a block whatever was `checkpointed` or `staged` within it.
+
+    Gives a function like `staged` for the results that are to outlast the block.
+    """
+    outside, folder = _scratch.get(), job_folder(spark, "scratch")
     outer = _scratch.set(folder)
     try:
-        yield
+        yield lambda rows: _stored(rows, outside)
     finally:
         _scratch.reset(outer)
         folder.discard()
@@ -44,23 +47,14 @@ def staged(rows: DataFrame) -> DataFrame:
     Its readers can skip columns, and the optimizer sees its true size. A checkpoint keeps the
     estimate of the plan it came from, which is squared by every self-join of a loop.
     """
-    return _stored(rows, _staging_path(rows.sparkSession))
-
-
-def staged_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Stage the rows that `compute` returns, and delete whatever it staged on the way to them."""
-    path = _staging_path(spark)
-    with scratch(spark):
-        return _stored(compute(), path)
-
-
-def _staging_path(spark: SparkSession) -> str:
-    return ((_scratch.get() or job_folder(spark, "staged")) / uuid.uuid4().hex).path
+    return _stored(rows, _scratch.get())
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def _stored(rows: DataFrame, folder: Folder | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = ((folder or job_folder(spark, "staged")) / uuid.uuid4().hex).path
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
