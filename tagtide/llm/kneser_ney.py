@@ -12,7 +12,8 @@ No answer has to wait for another, because the recursion is a product:
 
 The ratio is the trigram's discounted count over all that is discounted after `u v`. Gains and
 backoffs are 1 for what was never seen. The shard of a word answers with its probability, and that
-of a pair `v w` with both gains. Each adds its own backoff, in advance for the next word.
+of a pair `v w` with both gains. Each adds its own backoff, in advance for the next word. Common
+words would crowd their shards, so every task knows the answers for those.
 """
 
 from __future__ import annotations
@@ -23,70 +24,123 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import shards
 from tagtide.llm.blocks import Batches, blocks, run_starts
-from tagtide.llm.shards import Columns, Sums, hash_entries, merge_equal, shard_of
-from tagtide.llm.word_numbers import BOUNDARY, UNKNOWN, Numbering, number_words
-from tagtide.operators.frames import staged, staged_alone, union_all
-from tagtide.operators.joins import join_for
+from tagtide.llm.shards import Columns, Index, distinct, hash_entries, shard_of, totals
+from tagtide.llm.word_numbers import BOUNDARY, NO_WORD, Numbering, is_short, number_words
+from tagtide.operators.frames import scratch, staged, union_all
 from tagtide.session import setting
 
 # Texts visit a quarter of the shards at a time, which divides the peak of shuffle files by four.
 WAVES = 4
+_TRAINING_WAVES = 2
 _MIN_SHARDS = 6 * WAVES
-_TRAINED_WORDS_PER_SHARD = 2_000_000
+_TRAINED_WORDS_PER_SHARD = 1_000_000
 _SCORED_WORDS_PER_TASK = 32_000_000
 _BLOCK_BYTES = 4 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# An entry of a shard. Its value is a trigram's ratio, unless `u` is one of the markers below.
-_ENTRY = {"model": "i4", "u": "u8", "v": "u8", "w": "u8", "count": "i8", "value": "f4"}
-# The value is the log of a factor of the pair `v w`, or is P(w | v). A lone word has no `v`.
-_FACTOR, _CHANCE, _NO_WORD = UNKNOWN + 1, UNKNOWN + 2, UNKNOWN + 3
-
+# The kinds of pieces are told apart by their numbers of columns.
+_WORD_COLUMNS, _REQUEST_COLUMNS, _PAIR_COLUMNS = 5, 6, 8
 # Discounts need to know how many n-grams have each count up to 4. Higher counts share a class.
 _COUNT_CLASSES = 6
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-@dataclass(frozen=True)
-class TrigramModels:
-    """`table` has the pieces of all shards, and `shares` each shard's part of the trained words.
+class _Pairs(NamedTuple):
+    """A shard's pairs `v w`. Each has the next `n_trigrams` of the words `u` and their `ratios`.
 
-    `unknown` is each model's probability of a word that it has never seen.
+    A pair's count is that of the different words it follows, or its plain count at a text's start.
     """
 
+    model: np.ndarray
+    v: np.ndarray
+    w: np.ndarray
+    counts: np.ndarray
+    log_backoffs: np.ndarray
+    n_trigrams: np.ndarray
+    u: np.ndarray
+    ratios: np.ndarray
+
+
+class _Words(NamedTuple):
+    """Words with the `counts` of the pairs that they end, and the `totals` of those they begin."""
+
+    model: np.ndarray
+    word: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    backoffs: np.ndarray
+
+    def at_home_in(self, shard: int, n_shards: int) -> _Words:
+        """Without the words that the shard holds only because its pairs have them."""
+        is_own = shard_of([self.model, self.word], n_shards) == shard
+        return _Words(*(column[is_own] for column in self))
+
+
+@dataclass(frozen=True)
+class Unigrams:
+    """For each model: the `discounts` and `total` of its words, and an `unknown` word's chance."""
+
+    discounts: np.ndarray
+    total: np.ndarray
+    unknown: np.ndarray
+
+    def chances(self, words: _Words) -> np.ndarray:
+        kept = words.counts - _taken(self.discounts, words.model, words.counts)
+        return kept / self.total[words.model] + self.unknown[words.model]
+
+    def factors(self, words: _Words) -> np.ndarray:
+        """What a use of each word adds to a text's log probability, beyond an unknown word."""
+        return _micronats(np.log(self.chances(words) * words.backoffs / self.unknown[words.model]))
+
+
+@dataclass(frozen=True)
+class Summary:
+    """What every task knows. `common_factors` are those of the words with short numbers."""
+
+    pair_discounts: np.ndarray
+    unigrams: Unigrams
+    offsets: np.ndarray
+    common_factors: np.ndarray
+
+
+@dataclass(frozen=True)
+class TrigramModels:
+    """`table` has the pieces of all shards, and `shares` each shard's part of the trained words."""
+
     numbering: Numbering
+    summary: Summary
     table: DataFrame
     shares: np.ndarray
-    unknown: np.ndarray
 
 
 def train(texts: DataFrame, n_models: int) -> TrigramModels:
     """Count every word of the texts `(model, text)`, whose models are numbered from 0."""
     spark = texts.sparkSession
-    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"), scratch(spark) as keep:
         numbering, n_words = number_words(texts, n_models)
         n_shards = max(_MIN_SHARDS, math.ceil(n_words / _TRAINED_WORDS_PER_SHARD))
-        trigrams = staged_alone(
-            spark,
-            lambda: _by_last_pair(_by_context(texts, numbering, n_shards), n_models, n_shards),
-        )
-        loads = shards.tally(
-            trigrams, lambda shard, *entries: np.bincount([shard], [entries[4].sum()]), n_shards
+        counted = _by_context(texts, numbering, n_shards)
+        loads, trigram_discounts = _survey_trigrams(counted, n_models, n_shards)
+        pairs = union_all(map(keep, _by_last_pair(counted, trigram_discounts, n_shards)))
+        classes = shards.tally(
+            pairs,
+            lambda _, *columns: _count_classes(columns[0], _Pairs(*columns).counts, n_models),
+            n_models * _COUNT_CLASSES,
         )
-        pairs = _discounted(staged(_pair_counts(trigrams)), n_models)
-        words, unknown = _word_figures(pairs, n_models)
-        lower_orders = staged(_lower_orders(pairs, words, unknown, n_shards))
-    shares = loads / max(loads.sum(), 1)
-    return TrigramModels(numbering, trigrams.union(lower_orders), shares, unknown)
+        pair_discounts = discounts(classes.reshape(n_models, -1))
+        words = keep(_word_figures(pairs, pair_discounts, n_shards))
+        summary = _summarise(words, pair_discounts, numbering.offsets(), n_shards)
+    return TrigramModels(numbering, summary, pairs.union(words), loads / max(loads.sum(), 1))
 
 
 def log_perplexities(texts: DataFrame, models: TrigramModels, n_words: float) -> DataFrame:
@@ -113,13 +167,28 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.pad(np.where(is_sound, found, _FALLBACK_DISCOUNTS), ((0, 0), (1, 0)))
 
 
+def _count_classes(model: np.ndarray, counts: np.ndarray, n_models: int) -> np.ndarray:
+    slots = model * _COUNT_CLASSES + np.minimum(counts, _COUNT_CLASSES - 1)
+    return np.bincount(slots, minlength=n_models * _COUNT_CLASSES).reshape(n_models, -1)
+
+
+def _taken(discount: np.ndarray, model: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return discount[model, np.minimum(counts, 3)]
+
+
+def _micronats(logs: np.ndarray) -> np.ndarray:
+    """Whole numbers add up to the same in any order."""
+    return np.rint(logs * 1e6).astype(np.int64)
+
+
 def _by_context(texts: DataFrame, numbering: Numbering, n_shards: int) -> DataFrame:
     """The trigrams `(model, u, v, w, count)`, in one piece for each shard of their `u v`."""
 
     def count(batches: Batches) -> Batches:
         for block in blocks(batches, _BLOCK_BYTES):
-            counted = shards.compressible(merge_equal(numbering.trigrams(block)[1:]))
-            yield shards.as_batch(shards.deal(shard_of(counted[:3], n_shards), *counted))
+            trigrams, places = distinct(numbering.trigrams(block)[1:])
+            homes = shard_of(trigrams[:3], n_shards)
+            yield shards.as_batch(shards.deal(homes, *trigrams, totals(places)))
 
     # Rebalancing splits the shard of a very common pair. The second step joins its parts.
     pieces = texts.mapInArrow(count, shards.PIECES).hint("rebalance", "shard")
@@ -129,8 +198,11 @@ def _by_context(texts: DataFrame, numbering: Numbering, n_shards: int) -> DataFr
 
 def _merge_counts(shard: int, pieces: Iterator[Columns]) -> Iterable[tuple[int, Columns]]:
     def merged(waiting: list[Columns]) -> Columns:
+        if len(waiting) == 1:
+            return waiting[0]
         *trigrams, counts = shards.stacked(waiting)
-        return merge_equal(trigrams, counts)
+        trigrams, places = distinct(trigrams)
+        return [*trigrams, totals(places, counts)]
 
     waiting, fresh = [], 0
     for piece in pieces:
@@ -138,114 +210,111 @@ def _merge_counts(shard: int, pieces: Iterator[Columns]) -> Iterable[tuple[int,
         fresh += len(piece[0])
         if fresh > _TRAINED_WORDS_PER_SHARD:
             waiting, fresh = [merged(waiting)], 0
-    return [(shard, shards.compressible(merged(waiting)))]
-
-
-def _by_last_pair(counted: DataFrame, n_models: int, n_shards: int) -> DataFrame:
-    """The entries of trigrams and of the pairs' backoffs, in one piece for each shard."""
-
-    def count_classes(_: int, model: np.ndarray, *others: np.ndarray) -> np.ndarray:
-        return np.bincount(model * _COUNT_CLASSES + np.minimum(others[-1], _COUNT_CLASSES - 1))
-
-    classes = shards.tally(counted, count_classes, n_models * _COUNT_CLASSES)
-    discount = discounts(classes.reshape(n_models, -1))
+    return [(shard, merged(waiting))]
 
-    def weigh(_: int, pieces: Iterator[Columns]) -> Iterator[tuple[int, Columns]]:
-        model, u, v, w, counts = next(pieces)
-        taken = discount[model, np.minimum(counts, 3)]
-        _, firsts, context = np.unique(hash_entries([model, u, v]), True, True)
-        freed = np.bincount(context, taken)
-        # A text's first word has only the boundary before it, so the bigrams alone predict it.
-        has_context = v != BOUNDARY
-        ratios = has_context * (counts - taken) / freed[context]
-        yield from _deal_entries([model, u, v, w, counts, ratios], n_shards)
-        backoffs = has_context[firsts] * np.log(freed / np.bincount(context, counts))
-        entries = [model[firsts], _FACTOR, u[firsts], v[firsts], 0, backoffs]
-        yield from _deal_entries(entries, n_shards)
-
-    def gather(shard: int, pieces: Iterator[Columns]) -> Iterable[tuple[int, Columns]]:
-        return [(shard, shards.compressible(shards.stacked(pieces), by=(0, 2, 3, 1)))]
-
-    moved = shards.map_shards(counted, weigh).repartitionById(n_shards, "shard")
-    return shards.map_shards(moved, gather)
 
+def _survey_trigrams(counted: DataFrame, n_models: int, n_shards: int) -> Columns:
+    """How many of the trained words would ask each shard, and the trigrams' discounts."""
 
-def _deal_entries(columns: list, n_shards: int) -> Iterator[tuple[int, Columns]]:
-    """Send entries to the shards of their `v w`. A column may be one value for all of them."""
-    typed = map(np.asarray, np.broadcast_arrays(*columns), _ENTRY.values())
-    model, _, v, w, _, _ = entries = list(typed)
-    return shards.deal(shard_of([model, v, w], n_shards), *entries)
+    def survey(_: int, *columns: np.ndarray) -> np.ndarray:
+        model, _, v, w, counts = columns
+        loads = np.bincount(shard_of([model, v, w], n_shards), counts, n_shards)
+        return np.append(loads, _count_classes(model, counts, n_models))
 
+    surveyed = shards.tally(counted, survey, n_shards + n_models * _COUNT_CLASSES)
+    return [surveyed[:n_shards], discounts(surveyed[n_shards:].reshape(n_models, -1))]
 
-def _pair_counts(trigrams: DataFrame) -> DataFrame:
-    """Every pair `(model, v, w)`, with the `count` of different words that it follows.
 
-    A pair at the start of a text follows nothing, and keeps its plain count.
-    """
-
-    def count(batches: Batches) -> Batches:
-        for _, (model, _, v, w, counts, _) in shards.unpacked(batches):
-            pairs = [model, v.view(np.int64), w.view(np.int64)]
-            adjusted = np.where(v == BOUNDARY, counts, counts > 0)
-            yield pa.record_batch(merge_equal(pairs, adjusted), ["model", "v", "w", "count"])
+def _by_last_pair(counted: DataFrame, discount: np.ndarray, n_shards: int) -> list[DataFrame]:
+    """Discount the trigrams and move them to the `_Pairs` of their last words, in a few waves."""
 
-    return trigrams.mapInArrow(count, "model int, v bigint, w bigint, count bigint")
-
-
-def _discounted(ngrams: DataFrame, n_models: int) -> DataFrame:
-    """Add the discount that is `taken` from the `count` of each of the n-grams of one order."""
-    classes = np.zeros((n_models, _COUNT_CLASSES), np.int64)
-    by_class = ngrams.groupBy("model", F.least("count", F.lit(_COUNT_CLASSES - 1))).count()
-    for model, count, members in by_class.collect():
-        classes[model, count] = members
-    table = F.lit(discounts(classes).tolist())
-    return ngrams.withColumn("taken", table[F.col("model")][F.least("count", F.lit(3))])
-
-
-def _word_figures(pairs: DataFrame, n_models: int) -> tuple[DataFrame, np.ndarray]:
-    """Every word as `(model, word, chance, total, backoff)`, and the chance of an unknown one."""
-    precursors = pairs.groupBy("model", F.col("w").alias("word")).count()
-    words = _discounted(staged(precursors), n_models)
+    def weigh(shard: int, pieces: Iterator[Columns]) -> Iterator[tuple[int, Columns]]:
+        model, u, v, w, counts = next(pieces)
+        taken = _taken(discount, model, counts)
+        contexts, places = distinct([model, u, v])
+        freed = np.bincount(places, taken)
+        # A text's first word has only the boundary before it, so the bigrams alone predict it.
+        ratios = np.float32((v != BOUNDARY) * (counts - taken) / freed[places])
+        yield from shards.deal(shard_of([model, v, w], n_shards), model, v, w, u, counts, ratios)
+        # A pair's log backoff travels like a trigram with the count 0.
+        backoffs = np.float32((contexts[2] != BOUNDARY) * np.log(freed / totals(places, counts)))
+        nothing = np.zeros(len(freed), np.uint8)
+        yield shard, [*contexts, nothing, nothing, backoffs]
+
+    def moved(wave: int) -> DataFrame:
+        def in_wave(shard: int, pieces: Iterator[Columns]) -> Iterator[tuple[int, Columns]]:
+            return (piece for piece in weigh(shard, pieces) if piece[0] % _TRAINING_WAVES == wave)
+
+        tasks = math.ceil(n_shards / _TRAINING_WAVES)
+        task = (F.col("shard") / _TRAINING_WAVES).cast("int")
+        return shards.map_shards(counted, in_wave).repartitionById(tasks, task)
+
+    return [shards.map_shards(moved(wave), _gather_pairs) for wave in range(_TRAINING_WAVES)]
+
+
+def _gather_pairs(shard: int, pieces: Iterator[Columns]) -> Iterable[tuple[int, Columns]]:
+    model, v, w, u, counts, values = shards.stacked(pieces)
+    pairs, places = distinct([model, v, w])
+    is_trigram = counts > 0
+    adjusted = totals(places, np.where(v == BOUNDARY, counts, is_trigram))
+    backoffs = np.float32(np.bincount(places, values * ~is_trigram))
+    order = np.flatnonzero(is_trigram)[np.argsort(places[is_trigram])]
+    trigrams = [totals(places, is_trigram), u[order], values[order]]
+    return [(shard, [*pairs, adjusted, backoffs, *trigrams])]
+
+
+def _word_figures(pairs: DataFrame, pair_discounts: np.ndarray, n_shards: int) -> DataFrame:
+    """Add up the `_Words` in their own shards, with a copy for each shard whose pairs have them."""
+
+    def report(shard: int, pieces: Iterator[Columns]) -> Iterator[tuple[int, Columns]]:
+        own = _Pairs(*next(pieces))
+        words, places = distinct([np.tile(own.model, 2), np.append(own.v, own.w)])
+        (firsts, seconds), size = np.split(places, 2), len(words[0])
+        figures = [
+            np.bincount(seconds[own.counts > 0], minlength=size),
+            np.bincount(firsts, own.counts, size).astype(np.int64),
+            *(np.bincount(firsts[np.minimum(own.counts, 3) == k], None, size) for k in (1, 2, 3)),
+        ]
+        return shards.deal(shard_of(words, n_shards), *words, np.full(size, shard), *figures)
+
+    def reply(shard: int, pieces: Iterator[Columns]) -> Iterator[tuple[int, Columns]]:
+        model, word, origins, counts, begun, *followers = shards.stacked(pieces)
+        (model, word), places = distinct([model, word])
+        freed = sum(totals(places, followers[k - 1]) * pair_discounts[model, k] for k in (1, 2, 3))
+        begun = totals(places, begun)
+        words = [model, word, totals(places, counts), begun, np.float32(freed / begun)]
+        yield shard, words
+        for origin, (wanted,) in shards.deal(origins, places):
+            if origin != shard:
+                yield origin, [column[wanted] for column in words]
+
+    reports = shards.map_shards(pairs, report).repartitionById(n_shards, "shard")
+    return shards.map_shards(reports, reply)
+
+
+def _summarise(
+    words: DataFrame, pair_discounts: np.ndarray, offsets: np.ndarray, n_shards: int
+) -> Summary:
+    n_models = len(pair_discounts)
+
+    def survey(shard: int, *columns: np.ndarray) -> np.ndarray:
+        own = _Words(*columns).at_home_in(shard, n_shards)
+        total = np.bincount(own.model, own.counts, n_models)
+        return np.append(total, _count_classes(own.model, own.counts, n_models))
+
+    surveyed = shards.tally(words, survey, n_models * (1 + _COUNT_CLASSES))
+    total, classes = np.maximum(surveyed[:n_models], 1), surveyed[n_models:].reshape(n_models, -1)
+    discount, n_words = discounts(classes), classes.sum(axis=1)
+    freed = (classes * discount[:, np.minimum(np.arange(_COUNT_CLASSES), 3)]).sum(axis=1)
     # A model without any text knows only the end of a text and the unknown word.
-    all_pairs, unknown = np.ones(n_models), np.full(n_models, 0.5)
-    sums = words.groupBy("model").agg(F.sum("count"), F.sum("taken"), F.count("*"))
-    for model, total, freed, n_words in sums.collect():
-        all_pairs[model], unknown[model] = total, freed / total / (n_words + 1)
-
-    chance = (F.col("count") - F.col("taken")) / _of_model(all_pairs) + _of_model(unknown)
-    contexts = pairs.groupBy("model", F.col("v").alias("word")).agg(
-        F.sum("count").alias("total"), (F.sum("taken") / F.sum("count")).alias("backoff")
-    )
-    chances = words.select("model", "word", chance.alias("chance"))
-    return staged(chances.join(contexts, ["model", "word"])), unknown
-
-
-def _of_model(values: np.ndarray) -> Column:
-    return F.lit(values.tolist())[F.col("model")]
-
-
-def _lower_orders(
-    pairs: DataFrame, words: DataFrame, unknown: np.ndarray, n_shards: int
-) -> DataFrame:
-    """The pieces with the entries of words, and with the gains and chances of pairs."""
-    join = join_for(words)
-    firsts = words.select("model", F.col("word").alias("v"), "total", "backoff")
-    seconds = words.select("model", F.col("word").alias("w"), "chance")
-    joined = join(join(pairs, firsts, ["model", "v"], "inner"), seconds, ["model", "w"], "inner")
-    backed_off = F.col("backoff") * F.col("chance")
-    chance = (F.col("count") - F.col("taken")) / F.col("total") + backed_off
-    factors = joined.select("model", "v", "w", F.log(chance / backed_off), chance).union(
-        words.select(
-            "model", F.lit(_NO_WORD), "word", F.log(backed_off / _of_model(unknown)), "chance"
-        )
-    )
+    unigrams = Unigrams(discount, total, np.where(n_words > 0, freed / total / (n_words + 1), 0.5))
 
-    def deal(batches: Batches) -> Batches:
-        for model, v, w, factor, chance in shards.long_columns(batches):
-            for marker, values in ((_FACTOR, factor), (_CHANCE, chance)):
-                yield shards.as_batch(_deal_entries([model, marker, v, w, 0, values], n_shards))
+    def factors(shard: int, *columns: np.ndarray) -> np.ndarray:
+        own = _Words(*columns).at_home_in(shard, n_shards)
+        is_common, slots = is_short(own.word), offsets[own.model] + own.word.view(np.int64)
+        return np.bincount(slots[is_common], unigrams.factors(own)[is_common])
 
-    return factors.toDF("model", "v", "w", "factor", "chance").mapInArrow(deal, shards.PIECES)
+    return Summary(pair_discounts, unigrams, offsets, shards.tally(words, factors, offsets[-1]))
 
 
 def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -> DataFrame:
@@ -253,10 +322,9 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
 
     A shard is copied to as many tasks, its lanes, as its share of the words calls for.
     """
-    numbering, unknown, n_shards = models.numbering, models.unknown, len(models.shares)
+    numbering, summary, n_shards = models.numbering, models.summary, len(models.shares)
     in_wave = np.arange(n_shards) % WAVES == wave
-    expected = np.maximum(models.shares, 1 / n_shards) * n_words
-    lanes = in_wave * (1 + expected // _SCORED_WORDS_PER_TASK).astype(int)
+    lanes = in_wave * (1 + models.shares * n_words // _SCORED_WORDS_PER_TASK).astype(int)
     first_lanes = np.cumsum(lanes) - lanes
 
     def ask(batches: Batches) -> Batches:
@@ -270,23 +338,23 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
 
     def answer(batches: Batches) -> Batches:
         for _, lane in groupby(shards.unpacked(batches), itemgetter(0)):
-            shard = _Shard([], unknown)
-            for width, pieces in groupby(map(itemgetter(1), lane), len):
-                if width == len(_ENTRY):
-                    shard = _Shard(pieces, unknown)
-                else:
-                    yield from (shard.answer(*request) for request in pieces)
+            stored, shard = [], None
+            for _, columns in lane:
+                if len(columns) != _REQUEST_COLUMNS:
+                    stored.append(columns)
+                    continue
+                stored, shard = [], shard or _Shard(stored, summary)
+                yield shard.answer(*columns)
 
     spark = texts.sparkSession
     owners = np.repeat(np.arange(n_shards, dtype=np.int32), lanes)
     copies = pa.table({"shard": owners, "lane": np.arange(len(owners), dtype=np.int32)})
     tables = models.table.join(F.broadcast(spark.createDataFrame(copies)), "shard")
-    # Entries have fewer columns than requests, so they come first.
     return (
         tables.select(F.col("lane").alias("shard"), "columns")
         .union(texts.mapInArrow(ask, shards.PIECES))
         .repartitionById(len(owners), "shard")
-        .sortWithinPartitions("shard", F.size("columns"))
+        .sortWithinPartitions("shard", F.size("columns") == _REQUEST_COLUMNS)
         .mapInArrow(answer, "key bigint, micronats bigint, tokens bigint")
     )
 
@@ -294,41 +362,58 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
 def _requests(
     block: pa.RecordBatch, numbering: Numbering, in_wave: np.ndarray
 ) -> Iterator[tuple[int, Columns]]:
-    """For each shard: the texts' keys, how much each asks for, and `(model, u, v, w, count)`."""
+    """For each shard: the texts' keys, how many n-grams each asks for, and `(model, u, v, w)`."""
     row, model, u, v, w = numbering.trigrams(block, mask_stutter=True)
-    n_shards, names = len(in_wave), block["key"].to_numpy()
-    # Every word asks twice: with the two words before it, and alone.
-    homes = [shard_of([model, before, w], n_shards) for before in (v, np.uint64(_NO_WORD))]
-    at, is_alone = np.nonzero(in_wave[np.stack(homes, axis=1)])
-    u, v = (np.where(is_alone, _NO_WORD, before[at]) for before in (u, v))
-    _, model, _, v, w, _ = asked = merge_equal([row[at], model[at], u, v, w[at]])
-    for shard, (rows, *entries) in shards.deal(shard_of([model, v, w], n_shards), *asked):
+    rare, n_shards, names = np.flatnonzero(~is_short(w)), len(in_wave), block["key"].to_numpy()
+    of_pairs = shard_of([model, v, w], n_shards)
+    homes = np.insert(of_pairs, rare, shard_of([model[rare], w[rare]], n_shards))
+    wanted = np.flatnonzero(in_wave[homes])
+    at = np.insert(np.arange(len(w)), rare, rare)[wanted]
+    is_alone = np.insert(np.zeros(len(w), bool), rare, True)[wanted]
+    u, v = (np.where(is_alone, NO_WORD, before[at]) for before in (u, v))
+    for shard, (rows, *asked) in shards.deal(homes[wanted], row[at], model[at], u, v, w[at]):
         starts = run_starts(rows)
-        yield shard, [names[rows[starts]], np.diff(starts, append=len(rows)), *entries]
+        yield shard, [names[rows[starts]], np.diff(starts, append=len(rows)), *asked]
 
 
 class _Shard:
-    """The log factors of the words, pairs and trigrams of one shard."""
-
-    def __init__(self, pieces: Iterable[Columns], unknown: np.ndarray) -> None:
-        hashed = [[hash_entries([model, v, w]), u, values] for model, u, v, w, _, values in pieces]
-        pairs, u, values = shards.stacked(hashed) or np.zeros((3, 0), np.uint64)
-        is_factor, is_chance = u == _FACTOR, u == _CHANCE
-        self.pairs = Sums(pairs[is_factor], values[is_factor])
-        chances = Sums(pairs[is_chance], values[is_chance])
-        pairs, u, ratios = (column[~is_factor & ~is_chance] for column in (pairs, u, values))
-        self.trigrams = Sums(hash_entries([pairs, u]), np.log1p(ratios / chances[pairs]))
-        self.log_unknown = np.log(unknown)
+    """The log factors of one shard. Each vector ends in a 0, which is found for what is unseen."""
+
+    def __init__(self, pieces: list[Columns], summary: Summary) -> None:
+        def of_width(width: int) -> Columns:
+            found = shards.stacked(piece for piece in pieces if len(piece) == width)
+            return found or list(np.zeros((width, 0), np.int64))
+
+        words, pairs = _Words(*of_width(_WORD_COLUMNS)), _Pairs(*of_width(_PAIR_COLUMNS))
+        self.summary, self.words = summary, Index(hash_entries(words[:2]))
+        self.word_factors = np.append(summary.unigrams.factors(words), 0)
+
+        v, w = (self.words[hash_entries([pairs.model, word])] for word in (pairs.v, pairs.w))
+        backed_off = words.backoffs[v] * summary.unigrams.chances(words)[w]
+        kept = pairs.counts - _taken(summary.pair_discounts, pairs.model, pairs.counts)
+        chances, keys = kept / words.totals[v] + backed_off, hash_entries(pairs[:3])
+        self.pairs, gains = Index(keys), np.log(chances / backed_off)
+        self.pair_factors = np.append(_micronats(gains + pairs.log_backoffs), 0)
+
+        self.trigrams = Index(hash_entries([np.repeat(keys, pairs.n_trigrams), pairs.u]))
+        gains = np.log1p(pairs.ratios / np.repeat(chances, pairs.n_trigrams))
+        self.trigram_factors = np.append(_micronats(gains), 0)
 
     def answer(self, names: np.ndarray, lengths: np.ndarray, *asked: np.ndarray) -> pa.RecordBatch:
-        model, u, v, w, counts = asked
-        pairs, is_alone = hash_entries([model, v, w]), v == _NO_WORD
-        factors = self.pairs[pairs] + is_alone * self.log_unknown[model]
-        factors[~is_alone] += self.trigrams[hash_entries([pairs, u])[~is_alone]]
+        (model, u, v, w), summary = asked, self.summary
+        is_token, is_common, keys = v != NO_WORD, is_short(w), hash_entries([model, v, w])
+        pair = self.pairs[keys]
+        seen, alone = np.flatnonzero(pair >= 0), np.flatnonzero(~is_token)
+        slots = (summary.offsets[model] + w.view(np.int64))[is_common]
+
+        factors = is_token * _micronats(np.log(summary.unigrams.unknown))[model]
+        factors[is_common] += summary.common_factors[slots]
+        factors[alone] += self.word_factors[self.words[hash_entries([model[alone], w[alone]])]]
+        factors += self.pair_factors[pair]
+        factors[seen] += self.trigram_factors[self.trigrams[hash_entries([keys[seen], u[seen]])]]
         starts = np.cumsum(lengths) - lengths
-        # Whole numbers add up to the same in any order.
-        micronats = np.add.reduceat(np.rint(factors * -1e6).astype(np.int64) * counts, starts)
-        tokens = np.add.reduceat(counts * is_alone, starts)
+        micronats = -np.add.reduceat(factors, starts)
+        tokens = np.add.reduceat(is_token, starts, dtype=np.int64)
         return pa.record_batch({"key": names, "micronats": micronats, "tokens": tokens})
 
 

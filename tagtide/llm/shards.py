@@ -1,12 +1,12 @@
 """Move large tables of numbers through shuffles as compressed pieces and not row by row.
 
-A piece is one Spark row: a `shard`, and some equally long `columns` of that shard's entries.
+A piece is one Spark row: a `shard`, and some `columns` of that shard's entries.
 """
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,7 +22,6 @@ PIECES = "shard int, columns array<binary>"
 
 Columns = list[np.ndarray]
 
-_DEALT_TOGETHER = 500_000
 # The first number that is not packed in two bytes.
 _LONG = 0xFFFF
 # A packed column begins with its type and its length.
@@ -85,19 +84,6 @@ def stacked(pieces: Iterable[Columns]) -> Columns:
     return [np.concatenate(parts) for parts in zip(*pieces)]
 
 
-def long_columns(batches: Batches) -> Iterator[Columns]:
-    """The columns of several batches at a time, so that their pieces don't get too short."""
-    waiting, length = [], 0
-    for batch in batches:
-        waiting.append([column.to_numpy() for column in batch])
-        length += len(batch)
-        if length >= _DEALT_TOGETHER:
-            yield stacked(waiting)
-            waiting, length = [], 0
-    if length:
-        yield stacked(waiting)
-
-
 def hash_entries(columns: Columns) -> np.ndarray:
     hashes = columns[0].astype(np.uint64)
     for column in columns[1:]:
@@ -111,40 +97,42 @@ def shard_of(columns: Columns, n_shards: int) -> np.ndarray:
     return hash_entries(columns).astype(np.uint32) % n_shards
 
 
-def merge_equal(columns: Columns, counts: np.ndarray | None = None) -> Columns:
-    """Each different entry once, with the sum of its counts, unless that is 0. The order stays."""
+def distinct(columns: Columns) -> tuple[Columns, np.ndarray]:
+    """The different entries of up to four columns, and the place of every entry among those.
+
+    They come in the order of their short numbers, which packs well.
+    """
     hashes = hash_entries(columns)
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    totals = np.zeros(len(order), np.int64)
-    counts = np.ones_like(totals) if counts is None else counts[order]
-    totals[order[starts]] = np.add.reduceat(counts, starts)
-    kept = np.flatnonzero(totals)
-    return [column[kept] for column in (*columns, totals)]
+    by_hash = np.argsort(hashes)
+    starts = run_starts(hashes[by_hash])
+    keys = np.zeros(len(hashes), np.uint64)
+    for column in columns:
+        keys <<= 16
+        keys |= np.minimum(column, _LONG).astype(np.uint64, copy=False)
+    order = np.argsort(keys[by_hash[starts]])
+    ranks, places = np.empty(len(order), np.int32), np.empty(len(hashes), np.int32)
+    ranks[order] = np.arange(len(order))
+    places[by_hash] = np.repeat(ranks, np.diff(starts, append=len(hashes)))
+    chosen = by_hash[starts[order]]
+    return [column[chosen] for column in columns], places
 
 
-def compressible(columns: Columns, by: Sequence[int] = range(4)) -> Columns:
-    """The entries in an order that packs well: that of the short numbers in four columns."""
-    keys = np.zeros(len(columns[0]), np.uint64)
-    for at in by:
-        keys = keys << 16 | np.minimum(columns[at], _LONG).astype(np.uint64)
-    order = np.argsort(keys)
-    return [column[order] for column in columns]
+def totals(places: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """For each of some `distinct` entries, the sum of its counts, or how often it occurs."""
+    return np.bincount(places, counts).astype(np.int64)
 
 
-class Sums:
-    """The sum of the values of each key, to be looked up for many keys at once. Others have 0."""
+class Index:
+    """Finds the places of many keys at once among some different `keys`, and -1 for others."""
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+    def __init__(self, keys: np.ndarray) -> None:
         order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        self.keys = keys[order[starts]]
-        self.sums = np.append(np.add.reduceat(values[order], starts, dtype=float), 0)
+        self.keys, self.places = keys[order], np.append(order, -1).astype(np.int32)
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
         # Searching for sorted keys stays within the processor's cache.
-        order, found = np.argsort(keys), np.empty(len(keys))
-        found[order] = self.sums[positions(self.keys, keys[order])]
+        order, found = np.argsort(wanted), np.empty(len(wanted), np.int32)
+        found[order] = self.places[positions(self.keys, wanted[order])]
         return found
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tagtide.llm.blocks import Batches, Words, blocks, hash_strings, positions, ranges
 from tagtide.operators.frames import staged
 
-# The edge of a text, and a word that no model knows. The numbers after them are free for markers.
-BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 8
+# The edge of a text, a word that no model knows, and an empty place in an n-gram.
+BOUNDARY, UNKNOWN, NO_WORD, FIRST_WORD = range(4)
 # So many words of one model, and of all models together, get short numbers.
 SHORT_PER_MODEL, SHORT_IN_ALL = 65_000, 500_000
 
@@ -33,6 +33,10 @@ class Numbering:
     hashes: list[np.ndarray]
     numbers: list[np.ndarray]
 
+    def offsets(self) -> np.ndarray:
+        """Where each model begins in a vector with a figure for every short number, and its end."""
+        return np.cumsum([0, *(FIRST_WORD + len(hashes) for hashes in self.hashes)])
+
     def trigrams(self, block: pa.RecordBatch, mask_stutter: bool = False) -> list[np.ndarray]:
         """`(row, model, u, v, w)` for every word and for the end of every text of a block.
 
@@ -63,6 +67,10 @@ class Numbering:
         return numbers
 
 
+def is_short(numbers: np.ndarray) -> np.ndarray:
+    return numbers < 1 << _HASH_BITS
+
+
 def number_words(texts: DataFrame, n_models: int) -> tuple[Numbering, int]:
     """A numbering that suits the texts `(model, text)`, and how many words those have in all."""
 

@@ -24,10 +24,12 @@ def test_a_piece_comes_back_bit_for_bit(values):
 @given(st.lists(st.tuples(SMALL, SMALL, SMALL)))
 def test_equal_entries_are_merged_and_found_again(entries):
     first, second, counts = np.array(entries, np.int64).reshape(-1, 3).T
-    expected = Counter((a, b) for a, b, count in entries for _ in range(count))
-    merged = shards.merge_equal([first, second], counts)
-    assert sorted(zip(*merged)) == sorted((*pair, count) for pair, count in expected.items())
-
-    sums = shards.Sums(shards.hash_entries([first, second]), counts)
-    turned = sums[shards.hash_entries([second, first])]
-    assert turned.tolist() == [expected[b, a] for a, b, _ in entries]
+    expected = Counter()
+    for a, b, count in entries:
+        expected[a, b] += count
+    columns, places = shards.distinct([first, second])
+    pairs = list(zip(*columns))
+    assert list(zip(pairs, shards.totals(places, counts))) == sorted(expected.items())
+
+    turned = shards.Index(shards.hash_entries(columns))[shards.hash_entries([second, first])]
+    assert list(turned) == [pairs.index((b, a)) if (b, a) in pairs else -1 for a, b, _ in entries]
