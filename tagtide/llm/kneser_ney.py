@@ -186,9 +186,10 @@ def _by_context(texts: DataFrame, numbering: Numbering, n_shards: int) -> DataFr
 
     def count(batches: Batches) -> Batches:
         for block in blocks(batches, _BLOCK_BYTES):
-            trigrams, places = distinct(numbering.trigrams(block)[1:])
-            homes = shard_of(trigrams[:3], n_shards)
-            yield shards.as_batch(shards.deal(homes, *trigrams, totals(places)))
+            for _, *found in numbering.trigrams(block):
+                trigrams, places = distinct(found)
+                homes = shard_of(trigrams[:3], n_shards)
+                yield shards.as_batch(shards.deal(homes, *trigrams, totals(places)))
 
     # Rebalancing splits the shard of a very common pair. The second step joins its parts.
     pieces = texts.mapInArrow(count, shards.PIECES).hint("rebalance", "shard")
@@ -363,17 +364,17 @@ def _requests(
     block: pa.RecordBatch, numbering: Numbering, in_wave: np.ndarray
 ) -> Iterator[tuple[int, Columns]]:
     """For each shard: the texts' keys, how many n-grams each asks for, and `(model, u, v, w)`."""
-    row, model, u, v, w = numbering.trigrams(block, mask_stutter=True)
-    rare, n_shards, names = np.flatnonzero(~is_short(w)), len(in_wave), block["key"].to_numpy()
-    of_pairs = shard_of([model, v, w], n_shards)
-    homes = np.insert(of_pairs, rare, shard_of([model[rare], w[rare]], n_shards))
-    wanted = np.flatnonzero(in_wave[homes])
-    at = np.insert(np.arange(len(w)), rare, rare)[wanted]
-    is_alone = np.insert(np.zeros(len(w), bool), rare, True)[wanted]
-    u, v = (np.where(is_alone, NO_WORD, before[at]) for before in (u, v))
-    for shard, (rows, *asked) in shards.deal(homes[wanted], row[at], model[at], u, v, w[at]):
-        starts = run_starts(rows)
-        yield shard, [names[rows[starts]], np.diff(starts, append=len(rows)), *asked]
+    n_shards, names = len(in_wave), block["key"].to_numpy()
+    for row, model, u, v, w in numbering.trigrams(block, mask_stutter=True):
+        rare, of_pairs = np.flatnonzero(~is_short(w)), shard_of([model, v, w], n_shards)
+        homes = np.insert(of_pairs, rare, shard_of([model[rare], w[rare]], n_shards))
+        wanted = np.flatnonzero(in_wave[homes])
+        at = np.insert(np.arange(len(w)), rare, rare)[wanted]
+        is_alone = np.insert(np.zeros(len(w), bool), rare, True)[wanted]
+        u, v = (np.where(is_alone, NO_WORD, before[at]) for before in (u, v))
+        for shard, (rows, *asked) in shards.deal(homes[wanted], row[at], model[at], u, v, w[at]):
+            starts = run_starts(rows)
+            yield shard, [names[rows[starts]], np.diff(starts, append=len(rows)), *asked]
 
 
 class _Shard:

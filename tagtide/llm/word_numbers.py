@@ -6,6 +6,7 @@ that of any other is its hash. Which words are common changes no count and no sc
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.blocks import Batches, Words, blocks, hash_strings, positions, ranges
+from tagtide.llm.blocks import Batches, Words, blocks, hash_strings, positions
+from tagtide.llm.shards import Columns, stacked
 from tagtide.operators.frames import staged
 
 # The edge of a text, a word that no model knows, and an empty place in an n-gram.
@@ -23,7 +25,8 @@ BOUNDARY, UNKNOWN, NO_WORD, FIRST_WORD = range(4)
 SHORT_PER_MODEL, SHORT_IN_ALL = 65_000, 500_000
 
 _HASH_BITS = 47
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
+_SLICE_WORDS = 400_000
 
 
 @dataclass(frozen=True)
@@ -37,27 +40,34 @@ class Numbering:
         """Where each model begins in a vector with a figure for every short number, and its end."""
         return np.cumsum([0, *(FIRST_WORD + len(hashes) for hashes in self.hashes)])
 
-    def trigrams(self, block: pa.RecordBatch, mask_stutter: bool = False) -> list[np.ndarray]:
-        """`(row, model, u, v, w)` for every word and for the end of every text of a block.
+    def trigrams(self, block: pa.RecordBatch, mask_stutter: bool = False) -> Iterator[Columns]:
+        """`(row, model, u, v, w)` for every word and for the end of every text, a slice at a time.
 
         With `mask_stutter`, a word is `UNKNOWN` from its third use in a row.
         """
         models, found = block["model"].to_numpy(), []
         for model in np.unique(models):
             rows = np.flatnonzero(models == model)
-            words = Words.of_texts(block["text"].take(rows))
-            numbers = self._number(model, words.dictionary)[words.codes]
-            if mask_stutter:
-                again = (np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)
-                numbers[2:][again[1:] & again[:-1]] = UNKNOWN
-            counts = words.counts()
-            starts = np.cumsum(counts + 2) - counts
-            line = np.full(counts.sum() + 2 * len(rows) + 1, BOUNDARY, np.uint64)
-            line[ranges(starts, counts)] = numbers
-            at = ranges(starts, counts + 1)
-            found.append((np.repeat(rows, counts + 1), line[at - 2], line[at - 1], line[at]))
-        row, u, v, w = map(np.concatenate, zip(*found))
-        return [row, models[row], u, v, w]
+            found.append([rows, *self._line(model, block["text"].take(rows), mask_stutter)])
+        (rows, lengths, line), found = stacked(found), None
+        # Arrow would hold on to what it took to split the longest text so far.
+        pa.default_memory_pool().release_unused()
+        ends = np.cumsum(lengths)
+        for start in range(0, len(line), _SLICE_WORDS):
+            at = np.arange(start, min(start + _SLICE_WORDS, len(line)))
+            row = rows[np.searchsorted(ends, at, "right")]
+            u, v, w = (line.take(at - back, mode="wrap") for back in (2, 1, 0))
+            u[v == BOUNDARY] = BOUNDARY
+            yield [row, models[row], u, v, w]
+
+    def _line(self, model: int, texts: pa.Array, mask_stutter: bool) -> Columns:
+        """The texts' lengths, and their words in one line with a `BOUNDARY` after each text."""
+        words = Words.of_texts(texts)
+        numbers, counts = self._number(model, words.dictionary)[words.codes], words.counts()
+        if mask_stutter:
+            again = (words.codes[1:] == words.codes[:-1]) & (words.owners[1:] == words.owners[:-1])
+            numbers[2:][again[1:] & again[:-1]] = UNKNOWN
+        return [counts + 1, np.insert(numbers, np.cumsum(counts), BOUNDARY)]
 
     def _number(self, model: int, words: pa.Array) -> np.ndarray:
         hashes = hash_strings(words)
