@@ -6,7 +6,7 @@ import pytest
 
 from tagtide import queries
 from tagtide.operators.boards import GLOBAL_BOARDS
-from tagtide.operators.frames import staged
+from tagtide.operators.frames import scratch, staged
 from tagtide.operators.posts import received_during
 from tagtide.plans import history
 from tagtide.plans.merges import HourlyTagCounts, PostArchive
@@ -196,3 +196,15 @@ def test_unreadable_messages_are_quarantined(spark, tmp_path, folder):
         (None, "no payload"),
         ('[{"tag"', "not one complete JSON list"),
     ]
+
+
+def test_a_kept_result_outlasts_its_scratch_block_but_not_the_one_around_it(spark):
+    def is_stored(rows):
+        return any(Folder(spark, path).exists() for path in rows.inputFiles())
+
+    with scratch(spark):
+        with scratch(spark) as keep:
+            working = staged(spark.range(3))
+            result = keep(working.where("id > 0"))
+        assert not is_stored(working) and rows_of(result) == [(1,), (2,)]
+    assert not is_stored(result)
