@@ -2,7 +2,7 @@
 
 Many models, such as one per language, are trained and applied together. They keep every word, pair
 and trigram that they have seen. All of those stay in shards, and a text is scored by sending its
-words and trigrams to the shards and adding up what comes back.
+trigrams to the shards and adding up what comes back.
 
 No answer has to wait for another, because the recursion is a product:
 
@@ -11,9 +11,9 @@ No answer has to wait for another, because the recursion is a product:
     gain(u v w) = 1 + ratio(u v w) / P(w | v)
 
 The ratio is the trigram's discounted count over all that is discounted after `u v`. Gains and
-backoffs are 1 for what was never seen. The shard of a word answers with its probability, and that
-of a pair `v w` with both gains. Each adds its own backoff, in advance for the next word. Common
-words would crowd their shards, so every task knows the answers for those.
+backoffs are 1 for what was never seen. The shard of a pair `v w` answers with both gains and with
+the probability of `w`, and adds the backoffs of `w` and `v w` in advance for the next word. It can,
+because a pair lives in the shard of its last rare word, and every task knows the common words.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tagtide.llm import shards
 from tagtide.llm.blocks import Batches, blocks, run_starts
 from tagtide.llm.shards import Columns, Index, distinct, hash_entries, shard_of, totals
-from tagtide.llm.word_numbers import BOUNDARY, NO_WORD, Numbering, is_short, number_words
+from tagtide.llm.word_numbers import BOUNDARY, Numbering, is_short, number_words
 from tagtide.operators.frames import scratch, staged, union_all
 from tagtide.session import setting
 
@@ -50,6 +50,8 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The kinds of pieces are told apart by their numbers of columns.
 _WORD_COLUMNS, _REQUEST_COLUMNS, _PAIR_COLUMNS = 5, 6, 8
+# Stands for the shard in the pieces of common words.
+_EVERY_SHARD = -1
 # Discounts need to know how many n-grams have each count up to 4. Higher counts share a class.
 _COUNT_CLASSES = 6
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -82,7 +84,7 @@ class _Words(NamedTuple):
 
     def at_home_in(self, shard: int, n_shards: int) -> _Words:
         """Without the words that the shard holds only because its pairs have them."""
-        is_own = shard_of([self.model, self.word], n_shards) == shard
+        is_own = is_short(self.word) | (shard_of([self.model, self.word], n_shards) == shard)
         return _Words(*(column[is_own] for column in self))
 
 
@@ -105,12 +107,12 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class Summary:
-    """What every task knows. `common_factors` are those of the words with short numbers."""
+    """What every task knows. `common` is one piece with the `_Words` that have short numbers."""
 
     pair_discounts: np.ndarray
     unigrams: Unigrams
     offsets: np.ndarray
-    common_factors: np.ndarray
+    common: pa.RecordBatch
 
 
 @dataclass(frozen=True)
@@ -181,15 +183,20 @@ def _micronats(logs: np.ndarray) -> np.ndarray:
     return np.rint(logs * 1e6).astype(np.int64)
 
 
+def _home(model: np.ndarray, v: np.ndarray, w: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each pair: that of its last rare word or, if it has none, one of its own."""
+    rare = np.where(is_short(w), v, w)
+    return shard_of([model, np.where(is_short(rare), v << 16 | w, rare)], n_shards)
+
+
 def _by_context(texts: DataFrame, numbering: Numbering, n_shards: int) -> DataFrame:
     """The trigrams `(model, u, v, w, count)`, in one piece for each shard of their `u v`."""
 
     def count(batches: Batches) -> Batches:
         for block in blocks(batches, _BLOCK_BYTES):
-            for _, *found in numbering.trigrams(block):
-                trigrams, places = distinct(found)
-                homes = shard_of(trigrams[:3], n_shards)
-                yield shards.as_batch(shards.deal(homes, *trigrams, totals(places)))
+            trigrams, places = distinct(shards.stacked(numbering.trigrams(block))[1:])
+            homes = _home(*trigrams[:3], n_shards)
+            yield shards.as_batch(shards.deal(homes, *trigrams, totals(places)))
 
     # Rebalancing splits the shard of a very common pair. The second step joins its parts.
     pieces = texts.mapInArrow(count, shards.PIECES).hint("rebalance", "shard")
@@ -219,7 +226,7 @@ def _survey_trigrams(counted: DataFrame, n_models: int, n_shards: int) -> Column
 
     def survey(_: int, *columns: np.ndarray) -> np.ndarray:
         model, _, v, w, counts = columns
-        loads = np.bincount(shard_of([model, v, w], n_shards), counts, n_shards)
+        loads = np.bincount(_home(model, v, w, n_shards), counts, n_shards)
         return np.append(loads, _count_classes(model, counts, n_models))
 
     surveyed = shards.tally(counted, survey, n_shards + n_models * _COUNT_CLASSES)
@@ -236,7 +243,7 @@ def _by_last_pair(counted: DataFrame, discount: np.ndarray, n_shards: int) -> li
         freed = np.bincount(places, taken)
         # A text's first word has only the boundary before it, so the bigrams alone predict it.
         ratios = np.float32((v != BOUNDARY) * (counts - taken) / freed[places])
-        yield from shards.deal(shard_of([model, v, w], n_shards), model, v, w, u, counts, ratios)
+        yield from shards.deal(_home(model, v, w, n_shards), model, v, w, u, counts, ratios)
         # A pair's log backoff travels like a trigram with the count 0.
         backoffs = np.float32((contexts[2] != BOUNDARY) * np.log(freed / totals(places, counts)))
         nothing = np.zeros(len(freed), np.uint8)
@@ -265,7 +272,7 @@ def _gather_pairs(shard: int, pieces: Iterator[Columns]) -> Iterable[tuple[int,
 
 
 def _word_figures(pairs: DataFrame, pair_discounts: np.ndarray, n_shards: int) -> DataFrame:
-    """Add up the `_Words` in their own shards, with a copy for each shard whose pairs have them."""
+    """Add up the `_Words` in their own shards. Others get copies of the rare ones they need."""
 
     def report(shard: int, pieces: Iterator[Columns]) -> Iterator[tuple[int, Columns]]:
         own = _Pairs(*next(pieces))
@@ -284,10 +291,10 @@ def _word_figures(pairs: DataFrame, pair_discounts: np.ndarray, n_shards: int) -
         freed = sum(totals(places, followers[k - 1]) * pair_discounts[model, k] for k in (1, 2, 3))
         begun = totals(places, begun)
         words = [model, word, totals(places, counts), begun, np.float32(freed / begun)]
-        yield shard, words
-        for origin, (wanted,) in shards.deal(origins, places):
-            if origin != shard:
-                yield origin, [column[wanted] for column in words]
+        yield _EVERY_SHARD, [column[is_short(word)] for column in words]
+        yield shard, [column[~is_short(word)] for column in words]
+        is_guest = (origins != shard) & ~is_short(word)[places]
+        yield from shards.deal(origins[is_guest], *(column[places[is_guest]] for column in words))
 
     reports = shards.map_shards(pairs, report).repartitionById(n_shards, "shard")
     return shards.map_shards(reports, reply)
@@ -310,16 +317,13 @@ def _summarise(
     # A model without any text knows only the end of a text and the unknown word.
     unigrams = Unigrams(discount, total, np.where(n_words > 0, freed / total / (n_words + 1), 0.5))
 
-    def factors(shard: int, *columns: np.ndarray) -> np.ndarray:
-        own = _Words(*columns).at_home_in(shard, n_shards)
-        is_common, slots = is_short(own.word), offsets[own.model] + own.word.view(np.int64)
-        return np.bincount(slots[is_common], unigrams.factors(own)[is_common])
-
-    return Summary(pair_discounts, unigrams, offsets, shards.tally(words, factors, offsets[-1]))
+    pieces = words.where(F.col("shard") == _EVERY_SHARD).toArrow().to_batches()
+    common = shards.stacked(piece for _, piece in shards.unpacked(pieces))
+    return Summary(pair_discounts, unigrams, offsets, shards.as_batch([(_EVERY_SHARD, common)]))
 
 
 def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -> DataFrame:
-    """Join the texts' words and trigrams with one wave of shards, giving sums by text and shard.
+    """Join the texts' trigrams with one wave of shards, giving sums by text and shard.
 
     A shard is copied to as many tasks, its lanes, as its share of the words calls for.
     """
@@ -363,18 +367,19 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
 def _requests(
     block: pa.RecordBatch, numbering: Numbering, in_wave: np.ndarray
 ) -> Iterator[tuple[int, Columns]]:
-    """For each shard: the texts' keys, how many n-grams each asks for, and `(model, u, v, w)`."""
-    n_shards, names = len(in_wave), block["key"].to_numpy()
-    for row, model, u, v, w in numbering.trigrams(block, mask_stutter=True):
-        rare, of_pairs = np.flatnonzero(~is_short(w)), shard_of([model, v, w], n_shards)
-        homes = np.insert(of_pairs, rare, shard_of([model[rare], w[rare]], n_shards))
-        wanted = np.flatnonzero(in_wave[homes])
-        at = np.insert(np.arange(len(w)), rare, rare)[wanted]
-        is_alone = np.insert(np.zeros(len(w), bool), rare, True)[wanted]
-        u, v = (np.where(is_alone, NO_WORD, before[at]) for before in (u, v))
-        for shard, (rows, *asked) in shards.deal(homes[wanted], row[at], model[at], u, v, w[at]):
-            starts = run_starts(rows)
-            yield shard, [names[rows[starts]], np.diff(starts, append=len(rows)), *asked]
+    """For each shard: the texts' keys, how many trigrams each asks for, and `(model, u, v, w)`."""
+
+    def of_this_wave(trigrams: Columns) -> Columns:
+        _, model, _, v, w = trigrams
+        homes = _home(model, v, w, len(in_wave))
+        wanted = np.flatnonzero(in_wave.take(homes))
+        return [column.take(wanted) for column in (homes, *trigrams)]
+
+    names = block["key"].to_numpy()
+    found = shards.stacked(map(of_this_wave, numbering.trigrams(block, mask_stutter=True)))
+    for shard, (rows, *asked) in shards.deal(*found):
+        starts = run_starts(rows)
+        yield shard, [names[rows[starts]], np.diff(starts, append=len(rows)), *asked]
 
 
 class _Shard:
@@ -385,9 +390,13 @@ class _Shard:
             found = shards.stacked(piece for piece in pieces if len(piece) == width)
             return found or list(np.zeros((width, 0), np.int64))
 
+        pieces = [*pieces, *(piece for _, piece in shards.unpacked([summary.common]))]
         words, pairs = _Words(*of_width(_WORD_COLUMNS)), _Pairs(*of_width(_PAIR_COLUMNS))
         self.summary, self.words = summary, Index(hash_entries(words[:2]))
         self.word_factors = np.append(summary.unigrams.factors(words), 0)
+        common = np.flatnonzero(is_short(words.word))
+        self.common_factors = np.zeros(summary.offsets[-1] + 1, np.int64)
+        self.common_factors[self._slots(*words[:2])[common]] = self.word_factors[common]
 
         v, w = (self.words[hash_entries([pairs.model, word])] for word in (pairs.v, pairs.w))
         backed_off = words.backoffs[v] * summary.unigrams.chances(words)[w]
@@ -401,21 +410,21 @@ class _Shard:
         self.trigram_factors = np.append(_micronats(gains), 0)
 
     def answer(self, names: np.ndarray, lengths: np.ndarray, *asked: np.ndarray) -> pa.RecordBatch:
-        (model, u, v, w), summary = asked, self.summary
-        is_token, is_common, keys = v != NO_WORD, is_short(w), hash_entries([model, v, w])
+        model, u, v, w = asked
+        keys = hash_entries([model, v, w])
         pair = self.pairs[keys]
-        seen, alone = np.flatnonzero(pair >= 0), np.flatnonzero(~is_token)
-        slots = (summary.offsets[model] + w.view(np.int64))[is_common]
+        seen, rare = np.flatnonzero(pair >= 0), np.flatnonzero(~is_short(w))
 
-        factors = is_token * _micronats(np.log(summary.unigrams.unknown))[model]
-        factors[is_common] += summary.common_factors[slots]
-        factors[alone] += self.word_factors[self.words[hash_entries([model[alone], w[alone]])]]
-        factors += self.pair_factors[pair]
+        factors = _micronats(np.log(self.summary.unigrams.unknown)).take(model)
+        factors += self.common_factors.take(self._slots(model, w))
+        factors[rare] += self.word_factors[self.words[hash_entries([model[rare], w[rare]])]]
+        factors += self.pair_factors.take(pair)
         factors[seen] += self.trigram_factors[self.trigrams[hash_entries([keys[seen], u[seen]])]]
-        starts = np.cumsum(lengths) - lengths
-        micronats = -np.add.reduceat(factors, starts)
-        tokens = np.add.reduceat(is_token, starts, dtype=np.int64)
-        return pa.record_batch({"key": names, "micronats": micronats, "tokens": tokens})
+        micronats = -np.add.reduceat(factors, np.cumsum(lengths) - lengths)
+        return pa.record_batch({"key": names, "micronats": micronats, "tokens": lengths})
+
+    def _slots(self, model: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return np.where(is_short(word), self.summary.offsets.take(model) + word.view(np.int64), -1)
 
 
 def _add_up(sums: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.blocks import Batches, positions, run_starts, scramble
+from tagtide.llm.blocks import Batches, run_starts, scramble
 
 PIECES = "shard int, columns array<binary>"
 
@@ -123,17 +123,28 @@ def totals(places: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
 
 
 class Index:
-    """Finds the places of many keys at once among some different `keys`, and -1 for others."""
+    """Finds the places of many hashes at once among some different `hashes`, and -1 for others.
 
-    def __init__(self, keys: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self.keys, self.places = keys[order], np.append(order, -1).astype(np.int32)
+    Hashes are evenly spread, so their first bits tell where to start looking in the sorted list.
+    """
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        order, bits = np.argsort(hashes), len(hashes).bit_length() + 1
+        self.hashes = np.append(hashes[order], ~np.uint64(0))
+        self.places, self.shift = np.append(order, -1).astype(np.int32), 64 - bits
+        gaps = np.diff(self._first_bits(self.hashes), prepend=-1)
+        self.starts = np.arange(len(self.hashes), dtype=np.int32).repeat(gaps)
 
     def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
-        # Searching for sorted keys stays within the processor's cache.
-        order, found = np.argsort(wanted), np.empty(len(wanted), np.int32)
-        found[order] = self.places[positions(self.keys, wanted[order])]
-        return found
+        at = self.starts.take(self._first_bits(wanted)).astype(np.int64)
+        behind = np.flatnonzero(self.hashes.take(at) < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes.take(at[behind]) < wanted[behind]]
+        return np.where(self.hashes.take(at) == wanted, self.places.take(at), -1)
+
+    def _first_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self.shift).view(np.int64)
 
 
 def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

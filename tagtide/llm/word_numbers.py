@@ -8,102 +8,133 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.blocks import Batches, Words, blocks, hash_strings, positions
-from tagtide.llm.shards import Columns, stacked
-from tagtide.operators.frames import staged
+from tagtide.llm.blocks import Batches, blocks, scramble
+from tagtide.llm.shards import Columns, Index
+from tagtide.operators.frames import scratch, staged
 
-# The edge of a text, a word that no model knows, and an empty place in an n-gram.
-BOUNDARY, UNKNOWN, NO_WORD, FIRST_WORD = range(4)
+# The edge of a text, and a word that no model knows.
+BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
 # So many words of one model, and of all models together, get short numbers.
 SHORT_PER_MODEL, SHORT_IN_ALL = 65_000, 500_000
 
 _HASH_BITS = 47
 _BLOCK_BYTES = 8 << 20
-_SLICE_WORDS = 400_000
+# The arrays for so much text fit into the processor's cache.
+_SLICE_BYTES = 256 << 10
+# Words are read eight bytes at a time. The last eight are filled up with 0xFF, which UTF-8 lacks.
+_FILLING = np.array([2**64 - 256**used for used in range(9)], np.uint64)
+_LONG_WORD_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Numbering:
-    """For each model, the sorted `hashes` of its common words and their short `numbers`."""
+    """The `hashes` of the common words, model after model, and how many each model has."""
 
-    hashes: list[np.ndarray]
-    numbers: list[np.ndarray]
+    hashes: np.ndarray
+    sizes: np.ndarray
 
     def offsets(self) -> np.ndarray:
         """Where each model begins in a vector with a figure for every short number, and its end."""
-        return np.cumsum([0, *(FIRST_WORD + len(hashes) for hashes in self.hashes)])
+        return np.append(0, np.cumsum(FIRST_WORD + self.sizes))
 
     def trigrams(self, block: pa.RecordBatch, mask_stutter: bool = False) -> Iterator[Columns]:
         """`(row, model, u, v, w)` for every word and for the end of every text, a slice at a time.
 
         With `mask_stutter`, a word is `UNKNOWN` from its third use in a row.
         """
-        models, found = block["model"].to_numpy(), []
-        for model in np.unique(models):
-            rows = np.flatnonzero(models == model)
-            found.append([rows, *self._line(model, block["text"].take(rows), mask_stutter)])
-        (rows, lengths, line), found = stacked(found), None
-        # Arrow would hold on to what it took to split the longest text so far.
-        pa.default_memory_pool().release_unused()
-        ends = np.cumsum(lengths)
-        for start in range(0, len(line), _SLICE_WORDS):
-            at = np.arange(start, min(start + _SLICE_WORDS, len(line)))
-            row = rows[np.searchsorted(ends, at, "right")]
-            u, v, w = (line.take(at - back, mode="wrap") for back in (2, 1, 0))
-            u[v == BOUNDARY] = BOUNDARY
-            yield [row, models[row], u, v, w]
-
-    def _line(self, model: int, texts: pa.Array, mask_stutter: bool) -> Columns:
-        """The texts' lengths, and their words in one line with a `BOUNDARY` after each text."""
-        words = Words.of_texts(texts)
-        numbers, counts = self._number(model, words.dictionary)[words.codes], words.counts()
-        if mask_stutter:
-            again = (words.codes[1:] == words.codes[:-1]) & (words.owners[1:] == words.owners[:-1])
-            numbers[2:][again[1:] & again[:-1]] = UNKNOWN
-        return [counts + 1, np.insert(numbers, np.cumsum(counts), BOUNDARY)]
-
-    def _number(self, model: int, words: pa.Array) -> np.ndarray:
-        hashes = hash_strings(words)
-        numbers = (hashes >> (64 - _HASH_BITS)) | (1 << _HASH_BITS)
-        places = positions(self.hashes[model], hashes)
-        numbers[places >= 0] = self.numbers[model][places[places >= 0]]
-        return numbers
+        first = 0
+        for part in blocks([block], _SLICE_BYTES):
+            lengths, hashes = hash_tokens(part)
+            line = np.append(np.full(2, BOUNDARY, np.uint64), self._number(hashes))
+            u, v, w = line[:-2], line[1:-1], line[2:]
+            w[np.cumsum(lengths) - 1] = BOUNDARY
+            if mask_stutter:
+                w[(w == v) & (w == u) & (w != BOUNDARY)] = UNKNOWN
+            rows = np.arange(first, first + len(part), dtype=np.int32)
+            row, model = rows.repeat(lengths), part["model"].to_numpy().repeat(lengths)
+            yield [row, model, np.where(v == BOUNDARY, v, u), v, w]
+            first += len(part)
+
+    @cached_property
+    def _short_numbers(self) -> tuple[Index, np.ndarray]:
+        ranks = np.concatenate([np.arange(size, dtype=np.uint16) for size in [*self.sizes, 1]])
+        return Index(self.hashes), FIRST_WORD + ranks
+
+    def _number(self, hashes: np.ndarray) -> np.ndarray:
+        index, short = self._short_numbers
+        places = index[hashes]
+        long = (hashes >> (64 - _HASH_BITS)) | (1 << _HASH_BITS)
+        return np.where(places >= 0, short.take(places), long)
 
 
 def is_short(numbers: np.ndarray) -> np.ndarray:
     return numbers < 1 << _HASH_BITS
 
 
+def hash_tokens(block: pa.RecordBatch) -> Columns:
+    """How many tokens each text `(model, text)` has, and a hash of each one with its model.
+
+    The tokens are the words between spaces and U+0009 to U+000D, and a mark for the text's end.
+    """
+    texts, end = block["text"].cast(pa.large_binary()), b" \xff "
+    raw = b" " + end.join([*texts.to_pylist(), b" " * 8])
+    codes = np.frombuffer(raw, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + len(end))
+    lengths = np.diff(np.searchsorted(starts, ends), prepend=0)
+
+    eights = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
+    seeds = scramble(block["model"].to_numpy().astype(np.uint64)).repeat(lengths)
+    hashes = scramble(seeds ^ (eights[starts] | _FILLING.take(sizes, mode="clip")))
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = sizes[longer] - done
+        following = eights[starts[longer] + done] | _FILLING.take(left, mode="clip")
+        hashes[longer] = scramble(hashes[longer] ^ following)
+        longer = longer[left > 8]
+    spans = zip(starts[longer].tolist(), sizes[longer].tolist())
+    whole = (xxhash.xxh3_64_intdigest(raw[start : start + size]) for start, size in spans)
+    hashes[longer] ^= np.fromiter(whole, np.uint64)
+    return [lengths, hashes]
+
+
 def number_words(texts: DataFrame, n_models: int) -> tuple[Numbering, int]:
     """A numbering that suits the texts `(model, text)`, and how many words those have in all."""
 
+    def words_of(part: pa.RecordBatch) -> np.ndarray:
+        lengths, hashes = hash_tokens(part)
+        return np.delete(hashes, np.cumsum(lengths) - 1)
+
     def count_words(batches: Batches) -> Batches:
         for block in blocks(batches, _BLOCK_BYTES):
             for model in block["model"].unique():
-                words = Words.of_texts(block["text"].filter(pc.equal(block["model"], model)))
-                hashes = hash_strings(words.dictionary).view(np.int64)
-                columns = [pa.repeat(model, len(hashes)), hashes, np.bincount(words.codes)]
+                parts = blocks([block.filter(pc.equal(block["model"], model))], _SLICE_BYTES)
+                words = np.concatenate([words_of(part) for part in parts])
+                hashes, uses = np.unique(words.view(np.int64), return_counts=True)
+                columns = [pa.repeat(model, len(hashes)), hashes, uses]
                 yield pa.record_batch(columns, ["model", "hash", "uses"])
 
-    counts = staged(
-        texts.mapInArrow(count_words, "model int, hash bigint, uses bigint")
-        .groupBy("model", "hash")
-        .agg(F.sum("uses").alias("uses"))
-    )
-    by_use = counts.where("uses > 1").orderBy(F.desc("uses"), "model", "hash")
-    common = by_use.limit(SHORT_IN_ALL).toArrow().sort_by("model")
+    with scratch(texts.sparkSession):
+        counts = staged(
+            texts.mapInArrow(count_words, "model int, hash bigint, uses bigint")
+            .groupBy("model", "hash")
+            .agg(F.sum("uses").alias("uses"))
+        )
+        by_use = counts.where("uses > 1").orderBy(F.desc("uses"), "model", "hash")
+        common = by_use.limit(SHORT_IN_ALL).toArrow().sort_by("model")
+        n_words = counts.agg(F.sum("uses")).first()[0] or 0
     sizes = np.bincount(common["model"].to_numpy(), minlength=n_models)
     ranked = np.split(common["hash"].to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
-    ranked = [hashes[:SHORT_PER_MODEL] for hashes in ranked]
-    numbering = Numbering(
-        hashes=[np.sort(hashes) for hashes in ranked],
-        numbers=[(np.argsort(hashes) + FIRST_WORD).astype(np.uint16) for hashes in ranked],
-    )
-    return numbering, counts.agg(F.sum("uses")).first()[0] or 0
+    hashes = np.concatenate([own[:SHORT_PER_MODEL] for own in ranked])
+    return Numbering(hashes, np.minimum(sizes, SHORT_PER_MODEL)), n_words
