@@ -28,7 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,10 +117,13 @@ class Summary:
 
 @dataclass(frozen=True)
 class TrigramModels:
-    """`table` has the pieces of all shards, and `shares` each shard's part of the trained words."""
+    """`table` has the pieces of all shards, and `shares` each shard's part of the trained words.
 
-    numbering: Numbering
-    summary: Summary
+    The two broadcasts have figures for each model and for at most `SHORT_IN_ALL` words.
+    """
+
+    numbering: Broadcast[Numbering]
+    summary: Broadcast[Summary]
     table: DataFrame
     shares: np.ndarray
 
@@ -129,7 +132,8 @@ def train(texts: DataFrame, n_models: int) -> TrigramModels:
     """Count every word of the texts `(model, text)`, whose models are numbered from 0."""
     spark = texts.sparkSession
     with setting(spark, _DROP_SHUFFLE_FILES, "true"), scratch(spark) as keep:
-        numbering, n_words = number_words(texts, n_models)
+        common, n_words = number_words(texts, n_models)
+        numbering = spark.sparkContext.broadcast(common)
         n_shards = max(_MIN_SHARDS, math.ceil(n_words / _TRAINED_WORDS_PER_SHARD))
         counted = _by_context(texts, numbering, n_shards)
         loads, trigram_discounts = _survey_trigrams(counted, n_models, n_shards)
@@ -141,8 +145,9 @@ def train(texts: DataFrame, n_models: int) -> TrigramModels:
         )
         pair_discounts = discounts(classes.reshape(n_models, -1))
         words = keep(_word_figures(pairs, pair_discounts, n_shards))
-        summary = _summarise(words, pair_discounts, numbering.offsets(), n_shards)
-    return TrigramModels(numbering, summary, pairs.union(words), loads / max(loads.sum(), 1))
+        summary = _summarise(words, pair_discounts, common.offsets(), n_shards)
+    table, shares = pairs.union(words), loads / max(loads.sum(), 1)
+    return TrigramModels(numbering, spark.sparkContext.broadcast(summary), table, shares)
 
 
 def log_perplexities(texts: DataFrame, models: TrigramModels, n_words: float) -> DataFrame:
@@ -189,12 +194,12 @@ def _home(model: np.ndarray, v: np.ndarray, w: np.ndarray, n_shards: int) -> np.
     return shard_of([model, np.where(is_short(rare), v << 16 | w, rare)], n_shards)
 
 
-def _by_context(texts: DataFrame, numbering: Numbering, n_shards: int) -> DataFrame:
+def _by_context(texts: DataFrame, numbering: Broadcast[Numbering], n_shards: int) -> DataFrame:
     """The trigrams `(model, u, v, w, count)`, in one piece for each shard of their `u v`."""
 
     def count(batches: Batches) -> Batches:
         for block in blocks(batches, _BLOCK_BYTES):
-            trigrams, places = distinct(shards.stacked(numbering.trigrams(block))[1:])
+            trigrams, places = distinct(shards.stacked(numbering.value.trigrams(block))[1:])
             homes = _home(*trigrams[:3], n_shards)
             yield shards.as_batch(shards.deal(homes, *trigrams, totals(places)))
 
@@ -338,7 +343,7 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
         for block in blocks(batches, _BLOCK_BYTES):
             yield shards.as_batch(
                 (first_lanes[shard] + turn % lanes[shard], columns)
-                for shard, columns in _requests(block, numbering, in_wave)
+                for shard, columns in _requests(block, numbering.value, in_wave)
             )
 
     def answer(batches: Batches) -> Batches:
@@ -348,7 +353,7 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
                 if len(columns) != _REQUEST_COLUMNS:
                     stored.append(columns)
                     continue
-                stored, shard = [], shard or _Shard(stored, summary)
+                stored, shard = [], shard or _Shard(stored, summary.value)
                 yield shard.answer(*columns)
 
     spark = texts.sparkSession

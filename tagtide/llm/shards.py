@@ -150,12 +150,16 @@ class Index:
 def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress all first bytes, then all second bytes and so on, since those are alike.
 
-    Numbers of eight bytes take two if they fit in those. The long ones follow in full.
+    Numbers of eight bytes take two if they fit in those. The long ones follow in full. Floats of
+    four bytes are places in a list of the different ones, which follows.
     """
     parts = [np.ascontiguousarray(values)]
     if values.itemsize == 8:
         bits = parts[0].view(np.uint64)
         parts = [np.minimum(bits, _LONG).astype(np.uint16), bits[bits >= _LONG]]
+    elif values.dtype == np.float32:
+        listed = pa.array(parts[0].view(np.uint32)).dictionary_encode()
+        parts = [listed.indices.to_numpy(), listed.dictionary.to_numpy()]
     stream = compressor.compressobj(size=sum(part.nbytes for part in parts))
     packed = [struct.pack(_HEADER, values.dtype.str.encode(), len(values))]
     for part in filter(len, parts):
@@ -172,6 +176,8 @@ def _unpack(packed: bytes) -> np.ndarray:
     name, length = struct.unpack_from(_HEADER, packed)
     dtype = np.dtype(name.decode())
     planes = np.frombuffer(zstandard.decompress(packed[struct.calcsize(_HEADER) :]), np.uint8)
+    if dtype == np.float32:
+        return woven(planes[4 * length :], 4).take(woven(planes[: 4 * length], 4)).view(dtype)
     if dtype.itemsize != 8:
         return woven(planes, dtype.itemsize).view(dtype)
     bits = woven(planes[: 2 * length], 2).astype(np.uint64)
