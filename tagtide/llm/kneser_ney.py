@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -47,6 +48,7 @@ _TRAINED_WORDS_PER_SHARD = 1_000_000
 _SCORED_WORDS_PER_TASK = 32_000_000
 _BLOCK_BYTES = 4 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The kinds of pieces are told apart by their numbers of columns.
 _WORD_COLUMNS, _REQUEST_COLUMNS, _PAIR_COLUMNS = 5, 6, 8
@@ -131,7 +133,7 @@ class TrigramModels:
 def train(texts: DataFrame, n_models: int) -> TrigramModels:
     """Count every word of the texts `(model, text)`, whose models are numbered from 0."""
     spark = texts.sparkSession
-    with setting(spark, _DROP_SHUFFLE_FILES, "true"), scratch(spark) as keep:
+    with _frugal(spark), scratch(spark) as keep:
         common, n_words = number_words(texts, n_models)
         numbering = spark.sparkContext.broadcast(common)
         n_shards = max(_MIN_SHARDS, math.ceil(n_words / _TRAINED_WORDS_PER_SHARD))
@@ -156,7 +158,7 @@ def log_perplexities(texts: DataFrame, models: TrigramModels, n_words: float) ->
     Trigrams can't tell a double from an endless stutter, so a third in a row counts as unknown.
     Rows with the same key are pooled. `n_words` is a rough total, by which tasks are sized.
     """
-    with setting(texts.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+    with _frugal(texts.sparkSession):
         waves = [staged(_add_up(_score(texts, models, n_words, wave))) for wave in range(WAVES)]
     mean = F.col("micronats") / F.col("tokens") / 1e6
     return _add_up(union_all(waves)).select("key", mean.alias("log_perplexity"), "tokens")
@@ -174,6 +176,15 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.pad(np.where(is_sound, found, _FALLBACK_DISCOUNTS), ((0, 0), (1, 0)))
 
 
+@contextmanager
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    """Drop a job's shuffle files when it ends, and send Python no more than a block at a time."""
+    # A batch ends with the row that exceeds its size, for which the block leaves room.
+    batch_bytes = str(_BLOCK_BYTES * 15 // 16)
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"), setting(spark, _BATCH_BYTES, batch_bytes):
+        yield
+
+
 def _count_classes(model: np.ndarray, counts: np.ndarray, n_models: int) -> np.ndarray:
     slots = model * _COUNT_CLASSES + np.minimum(counts, _COUNT_CLASSES - 1)
     return np.bincount(slots, minlength=n_models * _COUNT_CLASSES).reshape(n_models, -1)
@@ -185,7 +196,11 @@ def _taken(discount: np.ndarray, model: np.ndarray, counts: np.ndarray) -> np.nd
 
 def _micronats(logs: np.ndarray) -> np.ndarray:
     """Whole numbers add up to the same in any order."""
-    return np.rint(logs * 1e6).astype(np.int64)
+    return np.rint(logs * 1e6).astype(np.int32)
+
+
+def _then_zero(factors: np.ndarray) -> np.ndarray:
+    return np.pad(factors, (0, 1))
 
 
 def _home(model: np.ndarray, v: np.ndarray, w: np.ndarray, n_shards: int) -> np.ndarray:
@@ -353,7 +368,7 @@ def _score(texts: DataFrame, models: TrigramModels, n_words: float, wave: int) -
                 if len(columns) != _REQUEST_COLUMNS:
                     stored.append(columns)
                     continue
-                stored, shard = [], shard or _Shard(stored, summary.value)
+                shard = shard or _Shard(stored, summary.value)
                 yield shard.answer(*columns)
 
     spark = texts.sparkSession
@@ -387,32 +402,47 @@ def _requests(
         yield shard, [names[rows[starts]], np.diff(starts, append=len(rows)), *asked]
 
 
+def _take_out(pieces: list[Columns], width: int) -> Columns:
+    """Remove the pieces of one kind from a list, so that they last no longer than their use."""
+    found = shards.stacked(piece for piece in pieces if len(piece) == width)
+    pieces[:] = [piece for piece in pieces if len(piece) != width]
+    return found or list(np.zeros((width, 0), np.int64))
+
+
 class _Shard:
     """The log factors of one shard. Each vector ends in a 0, which is found for what is unseen."""
 
     def __init__(self, pieces: list[Columns], summary: Summary) -> None:
-        def of_width(width: int) -> Columns:
-            found = shards.stacked(piece for piece in pieces if len(piece) == width)
-            return found or list(np.zeros((width, 0), np.int64))
-
-        pieces = [*pieces, *(piece for _, piece in shards.unpacked([summary.common]))]
-        words, pairs = _Words(*of_width(_WORD_COLUMNS)), _Pairs(*of_width(_PAIR_COLUMNS))
-        self.summary, self.words = summary, Index(hash_entries(words[:2]))
-        self.word_factors = np.append(summary.unigrams.factors(words), 0)
+        self.summary = summary
+        pieces += (piece for _, piece in shards.unpacked([summary.common]))
+        pairs = _Pairs(*_take_out(pieces, _PAIR_COLUMNS))
+        chances = self._learn_pairs(pairs, self._learn_words(_take_out(pieces, _WORD_COLUMNS)))
+
+        gains = _micronats(np.log1p(pairs.ratios / np.repeat(chances, pairs.n_trigrams)))
+        keys = hash_entries(pairs[:3])
+        trigram_keys = hash_entries([np.repeat(keys, pairs.n_trigrams), pairs.u])
+        del pairs, chances
+        self.trigrams, self.trigram_factors = Index(trigram_keys), _then_zero(gains)
+        self.pairs = Index(keys)
+
+    def _learn_words(self, columns: Columns) -> _Words:
+        words = _Words(*columns)
+        self.words = Index(hash_entries(words[:2]))
+        self.word_factors = _then_zero(self.summary.unigrams.factors(words))
         common = np.flatnonzero(is_short(words.word))
-        self.common_factors = np.zeros(summary.offsets[-1] + 1, np.int64)
+        self.common_factors = np.zeros(self.summary.offsets[-1] + 1, np.int32)
         self.common_factors[self._slots(*words[:2])[common]] = self.word_factors[common]
+        return words
 
+    def _learn_pairs(self, pairs: _Pairs, words: _Words) -> np.ndarray:
+        """Set the pairs' factors, and return `P(w | v)` for each."""
         v, w = (self.words[hash_entries([pairs.model, word])] for word in (pairs.v, pairs.w))
-        backed_off = words.backoffs[v] * summary.unigrams.chances(words)[w]
-        kept = pairs.counts - _taken(summary.pair_discounts, pairs.model, pairs.counts)
-        chances, keys = kept / words.totals[v] + backed_off, hash_entries(pairs[:3])
-        self.pairs, gains = Index(keys), np.log(chances / backed_off)
-        self.pair_factors = np.append(_micronats(gains + pairs.log_backoffs), 0)
-
-        self.trigrams = Index(hash_entries([np.repeat(keys, pairs.n_trigrams), pairs.u]))
-        gains = np.log1p(pairs.ratios / np.repeat(chances, pairs.n_trigrams))
-        self.trigram_factors = np.append(_micronats(gains), 0)
+        backed_off = words.backoffs[v] * self.summary.unigrams.chances(words)[w]
+        kept = pairs.counts - _taken(self.summary.pair_discounts, pairs.model, pairs.counts)
+        chances = kept / words.totals[v] + backed_off
+        gains = np.log(chances / backed_off)
+        self.pair_factors = _then_zero(_micronats(gains + pairs.log_backoffs))
+        return chances
 
     def answer(self, names: np.ndarray, lengths: np.ndarray, *asked: np.ndarray) -> pa.RecordBatch:
         model, u, v, w = asked
@@ -425,7 +455,7 @@ class _Shard:
         factors[rare] += self.word_factors[self.words[hash_entries([model[rare], w[rare]])]]
         factors += self.pair_factors.take(pair)
         factors[seen] += self.trigram_factors[self.trigrams[hash_entries([keys[seen], u[seen]])]]
-        micronats = -np.add.reduceat(factors, np.cumsum(lengths) - lengths)
+        micronats = -np.add.reduceat(factors, np.cumsum(lengths) - lengths, dtype=np.int64)
         return pa.record_batch({"key": names, "micronats": micronats, "tokens": lengths})
 
     def _slots(self, model: np.ndarray, word: np.ndarray) -> np.ndarray:

@@ -81,7 +81,7 @@ def tally(pieces: DataFrame, function: Callable[..., np.ndarray], size: int) ->
 
 def stacked(pieces: Iterable[Columns]) -> Columns:
     """The entries of several pieces, one piece after the other."""
-    return [np.concatenate(parts) for parts in zip(*pieces)]
+    return [np.concatenate(parts) if parts[1:] else parts[0] for parts in zip(*pieces)]
 
 
 def hash_entries(columns: Columns) -> np.ndarray:
