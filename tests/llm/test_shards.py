@@ -8,6 +8,7 @@ from hypothesis.extra.numpy import arrays
 from tagtide.llm import shards
 
 SMALL = st.integers(0, 3)
+HASHES = st.integers(0, 2**64 - 1)
 
 
 @settings(deadline=None)
@@ -33,3 +34,11 @@ def test_equal_entries_are_merged_and_found_again(entries):
 
     turned = shards.Index(shards.hash_entries(columns))[shards.hash_entries([second, first])]
     assert list(turned) == [pairs.index((b, a)) if (b, a) in pairs else -1 for a, b, _ in entries]
+
+
+@settings(deadline=None)
+@given(st.lists(HASHES, unique=True), st.lists(HASHES))
+def test_an_index_finds_crowded_and_extreme_hashes(known, others):
+    wanted = [*known, *others, 0, 2**64 - 1]
+    found = shards.Index(np.array(known, np.uint64))[np.array(wanted, np.uint64)]
+    assert found.tolist() == [known.index(one) if one in known else -1 for one in wanted]
