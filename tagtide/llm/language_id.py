@@ -3,11 +3,14 @@
 A word that any language knows is scored by its log frequency in each language. Any other word is
 scored by the mean over its known character n-grams, of the greatest length at which it has any.
 A text goes to the language with the best mean over all of its words.
+
+The model is two tables with every trained word and n-gram. Each task has a copy of the common ones,
+which would be the hot keys of a join, and all others are joined. The division changes no score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,16 +30,21 @@ from tagtide.llm.blocks import (
     run_starts,
     scramble,
 )
-from tagtide.llm.rows import collect_at_most, or_empty
-from tagtide.operators.frames import staged
+from tagtide.llm.rows import carried, collect_at_most, or_empty, with_carried
+from tagtide.operators.frames import scratch, spread, staged
+from tagtide.operators.joins import adaptive_join
+from tagtide.session import setting
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
-# No model has more entries than this for words, or for n-grams of one length.
-MAX_ENTRIES = 2_000_000
+# A task holds no more entries than this for words, or for n-grams of one length. It joins the rest.
+COMMON_ENTRIES = 2_000_000
 
 _WORD = 0
 _TRAINING_BLOCK_BYTES = 8 << 20
+# Gains are whole numbers of this many to a nat, so that they add up to the same in any order.
+_MICRONATS = 1e6
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -56,66 +64,84 @@ class Frequencies:
         order = np.lexsort((languages, keys))
         starts = run_starts(keys[order])
         bounds = np.append(starts, len(keys)).astype(np.int32)
-        gains = gains[order].astype(np.float32)
+        gains = gains[order].astype(np.int32)
         return cls(keys[order][starts], bounds, languages[order].astype(np.int16), gains)
 
-    def mean_gains(
+    def sum_gains(
         self, features: np.ndarray, owners: np.ndarray, shape: tuple[int, int]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each owner's mean gain in each language over its known features, and if it has any."""
+        """Each owner's sum of gains in each language, and which features are in the table."""
         places = positions(self.keys, features)
-        owners, places = owners[places >= 0], places[places >= 0]
+        is_found = places >= 0
+        owners, places = owners[is_found], places[is_found]
         widths = self.bounds[places + 1] - self.bounds[places]
         entries = ranges(self.bounds[places], widths)
         cells = np.repeat(owners, widths) * shape[1] + self.languages[entries]
         sums = np.bincount(cells, self.gains[entries], shape[0] * shape[1]).reshape(shape)
-        known = np.bincount(owners, minlength=shape[0])
-        return sums / np.maximum(known, 1)[:, None], known > 0
+        return sums.astype(np.int64), is_found
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """`tables[0]` holds the words, and `tables[n]` the character n-grams of length n."""
+class CommonFeatures:
+    """What every task knows: common words in `tables[0]`, and common n-grams in `tables[n]`."""
 
-    languages: list[str]
+    n_languages: int
     tables: list[Frequencies]
 
-    def word_gains(self, words: Words) -> np.ndarray:
-        """The gain of every word of the dictionary in every language."""
-        gains = np.zeros((len(words.dictionary), len(self.languages)))
-        unknown = np.arange(len(gains))
-        for length in [_WORD, *range(len(self.tables) - 1, 0, -1)]:
-            if length == _WORD:
-                features, owners = hash_strings(words.dictionary), unknown
-            else:
-                features, owners = _char_ngrams(words.dictionary.take(unknown), length)
-            shape = (len(unknown), len(self.languages))
-            gains[unknown], is_known = self.tables[length].mean_gains(features, owners, shape)
-            unknown = unknown[~is_known]
-        return gains
-
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+    def read_texts(self, texts: pa.Array) -> list:
+        """For each text: its number of words, if it has letters, its common gains, and the rest."""
         tokens, words = _letter_words(texts)
-        sums = np.stack([tokens.totals(words.totals(gains)) for gains in self.word_gains(words).T])
-        n_words = tokens.totals(words.counts())
-        odds = np.exp((sums - sums.max(axis=0)) / np.maximum(n_words, 1))
+        hashes = hash_strings(words.dictionary)
+        shape = (len(hashes), self.n_languages)
+        gains, is_common = self.tables[_WORD].sum_gains(hashes, np.arange(len(hashes)), shape)
+        sums = np.zeros((len(texts), self.n_languages), np.int64)
+        for language, column in enumerate(gains.T):
+            sums[:, language] = tokens.totals(words.totals(column))
+        n_words = tokens.totals(words.counts()).astype(np.int64)
         letters = tokens.totals(words.totals(pc.match_substring_regex(words.dictionary, r"\pL")))
-        best = np.where(letters > 0, sums.argmax(axis=0), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED])
-        return names.take(best), np.where(letters > 0, 1 / odds.sum(axis=0), 0.0)
+        return [n_words, letters > 0, _rows_as_lists(sums), _word_uses(tokens, words, ~is_common)]
+
+    def read_words(self, words: pa.Array) -> Iterator[pa.RecordBatch]:
+        """For each word and length: the gains of its `n` common n-grams, and the `rare` ones.
+
+        A word that has a common n-gram never backs off to shorter ones, so those are not listed.
+        """
+        for length in range(len(self.tables) - 1, 0, -1):
+            keys, owners = _char_ngrams(words, length)
+            shape = (len(words), self.n_languages)
+            sums, is_common = self.tables[length].sum_gains(keys, owners, shape)
+            n_known = np.bincount(owners[is_common], minlength=len(words))
+            n_rare = np.bincount(owners[~is_common], minlength=len(words))
+            yield pa.record_batch(
+                {
+                    "word": words,
+                    "length": np.full(len(words), length, np.int32),
+                    "n": n_known,
+                    "gains": _rows_as_lists(sums),
+                    "rare": _lists(keys[~is_common].view(np.int64), n_rare),
+                }
+            )
+            words = words.filter(n_known == 0)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """`words` has a row for each language and `word`, and `ngrams` for each `length` and `key`."""
+
+    languages: list[str]
+    words: DataFrame
+    ngrams: DataFrame
+    common: CommonFeatures
 
 
 def train_language_model(
-    docs: DataFrame, longest_ngram: int = 4, min_frequency: float = 1e-6
+    docs: DataFrame, longest_ngram: int = 4, unseen_frequency: float = 1e-7
 ) -> LanguageModel:
     """Count the words and character n-grams of all documents `(lang, text)` that have both.
 
-    Words are runs of letters and accents, in lower case. A language knows a word if that makes up
-    `min_frequency` of its words and 1 / `MAX_ENTRIES` of all languages' words, and likewise for
-    n-grams. Only so many features can have such a share, which bounds the model at any corpus size.
-    Rarer words still count through their n-grams. Repeated rows count again.
+    Words are runs of letters and accents, in lower case. A language knows every word and n-gram
+    that it has used, however rarely. Any other has the `unseen_frequency` or, if that is less, a
+    tenth of a single use in the largest language. Repeated rows count again.
     """
     labelled = docs.select("lang", "text").dropna()
     names = collect_at_most(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages")
@@ -144,56 +170,127 @@ def train_language_model(
                 columns = [sums["language"], lengths, sums["key"], sums["uses_sum"]]
                 yield from pa.table(columns, ["language", "length", "key", "uses"]).to_batches()
 
-    total = F.sum("uses").alias("uses")
-    words = staged(
-        labelled.mapInArrow(count_words, "language int, word string, uses bigint")
-        .groupBy("language", F.lit(_WORD).alias("length"), "word")
-        .agg(total)
-    )
-    ngrams = staged(
-        words.mapInArrow(count_ngrams, "language int, length int, key bigint, uses bigint")
-        .groupBy("language", "length", "key")
-        .agg(total)
-    )
-
-    known = _known(words, min_frequency)
-    tables = [_frequencies(known, hash_strings(known["word"].combine_chunks()))]
-    known = _known(ngrams, min_frequency)
+    spark, total = docs.sparkSession, F.sum("uses").alias("uses")
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"), scratch(spark) as store:
+        words = staged(
+            labelled.mapInArrow(count_words, "language int, word string, uses bigint")
+            .groupBy("language", F.lit(_WORD).alias("length"), "word")
+            .agg(total)
+        )
+        ngrams = staged(
+            words.mapInArrow(count_ngrams, "language int, length int, key bigint, uses bigint")
+            .groupBy("language", "length", "key")
+            .agg(total)
+        )
+        words = store(_with_gains(words, "word", unseen_frequency))
+        ngrams = store(_with_gains(ngrams, "key", unseen_frequency))
+
+    common = words.where("is_common").select("word", "language", "gain").toArrow()
+    tables = [_frequencies(common, hash_strings(common["word"].combine_chunks()))]
+    common = ngrams.where("is_common").select("length", "key", "language", "gain").toArrow()
     for length in range(1, longest_ngram + 1):
-        entries = known.filter(pc.equal(known["length"], length))
+        entries = common.filter(pc.equal(common["length"], length))
         tables.append(_frequencies(entries, entries["key"].to_numpy().view(np.uint64)))
-    return LanguageModel(languages, tables)
+    return LanguageModel(languages, words, ngrams, CommonFeatures(len(languages), tables))
 
 
 def identify_language(
     docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The language `lang_pred` of each whole `text`, and its `score`. Needs no shuffle.
+    """The language `lang_pred` of each whole `text`, and its `score`. Shuffles its rare words.
 
     The score is the winner's share of the likelihood of a typical word of the text. Ties go to the
     first language by name. Texts that are null or have no letter get `und` and 0, as do all texts
     if the model has learnt no language. Repeated rows get the same result.
     """
-    results = "lang_pred string, score double"
-    return map_texts(docs, or_empty("text"), lambda: model.predict, results, keep)
-
-
-def _known(counts: DataFrame, min_frequency: float) -> pa.Table:
-    """The features that are frequent enough to be known, with their `gain`."""
+    spark, common = docs.sparkSession, model.common
+    results = (
+        "n_words bigint, has_letters boolean, gains array<bigint>,"
+        " rare array<struct<word: string, uses: bigint>>"
+    )
+    texts = docs.select(carried(keep), "text")
+    texts = map_texts(texts, or_empty("text"), lambda: common.read_texts, results, ["carried"])
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"), scratch(spark) as store:
+        texts = staged(texts.withColumn("row", F.monotonically_increasing_id()))
+        verdicts = texts.join(_rank_languages(texts, model), "row", "left")
+        best, scale = F.col("ranking")[0], F.col("n_words") * _MICRONATS
+        odds = F.aggregate(
+            "ranking", F.lit(0.0), lambda total, one: total + F.exp((best.loss - one.loss) / scale)
+        )
+        names = F.lit(model.languages).cast("array<string>")
+        is_determined = F.col("has_letters") & F.col("ranking").isNotNull()
+        verdict = {
+            "lang_pred": F.when(is_determined, names[best.language]).otherwise(UNDETERMINED),
+            "score": F.when(is_determined, 1 / odds).otherwise(0.0),
+        }
+        return with_carried(store(verdicts.withColumns(verdict)[["carried", *verdict]]), *verdict)
+
+
+def _with_gains(counts: DataFrame, feature: str, unseen_frequency: float) -> DataFrame:
+    """All counts with their `gain`, if their feature `is_common`, and which of it `is_first`."""
     # One row for each language and length, which bounds the window and the broadcast.
     totals = (
         counts.groupBy("language", "length")
         .agg(F.sum("uses").alias("total"))
         .withColumn("overall", F.sum("total").over(Window.partitionBy("length")))
+        .withColumn("largest", F.max("total").over(Window.partitionBy("length")))
+    )
+    # At any corpus size, a single use must count for more than none.
+    unseen = F.least(F.lit(unseen_frequency), 0.1 / F.col("largest"))
+    gain = F.log(F.col("uses") / F.col("total") / unseen)
+    entries = Window.partitionBy("length", feature)
+    return counts.join(F.broadcast(totals), ["language", "length"]).select(
+        *counts.columns,
+        F.rint(gain * _MICRONATS).cast("long").alias("gain"),
+        (F.avg("uses").over(entries) >= F.col("overall") / COMMON_ENTRIES).alias("is_common"),
+        (F.min("language").over(entries) == F.col("language")).alias("is_first"),
     )
-    frequency = F.col("uses") / F.col("total")
-    # What a language doesn't know is taken to be a tenth as frequent as the rarest it could know.
+
+
+def _rank_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each `row`, a `ranking` of `(loss, language)` by its common, rare and unseen words."""
+    uses = texts.select("row", F.inline("rare"))
+    trained = model.words.where("NOT is_common").select("word", "language", "gain")
+    unseen = uses.select("word").distinct().join(trained, "word", "anti")
+    gains = trained.unionByName(staged(_backed_off(unseen, model)))
+    loss = F.struct((-F.col("gain")).alias("loss"), "language")
     return (
-        counts.join(F.broadcast(totals), ["language", "length"])
-        .where((frequency >= min_frequency) & (F.col("uses") >= F.col("overall") / MAX_ENTRIES))
-        .withColumn("gain", F.log(frequency / (min_frequency / 10)))
-        .drop("uses", "total", "overall")
-        .toArrow()
+        adaptive_join(uses, gains, ["word"], "inner")
+        .select("row", "language", (F.col("uses") * F.col("gain")).alias("gain"))
+        .union(texts.select("row", F.posexplode("gains")))
+        .groupBy("row", "language")
+        .agg(F.sum("gain").alias("gain"))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(loss)).alias("ranking"))
+    )
+
+
+def _backed_off(unseen: DataFrame, model: LanguageModel) -> DataFrame:
+    """`(word, language, gain)` for words that no language has used, by their longest n-grams."""
+    common = model.common
+
+    def read(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            yield from common.read_words(block["text"])
+
+    schema = "word string, length int, n bigint, gains array<bigint>, rare array<bigint>"
+    words = staged(unseen.toDF("text").mapInArrow(read, schema))
+    keys = words.select("word", "length", F.explode("rare").alias("key"))
+    summed = words.where("n > 0").select("*", F.posexplode("gains").alias("language", "gain"))
+    # A known n-gram is counted in `n` under the first of its languages only.
+    found = (
+        adaptive_join(keys, model.ngrams.where("NOT is_common"), ["length", "key"], "inner")
+        .selectExpr("word", "length", "language", "gain", "if(is_first, 1, 0) AS n")
+        .union(summed.selectExpr("word", "length", "language", "gain", "if(language = 0, n, 0)"))
+    )
+    longest = Window.partitionBy("word").orderBy(F.desc("length"))
+    return (
+        spread(found, "word")
+        .groupBy("word", "length", "language")
+        .agg(F.sum("n").alias("n"), F.sum("gain").alias("gain"))
+        .withColumns({"place": F.rank().over(longest), "n": F.sum("n").over(longest)})
+        .where("place = 1")
+        .select("word", "language", F.rint(F.col("gain") / F.col("n")).cast("long").alias("gain"))
     )
 
 
@@ -201,6 +298,28 @@ def _frequencies(entries: pa.Table, keys: np.ndarray) -> Frequencies:
     return Frequencies.of(keys, entries["language"].to_numpy(), entries["gain"].to_numpy())
 
 
+def _word_uses(tokens: Words, words: Words, is_wanted: np.ndarray) -> pa.Array:
+    """For each text, a list `(word, uses)` of the wanted ones among its different words."""
+    codes = words.codes[is_wanted[words.codes]]
+    widths = words.totals(is_wanted).astype(np.int64)
+    holders = np.flatnonzero(widths[tokens.codes])
+    held = tokens.codes[holders]
+    codes = codes[ranges((np.cumsum(widths) - widths)[held], widths[held])]
+    owners = np.repeat(tokens.owners[holders], widths[held]).astype(np.int64)
+    pairs, uses = np.unique(owners * len(is_wanted) + codes, return_counts=True)
+    owners, codes = np.divmod(pairs, len(is_wanted))
+    entries = pa.StructArray.from_arrays([words.dictionary.take(codes), uses], ["word", "uses"])
+    return _lists(entries, np.bincount(owners, minlength=tokens.n_texts))
+
+
+def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return _lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
 def _letter_words(texts: pa.Array) -> tuple[Words, Words]:
     """The tokens between white space, and the words of letters within each different token."""
     tokens = Words.of_texts(texts)

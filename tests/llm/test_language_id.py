@@ -5,8 +5,9 @@ from statistics import fmean
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from tagtide.llm import queries
+from tagtide.llm import language_id, queries
 from tagtide.llm.language_id import identify_language, train_language_model
 from tagtide.llm.tables import DOCUMENTS
 from tests.helpers import rows_of
@@ -64,6 +65,26 @@ def test_predictions_match_brute_force(spark):
     assert [row.lang_pred for row in result[-5:]] == ["und", "en", "de", "en", "en"]
 
 
+@pytest.mark.parametrize("common_entries", [1, 150])
+def test_joined_words_and_ngrams_score_like_common_ones(spark, monkeypatch, common_entries):
+    monkeypatch.setattr(language_id, "COMMON_ENTRIES", common_entries)
+    examples = [("en", prose(0, 200)), ("de", f"{prose(1, 200, 'de')} {prose(2, 30)}")]
+    training = documents(spark, [document(1, text, lang) for lang, text in examples])
+    texts = [None, "Тест", "qthq qeiq-qeiq", "wh-er ING,ly's 4ü", prose(3, 40), prose(4, 40, "de")]
+    result = by_id(identify_language(documents(spark, texts), train_language_model(training)))
+    assert [row[1:] for row in result] == [brute_force(examples, text) for text in texts]
+
+
+def test_a_small_language_and_a_single_use_count_beside_millions_of_words(spark):
+    # The texts are made up: 12 million words of one language, and three of another.
+    large = spark.range(120).select(F.lit("en").alias("lang"), F.repeat(F.lit("the "), 100_000))
+    few = documents(spark, [document(0, "hyvää yötä kissa", "fi"), document(1, "kiss", "en")])
+    model = train_language_model(few.select("lang", "text").union(large))
+    result = by_id(identify_language(documents(spark, ["yötä", "hyvä", "kiss"]), model))
+    assert [row.lang_pred for row in result] == ["fi", "fi", "en"]
+    assert result[2].score == pytest.approx(10 / 11)
+
+
 def test_a_model_without_examples_determines_nothing(spark):
     docs = documents(spark, [document(None, "words", None)] * 2)
     assert rows_of(identify_language(docs, train_language_model(docs))) == [(None, "und", 0.0)] * 2
