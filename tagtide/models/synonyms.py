@@ -2,7 +2,7 @@
 
 A tag's context is a vector of its telling words, and two tags are as similar as the cosine of their
 vectors. They needn't share a post, nor a language if they share names and loanwords. Only tags that
-locality-sensitive hashing brings together are compared.
+locality-sensitive hashing brings together are compared, but all of those are, in tiles.
 
 All tags of one topic stand among the same words. What sets synonyms apart is that a writer picks
 one of them, whereas tags that are merely related are often used side by side.
@@ -10,7 +10,10 @@ one of them, whereas tags that are merely related are often used side by side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tags import may_hold_tags, tags_in
@@ -29,11 +32,15 @@ MIN_SURPRISE = 5
 
 # Each tag draws a word of its vector this many times. Tags that draw alike share a bucket.
 DRAWS = 32
-BUCKET_TAGS = 64
+# A bucket is divided into parts of about this many tags. A tile compares two parts.
+PART_TAGS = 256
 
 # Two tags' score is halved if this share of the texts with either of them has both.
 HALVING_OVERLAP = 0.05
 
+_TILE = ("bucket", "left", "right")
+_MATRIX_COLUMNS = 4096
+
 
 def original_texts(posts: DataFrame) -> DataFrame:
     """The `tags` and `words` of each different text. Reposts and pasted copies are no evidence."""
@@ -69,35 +76,55 @@ def telling_words(texts: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(context: DataFrame) -> DataFrame:
-    """The tags `a` and `b` that share a bucket, and the product `norms` of their vectors' lengths.
+def tag_vectors(context: DataFrame) -> DataFrame:
+    """Each tag's `vector` of `(word, weight)`, and its `buckets`: the words that it has drawn.
 
     A draw is a weighted MinHash, so the more two vectors have in common, the likelier they draw the
-    same word. Crowded buckets are split by a second draw, and those that stay crowded by chance.
-    The tag `a` is the one with fewer words.
+    same word.
     """
     weight, word = F.col("weight"), F.xxhash64("word")
     uniforms = (F.xxhash64(word, F.lit(seed)) / 2.0**64 + 0.5 for seed in range(DRAWS))
     draws = F.array(*(F.min_by(word, -F.log(uniform) / weight**2) for uniform in uniforms))
-    vector = F.struct(F.count("*"), "tag", F.sqrt(F.sum(weight**2)).alias("norm"))
-    signatures = staged(context.groupBy("tag").agg(draws.alias("draws"), vector.alias("vector")))
-    entries = signatures.select("*", F.posexplode("draws").alias("seed", "draw"))
-    entries = entries.withColumn("bucket", F.xxhash64("seed", "draw"))
-    for splitter in (F.col("draws")[(F.col("seed") + 1) % DRAWS], F.col("tag")):
-        crowded = entries.groupBy("bucket").count().where(F.col("count") > BUCKET_TAGS)
-        part = F.pmod(F.xxhash64("bucket", splitter), F.ceil(2 * F.col("count") / BUCKET_TAGS))
-        entries = lookup(entries, crowded, ["bucket"], "left")
-        entries = entries.withColumn("bucket", F.xxhash64("bucket", part)).drop("count")
-    later = F.slice("vectors", F.col("position") + 2, F.size("vectors"))
-    return (
-        spread(entries.select("bucket", "vector"), "bucket")
-        .groupBy("bucket")
-        .agg(F.sort_array(F.collect_list("vector")).alias("vectors"))
-        .select("vectors", F.posexplode("vectors").alias("position", "one"))
-        .select("one", F.explode(later).alias("other"))
-        .selectExpr("one.tag AS a", "other.tag AS b", "one.norm * other.norm AS norms")
-        .distinct()
+    vector = F.sort_array(F.collect_list(F.struct(word.alias("word"), weight)))
+    return context.groupBy("tag").agg(
+        vector.alias("vector"), F.array_distinct(draws).alias("buckets")
+    )
+
+
+def best_by_tile(vectors: DataFrame, links: DataFrame, size: int, min_score: float) -> DataFrame:
+    """Score all pairs of each bucket, and return each tag's `size` best of every tile it is in.
+
+    A tile gets the `tag_links` among its tags, so it ranks by the final score and loses no winner.
+    """
+
+    def part(tag: str) -> Column:
+        return F.pmod(F.xxhash64(tag), F.col("parts"))
+
+    def tile(one: Column, other: Column) -> list[Column | str]:
+        return ["bucket", F.least(one, other).alias("left"), F.greatest(one, other).alias("right")]
+
+    def compare(members: pa.Table, pairs: pa.Table) -> pa.Table:
+        return _best_in_tile(members, pairs, size, min_score)
+
+    entries = vectors.select("tag", "vector", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    parts = staged(shared.select("bucket", F.ceil(F.col("count") / PART_TAGS).alias("parts")))
+    members = (
+        lookup(entries, parts, ["bucket"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(*tile(part("tag"), F.col("other")), part("tag").alias("part"), "tag", "vector")
+    )
+    buckets = vectors.select("tag", "buckets")
+    pairs = (
+        links.join(buckets.toDF("a", "of_a"), "a")
+        .join(buckets.toDF("b", "of_b"), "b")
+        .select(*links.columns, F.explode(F.array_intersect("of_a", "of_b")).alias("bucket"))
+        .transform(lookup, parts, ["bucket"])
+        .select(*tile(part("a"), part("b")), *links.columns)
     )
+    tiles = spread(members, *_TILE).groupBy(*_TILE).cogroup(spread(pairs, *_TILE).groupBy(*_TILE))
+    schema = "tag string, similar_tag string, score double, cosine double, n_together bigint"
+    return tiles.applyInArrow(compare, schema)
 
 
 def similar_tags_by_context(
@@ -109,26 +136,51 @@ def similar_tags_by_context(
     that have both.
     """
     texts = original_texts(POSTS.read(spark, tables))
-    context = staged(telling_words(texts))
-    cosine = F.sum(F.col("weight_a") * F.col("weight_b") / F.col("norms"))
-    alike = (
-        spread(candidate_pairs(context), "a")
-        .join(context.toDF("a", "word", "weight_a"), "a")
-        .join(context.toDF("b", "word", "weight_b"), ["b", "word"])
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.round(cosine, 9).alias("cosine"))
-        .where(F.col("cosine") >= min_score)
+    vectors = staged(tag_vectors(staged(telling_words(texts))))
+    scored = (
+        best_by_tile(vectors, staged(tag_links(texts, min_posts=1)), size, min_score)
+        .groupBy("tag", "similar_tag")
+        .agg(*(F.max(name).alias(name) for name in ("score", "cosine", "n_together")))
     )
-    overlap = F.zeroifnull(F.col("n_together") / F.col("n_either"))
-    directions = F.array(
-        *(F.struct(F.col(x).alias("tag"), F.col(y).alias("similar_tag")) for x, y in ("ab", "ba"))
-    )
-    scored = alike.join(tag_links(texts, min_posts=1), ["a", "b"], "left").select(
-        F.inline(directions),
-        (F.col("cosine") / (1 + overlap / HALVING_OVERLAP)).alias("score"),
-        "cosine",
-        F.zeroifnull("n_together").alias("n_together"),
-    )
-    best_first = [F.desc("score"), "similar_tag"]
-    ranked = top_rows(scored.where(F.col("score") >= min_score), ["tag"], best_first, size)
+    ranked = top_rows(scored, ["tag"], [F.desc("score"), "similar_tag"], size)
     return ranked.select("tag", "rank", "similar_tag", "score", "cosine", "n_together")
+
+
+def _best_in_tile(members: pa.Table, links: pa.Table, size: int, min_score: float) -> pa.Table:
+    """Each member's best matches in the tile's other part. Ties go to the first tag by name."""
+    members = members.sort_by("tag")
+    tags, parts = members["tag"].combine_chunks(), members["part"].to_numpy()
+    cosines = _cosines(members["vector"].combine_chunks()).round(9)
+    scores, together = cosines.copy(), np.zeros(cosines.shape, np.int64)
+    if len(links):
+        a, b = (pc.index_in(links[name], tags).to_numpy() for name in "ab")
+        together[a, b] = together[b, a] = links["n_together"].to_numpy()
+        overlap = together[a, b] / links["n_either"].to_numpy()
+        scores[a, b] = scores[b, a] = cosines[a, b] / (1 + overlap / HALVING_OVERLAP)
+    np.fill_diagonal(scores, -np.inf)
+    if members["left"][0] != members["right"][0]:
+        scores[parts[:, None] == parts] = -np.inf
+
+    rows, remaining = np.arange(len(tags)), scores.copy()
+    for _ in range(min(size, len(tags))):
+        remaining[rows, remaining.argmax(axis=1)] = -np.inf
+    best = np.nonzero(np.isinf(remaining) & (scores >= min_score))
+    columns = [tags.take(best[0]), tags.take(best[1]), scores[best], cosines[best], together[best]]
+    return pa.table(columns, ["tag", "similar_tag", "score", "cosine", "n_together"])
+
+
+def _cosines(vectors: pa.ListArray) -> np.ndarray:
+    """The cosine of any two different vectors, summed over a slice of their words at a time."""
+    words, weights = (field.to_numpy() for field in vectors.flatten().flatten())
+    owners = pc.list_parent_indices(vectors).to_numpy()
+    weights = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    _, codes, holders = np.unique(words, return_inverse=True, return_counts=True)
+    is_shared = holders > 1
+    columns = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[codes]
+    cosines = np.zeros((len(vectors), len(vectors)))
+    for first in range(0, is_shared.sum(), _MATRIX_COLUMNS):
+        inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
+        matrix = np.zeros((len(vectors), columns[inside].max() - first + 1))
+        matrix[owners[inside], columns[inside] - first] = weights[inside]
+        cosines += matrix @ matrix.T
+    return cosines

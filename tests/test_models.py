@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide import queries
+from tagtide.models.synonyms import HALVING_OVERLAP, original_texts, telling_words
 from tagtide.models.trend_shapes import trend_shapes
 from tagtide.operators.posts import count_tags
 from tagtide.sources.tables import POST_DELETES, POSTS
@@ -230,6 +231,36 @@ def test_synonyms_are_found_though_they_share_no_post(spark, tmp_path):
     assert found == sorted(pair for tags in subjects for pair in (tags, tags[::-1]))
 
 
+def test_a_topic_with_thousands_of_tags_gets_the_synonyms_of_brute_force(spark, tmp_path):
+    # The posts are made up. Tags come in eights with the same words, and seven of those share a
+    # post, so the best cosines are not the best scores.
+    n_tags, draw, texts = 2000, np.random.default_rng(0), []
+    tags, together = [f"#t{number:04}" for number in range(n_tags)], np.zeros((n_tags, n_tags))
+    for first in range(0, n_tags, 8):
+        words = " ".join(f"word{number}" for number in draw.choice(12, 9, replace=False))
+        texts += [f"{words} {tag} @{copy}" for tag in tags[first : first + 8] for copy in range(8)]
+        texts.append(" ".join(tags[first : first + 7]))
+        together[first : first + 7, first : first + 7] = 1
+    posts = POSTS.read(spark, write_table(tmp_path, POSTS, [post(0, text) for text in texts]))
+    others = spark.range(100_000).selectExpr("concat('#other @', id) AS text")
+    posts = posts.unionByName(others.crossJoin(posts.drop("text").limit(1)))
+
+    vectors = np.zeros((n_tags, 12))
+    for tag, word, weight in telling_words(original_texts(posts)).collect():
+        vectors[int(tag[2:]), int(word[4:])] = weight
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = (vectors @ vectors.T).round(9) / (1 + together / 17 / HALVING_OVERLAP)
+    np.fill_diagonal(scores, 0)
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    expected = {(tags[a], tags[b]): scores[a, b] for a in range(n_tags) for b in best[a]}
+
+    result = queries.similar_tags_by_context(spark, {"posts": posts})
+    found = {(row.tag, row.similar_tag): row.score for row in result.collect()}
+    recall = fmean(pair in found for pair in expected)
+    assert recall == 1
+    assert found == pytest.approx(expected)
+
+
 def test_tags_find_the_twins_that_half_of_their_uses_were_renamed_to(spark, samples):
     posts = POSTS.read(spark, samples / "sf0.1")
     counts = count_tags(posts.where("repost_of_id IS NULL").select("text").distinct())
