@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import at
 from tagtide.functions.tags import tags_in
 from tagtide.functions.words import ANY_POST, marker, words_in
 from tagtide.operators.frames import checkpointed, explode_for_pairing, spread, staged
-from tagtide.operators.joins import lookup
+from tagtide.operators.joins import lookup, salted_join
 from tagtide.operators.posts import first_deliveries, latest_hour
 from tagtide.operators.ranking import most_used, top_rows
 from tagtide.sources.tables import POSTS, Tables
@@ -17,8 +17,10 @@ from tagtide.storage.folders import job_folder, report
 
 # Every clue is taken to have had this many more posts, so that rare ones count for less.
 SMOOTHING_POSTS = 5
-# So large a share of a clue's posts may have a tag by chance, and is no evidence for it.
-NOISE_SHARE = 0.02
+# Votes above this are few for any clue, and are added up first. It changes no suggestion.
+STRONG_VOTE = 0.01**2
+# Sums of the same votes in another order differ by less than this.
+_ROUNDING = 1e-9
 
 
 def tag_clues() -> Column:
@@ -32,10 +34,10 @@ def tag_clues() -> Column:
 def train_suggester(posts: DataFrame, size: int) -> DataFrame:
     """A model `(clue, tag, vote, popularity)` of the tags that each clue speaks for.
 
-    A vote is the share of the clue's posts that had the tag, less `NOISE_SHARE`, and squared. One
-    telling word then outweighs many common ones. Shares add up to a few, so the model is sparse by
-    itself. Popularity only orders tags of equal votes, so of those with none, only the `size` most
-    popular can place. They get an empty vote from `ANY_POST`.
+    A vote is the share of the clue's posts that had the tag, squared. One telling word then
+    outweighs many common ones. Every clue votes for every tag that it was seen with. Popularity
+    only orders tags of equal votes, so of those with none, only the `size` most popular can place.
+    They get an empty vote from `ANY_POST`.
     """
     tagged = posts.where(F.size("tags") > 0).select("tags", tag_clues().alias("clues"))
     counts = checkpointed(
@@ -46,26 +48,52 @@ def train_suggester(posts: DataFrame, size: int) -> DataFrame:
     )
     overall = counts.where(F.col("clue") == ANY_POST)
     totals = counts.groupBy("clue").agg(F.sum("as_first_tag").alias("n_posts"))
-    evidence = F.col("cnt") / (F.col("n_posts") + SMOOTHING_POSTS) - NOISE_SHARE
-    votes = (
-        lookup(counts.where(F.col("clue") != ANY_POST), totals, ["clue"])
-        .where(evidence > 0)
-        .select("clue", "tag", (evidence**2).alias("vote"))
-    )
+    share = F.col("cnt") / (F.col("n_posts") + SMOOTHING_POSTS)
+    pairs = lookup(counts.where(F.col("clue") != ANY_POST), totals, ["clue"])
+    votes = pairs.select("clue", "tag", (share**2).alias("vote"))
     fallback = top_rows(overall, (), most_used(), size).select("clue", "tag", F.lit(0.0))
     popularity = overall.select("tag", F.col("cnt").alias("popularity"))
     return lookup(votes.union(fallback), popularity, ["tag"])
 
 
 def suggest(posts: DataFrame, model: DataFrame, size: int) -> DataFrame:
-    """The `size` tags with the highest sum of all votes for each distinct `post_id`, by `rank`."""
+    """The `size` tags with the highest sum of all votes for each distinct `post_id`, by `rank`.
+
+    A common word has weak votes for nearly all tags. They add at most a post's `slack` to any tag,
+    so they are looked up only for tags within that of a place. Where even a tag without a strong
+    vote could place, all votes of the post are joined.
+    """
+
+    def summed(votes: DataFrame) -> DataFrame:
+        return votes.groupBy("post_id", "tag", "popularity").agg(F.sum("vote").alias("votes"))
+
+    def best(asked: DataFrame, *keys: str) -> DataFrame:
+        votes = summed(salted_join(asked, model, keys, "inner"))
+        return top_rows(votes, ["post_id"], [F.desc("votes"), *most_used("popularity")], size)
+
     clues = spread(posts, "post_id").select("post_id", F.explode(tag_clues()).alias("clue"))
-    votes = (
-        lookup(clues, model, ["clue"])
-        .groupBy("post_id", "tag", "popularity")
-        .agg(F.sum("vote").alias("votes"))
+    is_strong = (F.col("vote") > STRONG_VOTE) | (F.col("clue") == ANY_POST)
+    weak = model.where(~is_strong).groupBy("clue").agg(F.max("vote").alias("vote"))
+    slack = F.zeroifnull(F.sum("vote")) + _ROUNDING
+    bounds = staged(
+        lookup(clues, weak, ["clue"], "left")
+        .groupBy("post_id")
+        .agg(slack.alias("slack"), F.collect_list("clue").alias("clues"))
+    )
+    # A tag that is ahead of the last place has no bar to reach.
+    bar = F.nth_value("votes", size).over(Window.partitionBy("post_id").orderBy(F.desc("votes")))
+    contenders = staged(
+        summed(lookup(clues, model.where(is_strong), ["clue"]))
+        .withColumn("bar", F.zeroifnull(bar))
+        .join(bounds.drop("clues"), "post_id")
+        .where("votes + slack >= bar")
     )
-    return top_rows(votes, ["post_id"], [F.desc("votes"), *most_used("popularity")], size)
+    asked = contenders.join(bounds, "post_id").selectExpr("post_id", "tag", "explode(clues) clue")
+    leaders = staged(best(asked, "clue", "tag"))
+    last = leaders.where(F.col("rank") == size).join(bounds, "post_id")
+    settled = staged(last.where("votes > slack").select("post_id"))
+    others = best(clues.join(settled, "post_id", "anti"), "clue")
+    return leaders.join(settled, "post_id", "semi").union(others)
 
 
 def suggest_post_tags(

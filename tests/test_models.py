@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide import queries
+from tagtide.functions.tags import tags_in
+from tagtide.models import suggestions
 from tagtide.models.synonyms import HALVING_OVERLAP, original_texts, telling_words
 from tagtide.models.trend_shapes import trend_shapes
+from tagtide.operators.frames import staged
 from tagtide.operators.posts import count_tags
 from tagtide.sources.tables import POST_DELETES, POSTS
 from tests import odd_rows
@@ -138,6 +141,35 @@ def test_a_tag_that_is_sixth_for_every_word_wins_on_its_total(spark, tmp_path):
     assert rows_of(queries.suggest_post_tags(spark, tmp_path), "rank", "tag")[0][1] == "#everywhere"
 
 
+def test_a_tag_with_a_small_share_of_every_word_wins_on_its_total(spark, tmp_path):
+    # The posts are made up. Each word has a rival in 3 of its 100 posts, and the tag in 2.
+    words = [f"word{number}" for number in range(6)]
+    feed = [post(0, f"{word} #{word}") for word in words for _ in range(3)]
+    feed += [post(0, f"{word} #{word}_{once}") for word in words for once in range(95)]
+    feed += [post(0, f"{word} #faint") for word in words for _ in range(2)]
+    write_table(tmp_path, POSTS, [*feed, post(3600, " ".join(words), "xx")])
+    assert rows_of(queries.suggest_post_tags(spark, tmp_path), "rank", "tag")[0][1] == "#faint"
+
+
+@pytest.mark.parametrize("strong_vote", [0.0001, 0.01])
+def test_suggestions_have_the_highest_sums_of_all_votes(spark, samples, monkeypatch, strong_vote):
+    monkeypatch.setattr(suggestions, "STRONG_VOTE", strong_vote)
+    posts = POSTS.read(spark, samples / "sf0.001").select("post_id", "lang", "user_id", "text")
+    posts = posts.distinct().withColumn("tags", F.array_distinct(tags_in()))
+    model = staged(suggestions.train_suggester(posts.where("hash(post_id) % 5 != 0"), 5))
+    asked = posts.where("hash(post_id) % 5 = 0")
+
+    totals = defaultdict(Counter)
+    clues = asked.select("post_id", F.explode(suggestions.tag_clues()).alias("clue"))
+    for row in clues.join(model, "clue").collect():
+        totals[row.post_id][row.tag] += row.vote
+    found = suggestions.suggest(asked, model, 5).collect()
+    assert len({(row.post_id, row.tag) for row in found}) == len(found) == 5 * len(totals) > 0
+    for row in found:
+        assert row.votes == pytest.approx(totals[row.post_id][row.tag])
+        assert row.votes == pytest.approx(totals[row.post_id].most_common()[row.rank - 1][1])
+
+
 def test_personal_boards_beat_the_most_popular_unused_tags(spark, sample_dir, folder):
     statement = f"SELECT DISTINCT {HELD_OUT}, user_id, tag FROM uses"
     used, later, boards = defaultdict(set), defaultdict(set), defaultdict(set)
