@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import at
 from tagtide.functions.tags import tags_in
 from tagtide.functions.words import ANY_POST, marker, words_in
-from tagtide.operators.frames import checkpointed, explode_for_pairing, spread, staged
+from tagtide.operators.frames import (
+    checkpointed,
+    explode_for_pairing,
+    spread,
+    spread_for,
+    staged,
+    union_all,
+)
 from tagtide.operators.joins import lookup, salted_join
-from tagtide.operators.posts import first_deliveries, latest_hour
-from tagtide.operators.ranking import most_used, top_rows
+from tagtide.operators.ordered import numbered
+from tagtide.operators.posts import first_deliveries, latest_hour, single_and_repeated
+from tagtide.operators.ranking import top_rows
 from tagtide.sources.tables import POSTS, Tables
 from tagtide.storage.folders import job_folder, report
 
@@ -19,6 +27,10 @@ from tagtide.storage.folders import job_folder, report
 SMOOTHING_POSTS = 5
 # Votes above this are few for any clue, and are added up first. It changes no suggestion.
 STRONG_VOTE = 0.01**2
+# So many clues are counted in many tasks, and each of the others in one. It changes no vote.
+COMMON_CLUES = 10_000
+# The usual number of a clue's strong votes, by which the number of tasks is chosen.
+_VOTES_PER_CLUE = 16
 # Sums of the same votes in another order differ by less than this.
 _ROUNDING = 1e-9
 
@@ -32,68 +44,68 @@ def tag_clues() -> Column:
 
 
 def train_suggester(posts: DataFrame, size: int) -> DataFrame:
-    """A model `(clue, tag, vote, popularity)` of the tags that each clue speaks for.
+    """A stored model `(clue, tag, vote, popularity, number)` of the tags that each clue speaks for.
 
     A vote is the share of the clue's posts that had the tag, squared. One telling word then
     outweighs many common ones. Every clue votes for every tag that it was seen with. Popularity
     only orders tags of equal votes, so of those with none, only the `size` most popular can place.
     They get an empty vote from `ANY_POST`.
+
+    Shuffles know a tag by its `number` in the order of popularity. Rows without a clue list these.
     """
-    tagged = posts.where(F.size("tags") > 0).select("tags", tag_clues().alias("clues"))
-    counts = checkpointed(
-        explode_for_pairing(tagged, "clues", "clue", "tags")
-        .select("clue", F.posexplode("tags").alias("position", "tag"))
-        .groupBy("clue", "tag")
-        .agg(F.count("*").alias("cnt"), F.count_if(F.col("position") == 0).alias("as_first_tag"))
+    tagged = staged(posts.where(F.size("tags") > 0).select("tags", tag_clues().alias("clues")))
+    tags = staged(
+        tagged.select(F.explode("tags").alias("tag"))
+        .groupBy("tag")
+        .agg((-F.count("*")).alias("negated"))
+        .transform(numbered, ["negated", "tag"], "number")
+        .select("number", "tag", (-F.col("negated")).alias("popularity"))
     )
-    overall = counts.where(F.col("clue") == ANY_POST)
-    totals = counts.groupBy("clue").agg(F.sum("as_first_tag").alias("n_posts"))
-    share = F.col("cnt") / (F.col("n_posts") + SMOOTHING_POSTS)
-    pairs = lookup(counts.where(F.col("clue") != ANY_POST), totals, ["clue"])
-    votes = pairs.select("clue", "tag", (share**2).alias("vote"))
-    fallback = top_rows(overall, (), most_used(), size).select("clue", "tag", F.lit(0.0))
-    popularity = overall.select("tag", F.col("cnt").alias("popularity"))
-    return lookup(votes.union(fallback), popularity, ["tag"])
+    votes = staged(_votes(tagged, tags)).where(F.col("clue") != ANY_POST)
+    # Knowing the numbers to be unique, Spark drops this join for readers that need no names.
+    names = tags.groupBy("number").agg(*(F.max(name).alias(name) for name in ("tag", "popularity")))
+    named = votes.join(names, "number", "left")
+    empty_vote = {"clue": F.lit(ANY_POST), "vote": F.lit(0.0)}
+    fallback = tags.where(F.col("number") <= size).withColumns(empty_vote)
+    return union_all([named, fallback, tags]).select("clue", "tag", "vote", "popularity", "number")
 
 
 def suggest(posts: DataFrame, model: DataFrame, size: int) -> DataFrame:
     """The `size` tags with the highest sum of all votes for each distinct `post_id`, by `rank`.
 
-    A common word has weak votes for nearly all tags. They add at most a post's `slack` to any tag,
-    so they are looked up only for tags within that of a place. Where even a tag without a strong
-    vote could place, all votes of the post are joined.
+    A common word has weak votes for nearly all tags, so these are looked up only for the tags that
+    can still place. Where the strong votes don't settle which those are, ever weaker ones are
+    consulted until they do.
     """
-
-    def summed(votes: DataFrame) -> DataFrame:
-        return votes.groupBy("post_id", "tag", "popularity").agg(F.sum("vote").alias("votes"))
-
-    def best(asked: DataFrame, *keys: str) -> DataFrame:
-        votes = summed(salted_join(asked, model, keys, "inner"))
-        return top_rows(votes, ["post_id"], [F.desc("votes"), *most_used("popularity")], size)
-
-    clues = spread(posts, "post_id").select("post_id", F.explode(tag_clues()).alias("clue"))
-    is_strong = (F.col("vote") > STRONG_VOTE) | (F.col("clue") == ANY_POST)
-    weak = model.where(~is_strong).groupBy("clue").agg(F.max("vote").alias("vote"))
-    slack = F.zeroifnull(F.sum("vote")) + _ROUNDING
-    bounds = staged(
-        lookup(clues, weak, ["clue"], "left")
-        .groupBy("post_id")
-        .agg(slack.alias("slack"), F.collect_list("clue").alias("clues"))
+    votes = model.where(F.col("clue").isNotNull()).select("clue", "number", "vote")
+    clues = staged(posts.select("post_id", F.explode(tag_clues()).alias("clue")))
+    settled, waiting, relevant, floor = [], clues, votes, STRONG_VOTE
+    while True:
+        found = staged(_contenders(waiting, relevant, floor, size))
+        settled.append(found.where("is_settled").drop("is_settled"))
+        unsettled = found.where("NOT is_settled")
+        if unsettled.isEmpty():
+            break
+        waiting = staged(waiting.join(unsettled.select("post_id").distinct(), "post_id", "semi"))
+        relevant = lookup(votes, waiting.select("clue").distinct(), ["clue"], "left_semi")
+        floor /= 100
+
+    contenders = union_all(settled)
+    weak = votes.where((F.col("vote") <= STRONG_VOTE) & (F.col("clue") != ANY_POST))
+    common = lookup(clues, weak.select("clue").distinct(), ["clue"], "left_semi")
+    asked = contenders.drop("vote").join(common.hint("merge"), "post_id")
+    rest = salted_join(asked, weak, ["clue", "number"], "inner").drop("clue")
+    # Added in a fixed order, equal votes give equal sums.
+    total = F.aggregate(F.sort_array(F.collect_list("vote")), F.lit(0.0), lambda a, b: a + b)
+    best = staged(
+        spread(contenders.unionByName(rest), "post_id")
+        .groupBy("post_id", "number")
+        .agg(total.alias("votes"))
+        .transform(top_rows, ["post_id"], [F.desc("votes"), "number"], size)
     )
-    # A tag that is ahead of the last place has no bar to reach.
-    bar = F.nth_value("votes", size).over(Window.partitionBy("post_id").orderBy(F.desc("votes")))
-    contenders = staged(
-        summed(lookup(clues, model.where(is_strong), ["clue"]))
-        .withColumn("bar", F.zeroifnull(bar))
-        .join(bounds.drop("clues"), "post_id")
-        .where("votes + slack >= bar")
-    )
-    asked = contenders.join(bounds, "post_id").selectExpr("post_id", "tag", "explode(clues) clue")
-    leaders = staged(best(asked, "clue", "tag"))
-    last = leaders.where(F.col("rank") == size).join(bounds, "post_id")
-    settled = staged(last.where("votes > slack").select("post_id"))
-    others = best(clues.join(settled, "post_id", "anti"), "clue")
-    return leaders.join(settled, "post_id", "semi").union(others)
+    names = model.where(F.col("clue").isNull()).select("number", "tag", "popularity")
+    names = names.join(best.select("number").distinct(), "number", "semi")
+    return lookup(best, names, ["number"]).select("post_id", "tag", "popularity", "votes", "rank")
 
 
 def suggest_post_tags(
@@ -102,13 +114,16 @@ def suggest_post_tags(
     """Learn from the original posts before the latest hour, and suggest tags for those in it."""
     deliveries = POSTS.read(spark, tables)
     is_new = (F.col("received_at") >= at(latest_hour(deliveries))).alias("is_new")
-    posts = staged(
-        first_deliveries(deliveries, is_new, "repost_of_id", "lang", "user_id", "text")
+    columns = (is_new, "repost_of_id", "lang", "user_id", "text")
+    single, repeated = single_and_repeated(deliveries)
+    posts = (
+        single.select("post_id", *columns)
+        .unionByName(first_deliveries(repeated, *columns))
         .where(F.col("repost_of_id").isNull())
         .withColumn("tags", F.array_distinct(tags_in()))
     )
-    model = checkpointed(train_suggester(posts.where(~F.col("is_new")), size))
-    new_posts = posts.where("is_new")
+    model = train_suggester(posts.where(~F.col("is_new")), size)
+    new_posts = staged(posts.where("is_new"))
     suggestions = checkpointed(
         suggest(new_posts, model, size)
         .join(new_posts, "post_id")
@@ -131,3 +146,68 @@ def suggest_post_tags(
         hit_rate_of_most_popular=baseline_rate,
     )
     return suggestions
+
+
+def _votes(tagged: DataFrame, tags: DataFrame) -> DataFrame:
+    """A row `(clue, number, vote)` for each clue and numbered tag that share a post."""
+    commonest = checkpointed(
+        tagged.select(F.explode("clues").alias("clue"))
+        .groupBy("clue")
+        .agg(F.count("*").alias("n_posts"))
+        .orderBy(F.desc("n_posts"), "clue")
+        .limit(COMMON_CLUES)
+    ).hint("broadcast")
+    pairs = (
+        explode_for_pairing(tagged, "tags", "tag", "clues")
+        .transform(lookup, tags.select("tag", "number"), ["tag"])
+        .select("number", (F.col("position") == 0).alias("first"), F.explode("clues").alias("clue"))
+        .where(F.col("clue") != ANY_POST)
+    )
+    common = (
+        pairs.join(commonest, "clue", "left_semi")
+        .groupBy("clue", "number")
+        .agg(F.count("*").alias("cnt"))
+        .join(commonest, "clue")
+    )
+    rare = (
+        spread(pairs.join(commonest, "clue", "left_anti"), "clue")
+        .groupBy("clue", "number")
+        .agg(F.count("*").alias("cnt"), F.count_if("first").alias("as_first_tag"))
+        .withColumn("n_posts", F.sum("as_first_tag").over(Window.partitionBy("clue")))
+    )
+    share = F.col("cnt") / (F.col("n_posts") + SMOOTHING_POSTS)
+    votes = union_all([common, rare]).select("clue", "number", (share**2).alias("vote"))
+    # In this order they compress well, both in their files and in later shuffles.
+    return votes.sortWithinPartitions("clue", "vote", "number")
+
+
+def _contenders(clues: DataFrame, votes: DataFrame, floor: float, size: int) -> DataFrame:
+    """The tags that can place, as `(post_id, number, vote, is_settled)` with their strong votes.
+
+    Only the votes above `floor` travel to the posts, as one list for each clue. The others add at
+    most a post's `slack` to any tag. A post is settled if that alone isn't enough for a place.
+    """
+    vote, slack, bar = F.col("vote"), F.col("slack"), F.col("bar")
+    is_listed = (vote > floor) | (F.col("clue") == ANY_POST)
+    ballots = votes.groupBy("clue").agg(
+        F.sort_array(F.collect_list(F.when(is_listed, F.struct("vote", "number")))).alias("listed"),
+        F.max(F.when(~is_listed, vote)).alias("slack"),
+    )
+    ballots = ballots.select("clue", "slack", "listed.vote", "listed.number")
+    cast = salted_join(clues, ballots, ["clue"], "inner").drop("clue")
+    whole_post = Window.partitionBy("post_id").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    strong = F.when(vote > STRONG_VOTE, vote).otherwise(0.0)
+    last_place = F.nth_value("known", size).over(whole_post.orderBy(F.desc("known")))
+    margin = F.zeroifnull(slack) + _ROUNDING
+    return (
+        spread_for(clues.count() * _VOTES_PER_CLUE, cast, "post_id")
+        .withColumn("slack", F.sum(slack).over(whole_post.orderBy("vote", "number")))
+        .select("post_id", "slack", F.inline(F.arrays_zip("number", "vote")))
+        .groupBy("post_id", "number")
+        .agg(F.sum(vote).alias("known"), F.sum(strong).alias("vote"), F.max(slack).alias("slack"))
+        .withColumn("bar", F.zeroifnull(last_place))
+        .where(F.col("known") + margin >= bar)
+        .select("post_id", "number", "vote", (slack.isNull() | (bar > margin)).alias("is_settled"))
+    )

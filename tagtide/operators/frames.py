@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tagtide.storage.folders import Folder, job_folder, shared_folder
 
+# So many narrow rows can be grouped and sorted in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
 _LONG_LIST = 100
 
 _scratch: ContextVar[Folder | None] = ContextVar("scratch", default=None)
@@ -67,6 +71,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
+def spread_for(n_rows: int, rows: DataFrame, *keys: str) -> DataFrame:
+    """Like `spread`, with more tasks wherever `n_rows` would be too many for the session's."""
+    tasks = max(shuffle_tasks(rows.sparkSession), math.ceil(n_rows / ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys)
+
+
 def explode_for_pairing(rows: DataFrame, items: str, name: str, partners: str) -> DataFrame:
     """Add each of a row's `items` as `name`, with its `position`, to be paired with `partners`.
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import during, start_of_hour
 from tagtide.functions.tags import may_hold_tags, tags_in
+from tagtide.operators.frames import staged, union_all
+from tagtide.operators.joins import join_for
 from tagtide.operators.ranking import top_rows
 from tagtide.spec import EPOCH
 from tagtide.storage.partitions import partition_start
@@ -34,6 +36,17 @@ def first_deliveries(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return top_rows(deliveries, ["post_id"], ["_arrival"], 1, "_turn").drop("_arrival", "_turn")
 
 
+def single_and_repeated(rows: DataFrame, *others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `post_id` no other row has, here or in `others`, and the remaining ones.
+
+    Only the ids are counted, so wide rows that have nothing to be merged with can stay in place.
+    """
+    ids = union_all(table.select("post_id") for table in (rows, *others))
+    repeated = staged(ids.groupBy("post_id").count().where("count > 1").drop("count"))
+    join, keys = join_for(repeated), ["post_id"]
+    return join(rows, repeated, keys, "left_anti"), join(rows, repeated, keys, "left_semi")
+
+
 def received_during(posts: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The posts that were received in `[start, end)`.
 

@@ -14,6 +14,7 @@ from tagtide.models import suggestions
 from tagtide.models.synonyms import HALVING_OVERLAP, original_texts, telling_words
 from tagtide.models.trend_shapes import trend_shapes
 from tagtide.operators.frames import staged
+from tagtide.operators.joins import salted_join
 from tagtide.operators.posts import count_tags
 from tagtide.sources.tables import POST_DELETES, POSTS
 from tests import odd_rows
@@ -170,6 +171,24 @@ def test_suggestions_have_the_highest_sums_of_all_votes(spark, samples, monkeypa
         assert row.votes == pytest.approx(totals[row.post_id].most_common()[row.rank - 1][1])
 
 
+def test_a_common_word_does_not_send_all_its_votes_to_every_post(spark, tmp_path, monkeypatch):
+    def counting_join(*arguments):
+        joined = salted_join(*arguments)
+        sent.extend(np.size(row.vote) for row in joined.select("vote").collect())
+        return joined
+
+    # The posts are made up. No vote of the word is strong, but five stand out from the others.
+    feed = [post(0, f"the #once{number}") for number in range(1950)]
+    feed += [post(0, f"the #top{rank}") for rank in range(1, 6) for _ in range(13 - rank)]
+    asked = [post(3600, "the", "xx") for _ in range(20)]
+    sent = []
+    monkeypatch.setattr(suggestions, "salted_join", counting_join)
+    suggested = queries.suggest_post_tags(spark, write_table(tmp_path, POSTS, feed + asked))
+    expected = [(rank, f"#top{rank}") for rank in range(1, 6) for _ in asked]
+    assert rows_of(suggested, "rank", "tag") == expected
+    assert 0 < sum(sent) <= 50 * len(asked)
+
+
 def test_personal_boards_beat_the_most_popular_unused_tags(spark, sample_dir, folder):
     statement = f"SELECT DISTINCT {HELD_OUT}, user_id, tag FROM uses"
     used, later, boards = defaultdict(set), defaultdict(set), defaultdict(set)
