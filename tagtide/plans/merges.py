@@ -7,7 +7,9 @@ Its number of rows and a checksum tell whether that is needed.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,16 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, MINUTE, at, hour_start, period_start
 from tagtide.operators.frames import scratch, staged, union_all
-from tagtide.operators.joins import lookup
-from tagtide.operators.posts import count_tags
+from tagtide.operators.joins import join_for, lookup, salted_join
+from tagtide.operators.posts import count_tags, single_and_repeated
+from tagtide.session import setting
 from tagtide.sources.tables import POST_DELETES, POSTS, Tables
 from tagtide.storage.folders import Folder, Ledger, job_folder
 from tagtide.storage.partitions import HourlyTable, SlicedTable, hours_in
 
+# A small load is written by few tasks, so that it leaves few files.
+_POSTS_PER_WRITER = 100_000
+
 
 class LoadedTable(ABC):
     """A stored table, and a record of the loads that were merged into it."""
@@ -28,15 +34,15 @@ class LoadedTable(ABC):
     def __init__(self, folder: Folder) -> None:
         self.applied = Ledger(folder / "_loads")
 
-    def _merge_loads(self, arrivals: DataFrame, changes: DataFrame) -> None:
-        """Merge the `changes` of each `load` whose `arrivals` are new or have grown.
+    def _merge_loads(self, due: dict[datetime, list[dict]], changes: DataFrame) -> None:
+        """Merge the `changes` of each `load` that is `due`.
 
         They are first stored by load, so that the feed isn't read again for each load.
         """
-        spark, due = changes.sparkSession, self._due(arrivals)
+        spark = changes.sparkSession
         folder = job_folder(spark, "loads")
         pending = HourlyTable(folder, changes.schema.toDDL(), "load")
-        pending.replace(changes.where(F.col("load").isin([*map(at, due)])))
+        pending.replace(_of_loads(changes, due), rebalance=False)
         for load in sorted(due):
             with scratch(spark):
                 self._merge(load, pending.read([load]))
@@ -68,6 +74,9 @@ class PostArchive(LoadedTable):
 
     `contents` has the first delivery of every post that isn't deleted. `sightings` is narrow, and
     says what each load had of each post. Its notices turn away the deliveries still to come.
+
+    A deleted post leaves the archive with the load that names it. Its text is purged once all loads
+    of a call are in, because the notices of any hour touch the files of most earlier hours.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -89,57 +98,78 @@ class PostArchive(LoadedTable):
 
     def merge(self, posts: DataFrame, deletes: DataFrame) -> None:
         """Merge deliveries and notices hour by hour. Give each hour with all its rows so far."""
-        arrived, noticed = _with_load(posts), _with_load(deletes)
-        contents = arrived.select(
-            "load",
-            "post_id",
-            F.struct("received_at", "created_at", "user_id", "lang", "text").alias("earliest"),
-            F.struct(F.col("received_at").alias("last_received_at"), "followers").alias("latest"),
-        )
-        deliveries = arrived.select("load", "post_id", "received_at").distinct()
-        notices = noticed.select("load", "post_id", F.lit(True).alias("notice"))
-        changes = (
-            union_all([contents, deliveries, notices])
-            .groupBy("post_id", "load")
-            .agg(
-                (F.count("notice") > 0).alias("is_deleted"),
-                F.count("received_at").alias("n_deliveries"),
-                F.min("earliest").alias("earliest"),
-                F.max("latest").alias("latest"),
-            )
-        )
-        self._merge_loads(union_all([arrived, noticed]), changes)
+        spark = posts.sparkSession
+        notices = deletes.select("post_id", "received_at", F.lit(True).alias("is_deleted"))
+        arrivals = _with_load(union_all([posts.withColumn("is_deleted", F.lit(False)), notices]))
+        with scratch(spark), setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+            if due := self._due(arrivals):
+                self._merge_loads(due, self._changes(_of_loads(arrivals, due)))
+            self._purge()
 
     def read(self) -> DataFrame:
         """The posts that no notice has named."""
-        sightings = self.sightings.read().groupBy("post_id")
+        columns = self.contents.read().columns
+        return self._stored().where("is_current").select(*columns, "latest.*", "n_deliveries")
+
+    def _stored(self) -> DataFrame:
+        """The stored texts, each with the totals of its post, and whether it still `is_current`."""
+        sightings = self.sightings.read().repartition("post_id").groupBy("post_id")
         totals = sightings.agg(
-            F.max("latest").alias("latest"), F.sum("n_deliveries").alias("n_deliveries")
+            F.max("latest").alias("latest"),
+            F.sum("n_deliveries").alias("n_deliveries"),
+            F.bool_or("is_deleted").alias("is_deleted"),
+            F.min("received_at").alias("first_received_at"),
         )
-        kept = self.contents.read()
-        return kept.join(totals, "post_id").select(*kept.columns, "latest.*", "n_deliveries")
+        is_current = F.expr("NOT is_deleted AND received_at <= first_received_at")
+        # The totals have a row for every post, however small their compressed files look.
+        stored = self.contents.read().join(totals.hint("merge"), "post_id")
+        return stored.withColumn("is_current", is_current)
+
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
+        """What each load has of each post, and whether any other row `is_repeated` for the post."""
+        is_delivery = ~F.col("is_deleted")
+        earliest = F.struct("received_at", "created_at", "user_id", "lang", "text")
+        latest = F.struct(F.col("received_at").alias("last_received_at"), "followers")
+        rows = arrivals.select(
+            "post_id",
+            "load",
+            "is_deleted",
+            is_delivery.cast("long").alias("n_deliveries"),
+            F.when(is_delivery, earliest).alias("earliest"),
+            F.when(is_delivery, latest).alias("latest"),
+        )
+        single, repeated = single_and_repeated(rows, self.sightings.read())
+        merged = repeated.groupBy("post_id", "load").agg(
+            F.bool_or("is_deleted").alias("is_deleted"),
+            F.size(F.collect_set("earliest.received_at")).alias("n_deliveries"),
+            F.min("earliest").alias("earliest"),
+            F.max("latest").alias("latest"),
+            F.lit(True).alias("is_repeated"),
+        )
+        return single.withColumn("is_repeated", F.lit(False)).unionByName(merged)
 
     def _merge(self, load: datetime, changes: DataFrame) -> None:
         sightings = changes.select("*", "earliest.received_at").drop("earliest")
-        now = sightings.select("post_id", F.struct("is_deleted", "received_at").alias("now"))
-        known = staged(
-            lookup(self.sightings.read().where(F.col("load") != at(load)), now, ["post_id"])
-            .groupBy("post_id", "now")
-            .agg(
-                F.bool_or("is_deleted").alias("was_deleted"),
-                F.min("received_at").alias("received_at"),
-            )
-        )
-        refused = known.where("was_deleted OR received_at < now.received_at")
-        displaced = known.where("now.is_deleted OR now.received_at < received_at")
-        inserted = changes.where("n_deliveries > 0 AND NOT is_deleted")
-        inserted = inserted.select("post_id", "earliest.*").join(refused, "post_id", "left_anti")
-
-        touched = self.contents.slices_of(displaced.where("NOT was_deleted"))
-        remaining = self.contents.read(touched).join(displaced, "post_id", "left_anti")
-        own = self.contents.slices_of(sightings)
-        self.contents.replace(inserted.unionByName(remaining), touched | own)
-        self.sightings.replace(sightings)
+        now = sightings.where("is_repeated").select("post_id", F.col("received_at").alias("now"))
+        known = lookup(self.sightings.read().where(F.col("load") != at(load)), now, ["post_id"])
+        refused = known.where("is_deleted OR received_at < now")
+        offered = changes.where("n_deliveries > 0 AND NOT is_deleted")
+        accepted = staged(offered.where("is_repeated").join(refused, "post_id", "left_anti"))
+        inserted = offered.where("NOT is_repeated").unionByName(accepted)
+
+        writers = math.ceil(changes.count() / _POSTS_PER_WRITER)
+        texts = inserted.select("post_id", "earliest.*").coalesce(writers)
+        self.contents.replace(texts, self.contents.slices_of(sightings), rebalance=False)
+        self.sightings.replace(sightings.drop("is_repeated").coalesce(writers), rebalance=False)
+
+    def _purge(self) -> None:
+        """Rewrite the slices that hold a deleted post, or a delivery that wasn't the first."""
+        keys = ["post_id", "received_at"]
+        stale = staged(self._stored().where("NOT is_current").select(keys))
+        if touched := self.contents.slices_of(stale):
+            join = join_for(stale)
+            remaining = join(self.contents.read(touched), stale, keys, "left_anti")
+            self.contents.replace(remaining, touched, rebalance=join is salted_join)
 
 
 class HourlyTagCounts(LoadedTable):
@@ -158,7 +188,8 @@ class HourlyTagCounts(LoadedTable):
     def merge(self, posts: DataFrame) -> None:
         """Add the tags of deliveries hour by hour. Give each hour with all its rows so far."""
         arrived = _with_load(posts)
-        self._merge_loads(arrived, count_tags(arrived, "load", hour_start("created_at"), "lang"))
+        counts = count_tags(arrived, "load", hour_start("created_at"), "lang")
+        self._merge_loads(self._due(arrived), counts)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("loads")
@@ -197,3 +228,7 @@ def merge_hourly_tag_counts(
 
 def _with_load(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load", period_start("received_at", HOUR))
+
+
+def _of_loads(rows: DataFrame, loads: Iterable[datetime]) -> DataFrame:
+    return rows.where(F.col("load").isin([*map(at, loads)]))

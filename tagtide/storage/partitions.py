@@ -12,14 +12,17 @@ from tagtide.functions.clock import at, epoch_seconds, hour_start
 from tagtide.storage.folders import Folder
 
 
-def replace_partitions(rows: DataFrame, folder: Folder, **partitions: Column) -> None:
+def replace_partitions(
+    rows: DataFrame, folder: Folder, rebalance: bool = True, **partitions: Column
+) -> None:
     """Write `rows` divided by `partitions`, leaving alone the partitions they don't touch.
 
     Rebalancing splits a large partition over several tasks and keeps a small one in one file.
+    Without it nothing is shuffled, and each task writes a file for each partition that it meets.
     """
+    rows = rows.withColumns(partitions)
     (
-        rows.withColumns(partitions)
-        .hint("rebalance", *partitions)
+        (rows.hint("rebalance", *partitions) if rebalance else rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
@@ -75,14 +78,16 @@ class HourlyTable:
             for hour in (self.folder / date).names()
         )
 
-    def replace(self, rows: DataFrame, hours: Collection[datetime] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, hours: Collection[datetime] = (), rebalance: bool = True
+    ) -> None:
         """Replace each hour that `rows` has rows for. Those of `hours` that it lacks are emptied.
 
         `rows` may be computed from this table: the old files stay until the new ones are whole.
         With `hours`, it is computed twice, so it should be cheap or checkpointed.
         """
         emptied = set(hours) - set(hours_in(rows, self.time)) if hours else ()
-        replace_partitions(rows, self.folder, **date_and_hour(self.time))
+        replace_partitions(rows, self.folder, rebalance, **date_and_hour(self.time))
         for hour in emptied:
             partition = self.folder / f"date={hour.date()}" / f"hour={hour.hour}"
             rows.limit(0).write.mode("overwrite").parquet(partition.path)
@@ -106,10 +111,10 @@ class SlicedTable:
         rows = reader.parquet(self.folder.path)
         return (rows if slices is None else rows.where(F.col("slice").isin(*slices))).drop("slice")
 
-    def replace(self, rows: DataFrame, slices: Collection[int]) -> None:
+    def replace(self, rows: DataFrame, slices: Collection[int], rebalance: bool = True) -> None:
         """Replace the slices that `rows` has rows for, and empty any others of `slices`."""
         stored = {number for number in slices if (self.folder / f"slice={number}").exists()}
         emptied = stored and stored - self.slices_of(rows)
-        replace_partitions(rows, self.folder, slice=self.slice)
+        replace_partitions(rows, self.folder, rebalance, slice=self.slice)
         for number in emptied:
             rows.limit(0).write.mode("overwrite").parquet((self.folder / f"slice={number}").path)

@@ -186,6 +186,38 @@ def test_a_load_rewrites_only_the_texts_beside_a_deleted_post(spark, folder):
     assert rows_of(archive.read(), "post_id", "n_deliveries") == [(0, 2), (1, 1), (3, 1)]
 
 
+def test_texts_are_written_at_most_twice_however_many_loads_delete(spark, folder, monkeypatch):
+    def counting_replace(rows, *arguments, **options):
+        written.append(rows.count())
+        replace(rows, *arguments, **options)
+
+    posts = [post(3600 * (number // 10), "text", post_id=number) for number in range(50)]
+    deleted = {10 * earlier + hour: hour for hour in range(5) for earlier in range(hour)}
+    notices = [delete(3600 * hour, post_id) for post_id, hour in deleted.items()]
+    archive = PostArchive(folder)
+    replace, written = archive.contents.replace, []
+    monkeypatch.setattr(archive.contents, "replace", counting_replace)
+    archive.merge(frame(spark, POSTS.schema, posts), frame(spark, POST_DELETES.schema, notices))
+    kept = [(number,) for number in range(50) if number not in deleted]
+    assert rows_of(archive.read(), "post_id") == rows_of(archive.contents.read(), "post_id") == kept
+    assert sum(written) <= 2 * len(posts)
+
+
+def test_a_purge_that_was_missed_shows_no_deleted_post_and_is_made_up(spark, folder, monkeypatch):
+    posts = frame(spark, POSTS.schema, [post(0, "kept", post_id=1), post(1, "gone", post_id=2)])
+    deletes = frame(spark, POST_DELETES.schema, [delete(3600, 2)])
+    archive = PostArchive(folder)
+    with monkeypatch.context() as patched:
+        patched.setattr(archive, "_purge", lambda: None)
+        archive.merge(posts, deletes)
+    assert rows_of(archive.read(), "text") == [("kept",)]
+    archive.merge(posts, deletes)
+    assert rows_of(archive.contents.read(), "text") == [("kept",)]
+    purged = files_in(folder)
+    archive.merge(posts, deletes)
+    assert files_in(folder) == purged
+
+
 def test_unreadable_messages_are_quarantined(spark, tmp_path, folder):
     # The last payload is cut short on purpose.
     payloads = ['[{"tag":"#a","count":1}]', "[]", None, '[{"tag"']
