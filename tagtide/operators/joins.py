@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tagtide.operators.frames import checkpointed, shuffle_tasks
+from tagtide.operators.frames import checkpointed, shuffle_tasks, spread
 
 # The session setting for the largest side, in bytes, that the library broadcasts.
 BROADCAST_LIMIT = "spark.tagtide.broadcastLimitBytes"
@@ -37,11 +37,21 @@ def join_for(table: DataFrame) -> Join:
     return _broadcast_join if (size or 0) <= limit else salted_join
 
 
-def for_repeated_use(join: Join, rows: DataFrame, keys: Sequence[str]) -> Join:
-    """Prepare a join that a loop applies to the same `rows`, so their hot keys are found once."""
-    if join is not salted_join:
-        return join
-    return partial(salted_join, hot=hot_keys(rows.groupBy(*keys).count(), keys))
+@contextmanager
+def for_repeated_use(
+    rows: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function with which a loop joins the same `rows` to a new table in every pass.
+
+    The rows are dealt out once, as in a `salted_join`, and cached. Each table is shuffled to them
+    however small it is, since a broadcast would take it through the driver in every pass.
+    """
+    hot, on = hot_keys(rows.groupBy(*keys).count(), keys), [*keys, "_part"]
+    dealt = spread(_dealt(rows, hot, keys), *on).sortWithinPartitions(*on).persist()
+    try:
+        yield lambda table: dealt.join(_copied(table, hot, keys).hint("merge"), on).drop("_part")
+    finally:
+        dealt.unpersist()
 
 
 def hot_keys(counts: DataFrame, keys: Sequence[str], count: str = "count") -> DataFrame:
@@ -64,17 +74,9 @@ def salted_join(
     A row's part follows from the task that it comes from, which stays the same when a lost task is
     run again. Unless the `hot_keys` of `rows` are given, their keys are computed twice.
     """
-    keys = list(keys)
     if hot is None:
         hot = hot_keys(rows.groupBy(*keys).count(), keys)
-    parts = F.coalesce("_parts", F.lit(1))
-    dealt, copied = (
-        side.join(F.broadcast(hot), keys, "left").withColumn("_part", part).drop("_parts")
-        for side, part in (
-            (rows, F.pmod(F.spark_partition_id(), parts)),
-            (table, F.explode(F.sequence(F.lit(0), parts - 1))),
-        )
-    )
+    dealt, copied = _dealt(rows, hot, keys), _copied(table, hot, keys)
     return dealt.join(copied, [*keys, "_part"], how).drop("_part")
 
 
@@ -92,6 +94,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _dealt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    part = F.pmod(F.spark_partition_id(), F.coalesce("_parts", F.lit(1)))
+    return rows.join(F.broadcast(hot), list(keys), "left").withColumn("_part", part).drop("_parts")
+
+
+def _copied(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    part = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    return table.join(F.broadcast(hot), list(keys), "left").withColumn("_part", part).drop("_parts")
+
+
 def _bytes_of(field: StructField) -> Column:
     match field.dataType:
         case StringType() | BinaryType():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.fractions import exact_fraction
 from tagtide.operators.cooccurrence import members, tag_links, tag_sets, without_rare_tags
-from tagtide.operators.frames import checkpointed, explode_for_pairing, spread, staged, union_all
+from tagtide.operators.frames import checkpointed, explode_for_pairing, staged, union_all
 from tagtide.operators.graphs import connected_components, modularity_communities
 from tagtide.operators.joins import for_repeated_use, join_for, lookup
 from tagtide.operators.ranking import top_rows
@@ -20,8 +20,6 @@ from tagtide.spec import DEFAULT_SPEC
 # One shared post may be chance; two make a link.
 MIN_SHARED_POSTS = 2
 
-_STEPS_PER_CHECKPOINT = 4
-
 
 def related_tags(spark: SparkSession, tables: Tables, size: int = DEFAULT_SPEC.size) -> DataFrame:
     """For each tag, the tags most often used with it relative to their popularity (Jaccard)."""
@@ -121,25 +119,19 @@ def tag_centrality(
     )
     n_tags, join = max(tags.count(), 1), join_for(tags)
     in_sets = checkpointed(join(in_sets, tags, ["tag"], "inner").drop("tag", "weight"))
-    # Cached in the order of the window below, the sets aren't moved while the scores can be.
-    in_sets = spread(in_sets, "set_id").sortWithinPartitions("set_id").persist()
-    join = for_repeated_use(join, in_sets, ["node"])
 
-    given = F.col("score") / F.col("strength")
+    given = F.col("given")
     received = F.col("n_posts") * (F.sum(given).over(Window.partitionBy("set_id")) - given)
     scores = tags.select("node", F.lit(1 / n_tags).alias("score"))
-    try:
-        for step in range(1, steps + 1):
-            scores = (
-                join(in_sets, scores, ["node"], "inner")
+    with for_repeated_use(in_sets, ["node"]) as in_sets_with:
+        for _ in range(steps):
+            scores = checkpointed(
+                in_sets_with(scores)
+                .withColumn("given", F.col("score") / F.col("strength"))
                 .select("node", received.alias("received"))
                 .groupBy("node")
                 .agg(((1 - damping) / n_tags + damping * F.sum("received")).alias("score"))
             )
-            if step % _STEPS_PER_CHECKPOINT == 0:
-                scores = checkpointed(scores)
-    finally:
-        in_sets.unpersist()
     return tags.join(scores, "node").drop("node")
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide import queries
+from tagtide.operators.frames import checkpointed
 from tagtide.operators.joins import BROADCAST_LIMIT, hot_keys, join_for, salted_join
 from tagtide.operators.ordered import numbered, with_preceding
 from tagtide.operators.posts import first_deliveries
@@ -104,6 +105,14 @@ def test_a_loop_finds_its_hot_keys_once(spark, odd_dir):
     assert [call.args[1] for call in searches.call_args_list] == [["tag"], ["node"]]
 
 
+def test_the_scores_of_a_loop_never_pass_through_the_driver(spark, odd_dir, plan_of):
+    with patch("tagtide.plans.tag_network.checkpointed", side_effect=checkpointed) as stored:
+        queries.tag_centrality(spark, odd_dir, steps=4)
+    plans = [plan_of(call.args[0]) for call in stored.call_args_list]
+    assert "score#" in plans[-1]
+    assert not re.search(r"BroadcastExchange.*\nInput.*score#", "".join(plans))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     with settings(spark, {BROADCAST_LIMIT: "1000"}):
         assert join_for(spark.range(10)) is not salted_join
