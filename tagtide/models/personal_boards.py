@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, at, in_seconds
 from tagtide.functions.words import marker
-from tagtide.operators.frames import checkpointed, spread, staged
-from tagtide.operators.joins import lookup
+from tagtide.operators.frames import checkpointed, spread, spread_for, staged, union_all
+from tagtide.operators.joins import hot_keys, lookup, salted_join
 from tagtide.operators.ordered import numbered
 from tagtide.operators.posts import latest_hour, tag_uses
 from tagtide.operators.ranking import most_used, top_rows
@@ -30,7 +30,8 @@ HALF_LIFE_SECONDS = HOUR
 # A circle is taken to have this many more members, so that small ones count for less.
 SMOOTHING_MEMBERS = 50
 
-_POSITIONS_PER_ROW = 1024
+# Charts are joined to their readers in pages of so many places.
+_PAGE_LENGTH = 16
 
 
 def tastes_before(posts: DataFrame, cutoff: datetime) -> DataFrame:
@@ -74,28 +75,44 @@ def best_unused(members: DataFrame, charts: DataFrame, tastes: DataFrame, size:
     """Each account's `size` unused tags with the highest score on any of its charts, exactly.
 
     An account with n tags needs only the first n + `size` of a chart: `size` of those are unused,
-    and beat whatever this chart could offer further down.
+    and beat whatever this chart could offer further down. The places are dealt out by account to as
+    many tasks as their number calls for, and those of the heaviest accounts by tag as well.
     """
     order = ["circle", "negated", "tag"]
     places = staged(numbered(charts.withColumn("negated", -F.col("score")), order, "position"))
     spans = places.groupBy("circle").agg(
         F.min("position").alias("top"), F.max("position").alias("bottom")
     )
-    top, first = F.col("top"), F.col("first")
-    last = F.least("bottom", top + F.col("n_used") + size - 1)
-    wanted = (
-        lookup(members, spans, ["circle"])
-        .withColumn("first", _each(top, last, _POSITIONS_PER_ROW))
-        .transform(spread, "user_id", "first")
-        .withColumn("position", _each(first, F.least(first + _POSITIONS_PER_ROW - 1, last), 1))
+    last = F.least("bottom", F.col("top") + F.col("n_used") + size - 1).alias("last")
+    wanted = staged(lookup(members, spans, ["circle"]).select("user_id", "top", last))
+    pages = places.groupBy(_page("position").alias("page")).agg(
+        F.collect_list(F.struct("position", "tag", "score")).alias("places")
     )
-    unused = (
-        lookup(wanted, places.select("position", "tag", "score"), ["position"])
-        .groupBy("user_id", "tag")
-        .agg(F.max("score").alias("score"))
-        .join(tastes, ["user_id", "tag"], "left_anti")
+    offered = (
+        wanted.withColumn("page", F.explode(F.sequence(_page("top"), _page("last"))))
+        .transform(spread, "user_id", "page")
+        .transform(salted_join, pages, ["page"], "inner")
+        .select("user_id", "top", "last", F.inline("places"))
+        .where(F.col("position").between(F.col("top"), F.col("last")))
+        .select("user_id", "tag", "score")
+    )
+    demand = wanted.groupBy("user_id").agg(F.sum(F.col("last") - F.col("top") + 1).alias("count"))
+    n_rows = (demand.agg(F.sum("count")).first()[0] or 0) + tastes.count()
+    known = (
+        union_all([offered, tastes.select("user_id", "tag", F.lit(True).alias("is_used"))])
+        .join(F.broadcast(hot_keys(demand, ["user_id"])), "user_id", "left")
+        .withColumn("part", F.pmod(F.xxhash64("tag"), F.coalesce("_parts", F.lit(1))))
+    )
+    leaders = (
+        spread_for(n_rows, known, "user_id", "part")
+        .groupBy("user_id", "part", "tag")
+        .agg(F.max("score").alias("score"), F.max("is_used").alias("is_used"))
+        .where(F.col("is_used").isNull())
+        .transform(top_rows, ["user_id", "part"], most_used("score"), size)
+        .select("user_id", "tag", "score")
     )
-    return top_rows(unused, ["user_id"], most_used("score"), size).select("user_id", "rank", "tag")
+    best = top_rows(spread_for(n_rows, leaders, "user_id"), ["user_id"], most_used("score"), size)
+    return best.select("user_id", "rank", "tag")
 
 
 def personal_tag_boards(
@@ -135,5 +152,5 @@ def personal_tag_boards(
     return boards
 
 
-def _each(first: Column, last: Column, step: int) -> Column:
-    return F.explode(F.sequence(first, last, F.lit(step)))
+def _page(position: str) -> Column:
+    return F.floor(F.col(position) / _PAGE_LENGTH)
