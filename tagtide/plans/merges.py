@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, MINUTE, at, hour_start, period_start
@@ -27,6 +27,8 @@ from tagtide.storage.partitions import HourlyTable, SlicedTable, hours_in
 # A small load is written by few tasks, so that it leaves few files.
 _POSTS_PER_WRITER = 100_000
 
+_OFFERS_TEXT = "n_deliveries > 0 AND NOT is_deleted"
+
 
 class LoadedTable(ABC):
     """A stored table, and a record of the loads that were merged into it."""
@@ -45,7 +47,7 @@ class LoadedTable(ABC):
         pending.replace(_of_loads(changes, due), rebalance=False)
         for load in sorted(due):
             with scratch(spark):
-                self._merge(load, pending.read([load]))
+                self._merge(load, pending.read([load]), due[load][-1]["rows"])
             self.applied.add(load, due[load])
         folder.discard()
 
@@ -65,8 +67,8 @@ class LoadedTable(ABC):
         return due
 
     @abstractmethod
-    def _merge(self, load: datetime, changes: DataFrame) -> None:
-        """Put a load's changes in the place of what it has contributed so far."""
+    def _merge(self, load: datetime, changes: DataFrame, n_arrivals: int) -> None:
+        """Put the changes of a load's `n_arrivals` rows in the place of what it gave so far."""
 
 
 class PostArchive(LoadedTable):
@@ -103,7 +105,7 @@ class PostArchive(LoadedTable):
         arrivals = _with_load(union_all([posts.withColumn("is_deleted", F.lit(False)), notices]))
         with scratch(spark), setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
             if due := self._due(arrivals):
-                self._merge_loads(due, self._changes(_of_loads(arrivals, due)))
+                self._merge_loads(due, self._changes(_of_loads(arrivals, due), due))
             self._purge()
 
     def read(self) -> DataFrame:
@@ -125,8 +127,8 @@ class PostArchive(LoadedTable):
         stored = self.contents.read().join(totals.hint("merge"), "post_id")
         return stored.withColumn("is_current", is_current)
 
-    def _changes(self, arrivals: DataFrame) -> DataFrame:
-        """What each load has of each post, and whether any other row `is_repeated` for the post."""
+    def _changes(self, arrivals: DataFrame, due: Iterable[datetime]) -> DataFrame:
+        """What each load has of each post, and whether its text `is_refused` by another load."""
         is_delivery = ~F.col("is_deleted")
         earliest = F.struct("received_at", "created_at", "user_id", "lang", "text")
         latest = F.struct(F.col("received_at").alias("last_received_at"), "followers")
@@ -144,23 +146,39 @@ class PostArchive(LoadedTable):
             F.size(F.collect_set("earliest.received_at")).alias("n_deliveries"),
             F.min("earliest").alias("earliest"),
             F.max("latest").alias("latest"),
-            F.lit(True).alias("is_repeated"),
         )
-        return single.withColumn("is_repeated", F.lit(False)).unionByName(merged)
-
-    def _merge(self, load: datetime, changes: DataFrame) -> None:
-        sightings = changes.select("*", "earliest.received_at").drop("earliest")
-        now = sightings.where("is_repeated").select("post_id", F.col("received_at").alias("now"))
-        known = lookup(self.sightings.read().where(F.col("load") != at(load)), now, ["post_id"])
-        refused = known.where("is_deleted OR received_at < now")
-        offered = changes.where("n_deliveries > 0 AND NOT is_deleted")
-        accepted = staged(offered.where("is_repeated").join(refused, "post_id", "left_anti"))
-        inserted = offered.where("NOT is_repeated").unionByName(accepted)
-
-        writers = math.ceil(changes.count() / _POSTS_PER_WRITER)
+        # A text that its own load deletes is never stored, so it isn't carried any further.
+        text = F.when(~F.col("is_deleted"), F.col("earliest.text"))
+        merged = staged(merged.withColumn("earliest", F.col("earliest").withField("text", text)))
+        judged = self._with_refusals(merged, due)
+        return single.withColumn("is_refused", F.lit(False)).unionByName(judged)
+
+    def _with_refusals(self, changes: DataFrame, due: Iterable[datetime]) -> DataFrame:
+        """Add `is_refused`: an earlier load has the post, or a later one has stored its notice.
+
+        The `due` loads are merged in order of time, and each replaces its stored sightings. So one
+        reading tells what each will find. A post has at most two rows here for each load.
+        """
+        offered = changes.where(_OFFERS_TEXT).select("post_id")
+        known = lookup(self.sightings.read(), offered, ["post_id"], "left_semi")
+        stored = known.select("post_id", "load", "is_deleted", F.lit(True).alias("is_stored"))
+        history = union_all([changes.withColumn("is_stored", F.lit(False)), stored])
+
+        load, is_stored, post = F.col("load"), F.col("is_stored"), Window.partitionBy("post_id")
+        first_load = F.min(F.when(~(is_stored & _is_of(due)), load)).over(post)
+        last_notice = F.max(F.when(is_stored & F.col("is_deleted"), load)).over(post)
+        is_refused = (first_load < load) | (F.coalesce(last_notice, load) > load)
+        return history.withColumn("is_refused", is_refused).where(~is_stored).drop("is_stored")
+
+    def _merge(self, load: datetime, changes: DataFrame, n_arrivals: int) -> None:
+        writers = math.ceil(n_arrivals / _POSTS_PER_WRITER)
+        sightings = changes.select("*", "earliest.received_at").drop("earliest", "is_refused")
+        inserted = changes.where(_OFFERS_TEXT).where("NOT is_refused")
         texts = inserted.select("post_id", "earliest.*").coalesce(writers)
-        self.contents.replace(texts, self.contents.slices_of(sightings), rebalance=False)
-        self.sightings.replace(sightings.drop("is_repeated").coalesce(writers), rebalance=False)
+        # Only a load that was written before can leave a slice to be emptied.
+        slices = self.contents.slices_of(sightings) if self.contents.has_slices(load, HOUR) else ()
+        self.contents.replace(texts, slices, rebalance=False)
+        self.sightings.replace(sightings.coalesce(writers), rebalance=False)
 
     def _purge(self) -> None:
         """Rewrite the slices that hold a deleted post, or a delivery that wasn't the first."""
@@ -194,7 +212,7 @@ class HourlyTagCounts(LoadedTable):
     def read(self) -> DataFrame:
         return self.table.read().drop("loads")
 
-    def _merge(self, load: datetime, changes: DataFrame) -> None:
+    def _merge(self, load: datetime, changes: DataFrame, n_arrivals: int) -> None:
         stored = self.table.read(hours_in(changes, "hour_start"))
         others = stored.select(*self._KEYS, F.inline("loads")).where(F.col("load") != at(load))
         late = F.when(F.col("hour_start") < F.col("load"), F.col("cnt")).otherwise(0)
@@ -231,4 +249,8 @@ def _with_load(rows: DataFrame) -> DataFrame:
 
 
 def _of_loads(rows: DataFrame, loads: Iterable[datetime]) -> DataFrame:
-    return rows.where(F.col("load").isin([*map(at, loads)]))
+    return rows.where(_is_of(loads))
+
+
+def _is_of(loads: Iterable[datetime]) -> Column:
+    return F.col("load").isin([*map(at, loads)])

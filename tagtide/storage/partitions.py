@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import at, epoch_seconds, hour_start
+from tagtide.spec import EPOCH
 from tagtide.storage.folders import Folder
 
 
@@ -99,12 +100,19 @@ class SlicedTable:
     def __init__(self, folder: Folder, schema: str, time: str, seconds: int) -> None:
         self.folder = folder.create()
         self.schema = schema
+        self.seconds = seconds
         self.slice = F.floor(epoch_seconds(time) / seconds)
 
     def slices_of(self, rows: DataFrame) -> set[int]:
         """The numbers of the slices that rows with this table's time column belong to."""
         return {number for (number,) in rows.select(self.slice).dropna().distinct().collect()}
 
+    def has_slices(self, start: datetime, seconds: int) -> bool:
+        """Whether any slice was ever written for the `seconds` from `start` on."""
+        since = int((start - EPOCH).total_seconds())
+        first, last = since // self.seconds, (since + seconds - 1) // self.seconds
+        return any(self._folder_of(number).exists() for number in range(first, last + 1))
+
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The rows of all slices, or of the given ones without opening the others."""
         reader = self.folder.spark.read.schema(f"{self.schema}, slice bigint")
@@ -112,9 +120,20 @@ class SlicedTable:
         return (rows if slices is None else rows.where(F.col("slice").isin(*slices))).drop("slice")
 
     def replace(self, rows: DataFrame, slices: Collection[int], rebalance: bool = True) -> None:
-        """Replace the slices that `rows` has rows for, and empty any others of `slices`."""
-        stored = {number for number in slices if (self.folder / f"slice={number}").exists()}
-        emptied = stored and stored - self.slices_of(rows)
+        """Replace the slices that `rows` has rows for, and empty any others of `slices`.
+
+        `rows` is computed once. Every write gives its files new names, so a slice that still has
+        its old files got no row.
+        """
+        before = {number: self._files_of(number) for number in slices}
         replace_partitions(rows, self.folder, rebalance, slice=self.slice)
-        for number in emptied:
-            rows.limit(0).write.mode("overwrite").parquet((self.folder / f"slice={number}").path)
+        for number, files in before.items():
+            if files and files == self._files_of(number):
+                rows.limit(0).write.mode("overwrite").parquet(self._folder_of(number).path)
+
+    def _folder_of(self, number: int) -> Folder:
+        return self.folder / f"slice={number}"
+
+    def _files_of(self, number: int) -> set[str]:
+        folder = self._folder_of(number)
+        return set(folder.names()) if folder.exists() else set()

@@ -150,6 +150,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the tasks of an action read from files."""
+
+    def by_stage() -> dict[int, int]:
+        context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return {s.stageId(): s.inputRecords() for s in map(stages.apply, range(stages.size()))}
+
+    last_before = max(by_stage(), default=-1)
+    action()
+    return sum(n_rows for stage, n_rows in by_stage().items() if stage > last_before)
+
+
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """Check that `result` has the columns and the rows that the statement `name` gives."""
     with database(data_dir) as connection:

@@ -13,7 +13,7 @@ from tagtide.plans.merges import HourlyTagCounts, PostArchive
 from tagtide.sources.tables import POST_DELETES, POSTS, RELAY_MESSAGES
 from tagtide.storage.batches import BatchTable, KeyedTable
 from tagtide.storage.folders import Folder, Ledger
-from tagtide.storage.partitions import HourlyTable
+from tagtide.storage.partitions import HourlyTable, SlicedTable
 from tests.helpers import (
     assert_matches_statement,
     delete,
@@ -23,6 +23,7 @@ from tests.helpers import (
     moment,
     post,
     rows_of,
+    rows_read,
     write_table,
 )
 
@@ -218,6 +219,54 @@ def test_a_purge_that_was_missed_shows_no_deleted_post_and_is_made_up(spark, fol
     assert files_in(folder) == purged
 
 
+def test_a_load_does_not_read_the_loads_before_it(spark, tmp_path):
+    posts = [post(36 * number, "text", post_id=number) for number in range(800)]
+    again = [post(3600 * hour, "again", post_id=hour) for hour in range(1, 8)]
+    write_table(tmp_path, POSTS, posts + again)
+    write_table(tmp_path, POST_DELETES, [delete(3600, 0)])
+    assert rows_read(spark, lambda: queries.merge_post_archive(spark, tmp_path)) < 9 * len(posts)
+
+
+def test_slices_are_replaced_and_emptied_in_one_reading(spark, folder):
+    schema = "id int, time timestamp_ntz"
+    rows = frame(spark, schema, enumerate(map(moment, (0, 1, 60, 120))))
+    table = SlicedTable(folder, schema, "time", 60)
+    table.replace(rows, ())
+    assert table.has_slices(moment(120), 60) and not table.has_slices(moment(-60), 60)
+    touched = table.slices_of(rows.where("id < 3"))
+    remaining = table.read(touched).where("id % 2 = 1")
+    assert rows_read(spark, lambda: table.replace(remaining, touched)) == 3
+    assert rows_of(table.read(), "id") == [(1,), (3,)]
+
+
+def test_refused_texts_are_never_written_even_among_odd_rows(spark, folder, monkeypatch):
+    def merge(posts, notices):
+        archive.merge(frame(spark, POSTS.schema, posts), frame(spark, POST_DELETES.schema, notices))
+
+    archive = PostArchive(folder)
+    monkeypatch.setattr(archive, "_purge", lambda: None)
+    posts = [post(0, "first", post_id=1), post(3600, "merged again", post_id=2)]
+    notices = [delete(0, 3), delete(10800, 4)]
+    merge(posts, notices)
+    more = [
+        post(3601, "after a stored delivery", post_id=1),
+        post(3602, "after a stored notice", post_id=3),
+        post(3603, "before a stored notice", post_id=4),
+        post(3604, None, None, post_id=5),
+        post(7200, "after a new delivery", post_id=5),
+        post(7201, "after a new notice", post_id=6),
+        post(7202, "without an id", post_id=None),
+        post(7203, "without a time", post_id=7, received_at=None),
+    ]
+    merge(posts + more * 2, [*notices, delete(3605, 6), delete(10801, None)])
+    assert rows_of(archive.contents.read().dropna(subset="post_id"), "post_id", "text") == [
+        (1, "first"),
+        (2, "merged again"),
+        (5, None),
+    ]
+    assert rows_of(archive.read(), "post_id", "n_deliveries") == [(1, 2), (2, 1), (5, 2)]
+
+
 def test_unreadable_messages_are_quarantined(spark, tmp_path, folder):
     # The last payload is cut short on purpose.
     payloads = ['[{"tag":"#a","count":1}]', "[]", None, '[{"tag"']
