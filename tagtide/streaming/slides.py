@@ -3,7 +3,8 @@
 Spark's own windows come out one micro-batch after the row that closes them, which would delay every
 board by a slide. So each micro-batch stores its pane counts as a small table, and at once publishes
 the windows that its rows have closed, from the tables that reach into them. A count is written once
-and not for every window that it is in, and a table is deleted when it has left the window.
+and not for every window that it is in, and a table is deleted when it has left the window. Only the
+open end of a long batch is written again, with the next batch, so that the rest is read no more.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import at, in_whole_seconds
@@ -40,6 +41,16 @@ PANE_COUNTS = (
 )
 MISSED_POSTS = "received_at timestamp_ntz, lang string, text string"
 
+# What the job has to know of a micro-batch's counts. It is gathered while they are written.
+_BATCH_SUMMARY = (
+    "min(IF(n_posts > 0 AND missed_at IS NULL, pane_end, NULL)) AS oldest",
+    "max(IF(n_posts > 0 AND missed_at IS NULL, pane_end, NULL)) AS newest",
+    "coalesce(sum(IF(missed_at IS NULL, n_posts, NULL)), 0) AS n_posts",
+    "sum(IF(missed_at IS NOT NULL, n_posts, NULL)) AS n_missed",
+    "max(latest) AS latest",
+    "max(ticked_at) AS ticked_at",
+)
+
 _SLIDES_PER_FILE = 720
 
 # A job that keeps up closes no more slides at a time. It is cheapest to sum their panes directly.
@@ -146,6 +157,14 @@ class Progress:
         counted = [_Counted(batch_id, *map(parse, span)) for batch_id, *span in counted]
         return cls(n_posts, n_read, counted, **parsed)
 
+    def merged(self, batch_id: int, earlier: Sequence[_Counted], since: datetime) -> Progress:
+        """Record that a batch has taken over the panes of `earlier` batches from `since` on."""
+        own = [each for each in self.counted if each.batch_id == batch_id]
+        others = [each for each in self.counted if each not in (*own, *earlier)]
+        oldest = min([since, *(each.oldest for each in own)])
+        newest = max(each.newest for each in (*own, *earlier))
+        return replace(self, counted=[*others, _Counted(batch_id, oldest, newest)])
+
 
 class SlideJob(PaneJob):
     """Reads posts once, for any number of publishers.
@@ -234,16 +253,14 @@ class SlideJob(PaneJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before = self.progress_before(batch_id)
         is_missed = (F.col("received_at") < at(before.clock)) & F.isnotnull("text")
+        summary = Observation()
         counts = self.pane_counts(batch, batch_id, is_missed)
+        counts = counts.observe(summary, *map(F.expr, _BATCH_SUMMARY))
+        if spent := self._mostly_spent(before):
+            still_open = F.col("pane_end") >= at(self._first_pane_of(before.next_end))
+            counts = union_all([counts, self._tag_counts(spent).where(still_open)])
         counts = self._counts.save(counts, batch_id, [each.batch_id for each in before.counted])
-        found = counts.selectExpr(
-            "min(pane_end) FILTER (WHERE n_posts > 0 AND missed_at IS NULL) AS oldest",
-            "max(pane_end) FILTER (WHERE n_posts > 0 AND missed_at IS NULL) AS newest",
-            "coalesce(sum(n_posts) FILTER (WHERE missed_at IS NULL), 0) AS n_posts",
-            "sum(n_posts) FILTER (WHERE missed_at IS NOT NULL) AS n_missed",
-            "max(latest) AS latest",
-            "max(ticked_at) AS ticked_at",
-        ).first()
+        found = Row(**summary.get)
         if found.n_missed:
             log.warning("batch %d set %d late posts aside", batch_id, found.n_missed)
             missed = counts.where(F.isnotnull("missed_at")).selectExpr(
@@ -252,10 +269,35 @@ class SlideJob(PaneJob):
             each = F.explode(F.sequence(F.lit(1), "n_posts"))
             self.missed_posts().append(missed.select("*", each), batch_id)
             self.dropped_as_late += found.n_missed
-        progress = self._publish(self._advanced(before, found, batch_id), batch_id)
+        progress = self._advanced(before, found, batch_id)
+        if spent:
+            progress = progress.merged(batch_id, spent, self._first_pane_of(before.next_end))
+        progress = self._publish(progress, batch_id)
         self._counts.save_note(asdict(progress), batch_id)
         self._clock = progress.clock
 
+    def _mostly_spent(self, progress: Progress) -> list[_Counted]:
+        """The batches of whose time more than half, and more than a window, is needed no more.
+
+        Spark can't skip Parquet data by a time without a zone, so every publisher of every later
+        slide would read all their counts. The short batches of a job that keeps up stay in place.
+        """
+        if progress.next_end is None:
+            return []
+        since = self._first_pane_of(progress.next_end)
+        return [
+            each
+            for each in progress.counted
+            if since - each.oldest > max(self.spec.window, each.newest - since)
+        ]
+
+    def _first_pane_of(self, window_end: datetime) -> datetime:
+        return window_end - self.spec.window + self.spec.slide
+
+    def _tag_counts(self, batches: Iterable[_Counted]) -> DataFrame:
+        counts = self._counts.read_batch(*(each.batch_id for each in batches))
+        return counts.select("pane_end", "lang", "tag", "cnt").where(F.isnotnull("tag"))
+
     def _advanced(self, progress: Progress, found: Row, batch_id: int) -> Progress:
         """Move the clock by the batch's rows or, in a long silence, by the time that has passed."""
         n_read = progress.n_read + found.n_posts + (found.n_missed or 0)
@@ -288,10 +330,9 @@ class SlideJob(PaneJob):
         timeline = Timeline(start, self.complete_through(progress.clock), self.spec)
         if not timeline:
             return progress
-        reaching = (each.batch_id for each in progress.counted if each.oldest <= timeline.last_end)
-        covered = replace(timeline, first_end=start - self.spec.window + self.spec.slide)
-        panes = self._counts.read_batch(*reaching).select("pane_end", "lang", "tag", "cnt")
-        panes = panes.where(F.isnotnull("tag") & covered.holds("pane_end"))
+        reaching = (each for each in progress.counted if each.oldest <= timeline.last_end)
+        covered = replace(timeline, first_end=self._first_pane_of(start))
+        panes = self._tag_counts(reaching).where(covered.holds("pane_end"))
         first_end, next_end = progress.first_end or start, timeline.last_end + self.spec.slide
         n_earlier = (start - first_end) // self.spec.slide
         publish_all(self.publishers, Slides(batch_id, timeline, panes, n_earlier, progress.latest))

@@ -47,6 +47,7 @@ from tests.helpers import (
     moment,
     post,
     rows_of,
+    rows_read,
     run_with_a_crash,
     stored_in_name_order,
     write_table,
@@ -344,6 +345,36 @@ def test_a_window_is_published_by_the_batch_that_closes_it(spark, tmp_path):
     assert log.where("lag_seconds > 0").count() == 3
 
 
+def test_counts_are_not_read_back_unless_a_window_closes(spark, tmp_path, folder):
+    write_table(tmp_path, POSTS, [post(1, f"#{number}") for number in range(100)])
+    job = SlideJob(Feed(POSTS.path(tmp_path)), folder, [publishers.BothBoards(folder)])
+    assert rows_read(spark, job.catch_up) == job.progress_before(1).n_posts == 100
+
+
+def test_later_batches_read_a_long_batch_only_once(spark, tmp_path, folder):
+    write_table(tmp_path, POSTS, [post(second, f"#{second}") for second in range(0, 3600, 2)])
+    boards = publishers.BothBoards(folder)
+    job = SlideJob(Feed(POSTS.path(tmp_path), batch_bytes=1), folder, [boards])
+    job.catch_up()
+    for second in (3600, 3605):
+        write_table(tmp_path, POSTS, [post(second, "#a")])
+    assert rows_read(spark, job.catch_up) < 2 * 1800
+
+
+def test_open_panes_are_handed_on_through_odd_rows_and_a_crash(spark, tmp_path, folder):
+    for rows in (
+        [],
+        [post(0, "#a"), post(590, None), post(598, ""), *[post(595, "#a #b", None)] * 2],
+        [post(599, "#a", None), post(620, "#b"), post(1200, "#c")],
+        [],
+        [post(1201, "#c", None), post(1230, None, None)],
+    ):
+        write_table(tmp_path, POSTS, rows)
+    feed, boards = file_by_file(spark, tmp_path), publishers.BothBoards(folder)
+    run_with_a_crash(lambda: SlideJob(feed, folder, [boards]))
+    assert_matches_statement(boards.read(), "live_trend_boards", tmp_path)
+
+
 def test_every_replay_has_a_budget_and_waits_only_for_files_of_later_batches(spark, pieces):
     at_once, one_by_one = stored_feed(spark, pieces), file_by_file(spark, pieces)
     assert at_once.budget(spark) > one_by_one.budget(spark) == 1
