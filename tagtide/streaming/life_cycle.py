@@ -63,10 +63,10 @@ class UntilIdle(Publisher):
         if recorded.timeline:
             outcome = (
                 F.when(F.col("window_end") == at(stop_at), "stop")
-                .when(F.isnull("newest_pane"), "blank")
+                .when(F.col("is_blank"), "blank")
                 .otherwise("board")
             )
-            rows = with_newest_pane(slides.panes, recorded.timeline).withColumn("outcome", outcome)
+            rows = self._with_blanks(recorded, blanks).withColumn("outcome", outcome)
             self.outcomes.append(recorded.in_order(rows), slides.batch_id)
         for blank in blanks:
             self._blanks.add(blank)
@@ -82,13 +82,28 @@ class UntilIdle(Publisher):
 
     def _idle_blanks(self, slides: Slides) -> list[datetime]:
         """The first blanks that count towards being idle, of these slides and earlier ones."""
-        since = datetime.min
-        if self.only_in_silence:
-            since = slides.spec.first_window_of(slides.latest_arrival)
+        since = self._counting_since(slides)
         counting = replace(slides.timeline, first_end=max(since, slides.timeline.first_end))
         found = {*self._blanks.times(), *(first_blanks(slides.panes, counting) if counting else ())}
         return sorted(blank for blank in found if blank >= since)[:BLANKS_UNTIL_IDLE]
 
+    def _counting_since(self, slides: Slides) -> datetime:
+        """The first window end at which a blank counts towards being idle."""
+        if self.only_in_silence:
+            return slides.spec.first_window_of(slides.latest_arrival)
+        return datetime.min
+
+    def _with_blanks(self, slides: Slides, idle_blanks: Sequence[datetime]) -> DataFrame:
+        """Each `window_end`, and for those before the stop whether it `is_blank`.
+
+        Where every blank counts, there are none but `idle_blanks`, so the panes aren't read again.
+        """
+        if slides.timeline.first_end >= self._counting_since(slides):
+            is_listed = F.col("window_end").isin([*map(at, idle_blanks)])
+            return slides.ends().withColumn("is_blank", is_listed)
+        windows = with_newest_pane(slides.panes, slides.timeline)
+        return windows.withColumn("is_blank", F.isnull("newest_pane"))
+
 
 class ColdRestarts(TablePublisher):
     """The global boards of a job that stops whenever the feed is idle and at once starts anew.

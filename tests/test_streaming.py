@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tagtide import queries
 from tagtide.operators.display import read_displayed_languages
+from tagtide.operators.frames import staged
+from tagtide.operators.timeline import Timeline
+from tagtide.operators.windows import pane_counts
 from tagtide.sources.feeds import Feed, lines_of_records, stored_feed
 from tagtide.sources.tables import (
     FEED_LINES,
@@ -34,7 +37,7 @@ from tagtide.streaming.life_cycle import ColdRestarts, UntilIdle
 from tagtide.streaming.outlets import NUMBERED_MESSAGES, KafkaOutlet, LogOutlet, as_records
 from tagtide.streaming.raw_feed import IngestJob
 from tagtide.streaming.relay import RelayJob
-from tagtide.streaming.slides import SlideJob
+from tagtide.streaming.slides import SlideJob, Slides
 from tagtide.streaming.tag_state import DecayedScoresJob, RunningTotalsJob, TagSessionsJob
 from tagtide.streaming.variety import VarietyJob
 from tests import odd_rows
@@ -334,6 +337,26 @@ def test_a_silent_feed_runs_empty_and_stops_but_an_earlier_gap_does_not(spark, t
     assert queries.stream_boards_through_silence(spark, empty).isEmpty()
 
 
+def test_the_blanks_of_a_silence_are_found_in_one_reading(spark, folder):
+    posts = frame(spark, POSTS.schema, [post(1, f"#{number}") for number in range(100)])
+    panes = staged(pane_counts(posts, ["lang"]))
+    slides = Slides(1, Timeline(moment(60), moment(95)), panes, 11, moment(1))
+    publisher = UntilIdle(folder, [], only_in_silence=True)
+    n_read = rows_read(spark, lambda: publisher.publish(slides))
+    outcomes = ["board", *["blank"] * 4, "stop"]
+    assert rows_of(publisher.outcomes.read()) == list(zip(map(moment, range(60, 90, 5)), outcomes))
+    assert n_read < 2 * 100
+
+
+def test_a_silence_may_follow_copies_and_posts_without_a_text(spark, tmp_path):
+    feed = [post(0, None, None), *[post(6.5, "#a", None)] * 2, post(7.2, None), post(7.5, "")]
+    write_table(tmp_path, POSTS, feed)
+    published = queries.stream_boards_through_silence(spark, tmp_path, spec=BoardSpec(3, 1))
+    a, blank = ("board", 1, "#a", 2), ("blank", 0, None, None)
+    slides = [*[blank] * 6, a, a, a, *[blank] * 4, ("stop", 0, None, None)]
+    assert rows_of(published) == [(moment(end), *slide) for end, slide in enumerate(slides, 1)]
+
+
 def test_a_window_is_published_by_the_batch_that_closes_it(spark, tmp_path):
     feed = [post(3590, "#a #a"), post(3594, "#b", None), post(3605, "#a"), post(10800, "#open")]
     log = queries.stream_publication_log(spark, write_table(tmp_path, POSTS, feed))
